@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitalshift.functions.numeric import squared_distance
 from vitalshift.operators.joins import lookup_join
@@ -29,11 +28,11 @@ def with_logistic_probability(rows: DataFrame, features: Sequence[str], label: s
     """
     if rows.selectExpr(f"min({label}) <=> max({label})").first()[0]:
         return rows.selectExpr("*", f"double({label}) AS {name}")
-    scored = with_standard_scores(rows, features, "_scores")
-    training = scored.select(array_to_vector(F.col("_scores")).alias("features"), F.col(label).alias("label"))
-    model = LogisticRegression(regParam=2 * l2, standardization=False, tol=1e-14, maxIter=200).fit(training)
-    margin = " + ".join(f"{weight!r}D * _scores[{i}]" for i, weight in enumerate(model.coefficients.toArray().tolist()))
-    return scored.selectExpr(*rows.columns, f"1 / (1 + exp(-({model.intercept!r}D + {margin}))) AS {name}")
+    examples = VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
+    # MLlib standardises the features itself, and its penalty is half of regParam times the squares.
+    model = LogisticRegression(featuresCol="_features", labelCol=label, regParam=2 * l2, tol=1e-12).fit(examples)
+    terms = (f"{weight!r}D * {feature}" for weight, feature in zip(model.coefficients.toArray().tolist(), features))
+    return rows.selectExpr("*", f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)}))) AS {name}")
 
 
 def with_held_out_class(rows: DataFrame, features: Sequence[str], label: str, group: str, name: str) -> DataFrame:

@@ -43,7 +43,8 @@ def band_join(
         "*", f"explode(sequence(({centre} - {seconds}) DIV {width}, ({centre} + {seconds}) DIV {width})) AS _slot"
     )
     residents = right.selectExpr("*", f"{whole_seconds(right_time)} DIV {width} AS _slot")
-    pairs = visitors.join(residents, [*on, "_slot"])
+    # The slot comes first because Spark sorts fastest when the first key alone tells rows apart.
+    pairs = visitors.join(residents, ["_slot", *on])
     return pairs.where(f"abs({right_time} - {left_time}) <= INTERVAL '{seconds}' SECOND").drop("_slot")
 
 

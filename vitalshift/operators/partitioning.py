@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 
 
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which starts from the sizes of files and caches."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -10,8 +14,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` stay within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -20,4 +23,15 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Adaptive execution merges partitions by their size, which leaves cores idle when few bytes
     cause much computation. It keeps an explicit number.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(_settings(rows).numShufflePartitions(), *key)
+
+
+def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread an input ahead of parsing if it is no larger than one file split, and so would use one core.
+
+    A larger input is parsed where it is read. A hot key does no harm here, since it cannot fill
+    more than the one task that the whole input would have taken.
+    """
+    if rows.isStreaming or estimated_bytes(rows) > _settings(rows).filesMaxPartitionBytes():
+        return rows
+    return spread(rows, *key)

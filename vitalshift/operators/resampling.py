@@ -40,8 +40,9 @@ def _describe(pools: DataFrame) -> DataFrame:
         "bigint(size(comparison)) AS n_comparison",
         f"{array_mean('pre')} - {array_mean('comparison')} AS observed_diff",
         "concat(pre, comparison) AS _pooled",
+        "greatest(array_max(_pooled), -array_min(_pooled)) AS _magnitude",
     )
-    noise = f"{TOLERANCE} * greatest(array_max(_pooled), -array_min(_pooled))"
+    noise = f"{TOLERANCE} * _magnitude"
     return sized.selectExpr(
         "*",
         """aggregate(_pooled, 0D, (total, x) -> total + x,
@@ -112,6 +113,7 @@ def stratified_permutation_test(
     strata = usable.select(
         *key,
         "observed_diff",
+        "_magnitude",
         F.expr("transform(_deviations, d -> d * (n_comparison + 1) / n_comparison) AS possible_diffs"),
         _row_seed([*key, stratum], seed).alias("seed"),
     )
@@ -122,7 +124,7 @@ def stratified_permutation_test(
         [*key, "relabelling"],
         *(f"sum({column}) AS {column}" for column in ("n_strata", "observed", "magnitude", "drawn")),
     )
-    # The last term covers the summation error when the observed differences cancel out.
+    # The last term covers the summation error when the observed difference is in truth 0.
     extreme = f"abs(drawn) >= (1 - {TOLERANCE}) * abs(observed) - 1e-13 * magnitude"
     return summarize(
         relabelled,
@@ -136,10 +138,10 @@ def stratified_permutation_test(
 def _add_up_draws(batches: Iterator[pd.DataFrame], key: list[str], relabellings: int) -> Iterator[pd.DataFrame]:
     subtotals = {}
     for batch in batches:
-        for *group, observed, possible, seed in batch.itertuples(index=False):
+        for *group, observed, magnitude, possible, seed in batch.itertuples(index=False):
             drawn = possible[np.random.default_rng(seed).integers(len(possible), size=relabellings)]
             before = subtotals.get(tuple(group), (0, 0.0, 0.0, 0.0))
-            subtotals[tuple(group)] = [a + b for a, b in zip(before, (1, observed, abs(observed), drawn))]
+            subtotals[tuple(group)] = [a + b for a, b in zip(before, (1, observed, magnitude, drawn))]
     if subtotals:
         rows = [(*group, *subtotal) for group, subtotal in subtotals.items()]
         yield pd.DataFrame(rows, columns=[*key, "n_strata", "observed", "magnitude", "drawn"])

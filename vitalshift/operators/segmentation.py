@@ -18,6 +18,8 @@ PENALTY = 10
 
 # The most pair distances that are held in memory at once.
 BLOCK_CELLS = 4_000_000
+# The segment ends whose costs are computed in one NumPy step.
+_BLOCK_ROWS = 56
 
 
 def kernel_cuts(*signals: Column | str, penalty: float = PENALTY, min_segment: int = MIN_SEGMENT) -> Column:
@@ -42,36 +44,45 @@ def optimal_cuts(*signals: np.ndarray, penalties: Sequence[float], min_segment:
     n = points.shape[1]
     if n < 2 * min_segment:
         return [[] for _ in penalties]
-    bandwidth = median_squared_distance(points) or 1.0
+    penalty = np.reshape(penalties, (-1, 1))
     # For each penalty and prefix length: the least total with a cut after it, and the cut before that.
     best = np.zeros((len(penalties), n + 1))
     previous = np.zeros((len(penalties), n + 1), dtype=int)
-    # For each start: the kernel summed over all pairs from there to the values seen so far.
-    similarity = np.zeros(n)
-
-    # No segment fits inside a step of min_segment values, so all its ends are decided together.
-    for first in range(0, n, min_segment):
-        stop = min(first + min_segment, n)
-        lengths = np.arange(first + 1, stop + 1)[:, None] - np.arange(stop)
-        # A value pairs once with itself and twice with each earlier value.
-        added = np.exp(_squared_distances(points, first, stop) / -bandwidth) * lengths.clip(0, 2)
-        sums = similarity[:stop] + added[:, ::-1].cumsum(axis=1)[:, ::-1].cumsum(axis=0)
-        similarity[:stop] = sums[-1]
-        costs = np.where(lengths >= min_segment, lengths - sums / np.maximum(lengths, 1), np.inf)
-        totals = best[:, None, :stop] + costs
-        least = totals.min(axis=2)
-        previous[:, first + 1 : stop + 1] = (totals <= least[:, :, None] + TOLERANCE).argmax(axis=2)
-        best[:, first + 1 : stop + 1] = least + np.reshape(penalties, (-1, 1))
+    for first, costs in _segment_costs(points, min_segment):
+        stop = first + len(costs)
+        totals = best[:, None, :stop]
+        ends = best[:, first + 1 : stop + 1]
+        # No segment fits inside a step of min_segment values, so all its ends are decided together.
+        for row in range(0, len(costs), min_segment):
+            step = slice(row, row + min_segment)
+            ends[:, step] = (totals + costs[step]).min(axis=2) + penalty
+        previous[:, first + 1 : stop + 1] = (totals + costs <= (ends - penalty + TOLERANCE)[:, :, None]).argmax(axis=2)
     return [_trace_back(links) for links in previous]
 
 
+def _segment_costs(points: np.ndarray, min_segment: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Blocks of costs by last value, counted from ``first``, and first value; infinite if too short."""
+    n = points.shape[1]
+    bandwidth = median_squared_distance(points) or 1.0
+    # For each start: the kernel summed over the pairs of different values from there to the block.
+    carried = np.zeros(n)
+    for first in range(0, n, _BLOCK_ROWS):
+        stop = min(first + _BLOCK_ROWS, n)
+        lengths = np.arange(first + 1.0, stop + 1)[:, None] - np.arange(float(stop))
+        kernel = np.exp(_squared_distances(points, first, stop) / -bandwidth) * (lengths > 1)
+        pair_sums = carried[:stop] + kernel[:, ::-1].cumsum(axis=1)[:, ::-1].cumsum(axis=0)
+        carried[:stop] = pair_sums[-1]
+        yield first, np.where(lengths >= min_segment, lengths - 1 - 2 * pair_sums / np.maximum(lengths, 1), np.inf)
+
+
 def median_squared_distance(points: np.ndarray, block_cells: int = BLOCK_CELLS) -> float:
     """The exact median squared distance over all pairs of different columns of ``points``."""
     n = points.shape[1]
-    if n * n <= block_cells:
-        return float(np.median(next(_pair_distances(points, block_cells))))
     pairs = n * (n - 1) // 2
-    return float(np.mean([_ranked_distance(points, rank, block_cells) for rank in {(pairs - 1) // 2, pairs // 2}]))
+    middle = [(pairs - 1) // 2, pairs // 2]
+    if n * n <= block_cells:
+        return float(np.sort(next(_pair_distances(points, block_cells)))[middle].sum() / 2)
+    return sum(_ranked_distance(points, rank, block_cells) for rank in middle) / 2
 
 
 def _trace_back(previous: np.ndarray) -> list[int]:

@@ -5,6 +5,7 @@ history, so a state means the same for everyone. A step is from one recorded nig
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalshift.operators.markov import MarkovModel, fit_model, state_posteriors
@@ -17,7 +18,7 @@ STATE_NAMES = ("strained", "steady", "recovered")
 BANDS = ("unknown", "normal", "high")
 
 _OBSERVED = (*STATE_SIGNALS, "acwr_elapsed")
-_FIRST_GUESS = MarkovModel.sticky([(-0.8, -0.4, 1.0), (0.0, 0.0, 1.0), (0.8, 0.4, 1.0)], contexts=len(BANDS))
+_FIRST_GUESS = MarkovModel.sticky([(-0.8, -0.4, 1.5), (0.0, 0.0, 0.5), (0.8, 0.4, 1.0)], contexts=len(BANDS))
 
 
 def state_sequences(features: DataFrame) -> DataFrame:
@@ -62,12 +63,14 @@ def daily_states(sequences: DataFrame, model: MarkovModel) -> DataFrame:
 
 def transition_table(spark: SparkSession, model: MarkovModel) -> DataFrame:
     """The model itself: the chance of each move under each load band, and the means of the state moved to."""
-    rows = [
-        (BANDS[band], STATE_NAMES[source], STATE_NAMES[target], float(chance), *model.means[target].tolist())
+    moves = [
+        {
+            "acwr_band": BANDS[band],
+            "from_state": STATE_NAMES[source],
+            "to_state": STATE_NAMES[target],
+            "probability": chance,
+            **dict(zip(("to_hrv_score", "to_efficiency_score", "to_acwr"), model.means[target])),
+        }
         for (band, source, target), chance in np.ndenumerate(model.transitions)
     ]
-    return spark.createDataFrame(
-        rows,
-        """acwr_band string, from_state string, to_state string, probability double,
-        to_hrv_score double, to_efficiency_score double, to_acwr double""",
-    )
+    return spark.createDataFrame(pa.Table.from_pylist(moves))

@@ -1,10 +1,11 @@
 """Staging of sleep, readiness, activity, heart-rate and body records."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from vitalshift.functions.parsing import flag, number, verbatim, wall_clock, whole_number
+from vitalshift.operators.partitioning import spread_if_small
 from vitalshift.operators.ranking import latest_versions
 from vitalshift.operators.reshape import JsonField, with_json_fields
 from vitalshift.sources.catalog import RECORD_KEY
@@ -73,26 +74,27 @@ ACTIVITY_FIELDS = {
 }
 
 
-def sleep_records(raw_sleep: DataFrame, columns: Sequence[str] = tuple(SLEEP_FIELDS)) -> DataFrame:
-    """The newest version of each sleep record, with the JSON fields named in ``columns``.
+def _stage(raw: DataFrame, fields: Mapping[str, JsonField], *columns: str) -> DataFrame:
+    """Parse before choosing versions, so that the shuffle moves a few numbers and not the JSON."""
+    typed = with_json_fields(spread_if_small(raw, *RECORD_KEY), fields)
+    return latest_versions(typed.selectExpr(*RECORD_KEY, *columns, "loaded_at"), RECORD_KEY)
+
 
-    Here and below the JSON is parsed first, so that the shuffle moves a few numbers, not the text.
-    """
-    typed = with_json_fields(raw_sleep, {column: SLEEP_FIELDS[column] for column in columns})
-    return latest_versions(typed.selectExpr(*RECORD_KEY, "day AS sleep_date", *columns, "loaded_at"), RECORD_KEY)
+def sleep_records(raw_sleep: DataFrame, columns: Sequence[str] = tuple(SLEEP_FIELDS)) -> DataFrame:
+    """The newest version of each sleep record, with the JSON fields named in ``columns``."""
+    return _stage(raw_sleep, {column: SLEEP_FIELDS[column] for column in columns}, "day AS sleep_date", *columns)
 
 
 def readiness_records(raw_readiness: DataFrame) -> DataFrame:
     """The newest version of each readiness record, typed."""
-    typed = with_json_fields(raw_readiness, READINESS_FIELDS)
-    named = typed.selectExpr(*RECORD_KEY, "day AS readiness_date", *READINESS_FIELDS, "loaded_at")
-    return latest_versions(named, RECORD_KEY)
+    return _stage(raw_readiness, READINESS_FIELDS, "day AS readiness_date", *READINESS_FIELDS)
 
 
 def activity_records(raw_activities: DataFrame) -> DataFrame:
     """The newest version of each activity, typed. ``activity_date`` is the UTC day of its start."""
-    named = with_json_fields(raw_activities, ACTIVITY_FIELDS).selectExpr(
-        *RECORD_KEY,
+    return _stage(
+        raw_activities,
+        ACTIVITY_FIELDS,
         "name",
         "sport_type",
         "start_date",
@@ -101,9 +103,7 @@ def activity_records(raw_activities: DataFrame) -> DataFrame:
         "moving_time",
         "distance AS distance_meters",
         *(column for column in ACTIVITY_FIELDS if column != "moving_time"),
-        "loaded_at",
     )
-    return latest_versions(named, RECORD_KEY)
 
 
 def runs(activities: DataFrame) -> DataFrame:

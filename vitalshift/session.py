@@ -49,6 +49,11 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/vitalshift-{uuid.uuid4().hex}"
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.range(1).selectExpr(f"CAST(NULL AS struct<{schema}>) AS row").select("row.*").limit(0)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalshift.functions.parsing import number, wall_clock
+from vitalshift.operators.partitioning import spread_if_small
 from vitalshift.operators.ranking import first_per_key
 
 # The record types of the export format.
@@ -25,7 +26,7 @@ _TRAILING_CONTENT = r"(?s)</HealthData\s*>(?:\s|<!--.*?-->|<\?.*?\?>)*+."
 
 def parse_exports(exports: DataFrame, record_types: Sequence[str]) -> DataFrame:
     """Parse each export into ``well_formed`` and the root's ``records`` of the wanted types."""
-    parsed = exports.withColumns(
+    parsed = spread_if_small(exports, "export_id").withColumns(
         {
             "document": F.from_xml("xml_text", _DOCUMENT, _XML_OPTIONS),
             "overruns": F.col("xml_text").rlike(_TRAILING_CONTENT),

@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame
 from vitalshift.operators.resampling import stratified_permutation_test
 from vitalshift.operators.reshape import summarize
 from vitalshift.plans.cohorts.membership import with_cohort
-from vitalshift.plans.training.windows import PRE_HRV, PRE_RHR, permutation_pools
+from vitalshift.plans.detection.regimes import with_subject_changes
+from vitalshift.plans.detection.signals import SIGNALS
+from vitalshift.plans.training.load import LOAD_TYPE
+from vitalshift.plans.training.windows import PRE_HRV, PRE_RHR, WINDOW_DAYS, permutation_pools
+from vitalshift.sources.catalog import DAY_KEY
 
 
 def verdict_shares(series: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -42,6 +46,31 @@ def latency_statistics(latencies: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
+def load_typology(features: DataFrame, subjects: DataFrame) -> DataFrame:
+    """How the change-points of each cohort and signal divide by the type of load that led up to them.
+
+    ``mean_shift`` is the signal's mean over the 14 nights after a change minus that over the 14 up to it.
+    """
+    by_date = "PARTITION BY subject_id ORDER BY activity_date"
+    shifts = ", ".join(
+        f"""'{signal}', avg({signal}) OVER ({by_date} ROWS BETWEEN 1 FOLLOWING AND {WINDOW_DAYS} FOLLOWING)
+            - avg({signal}) OVER ({by_date} ROWS {WINDOW_DAYS - 1} PRECEDING)"""
+        for signal in SIGNALS
+    )
+    days = with_subject_changes(features.selectExpr(*DAY_KEY, *SIGNALS, f"{LOAD_TYPE} AS load_type"))
+    changes = days.selectExpr("*", f"map({shifts}) AS shifts").selectExpr(
+        "subject_id", "load_type", "shifts", "inline(filter(changes, cut -> cut.cp_date = activity_date))"
+    )
+    types = summarize(
+        with_cohort(changes.selectExpr("*", "shifts[signal_name] AS shift"), subjects),
+        ["cohort", "signal_name", "load_type"],
+        "count(*) AS n_changepoints",
+        "count(DISTINCT subject_id) AS n_subjects",
+        "avg(shift) AS mean_shift",
+    )
+    return types.selectExpr("*", "n_changepoints / sum(n_changepoints) OVER (PARTITION BY cohort, signal_name) AS share")
+
+
 def pooled_load_test(valid_windows: DataFrame, subjects: DataFrame) -> DataFrame:
     """Test each cohort's mean excess load before a transition, relabelling within subjects only."""
     pools = permutation_pools(valid_windows).where(f"comparison_to IN {PRE_HRV, PRE_RHR}")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalshift.plans.cohorts import findings, population
 from vitalshift.plans.detection.latency import rolling_latency
 from vitalshift.plans.detection.regimes import with_cuts
-from vitalshift.plans.detection.signals import with_verdict
+from vitalshift.plans.detection.signals import SIGNALS, with_verdict
 from vitalshift.plans.telemetry import Telemetry
 
 
@@ -21,6 +21,12 @@ def latency_callout(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.latency_statistics(rolling_latency(data.segmented), data.subjects)
 
 
+def transition_load_typology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a cohort's regime changes follow overload, detraining or steady load, and which way they go."""
+    data = Telemetry(spark, data_dir)
+    return findings.load_typology(data.load_features(*SIGNALS), data.subjects)
+
+
 def cohort_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether load before transitions is unusual in a cohort, where one subject's data is too thin to tell."""
     data = Telemetry(spark, data_dir)

@@ -9,7 +9,6 @@ from vitalshift.plans.detection import latency, regimes, signals
 from vitalshift.plans.detection.report import write_report
 from vitalshift.plans.detection.signals import BELIEF_COLUMNS, SERIES_BY_DATE, SIGNALS
 from vitalshift.plans.telemetry import Telemetry
-from vitalshift.session import cached
 from vitalshift.sources.catalog import SERIES_KEY
 from vitalshift.sources.store import Warehouse
 
@@ -70,10 +69,10 @@ def regime_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def redetect_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store freshly detected boundaries and every value's regime band, in place of hand-kept dates."""
     warehouse = Warehouse(spark, output_dir)
-    with cached(regimes.with_regime_band(Telemetry(spark, data_dir).segmented)) as days:
-        boundaries = regimes.at_cuts(days).withColumnRenamed("cp_date", "boundary_date")
-        warehouse.table("detected_boundaries").overwrite(boundaries)
-        return warehouse.table("detected_regime_days").overwrite(days.drop("position", "segment_no", "is_cut"))
+    banded = regimes.with_regime_band(Telemetry(spark, data_dir).segmented)
+    days = warehouse.table("detected_regime_days").overwrite(banded.drop("position", "segment_no", "is_cut"))
+    warehouse.table("detected_boundaries").overwrite(regimes.boundaries_of(days))
+    return days
 
 
 def changepoint_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

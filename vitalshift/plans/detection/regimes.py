@@ -133,6 +133,13 @@ def with_regime_band(segmented: DataFrame) -> DataFrame:
     )
 
 
+def boundaries_of(labelled: DataFrame) -> DataFrame:
+    """The last date of every ``regime`` but a series' final one, shaped like the hand-kept boundaries."""
+    ends = summarize(labelled, [*SERIES_KEY, "regime"], "max(activity_date) AS boundary_date")
+    marked = ends.selectExpr("*", f"boundary_date < max(boundary_date) OVER ({SERIES}) AS is_followed")
+    return marked.where("is_followed").selectExpr(*SERIES_KEY, "boundary_date")
+
+
 def sweep_penalties(values: DataFrame, penalties: Sequence[int] = SWEEP_PENALTIES) -> DataFrame:
     """The cuts under each penalty, with the number of penalties that agree on each date."""
     series = pack_series(values).withColumn("cuts", kernel_cuts_by_penalty("value", penalties=penalties))

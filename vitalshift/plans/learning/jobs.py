@@ -12,6 +12,11 @@ def readiness_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return readiness.lag_correlations(Telemetry(spark, data_dir).nights(*SIGNALS))
 
 
+def readiness_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and how late the readiness score registers each regime change of a raw signal."""
+    return readiness.response_latency(Telemetry(spark, data_dir).nights(*SIGNALS))
+
+
 def readiness_transfer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each subject's readiness score comes from tonight's signals and how much from yesterday's."""
     return readiness.transfer_models(Telemetry(spark, data_dir).nights(*SIGNALS))

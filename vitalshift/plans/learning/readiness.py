@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from vitalshift.functions.numeric import zero_if_tiny
+from vitalshift.functions.numeric import outside_band, zero_if_tiny
 from vitalshift.operators.partitioning import spread
 from vitalshift.operators.regression import least_squares
 from vitalshift.operators.reshape import summarize
 from vitalshift.operators.series import pack
+from vitalshift.plans.detection.regimes import CHANGE_KEY, with_subject_changes
+from vitalshift.sources.catalog import DAY_KEY
 
 # The raw signals and their short names.
 INPUTS = {"average_hrv": "hrv", "lowest_heart_rate": "rhr", "sleep_efficiency": "efficiency"}
@@ -40,6 +42,41 @@ def lag_correlations(nights: DataFrame, max_lag_days: int = 14) -> DataFrame:
     )
 
 
+def response_latency(nights: DataFrame, prior_values: int = 14, smoothing: int = 7, horizon_days: int = 28) -> DataFrame:
+    """For each change-point of a raw signal, when the score responds within the horizon, if it does.
+
+    It responds once its mean over ``smoothing`` nights lies more than one deviation from its mean
+    over the ``prior_values`` nights up to the change.
+    """
+    prior, recent = (
+        f"OVER (PARTITION BY subject_id ORDER BY activity_date ROWS {n - 1} PRECEDING)" for n in (prior_values, smoothing)
+    )
+    days = with_subject_changes(nights.selectExpr(*DAY_KEY, *INPUTS, "readiness_score"), list(INPUTS)).selectExpr(
+        *DAY_KEY,
+        "filter(changes, cut -> cut.cp_date = activity_date) AS changes",
+        f"avg(readiness_score) {prior} AS prior_mean",
+        f"stddev_samp(readiness_score) {prior} AS prior_sd",
+        f"avg(readiness_score) {recent} AS smoothed",
+    )
+    subjects = summarize(
+        days,
+        ["subject_id"],
+        "collect_list(struct(changes, prior_mean, prior_sd)) FILTER (WHERE size(changes) > 0) AS cuts",
+        "collect_list(struct(activity_date, smoothed)) AS days",
+    )
+    responds = f"""datediff(day.activity_date, cp_date) BETWEEN 1 AND {horizon_days}
+        AND {outside_band("day.smoothed", "prior_mean", "prior_sd")}"""
+    cuts = subjects.selectExpr("subject_id", "days", "inline(cuts)").selectExpr("*", "inline(changes)")
+    return cuts.selectExpr("*", f"array_min(filter(days, day -> {responds})) AS response").selectExpr(
+        *CHANGE_KEY,
+        "prior_mean",
+        "prior_sd",
+        "response.activity_date AS response_date",
+        "bigint(datediff(response_date, cp_date)) AS latency_days",
+        "response.smoothed - prior_mean AS score_change",
+    )
+
+
 def transfer_models(nights: DataFrame, min_days: int = 30) -> DataFrame:
     """Per subject, the least-squares fit of the score on the signals of the same and the previous day."""
     regressors = [*INPUTS, *(f"prev_{signal}" for signal in INPUTS)]

@@ -18,6 +18,11 @@ MART_SIGNALS = ("average_hrv", "lowest_heart_rate", "readiness_score")
 # A ratio of elapsed time above 1.5, in whole numbers so that exactly 1.5 never counts.
 IS_HIGH_LOAD = "(acwr_elapsed IS NOT NULL AND 8 * elapsed_7d > 3 * elapsed_28d)"
 LOAD_BAND = f"CASE WHEN acwr_elapsed IS NULL THEN 'unknown' WHEN {IS_HIGH_LOAD} THEN 'high' ELSE 'normal' END"
+# Detraining is a ratio below 0.8, or four weeks without any load.
+LOAD_TYPE = f"""CASE WHEN rows_in_28d_window < 28 THEN 'unknown'
+                     WHEN {IS_HIGH_LOAD} THEN 'overload'
+                     WHEN 5 * elapsed_7d < elapsed_28d OR elapsed_28d = 0 THEN 'detraining'
+                     ELSE 'steady' END"""
 
 
 def _trailing(date: str, span: int) -> str:

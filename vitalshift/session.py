@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.inMemoryColumnarStorage.batchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from vitalshift.functions.parsing import number, wall_clock
 from vitalshift.operators.partitioning import spread_if_small
 from vitalshift.operators.ranking import first_per_key
+from vitalshift.operators.reshape import summarize
+from vitalshift.sources.files import FILE_ID, FILE_TIME
 
 # The record types of the export format.
 HEART_RATE = "HKQuantityTypeIdentifierHeartRate"
@@ -17,8 +19,9 @@ LEAN_BODY_MASS = "HKQuantityTypeIdentifierLeanBodyMass"
 BODY_MASS_INDEX = "HKQuantityTypeIdentifierBodyMassIndex"
 BODY_TYPES = (BODY_MASS, BODY_FAT, LEAN_BODY_MASS, BODY_MASS_INDEX)
 
-_DOCUMENT = """Record array<struct<_type string, _sourceName string, _unit string, _creationDate string,
-    _startDate string, _endDate string, _value string>>, parse_error string"""
+_EXPORT_KEY = ["subject_id", "export_id", "exported_at"]
+_RECORD = """_type string, _sourceName string, _unit string, _creationDate string, _startDate string, _endDate string,
+    _value string"""
 _XML_OPTIONS = {"columnNameOfCorruptRecord": "parse_error", "ignoreSurroundingSpaces": "false", "valueTag": "text"}
 # The parser stops at the end of the root. Only comments and processing instructions may follow it.
 _TRAILING_CONTENT = r"(?s)</HealthData\s*>(?:\s|<!--.*?-->|<\?.*?\?>)*+."
@@ -28,7 +31,7 @@ def parse_exports(exports: DataFrame, record_types: Sequence[str]) -> DataFrame:
     """Parse each export into ``well_formed`` and the root's ``records`` of the wanted types."""
     parsed = spread_if_small(exports, "export_id").withColumns(
         {
-            "document": F.from_xml("xml_text", _DOCUMENT, _XML_OPTIONS),
+            "document": F.from_xml("xml_text", f"Record array<struct<{_RECORD}>>, parse_error string", _XML_OPTIONS),
             "overruns": F.col("xml_text").rlike(_TRAILING_CONTENT),
         }
     )
@@ -41,9 +44,37 @@ def parse_exports(exports: DataFrame, record_types: Sequence[str]) -> DataFrame:
     )
 
 
+def parse_export_files(spark: SparkSession, folder: str, record_types: Sequence[str]) -> DataFrame:
+    """Like ``parse_exports``, for files ``subject_id=<id>/*.xml`` that may be too large for one cell.
+
+    A file is streamed into one row per record, at whatever depth the record lies, and is dated by
+    its last modification.
+    """
+
+    def read(columns: str) -> DataFrameReader:
+        return spark.read.schema(f"{columns}, subject_id bigint").option("pathGlobFilter", "*.xml")
+
+    file = ("subject_id", f"{FILE_ID} AS export_id", f"{FILE_TIME} AS exported_at")
+    elements = read(f"{_RECORD}, parse_error string").options(**_XML_OPTIONS).xml(folder, rowTag="Record")
+    records = elements.where(F.col("_type").isin(*record_types) | F.col("parse_error").isNotNull()).selectExpr(
+        *file, "parse_error IS NULL AS well_formed", "array(struct(* EXCEPT (parse_error, subject_id))) AS records"
+    )
+    # The XML reader ends quietly where a file is cut off, so the root's end tag is looked for apart.
+    tags = read("value string").text(folder, lineSep=">").selectExpr(*file, "value")
+    endings = summarize(tags, _EXPORT_KEY, "any(contains(value, '</HealthData')) AS well_formed")
+    return records.unionByName(endings, allowMissingColumns=True)
+
+
+def judge_exports(parsed: DataFrame) -> DataFrame:
+    """One row per export, which is ``well_formed`` if all of its parsed rows are."""
+    return summarize(parsed, _EXPORT_KEY, "every(well_formed) AS well_formed")
+
+
 def newest_exports(parsed: DataFrame) -> DataFrame:
-    """Each subject's newest well-formed export."""
-    return first_per_key(parsed.where("well_formed"), ["subject_id"], ["exported_at DESC", "export_id DESC"])
+    """The ``export_id`` of each subject's newest well-formed export."""
+    usable = judge_exports(parsed).where("well_formed")
+    newest = first_per_key(usable, ["subject_id"], ["exported_at DESC", "export_id DESC"])
+    return newest.select("subject_id", "export_id")
 
 
 def export_records(parsed: DataFrame, id_attributes: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from vitalshift.plans.staging.tracks import activity_tracks, track_samples
 from vitalshift.plans.training.load import high_load_days
 from vitalshift.sources.catalog import ACTIVITY_KEY, DAY_KEY, RECORD_KEY
 from vitalshift.sources.store import Table, Warehouse
-from vitalshift.streaming.flow import Flow
+from vitalshift.streaming.flow import Flow, is_due
 from vitalshift.streaming.records import NEWEST
 
 _SUBJECT = ["subject_id"]
@@ -98,23 +98,27 @@ def daily_summary(
     body = warehouse.table(f"{name}_body", key=["subject_id", "measurement_type", "activity_date"])
     workouts = warehouse.table(f"{name}_workouts", key=RECORD_KEY)
 
+    sleep_fields = summary.sleep_fields_for(summary.SUMMARY_NIGHT_COLUMNS)
     feeds = {
         "sleep": raw_sleep,
         "heart": summary.heart_rate_by_day(records.heart_rate_readings(raw_heart_rate)),
-        "body": records.body_measurements(raw_body_composition).select("subject_id", "measurement_type", "start_time", "value"),
+        "body": records.body_measurements(raw_body_composition).select(*_SUBJECT, "measurement_type", "start_time", "value"),
         "workouts": raw_activities,
     }
-    merged, *others = (rows.selectExpr("subject_id", f"struct(*) AS {feed}") for feed, rows in feeds.items())
+    merged, *others = (rows.selectExpr(*_SUBJECT, f"struct(*) AS {feed}") for feed, rows in feeds.items())
     for other in others:
         merged = merged.unionByName(other, allowMissingColumns=True)
 
     def apply(batch: DataFrame) -> None:
         arrived = {feed: batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in feeds}
-        sleep_fields = summary.sleep_fields_for(summary.SUMMARY_NIGHT_COLUMNS)
-        sleep.upsert_best(records.sleep_records(arrived["sleep"], sleep_fields), NEWEST)
-        heart.replace(arrived["heart"])
-        body.upsert_best(summary.with_local_day(arrived["body"]).dropna(), ["start_time DESC", "value DESC"])
-        workouts.upsert_best(records.activity_records(arrived["workouts"]), NEWEST)
+        if is_due(sleep, arrived["sleep"]):
+            sleep.upsert_best(records.sleep_records(arrived["sleep"], sleep_fields), NEWEST)
+        if is_due(heart, arrived["heart"]):
+            heart.replace(arrived["heart"])
+        if is_due(body, arrived["body"]):
+            body.upsert_best(summary.with_local_day(arrived["body"]).dropna(), ["start_time DESC", "value DESC"])
+        if is_due(workouts, arrived["workouts"]):
+            workouts.upsert_best(records.activity_records(arrived["workouts"]), NEWEST)
 
         touched = batch.select(*_SUBJECT).distinct()
         rebuilt = summary.health_summary(

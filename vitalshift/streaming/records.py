@@ -12,7 +12,7 @@ from vitalshift.plans.ingest.outcomes import page_outcomes
 from vitalshift.sources import pages
 from vitalshift.sources.catalog import RECORD_KEY, SCHEMAS
 from vitalshift.sources.store import Warehouse
-from vitalshift.streaming.flow import Flow
+from vitalshift.streaming.flow import Flow, is_due
 
 NEWEST = ["loaded_at DESC"]
 ENDPOINT_TABLES = {pages.SLEEP: "raw_sleep", pages.READINESS: "raw_readiness", pages.ACTIVITIES: "raw_activities"}
@@ -35,11 +35,14 @@ def landed_records(api_pages: DataFrame, warehouse: Warehouse) -> Flow:
     def apply(records: DataFrame) -> None:
         report.replace(page_outcomes(records))
         for endpoint, table in tables.items():
-            table.upsert_best(records.where(f"problem IS NULL AND endpoint = '{endpoint}'"), pages.LAST_DELIVERY)
+            arrived = records.where(f"problem IS NULL AND endpoint = '{endpoint}'")
+            if is_due(table, arrived):
+                table.upsert_best(arrived, pages.LAST_DELIVERY)
 
     def read() -> DataFrame:
         columns = [*RECORD_KEY, "page_id", "position", "raw_json", "loaded_at"]
         tagged = (table.read().selectExpr(f"'{endpoint}' AS endpoint", *columns) for endpoint, table in tables.items())
         return reduce(DataFrame.union, tagged)
 
-    return Flow("live_pages", warehouse, pages.page_records(api_pages.where(f"endpoint IN {pages.ENDPOINTS}")), apply, read)
+    stream = pages.page_records(api_pages.where(f"endpoint IN {pages.ENDPOINTS}"))
+    return Flow("live_pages", warehouse, stream, apply, read)

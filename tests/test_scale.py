@@ -17,6 +17,7 @@ BUDGETS = {
     "kpss_test": (3, "raw_sleep", 1),
     "changepoint_means": (3, "raw_sleep", 1),
     "synchronized_changepoints": (3, "raw_sleep", 1),
+    "changepoint_penalty_sweep": (3, "raw_sleep", 1),
     "online_detection_latency": (3, "raw_sleep", 1),
     "readiness_lag_correlation": (3, "raw_sleep", 1),
     "recovery_before_changepoints": (3, "raw_sleep", 1),

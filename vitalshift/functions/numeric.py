@@ -1,4 +1,4 @@
-"""Comparisons that ignore floating-point noise, and sums over arrays."""
+"""Comparisons that ignore floating-point noise, and statistics of arrays."""
 
 TOLERANCE = 1e-9
 
@@ -33,6 +33,19 @@ def array_mean(values: str) -> str:
     return f"try_divide({array_sum(values)}, size({values}))"
 
 
+def array_sd(values: str) -> str:
+    """The sample standard deviation of a non-empty array, by Welford's updates; null for one value."""
+    return f"""aggregate({values}, struct(0 AS n, 0D AS mean, 0D AS squares),
+        (run, x) -> struct(run.n + 1 AS n, run.mean + (x - run.mean) / (run.n + 1) AS mean,
+                           run.squares + pow(x - run.mean, 2) * run.n / (run.n + 1) AS squares),
+        run -> sqrt(try_divide(run.squares, run.n - 1)))"""
+
+
+def array_span(values: str, start: str, stop: str) -> str:
+    """The elements from index ``start`` up to but not including ``stop``, counted from 0."""
+    return f"slice({values}, int({start}) + 1, int(({stop}) - ({start})))"
+
+
 def squared_distance(left: str, right: str) -> str:
     """The squared Euclidean distance of two arrays."""
     return array_sum(f"zip_with({left}, {right}, (a, b) -> (a - b) * (a - b))")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from vitalshift.operators.resampling import stratified_permutation_test
 from vitalshift.operators.reshape import summarize
 from vitalshift.plans.cohorts.membership import with_cohort
-from vitalshift.plans.detection.regimes import with_subject_changes
+from vitalshift.plans.detection.regimes import subject_histories
 from vitalshift.plans.detection.signals import SIGNALS
 from vitalshift.plans.training.load import LOAD_TYPE
 from vitalshift.plans.training.windows import PRE_HRV, PRE_RHR, WINDOW_DAYS, permutation_pools
@@ -53,16 +53,17 @@ def load_typology(features: DataFrame, subjects: DataFrame) -> DataFrame:
     """
     by_date = "PARTITION BY subject_id ORDER BY activity_date"
     shifts = ", ".join(
-        f"""'{signal}', avg({signal}) OVER ({by_date} ROWS BETWEEN 1 FOLLOWING AND {WINDOW_DAYS} FOLLOWING)
+        f"""avg({signal}) OVER ({by_date} ROWS BETWEEN 1 FOLLOWING AND {WINDOW_DAYS} FOLLOWING)
             - avg({signal}) OVER ({by_date} ROWS {WINDOW_DAYS - 1} PRECEDING)"""
         for signal in SIGNALS
     )
-    days = with_subject_changes(features.selectExpr(*DAY_KEY, *SIGNALS, f"{LOAD_TYPE} AS load_type"))
-    changes = days.selectExpr("*", f"map({shifts}) AS shifts").selectExpr(
-        "subject_id", "load_type", "shifts", "inline(filter(changes, cut -> cut.cp_date = activity_date))"
+    days = features.where("activity_date IS NOT NULL").selectExpr(
+        *DAY_KEY, *SIGNALS, f"{LOAD_TYPE} AS load_type", f"array({shifts}) AS shifts"
     )
+    changes = subject_histories(days).selectExpr("subject_id", "inline(changes)")
+    shift = f"day.shifts[array_position(array{SIGNALS}, signal_name) - 1]"
     types = summarize(
-        with_cohort(changes.selectExpr("*", "shifts[signal_name] AS shift"), subjects),
+        with_cohort(changes.selectExpr("subject_id", "signal_name", "day.load_type", f"{shift} AS shift"), subjects),
         ["cohort", "signal_name", "load_type"],
         "count(*) AS n_changepoints",
         "count(DISTINCT subject_id) AS n_subjects",

@@ -18,7 +18,7 @@ def cohort_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_callout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a cohort's regime changes a rolling mean misses, and how late it is for the rest."""
     data = Telemetry(spark, data_dir)
-    return findings.latency_statistics(rolling_latency(data.segmented), data.subjects)
+    return findings.latency_statistics(rolling_latency(data.cut_series), data.subjects)
 
 
 def transition_load_typology(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,23 +53,23 @@ def ema_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last date of each old regime in every series, by exact kernel segmentation."""
-    return regimes.at_cuts(Telemetry(spark, data_dir).segmented, "segment_no AS ordinal", "position")
+    return Telemetry(spark, data_dir).changepoints
 
 
 def changepoint_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and direction of the change in mean at each change-point."""
-    return regimes.means_around_cuts(Telemetry(spark, data_dir).segmented)
+    return regimes.means_around_cuts(Telemetry(spark, data_dir).cut_series)
 
 
 def regime_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span, mean and deviation of each detected regime, ready for charting."""
-    return regimes.describe_segments(Telemetry(spark, data_dir).segmented)
+    return regimes.describe_regimes(Telemetry(spark, data_dir).cut_series)
 
 
 def redetect_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store freshly detected boundaries and every value's regime band, in place of hand-kept dates."""
     warehouse = Warehouse(spark, output_dir)
-    banded = regimes.with_regime_band(Telemetry(spark, data_dir).segmented)
+    banded = regimes.banded_values(Telemetry(spark, data_dir).cut_series)
     days = warehouse.table("detected_regime_days").overwrite(banded.drop("position", "segment_no", "is_cut"))
     warehouse.table("detected_boundaries").overwrite(regimes.boundaries_of(days))
     return days
@@ -78,18 +78,19 @@ def redetect_regimes(spark: SparkSession, data_dir: str, output_dir: str | None
 def changepoint_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change-point with what the subject noted on that day."""
     data = Telemetry(spark, data_dir)
-    return regimes.annotate(regimes.at_cuts(data.segmented), data.table("event_notes"))
+    return regimes.annotate(data.changepoints, data.table("event_notes"))
 
 
 def boundary_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the current data confirms, moves or does not support each hand-kept boundary."""
     data = Telemetry(spark, data_dir)
-    return regimes.verify_boundaries(data.boundaries, regimes.at_cuts(data.segmented))
+    return regimes.verify_boundaries(data.boundaries, data.changepoints)
 
 
 def synchronized_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes in two signals within a week of each other, which point to a common cause."""
-    return regimes.synchronized_pairs(regimes.at_cuts(Telemetry(spark, data_dir).segmented))
+    nights = signals.dated_by_subject(Telemetry(spark, data_dir).nights(*SIGNALS).drop("id"))
+    return regimes.synchronized_pairs(regimes.subject_histories(nights))
 
 
 def joint_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +100,13 @@ def joint_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changepoint_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change-points under five penalties; those that survive many are the robust ones."""
-    return regimes.sweep_penalties(Telemetry(spark, data_dir).values)
+    return regimes.sweep_penalties(Telemetry(spark, data_dir).series)
 
 
 def illness_signal_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regime changes in skin temperature and breathing rate, which tend to mark illness."""
     values = signals.signal_values(Telemetry(spark, data_dir).nights(*ILLNESS_SIGNALS), ILLNESS_SIGNALS)
-    return regimes.segment_shifts(regimes.segment(values))
+    return regimes.regime_steps(regimes.with_cuts(signals.pack_series(values)))
 
 
 def best_single_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +116,17 @@ def best_single_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days a rolling mean needs to notice each change-point, if it ever does."""
-    return latency.rolling_latency(Telemetry(spark, data_dir).segmented)
+    return latency.rolling_latency(Telemetry(spark, data_dir).cut_series)
 
 
 def detection_latency_prior_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days a rolling mean needs to leave the band of the regime that has just ended."""
-    return latency.prior_regime_latency(Telemetry(spark, data_dir).segmented)
+    return latency.prior_regime_latency(Telemetry(spark, data_dir).cut_series)
 
 
 def baseline_alert_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a rolling baseline and the regime baseline disagree on whether a day is unusual."""
-    return latency.compare_alerts(Telemetry(spark, data_dir).segmented)
+    return latency.compare_alerts(Telemetry(spark, data_dir).values)
 
 
 def online_changepoint_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +137,4 @@ def online_changepoint_probability(spark: SparkSession, data_dir: str) -> DataFr
 
 def online_detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the Bayesian detector or the rolling mean is first to notice each change-point."""
-    return latency.online_latency(Telemetry(spark, data_dir).values)
+    return latency.online_latency(Telemetry(spark, data_dir).cut_series)

@@ -2,70 +2,53 @@
 
 from pyspark.sql import DataFrame
 
-from vitalshift.functions.numeric import outside_band
+from vitalshift.functions.numeric import array_mean, array_sd, outside_band
 from vitalshift.operators.reshape import summarize
-from vitalshift.plans.detection.regimes import CHANGE_KEY, at_cuts, unpack_segments, with_cuts, with_regime_band
+from vitalshift.plans.detection.regimes import CHANGE_KEY, banded_values, each_cut, mean_between, with_cuts
 from vitalshift.plans.detection.signals import (
-    SERIES,
-    SERIES_BY_DATE,
+    BASELINE_VALUES,
+    MIN_BASELINE_VALUES,
     pack_series,
     with_rolling_baseline,
     with_run_beliefs,
 )
 from vitalshift.sources.catalog import SERIES_KEY
 
-
-def _next_date(flag: str) -> str:
-    return f"lead(IF({flag}, activity_date, NULL)) IGNORE NULLS OVER ({SERIES_BY_DATE})"
+# The rolling mean at index i of a packed series. It is computed only where a search comes by.
+_ROLLING_MEAN = (
+    f"IF(i + 1 >= {MIN_BASELINE_VALUES}, {mean_between(f'greatest(i + 1 - {BASELINE_VALUES}, 0)', 'i + 1')}, NULL)"
+)
 
 
-def _days_until(date: str) -> str:
-    return f"bigint(datediff({date}, cp_date))"
+def _first_flag(condition: str, prefix: str = "") -> list[str]:
+    """The columns for the first date after the cut whose index ``i`` meets ``condition``, and its delay."""
+    search = f"""aggregate(sequence(stop, size(value) - 1), date(NULL),
+        (found, i) -> coalesce(found, IF({condition}, activity_date[i], NULL)))"""
+    return [f"{search} AS {prefix}flag_date", f"bigint(datediff({prefix}flag_date, cp_date)) AS {prefix}latency_days"]
 
 
-def _with_rolling_flag(values: DataFrame) -> DataFrame:
-    return with_rolling_baseline(values).selectExpr(
-        "*", f"abs(rolling_mean - avg(value) OVER ({SERIES})) > stddev_samp(value) OVER ({SERIES}) AS rolling_flag"
-    )
+def _with_rolling_flag(series: DataFrame, prefix: str = "") -> DataFrame:
+    described = series.selectExpr("*", f"{array_mean('value')} AS series_mean", f"{array_sd('value')} AS series_sd")
+    return each_cut(described).selectExpr("*", *_first_flag(f"abs({_ROLLING_MEAN} - series_mean) > series_sd", prefix))
 
 
-def rolling_latency(segmented: DataFrame) -> DataFrame:
-    """The first date after each change-point with the rolling mean over one deviation off the series' mean."""
-    flagged = at_cuts(_with_rolling_flag(segmented), f"{_next_date('rolling_flag')} AS flag_date")
-    return flagged.selectExpr("*", f"{_days_until('flag_date')} AS latency_days")
+def rolling_latency(series: DataFrame) -> DataFrame:
+    """For each change-point of cut series, when the rolling mean is next over a deviation off the series' mean."""
+    return _with_rolling_flag(series).selectExpr(*CHANGE_KEY, "flag_date", "latency_days")
 
 
-def prior_regime_latency(segmented: DataFrame) -> DataFrame:
+def prior_regime_latency(series: DataFrame) -> DataFrame:
     """Like ``rolling_latency``, but measured against the regime that the change-point ended."""
-    series = summarize(
-        with_regime_band(with_rolling_baseline(segmented)),
-        SERIES_KEY,
-        """collect_list(struct(activity_date AS cp_date, regime_mean AS prior_mean, regime_sd AS prior_sd))
-            FILTER (WHERE is_cut) AS cuts""",
-        "collect_list(struct(activity_date, rolling_mean)) AS days",
-    )
-    departs = f"day.activity_date > cp_date AND {outside_band('day.rolling_mean', 'prior_mean', 'prior_sd')}"
-    return series.selectExpr(*SERIES_KEY, "days", "inline(cuts)").selectExpr(
-        "* EXCEPT (days)",
-        f"array_min(filter(days, day -> {departs}).activity_date) AS flag_date",
-        f"{_days_until('flag_date')} AS latency_days",
-    )
+    flag = _first_flag(outside_band(_ROLLING_MEAN, "mean", "sd"))
+    return each_cut(series).selectExpr(*CHANGE_KEY, "mean AS prior_mean", "sd AS prior_sd", *flag)
 
 
-def online_latency(values: DataFrame) -> DataFrame:
-    """For each change-point, whether the online detector or the rolling mean raises its flag first."""
-    segmented = unpack_segments(with_run_beliefs(with_cuts(pack_series(values))), "run_length")
-    flags = _with_rolling_flag(segmented).selectExpr(
-        "*", f"run_length < lag(run_length) OVER ({SERIES_BY_DATE}) AS online_flag"
-    )
-    flagged = at_cuts(
-        flags, f"{_next_date('online_flag')} AS online_flag_date", f"{_next_date('rolling_flag')} AS rolling_flag_date"
-    )
-    return flagged.selectExpr(
+def online_latency(series: DataFrame) -> DataFrame:
+    """For each change-point of cut series, whether the online detector or the rolling mean flags it first."""
+    return _with_rolling_flag(with_run_beliefs(series.where("size(cuts) > 0")), "rolling_").selectExpr(
         *CHANGE_KEY,
-        "online_flag_date",
-        f"{_days_until('online_flag_date')} AS online_latency_days",
-        f"{_days_until('rolling_flag_date')} AS rolling_latency_days",
+        *_first_flag("run_length[i] < run_length[i - 1]", "online_"),
+        "rolling_latency_days",
         """CASE WHEN online_flag_date = rolling_flag_date THEN 'tie'
                 WHEN online_flag_date = least(online_flag_date, rolling_flag_date) THEN 'online'
                 WHEN rolling_flag_date IS NOT NULL THEN 'rolling'
@@ -73,11 +56,14 @@ def online_latency(values: DataFrame) -> DataFrame:
     )
 
 
-def compare_alerts(segmented: DataFrame) -> DataFrame:
+def compare_alerts(values: DataFrame) -> DataFrame:
     """Per series, the days outside the rolling band, the regime's band, both or neither."""
-    days = with_regime_band(with_rolling_baseline(segmented)).where("rolling_mean IS NOT NULL")
+    judged = with_rolling_baseline(values).selectExpr(
+        "*", f"{outside_band('value', 'rolling_mean', 'rolling_sd')} AS outside_rolling"
+    )
+    days = banded_values(with_cuts(pack_series(judged, "outside_rolling")), "outside_rolling")
     return summarize(
-        days.selectExpr("*", f"{outside_band('value', 'rolling_mean', 'rolling_sd')} AS outside_rolling"),
+        days.where("outside_rolling IS NOT NULL"),
         SERIES_KEY,
         "count(*) AS n_days",
         "count_if(outside_rolling AND outside_band) AS n_both",

@@ -1,8 +1,8 @@
 """Regimes found in the data, and what describes and corroborates their boundaries.
 
-Most functions take *segmented* values: each value with its ``position``, its ``segment_no``, and
-``is_cut`` on the last value of an old regime. That value's date is the change-point's ``cp_date``.
-Because the marks travel with the values, no result needs a join back to its series.
+Most functions take *cut series*: packed series with the array ``cuts``, each cut being the number
+of values before it. The date of the last of these is the change-point's ``cp_date``. A regime is a
+span of the arrays, so results need neither a join back to the values nor another shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,126 +10,121 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalshift.functions.numeric import TOLERANCE, outside_band
+from vitalshift.functions.numeric import TOLERANCE, array_mean, array_sd, array_span, outside_band
 from vitalshift.operators.partitioning import spread
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
 from vitalshift.operators.segmentation import MIN_SEGMENT, PENALTY, kernel_cuts, kernel_cuts_by_penalty
 from vitalshift.operators.series import pack, unpack
-from vitalshift.plans.detection.signals import SERIES, SERIES_BY_DATE, SIGNALS, VALUE_COLUMNS, pack_series
+from vitalshift.plans.detection.signals import SERIES, SERIES_BY_DATE, SIGNALS, VALUE_COLUMNS
 from vitalshift.sources.catalog import SERIES_KEY
 
 CHANGE_KEY = [*SERIES_KEY, "cp_date"]
-SEGMENT = f"{SERIES}, segment_no"
 SWEEP_PENALTIES = (2, 5, 10, 20, 40)
 
 
+def mean_between(start: str, stop: str) -> str:
+    """SQL for the mean of a packed series' values from index ``start`` up to ``stop``."""
+    return array_mean(array_span("value", start, stop))
+
+
 def with_cuts(series: DataFrame, penalty: float = PENALTY, min_segment: int = MIN_SEGMENT) -> DataFrame:
-    """Add the positions of the ``cuts`` to packed series."""
+    """Detect the regimes of packed series, giving cut series."""
     return series.withColumn("cuts", kernel_cuts("value", penalty=penalty, min_segment=min_segment))
 
 
-def unpack_segments(series: DataFrame, *other_arrays: str) -> DataFrame:
-    """Turn packed series with cuts into segmented values."""
-    return unpack(series, [*SERIES_KEY, "cuts"], [*VALUE_COLUMNS, *other_arrays]).selectExpr(
-        "* EXCEPT (cuts)",
-        "size(filter(cuts, cut -> cut < position)) + 1L AS segment_no",
-        "array_contains(cuts, position) AS is_cut",
-    )
+def each_regime(series: DataFrame) -> DataFrame:
+    """Repeat a cut series per regime, with its ``segment_no``, ``start``, ``stop``, ``mean`` and ``sd``."""
+    spans = f"""zip_with(array_prepend(cuts, 0), array_append(cuts, size(value)), (start, stop) -> struct(
+        start AS start, stop AS stop,
+        {mean_between("start", "stop")} AS mean, {array_sd(array_span("value", "start", "stop"))} AS sd))"""
+    regimes = series.selectExpr("*", f"posexplode({spans}) AS (index, span)")
+    return regimes.selectExpr(*series.columns, "index + 1L AS segment_no", "span.*")
 
 
-def segment(values: DataFrame, penalty: float = PENALTY, min_segment: int = MIN_SEGMENT) -> DataFrame:
-    """Split every series into regimes, giving segmented values."""
-    return unpack_segments(with_cuts(pack_series(values), penalty, min_segment))
+def each_cut(series: DataFrame) -> DataFrame:
+    """Like ``each_regime``, for the regimes that end in a change-point, with its ``cp_date``."""
+    ended = each_regime(series.where("size(cuts) > 0")).where("stop < n")
+    return ended.selectExpr("*", "activity_date[stop - 1] AS cp_date")
 
 
-def at_cuts(segmented: DataFrame, *expressions: str) -> DataFrame:
-    """One row per change-point. Windows in ``expressions`` still see the whole series."""
-    everywhere = segmented.selectExpr(*SERIES_KEY, "activity_date AS cp_date", "is_cut", *expressions)
-    return everywhere.where("is_cut").drop("is_cut")
+def list_changepoints(series: DataFrame) -> DataFrame:
+    """Each change-point with its ``ordinal`` in the series and the ``position`` of its date, both from 1."""
+    cuts = series.selectExpr(*SERIES_KEY, "activity_date", "posexplode(cuts) AS (index, cut)")
+    return cuts.selectExpr(
+        *SERIES_KEY, "activity_date[cut - 1] AS cp_date", "index + 1L AS ordinal", "bigint(cut) AS position"
+    )
 
 
-def with_subject_changes(days: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
-    """Give each dated day the array ``changes`` of all its subject's ``signal_name`` and ``cp_date``.
+def subject_histories(days: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
+    """One row per subject: the array of its dated ``days``, and the ``changes`` in their ``signals``.
 
-    Detection runs on the days' own signal columns, so the raw records are read and parsed once.
+    A change has its ``signal_name``, its ``cp_date`` and that whole ``day``. Detecting on the days'
+    own columns relates other daily data to change-points without a second pass over the raw records.
     """
     others = [column for column in days.columns if column not in ("subject_id", "activity_date")]
     histories = summarize(
-        spread(days.where("activity_date IS NOT NULL"), "subject_id"),
+        days.where("activity_date IS NOT NULL"),
         ["subject_id"],
         f"sort_array(collect_list(struct(activity_date, {', '.join(others)}))) AS days",
     )
     cuts = {f"{signal}_cuts": kernel_cuts(F.expr(f"array_compact(days.{signal})")) for signal in signals}
     changes = ", ".join(
-        f"""transform({signal}_cuts, cut -> struct('{signal}' AS signal_name,
-            element_at(filter(days, day -> day.{signal} IS NOT NULL), cut).activity_date AS cp_date))"""
+        f"""transform(
+            filter(filter(days, day -> day.{signal} IS NOT NULL), (day, i) -> array_contains({signal}_cuts, i + 1)),
+            day -> struct('{signal}' AS signal_name, day.activity_date AS cp_date, day AS day))"""
         for signal in signals
     )
-    detected = histories.withColumns(cuts).selectExpr("subject_id", "days", f"concat({changes}) AS changes")
-    return detected.selectExpr("subject_id", "inline(days)", "changes")
+    return histories.withColumns(cuts).selectExpr("subject_id", "days", f"concat({changes}) AS changes")
 
 
-def means_around_cuts(segmented: DataFrame) -> DataFrame:
+def means_around_cuts(series: DataFrame) -> DataFrame:
     """The mean of the whole series up to each change-point against the mean of all that follows."""
-    so_far = f"sum(value) OVER ({SERIES_BY_DATE})"
-    means = at_cuts(
-        segmented,
-        f"{so_far} / position AS before_mean",
-        f"try_divide(sum(value) OVER ({SERIES}) - {so_far}, count(*) OVER ({SERIES}) - position) AS after_mean",
-    )
-    return means.selectExpr(
-        "*",
+    return each_cut(series).selectExpr(
+        *CHANGE_KEY,
+        f"{mean_between('0', 'stop')} AS before_mean",
+        f"{mean_between('stop', 'n')} AS after_mean",
         "abs(after_mean - before_mean) AS delta",
         "try_divide(100 * delta, before_mean) AS pct_change",
         "IF(after_mean < before_mean, '↓ DOWN', '↑ UP') AS direction",
     )
 
 
-def describe_segments(segmented: DataFrame) -> DataFrame:
+def describe_regimes(series: DataFrame) -> DataFrame:
     """One row per regime. ``span_start`` and ``shaded`` give a chart gapless, alternating bands."""
-    segments = summarize(
-        segmented,
-        [*SERIES_KEY, "segment_no"],
-        "min(activity_date) AS first_date",
-        "max(activity_date) AS last_date",
-        "segment_no % 2 = 1 AS shaded",
-        "count(*) AS n",
-        "avg(value) AS mean",
-        "stddev_samp(value) AS sd",
-    )
-    return segments.selectExpr(
+    return each_regime(series).selectExpr(
         *SERIES_KEY,
         "segment_no",
-        f"coalesce(lag(last_date) OVER ({SERIES} ORDER BY segment_no), first_date) AS span_start",
-        "* EXCEPT (subject_id, signal_name, segment_no)",
+        "activity_date[greatest(start - 1, 0)] AS span_start",
+        "activity_date[start] AS first_date",
+        "activity_date[stop - 1] AS last_date",
+        "segment_no % 2 = 1 AS shaded",
+        "bigint(stop - start) AS n",
+        "mean",
+        "sd",
     )
 
 
-def segment_shifts(segmented: DataFrame) -> DataFrame:
+def regime_steps(series: DataFrame) -> DataFrame:
     """Each change-point with the ``shift`` of the mean from the regime before it to the one after."""
-    steps = describe_segments(segmented).selectExpr(
-        *SERIES_KEY,
-        "last_date AS cp_date",
-        "segment_no AS ordinal",
-        f"lead(mean) OVER ({SERIES} ORDER BY segment_no) - mean AS shift",
-    )
-    return steps.where("shift IS NOT NULL")
+    next_mean = mean_between("stop", "coalesce(get(cuts, int(segment_no)), n)")
+    return each_cut(series).selectExpr(*CHANGE_KEY, "segment_no AS ordinal", f"{next_mean} - mean AS shift")
 
 
-def with_regime_band(segmented: DataFrame) -> DataFrame:
-    """Add the regime's label, its mean and a band of one deviation, and whether the value leaves it."""
-    described = segmented.selectExpr(
-        "*",
+def banded_values(series: DataFrame, *other_arrays: str) -> DataFrame:
+    """Each value with its regime's label, mean and band of one deviation, and whether it leaves the band."""
+    arrays = [*VALUE_COLUMNS, *other_arrays]
+    keep = [*SERIES_KEY, "segment_no", "mean", "sd"]
+    regimes = each_regime(series).selectExpr(*keep, *(f"{array_span(name, 'start', 'stop')} AS {name}" for name in arrays))
+    return unpack(regimes, keep, arrays).selectExpr(
+        *SERIES_KEY,
+        *arrays,
         "concat('Regime ', segment_no) AS regime",
-        f"avg(value) OVER ({SEGMENT}) AS regime_mean",
-        f"stddev_samp(value) OVER ({SEGMENT}) AS regime_sd",
-    )
-    return described.selectExpr(
-        "*",
-        "regime_mean + regime_sd AS regime_upper",
-        "regime_mean - regime_sd AS regime_lower",
-        f"{outside_band('value', 'regime_mean', 'regime_sd')} AS outside_band",
+        "mean AS regime_mean",
+        "sd AS regime_sd",
+        "mean + sd AS regime_upper",
+        "mean - sd AS regime_lower",
+        f"{outside_band('value', 'mean', 'sd')} AS outside_band",
     )
 
 
@@ -140,21 +135,17 @@ def boundaries_of(labelled: DataFrame) -> DataFrame:
     return marked.where("is_followed").selectExpr(*SERIES_KEY, "boundary_date")
 
 
-def sweep_penalties(values: DataFrame, penalties: Sequence[int] = SWEEP_PENALTIES) -> DataFrame:
-    """The cuts under each penalty, with the number of penalties that agree on each date."""
-    series = pack_series(values).withColumn("cuts", kernel_cuts_by_penalty("value", penalties=penalties))
-    trials = unpack(
-        series.withColumn("penalty", F.lit(list(penalties)).cast("array<bigint>")),
-        [*SERIES_KEY, "activity_date"],
-        ["penalty", "cuts"],
-    )
-    cuts = trials.selectExpr(
+def sweep_penalties(series: DataFrame, penalties: Sequence[int] = SWEEP_PENALTIES) -> DataFrame:
+    """The cuts of packed series under each penalty, with the number of penalties that agree on each date."""
+    swept = series.withColumn("sweep", kernel_cuts_by_penalty("value", penalties=penalties))
+    cuts = swept.selectExpr("*", "posexplode(sweep) AS (trial, cuts)").selectExpr("*", "explode(cuts) AS cut")
+    return cuts.selectExpr(
         *SERIES_KEY,
-        "penalty",
-        "explode(transform(cuts, cut -> element_at(activity_date, cut))) AS cp_date",
+        f"bigint(array({', '.join(map(str, penalties))})[trial]) AS penalty",
+        "activity_date[cut - 1] AS cp_date",
         "bigint(size(cuts)) AS n_cuts",
+        "bigint(size(filter(sweep, others -> array_contains(others, cut)))) AS n_penalties",
     )
-    return cuts.selectExpr("*", f"count(*) OVER ({SERIES}, cp_date) AS n_penalties")
 
 
 def joint_cuts(nights: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
@@ -209,15 +200,19 @@ def annotate(changepoints: DataFrame, notes: DataFrame) -> DataFrame:
     return annotated.selectExpr(*CHANGE_KEY, "note_id", "event_kind", "note_text")
 
 
-def synchronized_pairs(changepoints: DataFrame, max_days: int = 7) -> DataFrame:
-    """Change-points of two different signals of a subject that are at most ``max_days`` apart."""
-    nearby = changepoints.selectExpr(
-        "*",
-        f"""collect_list(struct(signal_name AS signal_b, cp_date AS date_b)) OVER (PARTITION BY subject_id
-            ORDER BY unix_date(cp_date) RANGE BETWEEN {max_days} PRECEDING AND {max_days} FOLLOWING) AS partners""",
+def synchronized_pairs(histories: DataFrame, max_days: int = 7) -> DataFrame:
+    """From subject histories, the changes in two different signals that are at most ``max_days`` apart."""
+    partners = f"""filter(changes,
+        other -> signal_name < other.signal_name AND abs(datediff(other.cp_date, cp_date)) <= {max_days})"""
+    changes = histories.selectExpr("subject_id", "changes", "inline(changes)")
+    return changes.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
+        "subject_id",
+        "signal_name AS signal_a",
+        "cp_date AS date_a",
+        "partner.signal_name AS signal_b",
+        "partner.cp_date AS date_b",
+        "bigint(datediff(date_b, date_a)) AS lag_days",
     )
-    pairs = nearby.selectExpr("subject_id", "signal_name AS signal_a", "cp_date AS date_a", "inline(partners)")
-    return pairs.where("signal_a < signal_b").selectExpr("*", "bigint(datediff(date_b, date_a)) AS lag_days")
 
 
 def verify_boundaries(boundaries: DataFrame, changepoints: DataFrame) -> DataFrame:

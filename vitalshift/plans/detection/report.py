@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalshift.operators.reshape import summarize
 from vitalshift.plans.detection.latency import rolling_latency
-from vitalshift.plans.detection.regimes import means_around_cuts, unpack_segments, with_cuts
+from vitalshift.plans.detection.regimes import means_around_cuts, with_cuts
 from vitalshift.plans.detection.signals import pack_series, profile_nights, signal_values, with_verdict
 from vitalshift.session import materialize
 from vitalshift.sources.catalog import SERIES_KEY
@@ -30,11 +30,10 @@ def write_report(nights: DataFrame, warehouse: Warehouse) -> DataFrame:
     tests = series.selectExpr(*SERIES_KEY, *_TEST_COLUMNS)
     warehouse.export("stationarity_tests").write(_with_decimals(tests, adf_stat=4, adf_p=4, kpss_stat=4, kpss_p=4))
 
-    segmented = unpack_segments(series.where("size(cuts) > 0").repartition(*SERIES_KEY))
-    means = _with_decimals(means_around_cuts(segmented), before_mean=2, after_mean=2, delta=2, pct_change=1)
+    means = _with_decimals(means_around_cuts(series), before_mean=2, after_mean=2, delta=2, pct_change=1)
     warehouse.export("regime_means").write(means)
 
-    latency = rolling_latency(segmented).withColumn("flag_date", F.expr("coalesce(string(flag_date), 'Not flagged')"))
+    latency = rolling_latency(series).withColumn("flag_date", F.expr("coalesce(string(flag_date), 'Not flagged')"))
     exported = warehouse.export("detection_latency").write(latency)
 
     counts = summarize(exported, SERIES_KEY, "count(*) AS n_changepoints", "count(latency_days) AS n_flagged")

@@ -27,15 +27,20 @@ VALUE_COLUMNS = ["activity_date", "value"]
 BELIEF_COLUMNS = ["p_change", "run_length", "expected_run_length"]
 
 
+def dated_by_subject(nights: DataFrame) -> DataFrame:
+    """The nights that have a date, partitioned by subject."""
+    return spread(nights.where("activity_date IS NOT NULL"), "subject_id")
+
+
 def signal_values(nights: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
     """The values of ``signals`` on dated nights. Each series drops only its own nulls."""
-    dated = spread(nights.where("activity_date IS NOT NULL"), "subject_id")
-    return melt(dated, DAY_KEY, signals, "signal_name").where("value IS NOT NULL").selectExpr(*SERIES_KEY, *VALUE_COLUMNS)
+    cells = melt(dated_by_subject(nights), DAY_KEY, signals, "signal_name")
+    return cells.where("value IS NOT NULL").selectExpr(*SERIES_KEY, *VALUE_COLUMNS)
 
 
-def pack_series(values: DataFrame) -> DataFrame:
-    """One row per series, with ``activity_date`` and ``value`` as arrays and their length ``n``."""
-    return pack(values, SERIES_KEY, VALUE_COLUMNS).selectExpr("*", "bigint(size(value)) AS n")
+def pack_series(values: DataFrame, *others: str) -> DataFrame:
+    """One row per series, with ``activity_date``, ``value`` and ``others`` as arrays of length ``n``."""
+    return pack(values, SERIES_KEY, [*VALUE_COLUMNS, *others]).selectExpr("*", "bigint(size(value)) AS n")
 
 
 def profile_nights(nights: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:

@@ -29,7 +29,7 @@ def transition_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transition_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all change-points into three types by the course of the two weeks after them."""
-    return transitions.cluster_shapes(Telemetry(spark, data_dir).segmented)
+    return transitions.cluster_shapes(Telemetry(spark, data_dir).cut_series)
 
 
 def event_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from vitalshift.functions.numeric import outside_band, zero_if_tiny
-from vitalshift.operators.partitioning import spread
 from vitalshift.operators.regression import least_squares
 from vitalshift.operators.reshape import summarize
 from vitalshift.operators.series import pack
-from vitalshift.plans.detection.regimes import CHANGE_KEY, with_subject_changes
+from vitalshift.plans.detection.regimes import CHANGE_KEY, subject_histories
+from vitalshift.plans.detection.signals import dated_by_subject
 from vitalshift.sources.catalog import DAY_KEY
 
 # The raw signals and their short names.
@@ -21,7 +21,7 @@ def lag_correlations(nights: DataFrame, max_lag_days: int = 14) -> DataFrame:
     """
     ahead = f"PARTITION BY subject_id ORDER BY unix_date(activity_date) RANGE BETWEEN CURRENT ROW AND {max_lag_days} FOLLOWING"
     pairs = (
-        spread(nights.where("activity_date IS NOT NULL"), "subject_id")
+        dated_by_subject(nights)
         .selectExpr("*", f"collect_list(struct(activity_date AS later, readiness_score AS score)) OVER ({ahead}) AS scores")
         .selectExpr("subject_id", "activity_date", *INPUTS, "inline(scores)")
         .selectExpr("*", "bigint(datediff(later, activity_date)) AS lag_days")
@@ -51,29 +51,23 @@ def response_latency(nights: DataFrame, prior_values: int = 14, smoothing: int =
     prior, recent = (
         f"OVER (PARTITION BY subject_id ORDER BY activity_date ROWS {n - 1} PRECEDING)" for n in (prior_values, smoothing)
     )
-    days = with_subject_changes(nights.selectExpr(*DAY_KEY, *INPUTS, "readiness_score"), list(INPUTS)).selectExpr(
+    days = dated_by_subject(nights).selectExpr(
         *DAY_KEY,
-        "filter(changes, cut -> cut.cp_date = activity_date) AS changes",
+        *INPUTS,
         f"avg(readiness_score) {prior} AS prior_mean",
         f"stddev_samp(readiness_score) {prior} AS prior_sd",
         f"avg(readiness_score) {recent} AS smoothed",
     )
-    subjects = summarize(
-        days,
-        ["subject_id"],
-        "collect_list(struct(changes, prior_mean, prior_sd)) FILTER (WHERE size(changes) > 0) AS cuts",
-        "collect_list(struct(activity_date, smoothed)) AS days",
-    )
-    responds = f"""datediff(day.activity_date, cp_date) BETWEEN 1 AND {horizon_days}
-        AND {outside_band("day.smoothed", "prior_mean", "prior_sd")}"""
-    cuts = subjects.selectExpr("subject_id", "days", "inline(cuts)").selectExpr("*", "inline(changes)")
-    return cuts.selectExpr("*", f"array_min(filter(days, day -> {responds})) AS response").selectExpr(
+    responds = f"""datediff(later.activity_date, cp_date) BETWEEN 1 AND {horizon_days}
+        AND {outside_band("later.smoothed", "day.prior_mean", "day.prior_sd")}"""
+    cuts = subject_histories(days, list(INPUTS)).selectExpr("*", "inline(changes)")
+    return cuts.selectExpr("*", f"get(filter(days, later -> {responds}), 0) AS response").selectExpr(
         *CHANGE_KEY,
-        "prior_mean",
-        "prior_sd",
+        "day.prior_mean",
+        "day.prior_sd",
         "response.activity_date AS response_date",
         "bigint(datediff(response_date, cp_date)) AS latency_days",
-        "response.smoothed - prior_mean AS score_change",
+        "response.smoothed - day.prior_mean AS score_change",
     )
 
 
@@ -82,7 +76,7 @@ def transfer_models(nights: DataFrame, min_days: int = 30) -> DataFrame:
     regressors = [*INPUTS, *(f"prev_{signal}" for signal in INPUTS)]
     weights = [f"{day}{name}_weight" for day in ("", "prev_") for name in INPUTS.values()]
     columns = ["activity_date", "readiness_score", *regressors]
-    paired = spread(nights.where("activity_date IS NOT NULL"), "subject_id").selectExpr(
+    paired = dated_by_subject(nights).selectExpr(
         "*",
         *(
             f"lag({column}) OVER (PARTITION BY subject_id ORDER BY activity_date) AS prev_{column}"

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from vitalshift.functions.numeric import zero_if_tiny
+from vitalshift.functions.numeric import array_sd, zero_if_tiny
 from vitalshift.operators.classification import with_held_out_class, with_logistic_probability
 from vitalshift.operators.clustering import fit_centres, nearest_centre
 from vitalshift.operators.reshape import summarize
-from vitalshift.plans.detection.regimes import CHANGE_KEY, at_cuts, with_subject_changes
-from vitalshift.plans.detection.signals import SERIES, SERIES_BY_DATE
-from vitalshift.plans.training.precursors import UPCOMING_CHANGES
+from vitalshift.plans.detection.regimes import CHANGE_KEY, each_cut, mean_between
+from vitalshift.plans.training.precursors import with_upcoming_changes
 from vitalshift.session import materialize
 from vitalshift.sources.catalog import DAY_KEY
 
@@ -31,29 +30,26 @@ EVENT_SIDE_DAYS = 14
 
 def transition_risk(features: DataFrame, l2: float = 0.005) -> DataFrame:
     """Each day with a workload ratio: whether HRV or resting heart rate soon changed, and the modelled risk."""
-    days = with_subject_changes(features.selectExpr(*DAY_KEY, *RISK_SIGNALS, *RISK_FEATURES), RISK_SIGNALS)
+    days = with_upcoming_changes(features.selectExpr(*DAY_KEY, *RISK_SIGNALS, *RISK_FEATURES), RISK_SIGNALS)
     examples = days.where("acwr_elapsed IS NOT NULL").selectExpr(
-        *DAY_KEY, f"bigint(size({UPCOMING_CHANGES}) > 0) AS label", *RISK_FEATURES
+        *DAY_KEY, "bigint(size(changing) > 0) AS label", *RISK_FEATURES
     )
     return with_logistic_probability(materialize(examples), RISK_FEATURES, "label", "risk", l2).drop(*RISK_FEATURES)
 
 
-def transition_shapes(segmented: DataFrame) -> DataFrame:
-    """How far each phase after a change-point lies from the level before it, in deviations of the series."""
-    base = f"avg(value) OVER ({SERIES_BY_DATE} ROWS {SHAPE_BASE_VALUES - 1} PRECEDING)"
-    return at_cuts(
-        segmented,
-        *(
-            f"""try_divide(avg(value) OVER ({SERIES_BY_DATE} ROWS BETWEEN {first} FOLLOWING AND {last} FOLLOWING) - {base},
-                stddev_samp(value) OVER ({SERIES})) AS {phase}"""
-            for phase, (first, last) in SHAPE_PHASES.items()
-        ),
+def transition_shapes(series: DataFrame) -> DataFrame:
+    """How far each phase after a change-point of cut series lies from the level before, in series deviations."""
+    base = mean_between(f"greatest(stop - {SHAPE_BASE_VALUES}, 0)", "stop")
+    phases = (
+        f"({mean_between(f'stop + {first - 1}', f'stop + {last}')} - {base}) / series_sd AS {phase}"
+        for phase, (first, last) in SHAPE_PHASES.items()
     )
+    return each_cut(series.selectExpr("*", f"{array_sd('value')} AS series_sd")).selectExpr(*CHANGE_KEY, *phases)
 
 
-def cluster_shapes(segmented: DataFrame, clusters: int = 3) -> DataFrame:
+def cluster_shapes(series: DataFrame, clusters: int = 3) -> DataFrame:
     """Each change-point's shape and its k-means cluster, numbered from the lowest early phase upwards."""
-    shapes = materialize(transition_shapes(segmented).repartition(*CHANGE_KEY))
+    shapes = materialize(transition_shapes(series).repartition(*CHANGE_KEY))
     point = f"array({', '.join(SHAPE_PHASES)})"
     centres = fit_centres(shapes, point, clusters).reshape(-1, len(SHAPE_PHASES))
     return shapes.selectExpr("*", f"bigint({nearest_centre(point, centres)}) AS cluster_id")

@@ -95,9 +95,14 @@ class Telemetry:
         return signals.pack_series(self.values)
 
     @cached_property
-    def segmented(self) -> DataFrame:
-        """The four signals in long form with their detected regimes."""
-        return regimes.segment(self.values)
+    def cut_series(self) -> DataFrame:
+        """The series with their detected cuts."""
+        return regimes.with_cuts(self.series)
+
+    @cached_property
+    def changepoints(self) -> DataFrame:
+        """One row per detected cut."""
+        return regimes.list_changepoints(self.cut_series)
 
     def load_features(self, *columns: str) -> DataFrame:
         """Each night's trailing loads beside its sleep ``columns``."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from vitalshift.operators.distribution import percentile_rank
 from vitalshift.operators.reshape import melt, summarize
-from vitalshift.plans.detection.regimes import CHANGE_KEY, with_subject_changes
-from vitalshift.plans.detection.signals import SIGNALS
+from vitalshift.plans.detection.regimes import CHANGE_KEY, subject_histories
+from vitalshift.plans.detection.signals import SIGNALS, dated_by_subject
 from vitalshift.plans.training.load import LOAD_BAND
 from vitalshift.plans.training.windows import FEATURE_KEY, FEATURES, IS_COMPLETE, WINDOW_DAYS
 from vitalshift.sources.catalog import DAY_KEY
@@ -15,56 +15,51 @@ from vitalshift.sources.catalog import DAY_KEY
 RECOVERY_FEATURES = ("total_sleep_duration", "sleep_efficiency", "readiness_score")
 HORIZON_DAYS = 14
 
-# The subject's change-points from this day to the end of the horizon.
-UPCOMING_CHANGES = f"filter(changes, cut -> datediff(cut.cp_date, activity_date) BETWEEN 0 AND {HORIZON_DAYS - 1})"
-
 
 def _rank_at_changes(days: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Rank each feature at each change-point among the subject's days that are complete and have none."""
-    marked = days.where("size(changes) > 0").selectExpr(
-        "*", "filter(changes, cut -> cut.cp_date = activity_date) AS changes_today"
-    )
-    histories = summarize(
-        melt(marked, ["subject_id", "is_complete", "changes_today"], features, "feature"),
-        FEATURE_KEY,
-        "collect_list(value) FILTER (WHERE is_complete AND size(changes_today) = 0) AS comparison",
-        "collect_list(struct(changes_today, value AS pre_value)) FILTER (WHERE size(changes_today) > 0) AS ends",
+    """Rank each field of ``features`` at each change-point among the subject's complete days without one."""
+    ordinary = "filter(days, day -> day.is_complete AND NOT array_contains(changes.cp_date, day.activity_date))"
+    changes = subject_histories(days).selectExpr("*", f"{ordinary}.features AS ordinary").selectExpr("*", "inline(changes)")
+    cells = ", ".join(
+        f"'{name}', double(day.features.{name}), array_compact(CAST(ordinary.{name} AS array<double>))" for name in features
     )
-    ranked = histories.selectExpr(*FEATURE_KEY, "comparison", "inline(ends)").selectExpr(
-        "* EXCEPT (comparison)",
-        "bigint(size(comparison)) AS comparison_n",
-        f"{percentile_rank('pre_value', 'comparison')} AS percentile",
+    return changes.selectExpr(*CHANGE_KEY, f"stack({len(features)}, {cells}) AS (feature, pre_value, others)").selectExpr(
+        "* EXCEPT (others)",
+        "bigint(size(others)) AS comparison_n",
+        f"{percentile_rank('pre_value', 'others')} AS percentile",
     )
-    per_change = ranked.selectExpr("*", "inline(changes_today)")
-    return per_change.selectExpr(*CHANGE_KEY, "feature", "pre_value", "comparison_n", "percentile")
 
 
 def rank_load(features: DataFrame) -> DataFrame:
     """The percentile of each load feature at each change-point, within the subject's own history."""
-    days = with_subject_changes(features.selectExpr(*DAY_KEY, *SIGNALS, *FEATURES, f"{IS_COMPLETE} AS is_complete"))
+    days = features.selectExpr(
+        *DAY_KEY, *SIGNALS, f"{IS_COMPLETE} AS is_complete", f"struct({', '.join(FEATURES)}) AS features"
+    )
     return _rank_at_changes(days, FEATURES)
 
 
 def rank_recovery(nights: DataFrame) -> DataFrame:
     """The percentile of the last 14 nights' mean sleep and readiness at each change-point."""
     recent = f"OVER (PARTITION BY subject_id ORDER BY activity_date ROWS {WINDOW_DAYS - 1} PRECEDING)"
-    complete = f"count(*) {recent} = {WINDOW_DAYS}"
-    days = with_subject_changes(nights.selectExpr(*DAY_KEY, *dict.fromkeys(SIGNALS + RECOVERY_FEATURES)))
-    means = days.selectExpr(
-        *DAY_KEY,
-        "changes",
-        f"{complete} AS is_complete",
-        *(f"IF({complete}, avg({feature}) {recent}, NULL) AS {feature}" for feature in RECOVERY_FEATURES),
+    means = ", ".join(f"avg({name}) {recent} AS {name}" for name in RECOVERY_FEATURES)
+    days = dated_by_subject(nights).selectExpr(
+        *DAY_KEY, *SIGNALS, f"count(*) {recent} = {WINDOW_DAYS} AS is_complete", f"struct({means}) AS features"
     )
-    return _rank_at_changes(means, RECOVERY_FEATURES)
+    return _rank_at_changes(days, RECOVERY_FEATURES)
+
+
+def with_upcoming_changes(days: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
+    """The dated days, with the array of the signals that are ``changing`` within the horizon, today included."""
+    upcoming = f"filter(changes, cut -> datediff(cut.cp_date, activity_date) BETWEEN 0 AND {HORIZON_DAYS - 1})"
+    unpacked = subject_histories(days, signals).selectExpr("subject_id", "changes", "inline(days)")
+    return unpacked.selectExpr(*days.columns, f"{upcoming}.signal_name AS changing")
 
 
 def change_rate_by_load(features: DataFrame) -> DataFrame:
     """Per signal and workload band, the share of all subjects' days that a change follows within the horizon."""
-    days = with_subject_changes(features.selectExpr(*DAY_KEY, *SIGNALS, f"{LOAD_BAND} AS acwr_band"))
-    ahead = days.selectExpr("*", f"{UPCOMING_CHANGES}.signal_name AS changing")
+    days = with_upcoming_changes(features.selectExpr(*DAY_KEY, *SIGNALS, f"{LOAD_BAND} AS acwr_band"))
     per_subject = summarize(
-        melt(ahead, ["subject_id", "acwr_band", "changing"], SIGNALS, "signal_name").where("value IS NOT NULL"),
+        melt(days, ["subject_id", "acwr_band", "changing"], SIGNALS, "signal_name").where("value IS NOT NULL"),
         ["subject_id", "signal_name", "acwr_band"],
         "count(*) AS n_days",
         "count_if(array_contains(changing, signal_name)) AS n_followed",

@@ -29,7 +29,8 @@ def _noisy_night(rng: Random, on: int, subject: int, level: int) -> dict:
 
 
 def _level_night(on: int, subject: int, value: int) -> dict:
-    return make.night(on, subject, average_hrv=value, lowest_heart_rate=50, efficiency=0, readiness={"score": 2 * value})
+    readiness = {"score": 2 * value}
+    return make.night(on, subject, average_hrv=value, lowest_heart_rate=50, efficiency=0, readiness=readiness)
 
 
 def _sleep(rng: Random) -> list[dict]:
@@ -89,7 +90,8 @@ def _runs(rng: Random) -> tuple[list[dict], list[dict], list[dict]]:
                 for _ in range(40):
                     offset = timedelta(hours=-shift, seconds=rng.randrange(200) + rng.choice([0, 0, 0.3, 0.6, 0.9]))
                     source = rng.choice([make.WATCH] * 5 + ["Test's Wrist Watch", None])
-                    readings.append(make.reading(start + offset, rng.choice([None, 0, 118, 125.5, 140]), subject, source))
+                    value = rng.choice([None, 0, 118, 125.5, 140])
+                    readings.append(make.reading(start + offset, value, subject, source))
     streams += make.streams("orphan", LONG, time=[0, 1], cadence=["80", "x", 2.5], altitude="null", distance="[1,")
     streams += make.streams("run2", LONG, loaded=-1, heartrate=[99] * 70, temp=[1] * 90)
     return activities, streams + streams[:9], readings + readings[::3] + [make.reading(None, 60, LONG)]
@@ -116,7 +118,7 @@ def write_awkward_tables(folder: Path) -> str:
             make.subject_row(STEP, 6, "", cohort="unknown"),
             make.subject_row(RAMP, 5, None, watch_source=None, cohort=""),
         ],
-        regime_boundaries=[make.boundary(*entry, subject) for subject, entries in boundaries.items() for entry in entries],
+        regime_boundaries=[make.boundary(*entry, subject) for subject in boundaries for entry in boundaries[subject]],
         event_notes=[
             make.note(1, 29, "travel", "first", STEP),
             make.note(2, 29, None, 'second, "quoted"\nline', STEP),

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyarrow.compute import field
 
 from tests.compare import assert_same_rows, grouped, rows, stated
 from vitalshift.plans.cohorts.population import active_subjects
@@ -11,7 +12,7 @@ from vitalshift.registry import JOBS
 
 
 def in_cohorts(result, data_dir: str) -> list[dict]:
-    known = {row["subject_id"]: row["cohort"] for row in rows(stated("subjects", data_dir)) if row["cohort"] is not None}
+    known = dict(tuples(stated("subjects", data_dir).filter(field("cohort").is_valid()), "subject_id", "cohort"))
     return [{**row, "cohort": known.get(row["subject_id"], "unknown")} for row in rows(result)]
 
 

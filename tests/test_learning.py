@@ -29,8 +29,9 @@ def test_transfer_model_is_the_least_squares_fit(spark, request, data):
     for (subject,), nights in grouped(stated("main_sleep_per_day", data_dir), "subject_id").items():
         by_date = {night["activity_date"]: night for night in nights if night["activity_date"]}
         lines = [
-            [night["readiness_score"], 1, *map(night.get, INPUTS), *map(by_date.get(day - timedelta(1), {}).get, INPUTS)]
+            [night["readiness_score"], 1, *map(night.get, INPUTS), *map(by_date[day - timedelta(1)].get, INPUTS)]
             for day, night in by_date.items()
+            if day - timedelta(1) in by_date
         ]
         usable = np.array([line for line in lines if None not in line], dtype=float)
         if len(usable) >= 30:
@@ -137,7 +138,8 @@ def test_state_posteriors_equal_the_sum_over_all_paths(spark):
     for row in smoothed(spark, simulate(np.random.default_rng(0), [7, 1, 4, 2, 6]), model):
         observed, expected = np.array([row["x"], row["y"]], dtype=float).T, np.zeros((len(row["x"]), 2))
         for path in map(list, product(range(2), repeat=len(observed))):
-            density = np.exp((observed - model.means[path]) ** 2 / -2 / model.variances[path]) / model.variances[path] ** 0.5
+            means, variances = model.means[path], model.variances[path]
+            density = np.exp((observed - means) ** 2 / (-2 * variances)) / np.sqrt(variances)
             moves = model.transitions[row["context"][:-1], path[:-1], path[1:]]
             expected[range(len(path)), path] += model.start[path[0]] * moves.prod() * np.nanprod(density)
         np.testing.assert_allclose(row["posterior"], expected / expected.sum(axis=1, keepdims=True))

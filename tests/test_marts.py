@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 from tests import builders as make
+from tests.awkward import AUTUMN_CHANGE, SPRING_CHANGE
 from tests.builders import at, day
 from tests.compare import tuples
 from vitalshift.registry import JOBS
@@ -40,7 +41,8 @@ def test_body_measures_are_carried_forward_only_from_days_with_a_night(spark, tm
         raw_activities=[make.activity("1", at(3, 18)), make.activity("2", at(3, 6), sport_type="Swim")],
     )
     summary = JOBS["daily_health_summary"](spark, data_dir)
-    assert tuples(summary, "subject_id", "activity_date", "weight_kg", "body_fat_pct", "hr_reading_count", "sport_types") == [
+    columns = ("subject_id", "activity_date", "weight_kg", "body_fat_pct", "hr_reading_count", "sport_types")
+    assert tuples(summary, *columns) == [
         (1, None, None, None, None, None),
         (1, day(1), None, None, None, None),
         (1, day(2), 70.4, 25, None, None),
@@ -87,7 +89,11 @@ def test_only_activities_without_any_heart_rate_are_filled_and_only_from_the_exa
 
 
 def test_the_real_zone_matches_in_winter_and_at_clock_changes(spark, tmp_path):
-    local_and_utc = {"winter": (at(10, 6), at(10, 12)), "skipped": (at(67, 2.5), at(67, 8.5)), "repeated": (at(305, 1.5), at(305, 6.5))}
+    local_and_utc = {
+        "winter": (at(10, 6), at(10, 12)),
+        "skipped": (at(SPRING_CHANGE, 2.5), at(SPRING_CHANGE, 8.5)),
+        "repeated": (at(AUTUMN_CHANGE, 1.5), at(AUTUMN_CHANGE, 6.5)),
+    }
     data_dir = make.write_tables(
         tmp_path,
         subjects=[make.subject_row(shift=5, zone="America/Chicago")],

@@ -20,7 +20,8 @@ def frame(spark, columns: str, values):
 
 
 def test_latest_versions_prefers_an_unstamped_row(spark):
-    versions = frame(spark, "id loaded_at", [("a", at(0, 10)), ("a", at(0, 11)), ("a", at(0, 11)), ("b", None), ("b", at(0))])
+    stamped = [("a", at(0, 10)), ("a", at(0, 11)), ("a", at(0, 11)), ("b", at(0))]
+    versions = frame(spark, "id loaded_at", [*stamped, ("b", None)])
     assert tuples(latest_versions(versions, ["id"]), "id", "loaded_at") == [("a", at(0, 11)), ("b", None)]
 
 
@@ -60,10 +61,11 @@ def test_lookup_refuses_joins_that_would_repeat_its_rows(spark):
 @pytest.mark.parametrize("seconds", [0, 5])
 def test_band_join_finds_each_close_pair_once(spark, seconds):
     rng = Random(2)
-    left, right = (
-        [(rng.choice([1, 2, None]), id, at(0, 0, rng.randrange(-300, 300) / 4) if id % 50 else None) for id in range(250)]
-        for _ in range(2)
-    )
+
+    def event(id: int) -> tuple:
+        return rng.choice([1, 2, None]), id, at(0, 0, rng.randrange(-300, 300) / 4) if id % 50 else None
+
+    left, right = ([event(id) for id in range(250)] for _ in range(2))
     pairs = band_join(frame(spark, "k a ta", left), frame(spark, "k b tb", right), ["k"], "ta", "tb", seconds)
     assert tuples(pairs, "a", "b") == [
         (a, b)

@@ -101,7 +101,8 @@ def test_bootstrap_bounds_lie_in_the_tails_of_the_exact_distribution(spark, awkw
     days = grouped(stated("mart_regime_labels", awkward_dir), "subject_id")
     for row in intervals:
         signal, n = row["signal_name"], row["n_values"]
-        regime = [day for day in days[row["subject_id"],] if day.get(REGIME_LABELS.get(signal), "Regime 1") == row["regime"]]
+        label = REGIME_LABELS.get(signal)
+        regime = [day for day in days[row["subject_id"],] if day.get(label, "Regime 1") == row["regime"]]
         values = np.array([day[signal] for day in regime if day[signal] is not None])
         cumulative = reduce(np.convolve, [np.bincount(values - values.min()) / n] * n).cumsum()
         a, b, c, d = values.min() + np.searchsorted(cumulative, [0.008, 0.045, 0.955, 0.992]) / n

@@ -47,17 +47,17 @@ def test_versions_are_thinned_out_and_stripped_of_json_before_the_shuffle(spark,
     assert "raw_json" not in after and re.search("WindowGroupLimit .* Partial", before)
 
 
-@pytest.mark.parametrize("name", ["run_summaries", "sensor_agreement", "backfill_by_time_zone", "approx_heart_rate_quantiles"])
+@pytest.mark.parametrize(
+    "name", ["run_summaries", "sensor_agreement", "backfill_by_time_zone", "approx_heart_rate_quantiles"]
+)
 def test_readings_and_activities_are_never_shuffled_by_subject_alone(spark, sample_dir, cluster_sized, name):
     plan = plan_of(spark, name, sample_dir)
     assert not re.search(r"hashpartitioning\(subject_id#\d+L, (source#\d+, )?\d+\)|NestedLoop|CartesianProduct", plan)
 
 
 def test_a_band_join_spreads_one_subject_over_all_tasks(spark, cluster_sized):
-    left, right = (
-        spark.range(20_000).selectExpr("id DIV 20000 AS subject_id", f"TIMESTAMP_NTZ '2025' + id * INTERVAL '3' SECOND AS {time}")
-        for time in "ab"
-    )
+    ticks = spark.range(20_000).selectExpr("id DIV 20000 AS subject_id", "id * INTERVAL '3' SECOND AS elapsed")
+    left, right = (ticks.selectExpr("subject_id", f"TIMESTAMP_NTZ '2025' + elapsed AS {time}") for time in "ab")
     pairs = band_join(left, right, ["subject_id"], "a", "b", 5)
     sizes = [row["count"] for row in rows(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
     assert max(sizes) < sum(sizes) / 6

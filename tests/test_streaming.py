@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -30,6 +31,10 @@ FEEDS = {
 }
 
 
+def shuffled_third(table: pa.Table, number: int) -> pa.Table:
+    return table.take(np.random.default_rng(0).permutation(table.num_rows)[number::3])
+
+
 def forget_last_batch(output_dir: Path) -> None:
     """Leave the checkpoint as if the job had died after applying its last batch, so that it is replayed."""
     (commits,) = output_dir.glob("checkpoints/*/commits")
@@ -43,8 +48,7 @@ def results(request, spark, awkward_dir, tmp_path_factory):
     """The selected flows, fed in three shuffled parts with a stop and a replay after the second."""
 
     def run(name: str, folder: Path, streamed: dict, still: dict):
-        order = {feed: np.random.default_rng(0).permutation(table.num_rows) for feed, table in streamed.items()}
-        first, second, third = ({feed: table.take(order[feed][i::3]) for feed, table in streamed.items()} for i in range(3))
+        first, second, third = ({feed: shuffled_third(table, i) for feed, table in streamed.items()} for i in range(3))
         make.write_tables(folder, **first, **still)
         JOBS[name](spark, make.write_tables(folder, **second), str(folder / "out"), files_per_batch=1)
         forget_last_batch(folder / "out")

@@ -27,8 +27,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--master", help="Spark master; default: as submitted")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
-        for parameter in inspect.signature(job).parameters.keys() & JOB_OPTIONS.keys():
-            command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **JOB_OPTIONS[parameter])
+        for parameter in sorted(inspect.signature(job).parameters.keys() & JOB_OPTIONS.keys()):
+            flag = f"--{parameter.replace('_', '-')}"
+            command.add_argument(flag, default=argparse.SUPPRESS, **JOB_OPTIONS[parameter])
     return parser
 
 

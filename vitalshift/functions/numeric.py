@@ -23,6 +23,12 @@ def zero_if_tiny(value: str) -> str:
     return f"IF(abs({value}) < {TOLERANCE}, 0D, {value})"
 
 
+def standard_score(value: str, group: str) -> str:
+    """How many sample standard deviations a value lies from its group's mean; null in a constant group."""
+    window = f"OVER (PARTITION BY {group})"
+    return f"try_divide({value} - avg({value}) {window}, stddev_samp({value}) {window})"
+
+
 def array_sum(values: str) -> str:
     """The sum of an array without nulls."""
     return f"aggregate({values}, 0D, (subtotal, term) -> subtotal + term)"

@@ -52,7 +52,8 @@ def _nearest(point: str, centres: str) -> str:
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     trials = points.selectExpr("point", f"posexplode({_literal(centres)}) AS (restart, centres)")
-    return trials.selectExpr("restart", "point", f"{_nearest('point', 'centres')} AS nearest").selectExpr("*", "nearest.*")
+    assigned = trials.selectExpr("*", f"{_nearest('point', 'centres')} AS nearest")
+    return assigned.selectExpr("restart", "point", "nearest.*")
 
 
 def _seed_centres(points: DataFrame, k: int, restarts: int, seed: int) -> np.ndarray:
@@ -60,7 +61,8 @@ def _seed_centres(points: DataFrame, k: int, restarts: int, seed: int) -> np.nda
     centres = [[] for _ in range(restarts)]
     for step in range(k):
         uniform = f"(shiftrightunsigned(xxhash64({seed}, restart, {step}, point), 11) + 1) / pow(2, 53)"
-        candidates = _assign(points, np.array(centres).reshape(restarts, step, -1 if step else 0))
+        # Before the first pick there is no distance, and all points weigh the same.
+        candidates = _assign(points, np.array(centres) if step else np.empty((restarts, 0, 0)))
         picks = summarize(
             candidates.where("coalesce(distance, 1) > 0"),
             ["restart"],
@@ -76,8 +78,10 @@ def _seed_centres(points: DataFrame, k: int, restarts: int, seed: int) -> np.nda
 def _lloyd_pass(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The size, cost and mean of each restart's clusters. An empty cluster keeps its centre."""
     mean = ", ".join(f"avg(point[{i}])" for i in range(centres.shape[2]))
-    clusters = summarize(_assign(points, centres), ["restart", "cluster"], "count(*)", "sum(distance)", f"array({mean})")
+    statistics = ("count(*) AS n", "sum(distance) AS cost", f"array({mean}) AS mean")
+    clusters = summarize(_assign(points, centres), ["restart", "cluster"], *statistics)
     counts, costs, means = np.zeros(centres.shape[:2]), np.zeros(centres.shape[:2]), centres.copy()
-    for restart, cluster, *statistics in clusters.collect():
-        counts[restart, cluster], costs[restart, cluster], means[restart, cluster] = statistics
+    for row in clusters.collect():
+        cell = row.restart, row.cluster
+        counts[cell], costs[cell], means[cell] = row.n, row.cost, row.mean
     return counts, costs, means

@@ -24,7 +24,9 @@ def histogram(rows: DataFrame, key: Sequence[str], bins: int, value: str = "valu
     constant = nearly_equal("_least", "_greatest")
     distinct = summarize(rows.where(f"{value} IS NOT NULL"), [*key, value], "count(*) AS n")
     ranged = distinct.selectExpr(
-        "*", f"min({value}) OVER (PARTITION BY {keys}) AS _least", f"max({value}) OVER (PARTITION BY {keys}) AS _greatest"
+        "*",
+        f"min({value}) OVER (PARTITION BY {keys}) AS _least",
+        f"max({value}) OVER (PARTITION BY {keys}) AS _greatest",
     )
     binned = ranged.selectExpr(
         *key,

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalshift.operators.reshape import summarize
+
 # Keeps a state from collapsing onto one repeated value. Features should have a scale of about 1.
 MIN_VARIANCE = 0.05
 # Sequences are smoothed side by side, this many at a time.
@@ -36,6 +38,16 @@ class MarkovModel(NamedTuple):
         return cls(np.full(states, 1 / states), np.stack([stay] * contexts), np.array(means), np.ones(np.shape(means)))
 
 
+class _Counts(NamedTuple):
+    """What a pass expects to have seen: first states, moves, and the moments of each state's features."""
+
+    log_likelihood: np.ndarray
+    steps: np.ndarray
+    starts: np.ndarray
+    moves: np.ndarray
+    moments: np.ndarray
+
+
 def fit_model(
     sequences: DataFrame, features: Sequence[str], guess: MarkovModel, max_passes: int = 50, tolerance: float = 1e-3
 ) -> MarkovModel:
@@ -44,22 +56,16 @@ def fit_model(
     ``sequences`` are read once per pass, so they should be cached or checkpointed. The guess also
     counts as one observation of everything, which keeps states and contexts without data defined.
     """
-    shapes = [(), (), guess.start.shape, guess.transitions.shape, *[guess.means.shape] * 3]
-    ends = np.cumsum([np.prod(shape, dtype=int) for shape in shapes])
-    total = F.expr(f"array({', '.join(f'coalesce(sum(counts[{i}]), 0)' for i in range(ends[-1]))})")
     inputs = sequences.select("context", *features)
     model, likelihood_before = guess, -np.inf
     for _ in range(max_passes):
-        counts = inputs.mapInPandas(partial(_expected_counts, model=model), "counts array<double>").agg(total).first()[0]
-        likelihood, steps, starts, moves, weights, sums, squares = map(np.reshape, np.split(np.array(counts), ends), shapes)
-        means = (sums + guess.means) / (weights + 1)
-        variances = (squares + guess.variances + guess.means**2) / (weights + 1) - means**2
-        model = MarkovModel(
-            _shares(starts + guess.start), _shares(moves + guess.transitions), means, variances.clip(MIN_VARIANCE)
-        )
-        if likelihood - likelihood_before <= tolerance * steps:
+        counts = _total_counts(inputs, model)
+        if counts is None:
+            break
+        model = _maximise(counts, guess)
+        if counts.log_likelihood - likelihood_before <= tolerance * counts.steps:
             break
-        likelihood_before = likelihood
+        likelihood_before = counts.log_likelihood
     return model
 
 
@@ -118,11 +124,35 @@ def _forward_backward(
 
 
 def _expected_counts(batches: Iterator[pd.DataFrame], model: MarkovModel) -> Iterator[pd.DataFrame]:
+    """The counts of each set of lanes, with one row per field of ``_Counts``, flattened."""
     for batch in batches:
         for lengths, contexts, observed in _lanes(batch):
             occupancy, moves, likelihood = _forward_backward(model, lengths.to_numpy(), contexts, observed)
-            by_context = [moves[contexts[:-1] == context].sum(axis=0) for context in range(len(model.transitions))]
-            values = np.nan_to_num(observed)
-            moments = [np.einsum("tls,tlf->sf", occupancy, power) for power in (~np.isnan(observed), values, values**2)]
-            parts = [likelihood, lengths.sum(), occupancy[0].sum(axis=0), by_context, moments]
-            yield pd.DataFrame({"counts": [np.concatenate([np.ravel(part) for part in parts])]})
+            known, values = ~np.isnan(observed), np.nan_to_num(observed)
+            counts = _Counts(
+                log_likelihood=likelihood,
+                steps=lengths.sum(),
+                starts=occupancy[0].sum(axis=0),
+                moves=[moves[contexts[:-1] == context].sum(axis=0) for context in range(len(model.transitions))],
+                moments=[np.einsum("tls,tlf->sf", occupancy, power) for power in (known, values, values**2)],
+            )
+            yield pd.DataFrame({"field": counts._fields, "cells": [np.ravel(part).astype(float) for part in counts]})
+
+
+def _total_counts(inputs: DataFrame, model: MarkovModel) -> _Counts | None:
+    """The expectation step; None without sequences."""
+    subtotals = inputs.mapInPandas(partial(_expected_counts, model=model), "field string, cells array<double>")
+    cells = subtotals.selectExpr("field", "posexplode(cells) AS (cell, value)")
+    totals = sorted(summarize(cells, ["field", "cell"], "sum(value) AS total").collect())
+    if not totals:
+        return None
+    return _Counts(*(np.array([row.total for row in totals if row.field == field]) for field in _Counts._fields))
+
+
+def _maximise(counts: _Counts, prior: MarkovModel) -> MarkovModel:
+    """The maximisation step."""
+    weights, sums, squares = counts.moments.reshape(3, *prior.means.shape)
+    means = (sums + prior.means) / (weights + 1)
+    variances = (squares + prior.variances + prior.means**2) / (weights + 1) - means**2
+    moves = counts.moves.reshape(prior.transitions.shape) + prior.transitions
+    return MarkovModel(_shares(counts.starts + prior.start), _shares(moves), means, variances.clip(MIN_VARIANCE))

@@ -1,7 +1,8 @@
-"""Turning JSON into columns and columns into rows."""
+"""Changing the shape of a table: JSON into columns, columns into rows, rows into groups."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,11 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str
     return rows.selectExpr(*keep, f"stack({len(columns)}, {cells}) AS ({name}, value)")
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def summarize(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
     """Group by the columns ``key`` and compute SQL aggregates: ``selectExpr`` for groups."""
     return rows.groupBy(*key).agg(*map(F.expr, aggregates))

@@ -7,18 +7,13 @@ records lie behind it. Spark spreads the series over the cluster; NumPy sees one
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import vitalshift
 from vitalshift.operators.reshape import summarize
 
-# Task functions travel with their code, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(vitalshift)
-
 
 def pack(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key, in which each of ``columns`` is an array ordered by the first of them."""

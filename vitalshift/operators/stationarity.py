@@ -24,6 +24,9 @@ KPSS_CRITICAL_VALUES = ((0.347, 0.10), (0.463, 0.05), (0.574, 0.025), (0.739, 0.
 # The constant of the automatic Bartlett bandwidth (Hobijn, Franses and Ooms 1998).
 KPSS_BANDWIDTH_FACTOR = 1.1447
 
+# The sum of the products of residuals that lie ``lag`` positions apart.
+_LAGGED_PRODUCTS = array_sum("transform(slice(_residuals, lag + 1, size(_residuals)), (r, i) -> r * _residuals[i])")
+
 
 def with_adf(packed: DataFrame, values: str = "value") -> DataFrame:
     """Add ``adf_lag``, ``adf_stat`` and ``adf_p``: the unit-root test with a constant, lag by AIC.
@@ -78,25 +81,29 @@ def with_kpss(packed: DataFrame, values: str = "value") -> DataFrame:
     # The statistic ignores scale. Times n, residuals of whole numbers are whole and their sums exact.
     residuals = f"aggregate({values}, 0D, (total, x) -> total + x, total -> transform({values}, x -> x * {n} - total))"
     testable = f"{n} >= {MIN_VALUES} AND array_min({values}) < array_max({values})"
-    products = array_sum(f"transform(slice(_residuals, lag + 1, {n}), (r, i) -> r * _residuals[i])")
-    pilot = f"transform(sequence(0, int(pow({n}, 2 / 9) + {TOLERANCE})), lag -> {products})"
-    bandwidth = f"floor({KPSS_BANDWIDTH_FACTOR} * cbrt({n} * pow(_s1 / _s0, 2)))"
-    long_run = array_sum(
-        f"transform(sequence(0, int(kpss_lag)), lag -> IF(lag = 0, 1, 2 - 2 * lag / (kpss_lag + 1)) * {products})"
-    )
+    centred = packed.selectExpr("*", f"IF({testable}, {residuals}, NULL) AS _residuals")
+
+    bartlett_weight = "IF(lag = 0, 1, 2 - 2 * lag / (kpss_lag + 1))"
+    long_run = array_sum(f"transform(sequence(0, int(kpss_lag)), lag -> {bartlett_weight} * {_LAGGED_PRODUCTS})")
     squared_totals = """aggregate(_residuals, struct(0D AS total, 0D AS squares),
         (run, r) -> struct(run.total + r AS total, run.squares + pow(run.total + r, 2) AS squares)).squares"""
-    return (
-        packed.selectExpr("*", f"IF({testable}, {residuals}, NULL) AS _residuals")
-        .selectExpr("*", f"{pilot} AS _pilot")
-        .selectExpr(
-            "*",
-            f"2 * {array_sum('_pilot')} - _pilot[0] AS _s0",
-            f"2 * {array_sum('transform(_pilot, (product, lag) -> lag * product)')} AS _s1",
-        )
-        .selectExpr("*", f"CASE WHEN _s0 = 0 THEN {n} - 1 WHEN _s0 != 0 THEN least({bandwidth}, {n} - 1) END AS kpss_lag")
-        .selectExpr("*", f"try_divide({squared_totals}, {n} * {long_run}) AS kpss_stat")
-        .selectExpr("* EXCEPT (_residuals, _pilot, _s0, _s1)", f"{kpss_p_value('kpss_stat')} AS kpss_p")
+    return _with_kpss_lag(centred, n).selectExpr(
+        *packed.columns,
+        "kpss_lag",
+        f"try_divide({squared_totals}, {n} * {long_run}) AS kpss_stat",
+        f"{kpss_p_value('kpss_stat')} AS kpss_p",
+    )
+
+
+def _with_kpss_lag(centred: DataFrame, n: str) -> DataFrame:
+    """The automatic bandwidth, from two sums over the first few autocovariances of ``_residuals``."""
+    pilot = f"transform(sequence(0, int(pow({n}, 2 / 9) + {TOLERANCE})), lag -> {_LAGGED_PRODUCTS})"
+    bandwidth = f"floor({KPSS_BANDWIDTH_FACTOR} * cbrt({n} * pow(_s1 / _s0, 2)))"
+    return centred.selectExpr("*", f"{pilot} AS _pilot").selectExpr(
+        "*",
+        f"2 * {array_sum('_pilot')} - _pilot[0] AS _s0",
+        f"2 * {array_sum('transform(_pilot, (product, lag) -> lag * product)')} AS _s1",
+        f"CASE WHEN _s0 = 0 THEN {n} - 1 WHEN _s0 != 0 THEN least({bandwidth}, {n} - 1) END AS kpss_lag",
     )
 
 

@@ -69,11 +69,13 @@ def load_typology(features: DataFrame, subjects: DataFrame) -> DataFrame:
         "count(DISTINCT subject_id) AS n_subjects",
         "avg(shift) AS mean_shift",
     )
-    return types.selectExpr("*", "n_changepoints / sum(n_changepoints) OVER (PARTITION BY cohort, signal_name) AS share")
+    total = "sum(n_changepoints) OVER (PARTITION BY cohort, signal_name)"
+    return types.selectExpr("*", f"n_changepoints / {total} AS share")
 
 
 def pooled_load_test(valid_windows: DataFrame, subjects: DataFrame) -> DataFrame:
     """Test each cohort's mean excess load before a transition, relabelling within subjects only."""
     pools = permutation_pools(valid_windows).where(f"comparison_to IN {PRE_HRV, PRE_RHR}")
-    tests = stratified_permutation_test(with_cohort(pools, subjects), ["cohort", "feature", "comparison_to"], "subject_id")
+    key = ["cohort", "feature", "comparison_to"]
+    tests = stratified_permutation_test(with_cohort(pools, subjects), key, stratum="subject_id")
     return tests.withColumnRenamed("n_strata", "n_subjects")

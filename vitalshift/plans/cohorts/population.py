@@ -23,7 +23,8 @@ def monthly_quantiles(readings: DataFrame, subjects: DataFrame, accuracy: int =
         "count(*) AS n_readings",
         f"percentile_approx(heart_rate, array{tuple(QUANTILES.values())}, {accuracy}) AS quantiles",
     )
-    return sketched.selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+    named = (f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES))
+    return sketched.selectExpr("* EXCEPT (quantiles)", *named)
 
 
 def active_subjects(readings: DataFrame, precision: int = 15) -> DataFrame:
@@ -33,7 +34,10 @@ def active_subjects(readings: DataFrame, precision: int = 15) -> DataFrame:
     is about ``2 ** (-precision / 2)``.
     """
     days = summarize(
-        with_local_day(readings), ["activity_date"], "count(*) AS n", f"hll_sketch_agg(subject_id, {precision}) AS sketch"
+        with_local_day(readings),
+        ["activity_date"],
+        "count(*) AS n",
+        f"hll_sketch_agg(subject_id, {precision}) AS sketch",
     )
     lent = days.selectExpr("*", f"explode(sequence(0, {max(ACTIVE_SPANS) - 1})) AS age")
     spans = summarize(

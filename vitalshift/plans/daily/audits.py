@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from vitalshift.operators.ranking import first_per_key
-from vitalshift.operators.reshape import summarize
+from vitalshift.operators.reshape import summarize, union_all
 from vitalshift.plans.daily.summary import BODY_MEASURES, with_local_day
 from vitalshift.sources.catalog import DAY_KEY
 
@@ -12,7 +12,7 @@ def days_without_night(
     nights: DataFrame, heart_days: DataFrame, body_days: DataFrame, workout_days: DataFrame
 ) -> DataFrame:
     """The days that have workouts, readings or weigh-ins but no main sleep."""
-    days = heart_days.unionByName(body_days, allowMissingColumns=True).unionByName(workout_days, allowMissingColumns=True)
+    days = union_all([heart_days, body_days, workout_days])
     return summarize(
         days.join(nights, DAY_KEY, "left_anti"),
         DAY_KEY,
@@ -49,7 +49,8 @@ def watch_heart_rate_by_day(readings: DataFrame, subjects: DataFrame) -> DataFra
 def compare_readiness(nights: DataFrame, readiness: DataFrame) -> DataFrame:
     """Each day's score in the sleep record beside that in the readiness feed's last-loaded record."""
     dated = readiness.where("readiness_date IS NOT NULL").withColumnRenamed("readiness_date", "activity_date")
-    feed = first_per_key(dated, DAY_KEY, ["loaded_at DESC", "id DESC"]).selectExpr(*DAY_KEY, "readiness_score AS feed_score")
+    last = first_per_key(dated, DAY_KEY, ["loaded_at DESC", "id DESC"])
+    feed = last.selectExpr(*DAY_KEY, "readiness_score AS feed_score")
     sleep = nights.where("activity_date IS NOT NULL").selectExpr(*DAY_KEY, "readiness_score AS sleep_score")
     return sleep.join(feed, DAY_KEY, "full").selectExpr(
         "*",

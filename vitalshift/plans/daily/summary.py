@@ -100,7 +100,9 @@ def body_by_day(measurements: DataFrame) -> DataFrame:
     return days.selectExpr(*DAY_KEY, *(f"{measure}.value AS {measure}" for measure in BODY_MEASURES))
 
 
-def health_summary(nights: DataFrame, heart_days: DataFrame, body_days: DataFrame, workout_days: DataFrame) -> DataFrame:
+def health_summary(
+    nights: DataFrame, heart_days: DataFrame, body_days: DataFrame, workout_days: DataFrame
+) -> DataFrame:
     """One row per night with that day's rollups, and body measures carried forward from night to night.
 
     What happens on a day without a night is not in the summary, and is not carried forward either.

@@ -27,18 +27,23 @@ MART_NIGHT_COLUMNS = (
     "bedtime_start",
     "bedtime_end",
 )
-MART_WORKOUT_COLUMNS = ("workout_count", "total_distance_meters", "total_kilojoules", "total_elapsed_time", "sport_types")
+MART_WORKOUT_COLUMNS = (
+    "workout_count",
+    "total_distance_meters",
+    "total_kilojoules",
+    "total_elapsed_time",
+    "sport_types",
+)
 
 
 def with_boundary_dates(days: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Add the subject's distinct boundary dates as an array ``<signal>_boundaries`` for both signals."""
     names = {signal: f"{signal}_boundaries" for signal in REGIME_LABELS}
-    dates = summarize(
-        boundaries,
-        ["subject_id"],
-        *(f"collect_set(boundary_date) FILTER (WHERE signal_name = '{signal}') AS {name}" for signal, name in names.items()),
+    dates = (
+        f"collect_set(boundary_date) FILTER (WHERE signal_name = '{signal}') AS {name}"
+        for signal, name in names.items()
     )
-    joined = days.join(dates, "subject_id", "left")
+    joined = days.join(summarize(boundaries, ["subject_id"], *dates), "subject_id", "left")
     return joined.selectExpr(*days.columns, *(f"coalesce({name}, array()) AS {name}" for name in names.values()))
 
 

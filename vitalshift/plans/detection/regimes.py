@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalshift.functions.numeric import TOLERANCE, array_mean, array_sd, array_span, outside_band
+from vitalshift.functions.numeric import TOLERANCE, array_mean, array_sd, array_span, outside_band, standard_score
 from vitalshift.operators.partitioning import spread
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
@@ -115,7 +115,8 @@ def banded_values(series: DataFrame, *other_arrays: str) -> DataFrame:
     """Each value with its regime's label, mean and band of one deviation, and whether it leaves the band."""
     arrays = [*VALUE_COLUMNS, *other_arrays]
     keep = [*SERIES_KEY, "segment_no", "mean", "sd"]
-    regimes = each_regime(series).selectExpr(*keep, *(f"{array_span(name, 'start', 'stop')} AS {name}" for name in arrays))
+    spans = (f"{array_span(name, 'start', 'stop')} AS {name}" for name in arrays)
+    regimes = each_regime(series).selectExpr(*keep, *spans)
     return unpack(regimes, keep, arrays).selectExpr(
         *SERIES_KEY,
         *arrays,
@@ -151,15 +152,8 @@ def sweep_penalties(series: DataFrame, penalties: Sequence[int] = SWEEP_PENALTIE
 def joint_cuts(nights: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
     """One set of change-points per subject, from the nights that have all ``signals``, standardised."""
     complete = spread(nights.dropna(subset=["activity_date", *signals]), "subject_id")
-    subject = "OVER (PARTITION BY subject_id)"
-    scores = complete.selectExpr(
-        "subject_id",
-        "activity_date",
-        *(
-            f"coalesce(try_divide({name} - avg({name}) {subject}, stddev_samp({name}) {subject}), 0) AS {name}"
-            for name in signals
-        ),
-    )
+    standardised = (f"coalesce({standard_score(signal, 'subject_id')}, 0) AS {signal}" for signal in signals)
+    scores = complete.selectExpr("subject_id", "activity_date", *standardised)
     detected = pack(scores, ["subject_id"], ["activity_date", *signals]).withColumn("cuts", kernel_cuts(*signals))
     dated = detected.selectExpr("subject_id", "transform(cuts, cut -> element_at(activity_date, cut)) AS cp_date")
     return unpack(dated, ["subject_id"], ["cp_date"]).selectExpr("subject_id", "cp_date", "position AS ordinal")
@@ -224,5 +218,7 @@ def verify_boundaries(boundaries: DataFrame, changepoints: DataFrame) -> DataFra
         *kept.columns,
         f"array_min({distances}).cp_date AS nearest_cp_date",
         "bigint(datediff(nearest_cp_date, boundary_date)) AS offset_days",
-        "CASE WHEN offset_days = 0 THEN 'confirmed' WHEN offset_days != 0 THEN 'moved' ELSE 'unsupported' END AS status",
+        """CASE WHEN offset_days = 0 THEN 'confirmed'
+                WHEN offset_days != 0 THEN 'moved'
+                ELSE 'unsupported' END AS status""",
     )

@@ -15,7 +15,8 @@ _TEST_COLUMNS = ("n", "adf_stat", "adf_p", "adf_result", "kpss_stat", "kpss_p",
 
 
 def _with_decimals(rows: DataFrame, **digits: int) -> DataFrame:
-    return rows.withColumns({name: F.expr(f"try_cast(bround({name}, {n}) AS decimal(38, {n}))") for name, n in digits.items()})
+    fixed = {name: F.bround(name, n).try_cast(f"decimal(38, {n})") for name, n in digits.items()}
+    return rows.withColumns(fixed)
 
 
 def write_report(nights: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from vitalshift.operators.reshape import summarize
 from vitalshift.operators.series import pack
 from vitalshift.plans.detection.regimes import CHANGE_KEY, subject_histories
 from vitalshift.plans.detection.signals import dated_by_subject
-from vitalshift.sources.catalog import DAY_KEY
+from vitalshift.sources.catalog import DAY_KEY, SERIES_KEY
 
 # The raw signals and their short names.
 INPUTS = {"average_hrv": "hrv", "lowest_heart_rate": "rhr", "sleep_efficiency": "efficiency"}
@@ -19,38 +19,39 @@ def lag_correlations(nights: DataFrame, max_lag_days: int = 14) -> DataFrame:
 
     It is null with fewer than three pairs or a constant side.
     """
-    ahead = f"PARTITION BY subject_id ORDER BY unix_date(activity_date) RANGE BETWEEN CURRENT ROW AND {max_lag_days} FOLLOWING"
+    scores_ahead = f"""collect_list(struct(activity_date AS later, readiness_score AS score)) OVER (
+        PARTITION BY subject_id ORDER BY unix_date(activity_date)
+        RANGE BETWEEN CURRENT ROW AND {max_lag_days} FOLLOWING)"""
     pairs = (
         dated_by_subject(nights)
-        .selectExpr("*", f"collect_list(struct(activity_date AS later, readiness_score AS score)) OVER ({ahead}) AS scores")
-        .selectExpr("subject_id", "activity_date", *INPUTS, "inline(scores)")
+        .selectExpr("*", f"{scores_ahead} AS scores")
+        .selectExpr(*DAY_KEY, *INPUTS, "inline(scores)")
         .selectExpr("*", "bigint(datediff(later, activity_date)) AS lag_days")
     )
-    moments = summarize(
-        pairs,
-        ["subject_id", "lag_days"],
-        *(
-            f"""struct('{signal}' AS signal_name, regr_count(score, {signal}) AS n_pairs,
-                try_divide(regr_sxy(score, {signal}), sqrt(regr_sxx(score, {signal}) * regr_syy(score, {signal}))) AS r
-            ) AS {signal}"""
-            for signal in INPUTS
-        ),
-    )
-    by_signal = moments.selectExpr("subject_id", "lag_days", f"inline(array({', '.join(INPUTS)}))").where("n_pairs > 0")
+
+    def correlation(signal: str) -> str:
+        # corr() fails on a constant side in ANSI mode.
+        pair = f"(score, {signal})"
+        r = f"try_divide(regr_sxy{pair}, sqrt(regr_sxx{pair} * regr_syy{pair}))"
+        return f"struct('{signal}' AS signal_name, regr_count{pair} AS n_pairs, {r} AS r)"
+
+    lags = summarize(pairs, ["subject_id", "lag_days"], f"array({', '.join(map(correlation, INPUTS))}) AS signals")
+    by_signal = lags.selectExpr("*", "inline(signals)").where("n_pairs > 0")
     return by_signal.selectExpr(
-        "subject_id", "signal_name", "lag_days", "n_pairs", f"IF(n_pairs >= 3, {zero_if_tiny('r')}, NULL) AS correlation"
+        *SERIES_KEY, "lag_days", "n_pairs", f"IF(n_pairs >= 3, {zero_if_tiny('r')}, NULL) AS correlation"
     )
 
 
-def response_latency(nights: DataFrame, prior_values: int = 14, smoothing: int = 7, horizon_days: int = 28) -> DataFrame:
+def response_latency(
+    nights: DataFrame, prior_values: int = 14, smoothing: int = 7, horizon_days: int = 28
+) -> DataFrame:
     """For each change-point of a raw signal, when the score responds within the horizon, if it does.
 
     It responds once its mean over ``smoothing`` nights lies more than one deviation from its mean
     over the ``prior_values`` nights up to the change.
     """
-    prior, recent = (
-        f"OVER (PARTITION BY subject_id ORDER BY activity_date ROWS {n - 1} PRECEDING)" for n in (prior_values, smoothing)
-    )
+    prior = f"OVER (PARTITION BY subject_id ORDER BY activity_date ROWS {prior_values - 1} PRECEDING)"
+    recent = f"OVER (PARTITION BY subject_id ORDER BY activity_date ROWS {smoothing - 1} PRECEDING)"
     days = dated_by_subject(nights).selectExpr(
         *DAY_KEY,
         *INPUTS,

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalshift.functions.numeric import standard_score
 from vitalshift.operators.markov import MarkovModel, fit_model, state_posteriors
 from vitalshift.operators.series import pack, unpack
 from vitalshift.plans.training.load import LOAD_BAND
@@ -23,12 +24,11 @@ _FIRST_GUESS = MarkovModel.sticky([(-0.8, -0.4, 1.5), (0.0, 0.0, 0.5), (0.8, 0.4
 
 def state_sequences(features: DataFrame) -> DataFrame:
     """One checkpointed row per subject, with the observed features and the load band of each night."""
-    subject = "OVER (PARTITION BY subject_id)"
     nights = features.where("activity_date IS NOT NULL").selectExpr(
         "subject_id",
         "activity_date",
         f"int(array_position(array{BANDS}, {LOAD_BAND})) - 1 AS context",
-        *(f"try_divide({name} - avg({name}) {subject}, stddev_samp({name}) {subject}) AS {name}" for name in STATE_SIGNALS),
+        *(f"{standard_score(signal, 'subject_id')} AS {signal}" for signal in STATE_SIGNALS),
         "acwr_elapsed",
     )
     return materialize(pack(nights, ["subject_id"], ["activity_date", "context", *_OBSERVED]))

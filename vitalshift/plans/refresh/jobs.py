@@ -2,11 +2,10 @@
 
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalshift.operators.reshape import summarize
+from vitalshift.operators.reshape import summarize, union_all
 from vitalshift.plans.ingest.loads import Loader
 from vitalshift.plans.refresh.models import MARTS, MODELS, STORED_AS, StepFailed, build
 from vitalshift.sources.catalog import HAND_KEPT_SCHEMAS, RAW_SCHEMAS, has_table, read_table
@@ -26,7 +25,7 @@ def _step(name: str) -> Iterator[None]:
 
 def _subject_rows(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     tagged = (rows.selectExpr(f"'{name}' AS {name_column}", "subject_id") for name, rows in frames.items())
-    return summarize(reduce(DataFrame.union, tagged), [name_column, "subject_id"], "count(*) AS row_count")
+    return summarize(union_all(tagged), [name_column, "subject_id"], "count(*) AS row_count")
 
 
 def build_models(

@@ -92,8 +92,10 @@ def build(
 
     def frame(name: str) -> DataFrame:
         if name not in frames:
-            model = MODELS.get(name)
-            frames[name] = model.build(*map(frame, model.inputs)) if model else read_table(warehouse.spark, data_dir, name)
+            if model := MODELS.get(name):
+                frames[name] = model.build(*map(frame, model.inputs))
+            else:
+                frames[name] = read_table(warehouse.spark, data_dir, name)
         return frames[name]
 
     for name, model in MODELS.items():
@@ -101,8 +103,10 @@ def build(
             blocked.append(name)
         elif name in selected:
             try:
-                rows = frame(name)
-                frames[name] = publish_view(name, rows) if model.layer == STAGING else warehouse.table(name).overwrite(rows)
+                if model.layer == STAGING:
+                    publish_view(name, frame(name))
+                else:
+                    frames[name] = warehouse.table(name).overwrite(frame(name))
                 log.info("built %s", name)
             except Exception as error:
                 log.error("could not build %s: %s", name, error)

@@ -105,14 +105,15 @@ def zone_backfilled_samples(
         local.selectExpr(*_DEVICE_KEY, "heart_rate", f"{utc} AS start_time"),
         target_time="sample_ts_utc",
     )
+    filled = ("heartrate", "backfill_gap_sec")
     tracks = (
         activity_tracks(raw_streams)
         .where(f"NOT {_HAS_HEART_RATE}")
         .join(activities.selectExpr("subject_id", "id AS activity_id", "start_date"), ACTIVITY_KEY, "left")
         .join(_fill_tracks(matches), ACTIVITY_KEY, "left")
-        .select(*ACTIVITY_KEY, "start_date", "n_samples", "time_offset_sec", "fills.heartrate", "fills.backfill_gap_sec")
+        .select(*ACTIVITY_KEY, "start_date", "n_samples", "time_offset_sec", *(f"fills.{name}" for name in filled))
     )
-    return track_samples(tracks).selectExpr(*SAMPLE_KEY, SAMPLE_TIME, "heartrate", "backfill_gap_sec")
+    return track_samples(tracks).selectExpr(*SAMPLE_KEY, SAMPLE_TIME, *filled)
 
 
 def watch_agreement(

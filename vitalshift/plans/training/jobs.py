@@ -40,7 +40,8 @@ def training_load_report(spark: SparkSession, data_dir: str, output_dir: str | N
         valid = windows.valid_windows(labelled)
         warehouse.export("rejected_subjects").write(windows.count_labels(labelled).where("NOT is_valid"))
         warehouse.export("pre_transition_features").write(windows.transition_windows(valid))
-        warehouse.export("permutation_results").write(random_permutation_test(windows.permutation_pools(valid), TEST_KEY))
+        tests = random_permutation_test(windows.permutation_pools(valid), TEST_KEY)
+        warehouse.export("permutation_results").write(tests)
         return warehouse.export("descriptive_summary").write(windows.describe_features(valid))
 
 

@@ -9,7 +9,7 @@ from vitalshift.operators.reshape import melt, summarize
 from vitalshift.plans.detection.regimes import CHANGE_KEY, subject_histories
 from vitalshift.plans.detection.signals import SIGNALS, dated_by_subject
 from vitalshift.plans.training.load import LOAD_BAND
-from vitalshift.plans.training.windows import FEATURE_KEY, FEATURES, IS_COMPLETE, WINDOW_DAYS
+from vitalshift.plans.training.windows import FEATURES, IS_COMPLETE, WINDOW_DAYS
 from vitalshift.sources.catalog import DAY_KEY
 
 RECOVERY_FEATURES = ("total_sleep_duration", "sleep_efficiency", "readiness_score")
@@ -19,11 +19,14 @@ HORIZON_DAYS = 14
 def _rank_at_changes(days: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rank each field of ``features`` at each change-point among the subject's complete days without one."""
     ordinary = "filter(days, day -> day.is_complete AND NOT array_contains(changes.cp_date, day.activity_date))"
-    changes = subject_histories(days).selectExpr("*", f"{ordinary}.features AS ordinary").selectExpr("*", "inline(changes)")
+    histories = subject_histories(days).selectExpr("*", f"{ordinary}.features AS ordinary")
+    changes = histories.selectExpr("*", "inline(changes)")
     cells = ", ".join(
-        f"'{name}', double(day.features.{name}), array_compact(CAST(ordinary.{name} AS array<double>))" for name in features
+        f"'{name}', double(day.features.{name}), array_compact(CAST(ordinary.{name} AS array<double>))"
+        for name in features
     )
-    return changes.selectExpr(*CHANGE_KEY, f"stack({len(features)}, {cells}) AS (feature, pre_value, others)").selectExpr(
+    by_feature = changes.selectExpr(*CHANGE_KEY, f"stack({len(features)}, {cells}) AS (feature, pre_value, others)")
+    return by_feature.selectExpr(
         "* EXCEPT (others)",
         "bigint(size(others)) AS comparison_n",
         f"{percentile_rank('pre_value', 'others')} AS percentile",

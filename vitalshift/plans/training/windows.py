@@ -40,8 +40,9 @@ def label_windows(features: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def count_labels(windows: DataFrame) -> DataFrame:
     """Each subject's label counts; ``is_valid`` with exactly one window before each transition."""
-    counts = {"n_comparison": COMPARISON, "n_incomplete": INCOMPLETE, "n_pre_hrv": PRE_HRV, "n_pre_rhr": PRE_RHR}
-    counted = summarize(windows, ["subject_id"], *(f"count(*) {_labelled(label)} AS {n}" for n, label in counts.items()))
+    labels = {"n_comparison": COMPARISON, "n_incomplete": INCOMPLETE, "n_pre_hrv": PRE_HRV, "n_pre_rhr": PRE_RHR}
+    counts = (f"count(*) {_labelled(label)} AS {name}" for name, label in labels.items())
+    counted = summarize(windows, ["subject_id"], *counts)
     return counted.selectExpr("*", "n_pre_hrv = 1 AND n_pre_rhr = 1 AS is_valid")
 
 
@@ -75,9 +76,14 @@ def _by_feature(windows: DataFrame, *aggregates: str) -> DataFrame:
 
 def describe_features(windows: DataFrame) -> DataFrame:
     """Statistics of each feature's comparison windows, and the rank of both transition windows among them."""
-    statistics = {"n": "count", "mean": "avg", "median": "median", "std": "stddev_samp", "min": "min", "max": "max"}
     described = _by_feature(
-        windows, *(f"{function}(value) {_labelled(COMPARISON)} AS comparison_{name}" for name, function in statistics.items())
+        windows,
+        f"count(value) {_labelled(COMPARISON)} AS comparison_n",
+        f"avg(value) {_labelled(COMPARISON)} AS comparison_mean",
+        f"median(value) {_labelled(COMPARISON)} AS comparison_median",
+        f"stddev_samp(value) {_labelled(COMPARISON)} AS comparison_std",
+        f"min(value) {_labelled(COMPARISON)} AS comparison_min",
+        f"max(value) {_labelled(COMPARISON)} AS comparison_max",
     )
     return described.selectExpr(
         "* EXCEPT (pre_hrv_value, pre_rhr_value, comparison)",

@@ -157,7 +157,9 @@ class Warehouse:
         self.spark = spark
         self.path = path or new_work_folder(spark)
 
-    def table(self, name: str, schema: str | None = None, key: Sequence[str] = (), spread_by: str | None = None) -> Table:
+    def table(
+        self, name: str, schema: str | None = None, key: Sequence[str] = (), spread_by: str | None = None
+    ) -> Table:
         """The table of that name, whether or not it exists yet."""
         return Table(self.spark, f"{self.path}/{name}", schema, key, spread_by)
 

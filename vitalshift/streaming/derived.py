@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from vitalshift.operators.joins import lookup_join
+from vitalshift.operators.reshape import union_all
 from vitalshift.plans.daily import summary
 from vitalshift.plans.detection.signals import SIGNALS, online_alerts, signal_values
 from vitalshift.plans.staging import records
@@ -99,15 +100,14 @@ def daily_summary(
     workouts = warehouse.table(f"{name}_workouts", key=RECORD_KEY)
 
     sleep_fields = summary.sleep_fields_for(summary.SUMMARY_NIGHT_COLUMNS)
+    body_columns = ("subject_id", "measurement_type", "start_time", "value")
     feeds = {
         "sleep": raw_sleep,
         "heart": summary.heart_rate_by_day(records.heart_rate_readings(raw_heart_rate)),
-        "body": records.body_measurements(raw_body_composition).select(*_SUBJECT, "measurement_type", "start_time", "value"),
+        "body": records.body_measurements(raw_body_composition).select(*body_columns),
         "workouts": raw_activities,
     }
-    merged, *others = (rows.selectExpr(*_SUBJECT, f"struct(*) AS {feed}") for feed, rows in feeds.items())
-    for other in others:
-        merged = merged.unionByName(other, allowMissingColumns=True)
+    merged = union_all(rows.selectExpr(*_SUBJECT, f"struct(*) AS {feed}") for feed, rows in feeds.items())
 
     def apply(batch: DataFrame) -> None:
         arrived = {feed: batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in feeds}

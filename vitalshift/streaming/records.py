@@ -4,10 +4,9 @@ The stored table is its own state: a batch is compared with the keys and version
 payloads never pile up in Spark's state store.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
+from vitalshift.operators.reshape import union_all
 from vitalshift.plans.ingest.outcomes import page_outcomes
 from vitalshift.sources import pages
 from vitalshift.sources.catalog import RECORD_KEY, SCHEMAS
@@ -42,7 +41,7 @@ def landed_records(api_pages: DataFrame, warehouse: Warehouse) -> Flow:
     def read() -> DataFrame:
         columns = [*RECORD_KEY, "page_id", "position", "raw_json", "loaded_at"]
         tagged = (table.read().selectExpr(f"'{endpoint}' AS endpoint", *columns) for endpoint, table in tables.items())
-        return reduce(DataFrame.union, tagged)
+        return union_all(tagged)
 
     stream = pages.page_records(api_pages.where(f"endpoint IN {pages.ENDPOINTS}"))
     return Flow("live_pages", warehouse, stream, apply, read)

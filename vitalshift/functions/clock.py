@@ -17,6 +17,11 @@ def plus_seconds(timestamp: str, seconds: str) -> str:
     return f"IF({plausible}, {timestamp} + ({seconds}) * INTERVAL '1' SECOND, NULL)"
 
 
+def utc_clock(instant: str) -> str:
+    """What a clock in UTC shows at an instant, that is at a timestamp with a zone."""
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+
+
 def known_zone(name: str) -> str:
     """The name of a time zone, or null if Spark does not know it and would fail on it."""
     readable = f"try_cast(concat('2000-01-01 00:00:00 ', {name}) AS timestamp_ltz) IS NOT NULL"

@@ -1,10 +1,13 @@
 """Forgiving conversion of device payloads: whatever cannot be read becomes null."""
 
+from vitalshift.functions.clock import utc_clock
+
 _JSON_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 )
 _DECIMAL_PATTERN = r"r'^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z'"
 _DATE_PATTERN = r"r'^\d{4}-\d{2}-\d{2}\z'"
+_OFFSET_PATTERN = r"r'^\d{4}-.+:.+[+-]\d{2}:?\d{2}\z'"
 
 
 def _parse_json(text: str, data_type: str, accept: str) -> str:
@@ -56,6 +59,11 @@ def wall_clock(text: str) -> str:
     return f"IF(ltrim({text}) LIKE '____-__-__%', try_cast({text} AS timestamp_ntz), NULL)"
 
 
+def utc_time(text: str) -> str:
+    """A timestamp in UTC; one without an offset is taken to be in UTC already."""
+    return f"IF({text} RLIKE {_OFFSET_PATTERN}, {utc_clock(f'try_cast({text} AS timestamp_ltz)')}, {wall_clock(text)})"
+
+
 def calendar_date(text: str) -> str:
     """A valid ``yyyy-MM-dd`` date."""
     return f"IF({text} RLIKE {_DATE_PATTERN}, try_cast({text} AS date), NULL)"

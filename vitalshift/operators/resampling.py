@@ -4,13 +4,14 @@ A *pool* is a row with two arrays without nulls, ``pre`` and ``comparison``. Eve
 generator from its key, so results do not depend on row order, partitioning or task retries.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalshift.functions.numeric import TOLERANCE, array_mean
 from vitalshift.operators.reshape import summarize
@@ -22,6 +23,8 @@ RESAMPLES = 2_000
 
 # The most random draws that are held in memory at once.
 _BLOCK_DRAWS = 100_000
+# What the stratified test sums over strata; ``drawn`` has one difference of means per relabelling.
+_TOTALS = "n_strata bigint, observed double, magnitude double, drawn array<double>"
 
 
 def _row_seed(key: Sequence[str], seed: int) -> Column:
@@ -117,34 +120,39 @@ def stratified_permutation_test(
         F.expr("transform(_deviations, d -> d * (n_comparison + 1) / n_comparison) AS possible_diffs"),
         _row_seed([*key, stratum], seed).alias("seed"),
     )
-    subtotal = strata.selectExpr(*key, "0L AS n_strata", "0D AS observed", "0D AS magnitude", "array(0D) AS drawn")
-    subtotals = strata.mapInPandas(partial(_add_up_draws, key=list(key), relabellings=relabellings), subtotal.schema)
-    relabelled = summarize(
-        subtotals.selectExpr("* EXCEPT (drawn)", "posexplode(drawn) AS (relabelling, drawn)"),
-        [*key, "relabelling"],
-        *(f"sum({column}) AS {column}" for column in ("n_strata", "observed", "magnitude", "drawn")),
-    )
+    totals_schema = StructType([*strata.select(*key).schema, *StructType.fromDDL(_TOTALS)])
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        draws = (
+            (*group, 1, observed, magnitude, np.random.default_rng(own_seed).choice(possible, relabellings))
+            for *group, observed, magnitude, possible, own_seed in _tuples(batches)
+        )
+        return _add_up(draws, len(key), totals_schema.names)
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _add_up(_tuples(batches), len(key), totals_schema.names)
+
+    totals = strata.mapInPandas(draw, totals_schema).repartition(*key).mapInPandas(merge, totals_schema)
     # The last term covers the summation error when the observed difference is in truth 0.
-    extreme = f"abs(drawn) >= (1 - {TOLERANCE}) * abs(observed) - 1e-13 * magnitude"
-    return summarize(
-        relabelled,
-        key,
-        "max(n_strata) AS n_strata",
-        "max(observed / n_strata) AS mean_diff",
-        f"(count_if({extreme}) + 1) / {relabellings + 1} AS p_value",
+    extreme = f"filter(drawn, total -> abs(total) >= (1 - {TOLERANCE}) * abs(observed) - 1e-13 * magnitude)"
+    return totals.selectExpr(
+        *key, "n_strata", "observed / n_strata AS mean_diff", f"(size({extreme}) + 1) / {relabellings + 1} AS p_value"
     )
 
 
-def _add_up_draws(batches: Iterator[pd.DataFrame], key: list[str], relabellings: int) -> Iterator[pd.DataFrame]:
-    subtotals = {}
+def _tuples(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
     for batch in batches:
-        for *group, observed, magnitude, possible, seed in batch.itertuples(index=False):
-            drawn = possible[np.random.default_rng(seed).integers(len(possible), size=relabellings)]
-            before = subtotals.get(tuple(group), (0, 0.0, 0.0, 0.0))
-            subtotals[tuple(group)] = [a + b for a, b in zip(before, (1, observed, magnitude, drawn))]
-    if subtotals:
-        rows = [(*group, *subtotal) for group, subtotal in subtotals.items()]
-        yield pd.DataFrame(rows, columns=[*key, "n_strata", "observed", "magnitude", "drawn"])
+        yield from batch.itertuples(index=False, name=None)
+
+
+def _add_up(rows: Iterable[tuple], key_length: int, columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Sum numbers and vectors by the leading key fields, holding one running total per key."""
+    totals = {}
+    for row in rows:
+        key, values = row[:key_length], row[key_length:]
+        totals[key] = [a + b for a, b in zip(totals[key], values)] if key in totals else values
+    if totals:
+        yield pd.DataFrame([(*key, *values) for key, values in totals.items()], columns=columns)
 
 
 def bootstrap_mean_interval(

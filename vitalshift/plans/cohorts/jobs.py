@@ -47,4 +47,4 @@ def approx_active_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cohort_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each night's signals stand among all nights of the subject's cohort."""
     data = Telemetry(spark, data_dir)
-    return population.cohort_percentiles(data.values, data.subjects)
+    return population.cohort_percentiles(data.nights(*SIGNALS), data.subjects)

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 from vitalshift.operators.joins import lookup_join
-from vitalshift.operators.reshape import summarize
+from vitalshift.operators.reshape import melt, summarize
 from vitalshift.plans.cohorts.membership import with_cohort
 from vitalshift.plans.daily.summary import with_local_day
-from vitalshift.sources.catalog import SERIES_KEY
+from vitalshift.plans.detection.signals import SIGNALS
+from vitalshift.session import materialize
+from vitalshift.sources.catalog import DAY_KEY, SERIES_KEY
+from vitalshift.sources.store import Warehouse
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 ACTIVE_SPANS = (1, 7, 28)
@@ -52,13 +55,15 @@ def active_subjects(readings: DataFrame, precision: int = 15) -> DataFrame:
     return spans.where("n_readings IS NOT NULL")
 
 
-def cohort_percentiles(values: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Each value with the percentage of its cohort's values of that signal at or below it.
+def cohort_percentiles(nights: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each night's signals with the percentage of the cohort's values of that signal at or below them.
 
     The signals are whole numbers on short scales, so a count per distinct value is smaller than a
     sketch and exact as well. No population is ever sorted.
     """
-    members = with_cohort(values, subjects)
+    dated = nights.where("activity_date IS NOT NULL").selectExpr(*DAY_KEY, *SIGNALS)
+    cells = melt(materialize(with_cohort(dated, subjects)), [*DAY_KEY, "cohort"], SIGNALS, "signal_name")
+    members = cells.where("value IS NOT NULL")
     level = ["cohort", "signal_name", "value"]
     population = "PARTITION BY cohort, signal_name"
     levels = summarize(members, level, "count(*) AS n").selectExpr(
@@ -66,5 +71,7 @@ def cohort_percentiles(values: DataFrame, subjects: DataFrame) -> DataFrame:
         f"sum(n) OVER ({population}) AS population_n",
         f"100D * sum(n) OVER ({population} ORDER BY value) / sum(n) OVER ({population}) AS percentile",
     )
-    placed = lookup_join(members, levels, level, "inner", spread_by="subject_id", salts=64)
+    # Once stored, the levels have a known size, by which the join can decide to broadcast them.
+    stored = Warehouse(nights.sparkSession).table("levels").overwrite(levels)
+    placed = lookup_join(members, stored, level, "inner", spread_by="subject_id", salts=64)
     return placed.selectExpr(*SERIES_KEY, "activity_date", "cohort", "value", "population_n", "percentile")

@@ -51,6 +51,11 @@ class _Commits:
         oldest_needed = min(self.current_folders(), default="")
         return [folder for folder in _find(self.spark, f"{self.path}/commit=*") if folder < oldest_needed]
 
+    def _folders_to_read(self) -> list[str]:
+        if folders := self.current_folders():
+            return folders
+        raise FileNotFoundError(f"nothing is stored at {self.path}")
+
     def _commit(self, writer: DataFrameWriter, kind: str) -> str:
         names = (folder.rpartition("=")[2] for folder in _find(self.spark, f"{self.path}/commit=*"))
         number = max((int(name.partition("-")[0]) for name in names), default=0) + 1
@@ -69,7 +74,7 @@ class CsvExport(_Commits):
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current export; without a schema, all as text."""
-        return self.spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(self.current_folders(), schema)
+        return self.spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(self._folders_to_read(), schema)
 
 
 @dataclass
@@ -88,9 +93,7 @@ class Table(_Commits):
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        folders = self.current_folders()
-        if not folders:
-            raise FileNotFoundError(f"no table at {self.path}")
+        folders = self._folders_to_read()
         rows = self._scan(folders)
         if replacements := [folder for folder in folders if folder.endswith("-replace")]:
             newest = summarize(self._scan(replacements), self.key, "max(_commit) AS _newest")

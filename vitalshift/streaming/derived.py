@@ -1,6 +1,8 @@
 """Flows that recompute a batch model, but only for the subjects or activities that a batch touches."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -11,14 +13,25 @@ from vitalshift.plans.detection.signals import SIGNALS, online_alerts, signal_va
 from vitalshift.plans.staging import records
 from vitalshift.plans.staging.tracks import activity_tracks, track_samples
 from vitalshift.plans.training.load import high_load_days
+from vitalshift.session import cached
 from vitalshift.sources.catalog import ACTIVITY_KEY, DAY_KEY, RECORD_KEY
 from vitalshift.sources.store import Table, Warehouse
 from vitalshift.streaming.flow import Flow, is_due
 from vitalshift.streaming.records import NEWEST
 
+log = logging.getLogger(__name__)
+
 _SUBJECT = ["subject_id"]
 
 
+@contextmanager
+def _touched(batch: DataFrame, result: Table) -> Iterator[DataFrame]:
+    """The result's keys in the batch. Cached and counted, their size is known to the joins that use them."""
+    with cached(batch.select(*result.key).distinct()) as keys:
+        log.info("%s: rebuilding %d keys", result.path, keys.count())
+        yield keys
+
+
 def _touched_rows(table: Table, touched: DataFrame) -> DataFrame:
     """The stored rows in the touched scopes. The last key column tells a scope's rows apart."""
     return lookup_join(table.read(), touched, touched.columns, "left_semi", spread_by=table.key[-1])
@@ -42,8 +55,8 @@ def _recomputed(
 
     def apply(batch: DataFrame) -> None:
         inputs.upsert_best(stage(batch), NEWEST)
-        touched = batch.select(*scope).distinct()
-        result.replace(derive(_touched_rows(inputs, touched)), keys=touched)
+        with _touched(batch, result) as touched:
+            result.replace(derive(_touched_rows(inputs, touched)), keys=touched)
 
     return Flow(name, warehouse, stream, apply, result.read)
 
@@ -120,13 +133,13 @@ def daily_summary(
         if is_due(workouts, arrived["workouts"]):
             workouts.upsert_best(records.activity_records(arrived["workouts"]), NEWEST)
 
-        touched = batch.select(*_SUBJECT).distinct()
-        rebuilt = summary.health_summary(
-            summary.main_sleep(_touched_rows(sleep, touched), summary.SUMMARY_NIGHT_COLUMNS),
-            _touched_rows(heart, touched),
-            summary.body_by_day(_touched_rows(body, touched).drop("activity_date")),
-            summary.workouts_by_day(_touched_rows(workouts, touched)),
-        )
-        mart.replace(rebuilt, keys=touched)
+        with _touched(batch, mart) as touched:
+            rebuilt = summary.health_summary(
+                summary.main_sleep(_touched_rows(sleep, touched), summary.SUMMARY_NIGHT_COLUMNS),
+                _touched_rows(heart, touched),
+                summary.body_by_day(_touched_rows(body, touched).drop("activity_date")),
+                summary.workouts_by_day(_touched_rows(workouts, touched)),
+            )
+            mart.replace(rebuilt, keys=touched)
 
     return Flow(name, warehouse, merged, apply, mart.read)

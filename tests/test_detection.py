@@ -53,11 +53,14 @@ def test_cuts_are_the_best_of_all_segmentations_with_ties_to_the_earliest(values
     assert optimal_cuts(np.array(values), penalties=[penalty], min_segment=2) == [list(best)]
 
 
-@pytest.mark.parametrize("min_segment", [1, 9, 70])
-def test_cuts_do_not_depend_on_how_blocks_and_segments_align(min_segment):
-    values = np.random.default_rng(min_segment).normal(np.repeat([0, 3, 1, 4], [75, 20, 80, 15]))
-    expected = [brute_force.kernel_cuts(values, penalty, min_segment) for penalty in (1, 6)]
-    assert optimal_cuts(values, penalties=(1, 6), min_segment=min_segment) == expected
+@pytest.mark.parametrize("min_segment", [1, 9, 14, 56, 70])
+@pytest.mark.parametrize("penalties", [(0,), (2,), (1, 10)])
+def test_pruning_and_blocks_never_lose_the_best_cuts(min_segment, penalties):
+    for seed in range(6):
+        rng = np.random.default_rng(seed)
+        values = rng.normal(np.repeat(rng.integers(0, 9, 9), rng.integers(3, 50, 9)), seed % 3).round()
+        expected = [brute_force.kernel_cuts(values, penalty, min_segment) for penalty in penalties]
+        assert optimal_cuts(values, penalties=penalties, min_segment=min_segment) == expected
 
 
 @repeatable

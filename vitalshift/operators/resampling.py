@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalshift.functions.numeric import TOLERANCE, array_mean
-from vitalshift.operators.reshape import summarize
 from vitalshift.operators.series import series_udf
 
 SEED = 42

@@ -1,10 +1,10 @@
 """Exact change-point detection with a Gaussian kernel cost.
 
-The method is optimal partitioning (Jackson et al. 2005) with the kernel cost of Arlot, Celisse and
-Harchaoui (2019). A series takes quadratic time but linear memory, as no Gram matrix is kept.
+The method is PELT (Killick, Fearnhead and Eckley 2012) with the kernel cost of Arlot, Celisse and
+Harchaoui (2019). No Gram matrix is kept, so memory is linear in the length of a series.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -44,45 +44,40 @@ def optimal_cuts(*signals: np.ndarray, penalties: Sequence[float], min_segment:
     n = points.shape[1]
     if n < 2 * min_segment:
         return [[] for _ in penalties]
+    bandwidth = median_squared_distance(points) or 1.0
     penalty = np.reshape(penalties, (-1, 1))
     # For each penalty and prefix length: the least total with a cut after it, and the cut before that.
     best = np.zeros((len(penalties), n + 1))
     previous = np.zeros((len(penalties), n + 1), dtype=int)
-    for first, costs in _segment_costs(points, min_segment):
-        stop = first + len(costs)
-        totals = best[:, None, :stop]
-        ends = best[:, first + 1 : stop + 1]
-        # No segment fits inside a step of min_segment values, so all its ends are decided together.
-        for row in range(0, len(costs), min_segment):
-            step = slice(row, row + min_segment)
-            ends[:, step] = (totals + costs[step]).min(axis=2) + penalty
-        previous[:, first + 1 : stop + 1] = (totals + costs <= (ends - penalty + TOLERANCE)[:, :, None]).argmax(axis=2)
-    return [_trace_back(links) for links in previous]
-
+    # For each start from the oldest still in question: the kernel summed over all pairs since then.
+    pair_sums, oldest = np.zeros(n), 0
 
-def _segment_costs(points: np.ndarray, min_segment: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Blocks of costs by last value, counted from ``first``, and first value; infinite if too short."""
-    n = points.shape[1]
-    bandwidth = median_squared_distance(points) or 1.0
-    # For each start: the kernel summed over the pairs of different values from there to the block.
-    carried = np.zeros(n)
     for first in range(0, n, _BLOCK_ROWS):
         stop = min(first + _BLOCK_ROWS, n)
-        lengths = np.arange(first + 1.0, stop + 1)[:, None] - np.arange(float(stop))
-        kernel = np.exp(_squared_distances(points, first, stop) / -bandwidth) * (lengths > 1)
-        pair_sums = carried[:stop] + kernel[:, ::-1].cumsum(axis=1)[:, ::-1].cumsum(axis=0)
-        carried[:stop] = pair_sums[-1]
-        yield first, np.where(lengths >= min_segment, lengths - 1 - 2 * pair_sums / np.maximum(lengths, 1), np.inf)
+        starts, ends = slice(oldest, stop), slice(first + 1, stop + 1)
+        costs, pair_sums[starts] = _segment_costs(points[:, starts], stop - first, bandwidth, pair_sums[starts])
+        lengths = np.arange(n + 1)[ends, None] - np.arange(oldest, stop)
+        allowed = np.where(lengths >= min_segment, costs, np.inf)
+        # No segment fits inside a step of min_segment values, so all its ends are decided together.
+        for row in range(0, stop - first, min_segment):
+            step = slice(row, row + min_segment)
+            best[:, ends][:, step] = (best[:, None, starts] + allowed[step]).min(axis=2) + penalty
+        is_best = best[:, None, starts] + allowed <= (best[:, ends] - penalty)[:, :, None] + TOLERANCE
+        previous[:, ends] = oldest + is_best.argmax(axis=2)
+        # A start that is worse than cutting at an end which all later segments may use never wins again.
+        if stop - first >= min_segment:
+            viable = best[:, starts] + costs[-min_segment] <= best[:, [stop + 1 - min_segment]] + TOLERANCE
+            oldest += int(viable.any(axis=0).argmax())
+    return [_trace_back(links) for links in previous]
 
 
-def median_squared_distance(points: np.ndarray, block_cells: int = BLOCK_CELLS) -> float:
-    """The exact median squared distance over all pairs of different columns of ``points``."""
+def _segment_costs(points: np.ndarray, new: int, bandwidth: float, carried: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The costs by end, among the last ``new`` points, and by start; and the pair sums to carry on."""
     n = points.shape[1]
-    pairs = n * (n - 1) // 2
-    middle = [(pairs - 1) // 2, pairs // 2]
-    if n * n <= block_cells:
-        return float(np.sort(next(_pair_distances(points, block_cells)))[middle].sum() / 2)
-    return sum(_ranked_distance(points, rank, block_cells) for rank in middle) / 2
+    lengths = np.maximum(np.arange(n - new + 1.0, n + 1)[:, None] - np.arange(n), 1)
+    kernel = np.exp(_squared_distances(points, slice(n - new, n)) / -bandwidth) * (lengths > 1)
+    pair_sums = carried + kernel[:, ::-1].cumsum(axis=1)[:, ::-1].cumsum(axis=0)
+    return lengths - 1 - 2 * pair_sums / lengths, pair_sums[-1]
 
 
 def _trace_back(previous: np.ndarray) -> list[int]:
@@ -92,26 +87,32 @@ def _trace_back(previous: np.ndarray) -> list[int]:
     return sorted(cuts[:-1])
 
 
-def _squared_distances(points: np.ndarray, first: int, stop: int) -> np.ndarray:
-    return sum((signal[first:stop, None] - signal[:stop]) ** 2 for signal in points)
+def _squared_distances(points: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
+    return sum((signal[rows, None] - signal) ** 2 for signal in points)
 
 
-def _pair_distances(points: np.ndarray, block_cells: int) -> Iterator[np.ndarray]:
+def median_squared_distance(points: np.ndarray, block_cells: int = BLOCK_CELLS) -> float:
+    """The exact median squared distance over all pairs of different columns of ``points``."""
     n = points.shape[1]
-    step = max(block_cells // n, 1)
-    for first in range(0, n, step):
-        stop = min(first + step, n)
-        yield _squared_distances(points, first, stop)[np.arange(first, stop)[:, None] > np.arange(stop)]
+    # In the full matrix the n zeros of the diagonal come first, and then every pair twice.
+    middle = n + n * (n - 1) // 2
+    if n * n <= block_cells:
+        return float(np.sort(_squared_distances(points), axis=None)[middle - 1 : middle + 1].sum() / 2)
+    distinct, copies = np.unique(points, axis=1, return_counts=True)
+    return sum(_ranked_distance(distinct, copies, rank, block_cells) for rank in (middle - 1, middle)) / 2
 
 
-def _ranked_distance(points: np.ndarray, rank: int, block_cells: int) -> float:
+def _ranked_distance(points: np.ndarray, copies: np.ndarray, rank: int, block_cells: int) -> float:
     """Radix selection: non-negative doubles sort like their bits, which are fixed 16 at a time."""
-    prefix = 0
+    n = points.shape[1]
+    step, prefix = max(block_cells // n, 1), 0
     for shift in (48, 32, 16, 0):
-        counts = np.zeros(1 << 16, dtype=np.int64)
-        for distances in _pair_distances(points, block_cells):
-            bits = distances.view(np.int64) >> shift
-            counts += np.bincount(bits[bits >> 16 == prefix] & 0xFFFF, minlength=1 << 16)
+        counts = np.zeros(1 << 16)
+        for first in range(0, n, step):
+            rows = slice(first, first + step)
+            bits = _squared_distances(points, rows).view(np.int64) >> shift
+            inside = bits >> 16 == prefix
+            counts += np.bincount(bits[inside] & 0xFFFF, np.outer(copies[rows], copies)[inside], minlength=1 << 16)
         digit = int(np.searchsorted(counts.cumsum(), rank, side="right"))
         rank -= counts[:digit].sum()
         prefix = prefix << 16 | digit

@@ -3,10 +3,14 @@
 import csv
 from pathlib import Path
 
+import pytest
+
 from tests import builders as make
 from tests.awkward import AUTUMN_CHANGE, SPRING_CHANGE
 from tests.builders import at, day
 from tests.compare import tuples
+from vitalshift.plans.runs.mart import run_samples
+from vitalshift.plans.telemetry import Telemetry
 from vitalshift.registry import JOBS
 from vitalshift.sources.exports import BODY_FAT, BODY_MASS
 from vitalshift.sources.store import Warehouse
@@ -88,6 +92,21 @@ def test_only_activities_without_any_heart_rate_are_filled_and_only_from_the_exa
     ]
 
 
+@pytest.mark.parametrize(("true_start", "position"), [(False, (1, 7)), (True, (3, 9))])
+def test_a_run_is_placed_by_all_its_samples_but_keeps_only_the_moving_ones(spark, tmp_path, true_start, position):
+    route = {"latlng": [None, [3, 9], [1, 8], [2, 7]], "moving": [False, None, True], "heartrate": [90]}
+    data_dir = make.write_tables(
+        tmp_path,
+        subjects=[],
+        raw_heart_rate=[],
+        raw_activities=[make.activity(f"{seconds}", at(0), elapsed_time=seconds) for seconds in (299, 300)],
+        raw_streams=make.streams("299", **route) + make.streams("300", **route),
+    )
+    data = Telemetry(spark, data_dir)
+    samples = run_samples(data.filled_tracks, data.activities, true_start)
+    assert tuples(samples, "activity_id", "sample_index", "first_lat", "first_lon") == [("300", 2, *position)]
+
+
 def test_the_real_zone_matches_in_winter_and_at_clock_changes(spark, tmp_path):
     local_and_utc = {
         "winter": (at(10, 6), at(10, 12)),

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.compare import rows
+from tests.compare import assert_same_rows, rows, stated
 from vitalshift.operators.joins import band_join
 from vitalshift.registry import JOBS
 
@@ -21,6 +21,7 @@ BUDGETS = {
     "online_detection_latency": (3, "raw_sleep", 1),
     "readiness_lag_correlation": (3, "raw_sleep", 1),
     "recovery_before_changepoints": (3, "raw_sleep", 1),
+    "spine_loss_audit": (7, "raw_sleep", 1),
     "regime_summary": (4, "raw_sleep", 1),
     "load_before_changepoints": (5, "raw_sleep", 1),
     "permutation_exact": (6, "raw_sleep", 1),
@@ -55,6 +56,13 @@ def test_readings_and_activities_are_never_shuffled_by_subject_alone(spark, samp
     assert not re.search(r"hashpartitioning\(subject_id#\d+L, (source#\d+, )?\d+\)|NestedLoop|CartesianProduct", plan)
 
 
+@pytest.mark.parametrize(
+    "name", ["ingest_activities", "mart_run_samples", "approx_cohort_percentiles", "stream_acwr_alerts"]
+)
+def test_salted_plans_give_the_stated_result(spark, sample_dir, cluster_sized, name):
+    assert_same_rows(JOBS[name](spark, sample_dir), stated(name, sample_dir))
+
+
 def test_a_band_join_spreads_one_subject_over_all_tasks(spark, cluster_sized):
     ticks = spark.range(20_000).selectExpr("id DIV 20000 AS subject_id", "id * INTERVAL '3' SECOND AS elapsed")
     left, right = (ticks.selectExpr("subject_id", f"TIMESTAMP_NTZ '2025' + elapsed AS {time}") for time in "ab")

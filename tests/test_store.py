@@ -17,8 +17,8 @@ def pairs(spark):
 
 
 def contents(table: Table) -> list[tuple]:
-    """The rows as a reader sees them that knows nothing but the path and the key."""
-    return tuples(Table(table.spark, table.path, key=table.key, spread_by=table.spread_by).read(), "k", "v")
+    """The rows as a reader sees them that knows nothing but the path."""
+    return tuples(Table(table.spark, table.path, spread_by=table.spread_by).read(), "k", "v")
 
 
 @pytest.mark.parametrize("spread_by", [None, "v"])
@@ -71,6 +71,11 @@ def test_many_commits_are_folded_into_a_snapshot(spark, pairs, tmp_path):
     assert contents(table) == [(0, 2), (1, 0), (2, 1), (3, 2)]
 
 
+def test_replacing_needs_a_key(spark, pairs, tmp_path):
+    with pytest.raises(ValueError, match="without a key"):
+        Table(spark, str(tmp_path)).replace(pairs((1, 1)))
+
+
 def test_reading_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, f"{tmp_path}/absent").read()

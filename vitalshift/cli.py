@@ -26,6 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--master", help="Spark master; default: as submitted")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
         for parameter in sorted(inspect.signature(job).parameters.keys() & JOB_OPTIONS.keys()):
             flag = f"--{parameter.replace('_', '-')}"
@@ -37,9 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(argv))
     job, master, save = JOBS[options.pop("job")], options.pop("master"), options.pop("save")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vitalshift").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    result = job(build_session(master, settings), **options)
     if save:
         result.write.parquet(save)
     else:

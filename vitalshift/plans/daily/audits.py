@@ -12,15 +12,17 @@ def days_without_night(
     nights: DataFrame, heart_days: DataFrame, body_days: DataFrame, workout_days: DataFrame
 ) -> DataFrame:
     """The days that have workouts, readings or weigh-ins but no main sleep."""
-    days = union_all([heart_days, body_days, workout_days])
-    return summarize(
-        days.join(nights, DAY_KEY, "left_anti"),
+    # Not an anti join: Spark would push that into each branch of the union and parse the nights thrice.
+    days = summarize(
+        union_all([heart_days, body_days, workout_days, nights.selectExpr(*DAY_KEY, "true AS is_night")]),
         DAY_KEY,
         "coalesce(sum(workout_count), 0) AS workout_count",
         "coalesce(sum(total_distance_meters), 0) AS total_distance_meters",
         "coalesce(sum(hr_reading_count), 0) AS hr_reading_count",
         f"count(coalesce({', '.join(BODY_MEASURES)})) > 0 AS has_body_measure",
+        "count(is_night) AS n_nights",
     )
+    return days.where("n_nights = 0").drop("n_nights")
 
 
 def watch_heart_rate_by_day(readings: DataFrame, subjects: DataFrame) -> DataFrame:

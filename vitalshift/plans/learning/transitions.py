@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from vitalshift.functions.numeric import array_sd, zero_if_tiny
 from vitalshift.operators.classification import with_held_out_class, with_logistic_probability
 from vitalshift.operators.clustering import fit_centres, nearest_centre
+from vitalshift.operators.joins import lookup_join
 from vitalshift.operators.reshape import summarize
 from vitalshift.plans.detection.regimes import CHANGE_KEY, each_cut, mean_between
 from vitalshift.plans.training.precursors import with_upcoming_changes
@@ -49,6 +50,7 @@ def transition_shapes(series: DataFrame) -> DataFrame:
 
 def cluster_shapes(series: DataFrame, clusters: int = 3) -> DataFrame:
     """Each change-point's shape and its k-means cluster, numbered from the lowest early phase upwards."""
+    # Shapes are few beside their series. The shuffle merges them into fewer tasks for the many passes.
     shapes = materialize(transition_shapes(series).repartition(*CHANGE_KEY))
     point = f"array({', '.join(SHAPE_PHASES)})"
     centres = fit_centres(shapes, point, clusters).reshape(-1, len(SHAPE_PHASES))
@@ -58,18 +60,19 @@ def cluster_shapes(series: DataFrame, clusters: int = 3) -> DataFrame:
 def event_changes(notes: DataFrame, nights: DataFrame) -> DataFrame:
     """The notes around which all four changes are known: the two weeks after minus the two weeks up to it."""
     event = ["subject_id", "event_date"]
-    around = f"explode(sequence(event_date - {EVENT_SIDE_DAYS - 1}, event_date + {EVENT_SIDE_DAYS})) AS activity_date"
+    dates = summarize(notes, ["subject_id"], "collect_set(event_date) AS event_dates")
+    near = f"datediff(activity_date, event) BETWEEN {1 - EVENT_SIDE_DAYS} AND {EVENT_SIDE_DAYS}"
+    around = nights.join(dates, "subject_id").selectExpr(
+        "*", f"explode(filter(event_dates, event -> {near})) AS event_date"
+    )
 
     def change(signal: str) -> str:
         after, before = (f"avg({signal}) FILTER (WHERE activity_date {side} event_date)" for side in (">", "<="))
         return zero_if_tiny(f"{after} - {before}")
 
-    changes = summarize(
-        notes.select(*event).distinct().selectExpr("*", around).join(nights, DAY_KEY),
-        event,
-        *(f"{change(signal)} AS {name}" for name, signal in EVENT_CHANGES.items()),
-    )
-    return notes.join(changes.dropna(), event).selectExpr("note_id", "subject_id", "event_kind", *EVENT_CHANGES)
+    changes = summarize(around, event, *(f"{change(signal)} AS {name}" for name, signal in EVENT_CHANGES.items()))
+    described = lookup_join(notes, changes.dropna(), event, "inner", spread_by="note_id")
+    return described.selectExpr("note_id", "subject_id", "event_kind", *EVENT_CHANGES)
 
 
 def classify_events(notes: DataFrame, nights: DataFrame) -> DataFrame:

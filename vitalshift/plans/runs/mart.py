@@ -45,11 +45,13 @@ def run_coverage(filled_tracks: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def run_samples(filled_tracks: DataFrame, activities: DataFrame) -> DataFrame:
+def run_samples(filled_tracks: DataFrame, activities: DataFrame, true_start: bool = False) -> DataFrame:
     """The moving samples of the included runs, each with the details of its run.
 
-    ``first_lat`` and ``first_lon`` are the south-west corner of the route, not its first point.
+    ``first_lat`` and ``first_lon`` are the least latitude and longitude of the route; with
+    ``true_start`` they are the first known ones.
     """
+    first = "get(array_compact({}), 0)" if true_start else "array_min({})"
     included = run_coverage(filled_tracks, activities).where("status = 'included'")
     tracks = included.selectExpr(
         *ACTIVITY_KEY,
@@ -61,8 +63,8 @@ def run_samples(filled_tracks: DataFrame, activities: DataFrame) -> DataFrame:
         "elapsed_time",
         "distance_meters",
         "device_name",
-        "array_min(latitude) AS first_lat",
-        "array_min(longitude) AS first_lon",
+        f"{first.format('latitude')} AS first_lat",
+        f"{first.format('longitude')} AS first_lon",
         "hr_source",
         "n_hr_samples",
         "n_gps_samples",

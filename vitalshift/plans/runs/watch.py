@@ -38,7 +38,9 @@ def _timed_samples(tracks: DataFrame, activities: DataFrame, subjects: DataFrame
     starts = activities.selectExpr("subject_id", "id AS activity_id", "start_date")
     clocks = lookup_join(starts, _watches(subjects).drop("zone"), ["subject_id"], "inner", spread_by="activity_id")
     watch_time = plus_seconds("start_date", "try_subtract(time_offset_sec, shift_sec)")
-    return track_samples(tracks.join(clocks, ACTIVITY_KEY)).selectExpr("*", SAMPLE_TIME, f"{watch_time} AS watch_time")
+    # Spark takes an array for one value when it estimates sizes, and might broadcast the tracks.
+    timed = tracks.hint("merge").join(clocks, ACTIVITY_KEY)
+    return track_samples(timed).selectExpr("*", SAMPLE_TIME, f"{watch_time} AS watch_time")
 
 
 def backfill_targets(raw_streams: DataFrame, activities: DataFrame, subjects: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Parquet tables and CSV exports that change all at once or not at all.
 
 Every write is one Spark job into a new numbered folder, a *commit*, which counts only once Spark
-has put its ``_SUCCESS`` marker there. Nothing is renamed or deleted, so a stopped job leaves the
-earlier contents intact on any file system. A table has one writer at a time.
+has put its ``_SUCCESS`` marker there. No commit is ever changed or deleted, so a stopped job leaves
+the earlier contents intact on any file system. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,8 @@ from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
 from vitalshift.session import new_work_folder
 
+# The kinds of commit. That of a replacement goes on with the key columns, so readers need not know them.
+_SNAPSHOT, _APPEND, _REPLACE_BY = "snapshot", "append", "replace-by-"
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -25,6 +27,14 @@ def _find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in matches or ())
 
 
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition("-")[0])
+
+
+def _kind(folder: str) -> str:
+    return folder.rpartition("=")[2].partition("-")[2]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     return bool(_find(spark, path))
@@ -44,7 +54,7 @@ class _Commits:
     def current_folders(self) -> list[str]:
         """The newest complete snapshot and the complete commits after it."""
         done = [marker.removesuffix("/_SUCCESS") for marker in _find(self.spark, f"{self.path}/commit=*/_SUCCESS")]
-        return done[max((i for i, folder in enumerate(done) if folder.endswith("-snapshot")), default=0) :]
+        return done[max((i for i, folder in enumerate(done) if _kind(folder) == _SNAPSHOT), default=0) :]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
@@ -57,8 +67,7 @@ class _Commits:
         raise FileNotFoundError(f"nothing is stored at {self.path}")
 
     def _commit(self, writer: DataFrameWriter, kind: str) -> str:
-        names = (folder.rpartition("=")[2] for folder in _find(self.spark, f"{self.path}/commit=*"))
-        number = max((int(name.partition("-")[0]) for name in names), default=0) + 1
+        number = max(map(_number, _find(self.spark, f"{self.path}/commit=*")), default=0) + 1
         folder = f"{self.path}/commit={number:010d}-{kind}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("errorifexists").save(folder)
         return folder
@@ -69,7 +78,7 @@ class CsvExport(_Commits):
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Export the rows with a header, nulls as empty fields, and return them as read back."""
-        self._commit(rows.write.format("csv").options(**_CSV_OPTIONS), "snapshot")
+        self._commit(rows.write.format("csv").options(**_CSV_OPTIONS), _SNAPSHOT)
         return self.read(rows.schema)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
@@ -95,31 +104,34 @@ class Table(_Commits):
         """The rows as of now. Later writes do not change the returned DataFrame."""
         folders = self._folders_to_read()
         rows = self._scan(folders)
-        if replacements := [folder for folder in folders if folder.endswith("-replace")]:
-            newest = summarize(self._scan(replacements), self.key, "max(_commit) AS _newest")
+        if replacements := [folder for folder in folders if _kind(folder).startswith(_REPLACE_BY)]:
+            key = _kind(replacements[0]).removeprefix(_REPLACE_BY).split("-")
+            newest = summarize(self._scan(replacements), key, "max(_commit) AS _newest")
             if self.spread_by:
-                rows = lookup_join(rows, newest, self.key, "left", self.spread_by)
+                rows = lookup_join(rows, newest, key, "left", self.spread_by)
             else:
-                rows = rows.join(newest, list(self.key), "left")
+                rows = rows.join(newest, key, "left")
             rows = rows.where("_commit >= coalesce(_newest, 0)")
         return self._live(rows)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like all writes, this returns the rows as stored."""
-        return self._write(self._conform(rows), "snapshot")
+        return self._write(self._conform(rows), _SNAPSHOT)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without looking at keys."""
-        return self._write(self._conform(rows), "append")
+        return self._write(self._conform(rows), _APPEND)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of the stored rows with their keys, or with any of ``keys``."""
+        if not self.key:
+            raise ValueError(f"rows of {self.path} cannot be replaced without a key")
         if not self.exists():
             return self.overwrite(rows)
         change = self._conform(rows)
         if keys is not None:
             change = change.unionByName(keys.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
-        return self._write(change, "replace")
+        return self._write(change, _REPLACE_BY + "-".join(self.key))
 
     def upsert_best(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Keep each key's first row, stored or new, under ``order``, such as ``["loaded_at DESC"]``.
@@ -141,6 +153,7 @@ class Table(_Commits):
         return self._conform(rows.where("_cleared IS NULL"))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """All rows with their ``_commit``. A ``_cleared`` row only says that its key was replaced."""
         self.schema = self.schema or self.spark.read.parquet(folders[0]).schema.toDDL()
         reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, commit string")
         rows = reader.option("basePath", self.path).parquet(*folders)
@@ -148,7 +161,7 @@ class Table(_Commits):
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         written = self._live(self._scan([self._commit(rows.write.format("parquet"), kind)]))
-        if kind != "snapshot" and len(self.current_folders()) > self.max_commits:
+        if kind != _SNAPSHOT and len(self.current_folders()) > self.max_commits:
             self.overwrite(self.read())
         return written
 

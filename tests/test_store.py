@@ -71,6 +71,15 @@ def test_many_commits_are_folded_into_a_snapshot(spark, pairs, tmp_path):
     assert contents(table) == [(0, 2), (1, 0), (2, 1), (3, 2)]
 
 
+def test_a_large_change_to_few_keys_does_not_shuffle_the_table(spark, tmp_path, cluster_sized):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    table = Table(spark, str(tmp_path), key=["k"])
+    for keys in (3, 2):
+        table.replace(spark.range(6000).selectExpr(f"id % {keys} AS k", "id AS v"))
+    assert "BroadcastHashJoin" in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert table.read().count() == 8000
+
+
 def test_replacing_needs_a_key(spark, pairs, tmp_path):
     with pytest.raises(ValueError, match="without a key"):
         Table(spark, str(tmp_path)).replace(pairs((1, 1)))

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Ample for a subject, a record id and a number.
+_KEY_BYTES = 96
+
 
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -17,6 +20,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def keys_fit_broadcast(keys: DataFrame) -> bool:
+    """Like ``fits_broadcast`` for the distinct keys of many rows, which are counted if the estimate is too high."""
+    limit = _settings(keys).autoBroadcastJoinThreshold()
+    return fits_broadcast(keys) or (limit > 0 and keys.count() * _KEY_BYTES <= limit)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by ``key`` into the session's full number of partitions.
 

@@ -31,7 +31,7 @@ def _row_seed(key: Sequence[str], seed: int) -> Column:
 
 
 def _describe(pools: DataFrame) -> DataFrame:
-    """Add the group sizes, ``observed_diff``, and what is needed to judge another split.
+    """Add the group sizes, ``observed_diff``, and what is needed to assess another split.
 
     The difference of means is proportional to the first group's sum of ``_deviations`` from the
     pooled mean, so a split is as extreme as the observed one if that sum is ``_reach`` or more in size.

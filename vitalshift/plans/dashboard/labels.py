@@ -9,6 +9,7 @@ from vitalshift.sources.catalog import DAY_KEY
 
 # The signals that have hand-kept boundaries, and their label columns. The others have one regime.
 REGIME_LABELS = {"average_hrv": "regime_hrv", "lowest_heart_rate": "regime_resting_hr"}
+BOUNDARY_COLUMNS = {signal: f"{signal}_boundaries" for signal in REGIME_LABELS}
 BAND_PREFIXES = {
     "average_hrv": "regime_hrv",
     "lowest_heart_rate": "regime_rhr",
@@ -37,20 +38,20 @@ MART_WORKOUT_COLUMNS = (
 
 
 def with_boundary_dates(days: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Add the subject's distinct boundary dates as an array ``<signal>_boundaries`` for both signals."""
-    names = {signal: f"{signal}_boundaries" for signal in REGIME_LABELS}
+    """Add the ``BOUNDARY_COLUMNS``: arrays of the subject's distinct boundary dates."""
     dates = (
         f"collect_set(boundary_date) FILTER (WHERE signal_name = '{signal}') AS {name}"
-        for signal, name in names.items()
+        for signal, name in BOUNDARY_COLUMNS.items()
     )
     joined = days.join(summarize(boundaries, ["subject_id"], *dates), "subject_id", "left")
-    return joined.selectExpr(*days.columns, *(f"coalesce({name}, array()) AS {name}" for name in names.values()))
+    never_null = (f"coalesce({name}, array()) AS {name}" for name in BOUNDARY_COLUMNS.values())
+    return joined.selectExpr(*days.columns, *never_null)
 
 
 def with_regime_labels(days: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Add the label columns. A boundary is its old regime's last day; a null date is after all of them."""
     labels = (
-        f"""concat('Regime ', 1 + size(filter({signal}_boundaries,
+        f"""concat('Regime ', 1 + size(filter({BOUNDARY_COLUMNS[signal]},
             boundary -> boundary < activity_date OR activity_date IS NULL))) AS {label}"""
         for signal, label in REGIME_LABELS.items()
     )

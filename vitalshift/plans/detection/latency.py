@@ -58,10 +58,10 @@ def online_latency(series: DataFrame) -> DataFrame:
 
 def compare_alerts(values: DataFrame) -> DataFrame:
     """Per series, the days outside the rolling band, the regime's band, both or neither."""
-    judged = with_rolling_baseline(values).selectExpr(
+    flagged = with_rolling_baseline(values).selectExpr(
         "*", f"{outside_band('value', 'rolling_mean', 'rolling_sd')} AS outside_rolling"
     )
-    days = banded_values(with_cuts(pack_series(judged, "outside_rolling")), "outside_rolling")
+    days = banded_values(with_cuts(pack_series(flagged, "outside_rolling")), "outside_rolling")
     return summarize(
         days.where("outside_rolling IS NOT NULL"),
         SERIES_KEY,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from vitalshift.operators.reshape import summarize
 from vitalshift.plans.staging.records import activity_records, runs
 from vitalshift.sources.catalog import ACTIVITY_KEY
-from vitalshift.sources.exports import judge_exports
+from vitalshift.sources.exports import whole_exports
 from vitalshift.sources.responses import OUTCOMES
 
 
@@ -42,5 +42,5 @@ def response_outcomes(fetched: DataFrame) -> DataFrame:
 
 def export_outcomes(parsed: DataFrame, records: DataFrame) -> DataFrame:
     """Malformed exports, and the ``records`` with and without a numeric value in the others."""
-    malformed = _count(judge_exports(parsed).where("NOT well_formed"), "export_id", "'malformed_export'")
+    malformed = _count(whole_exports(parsed).where("NOT well_formed"), "export_id", "'malformed_export'")
     return malformed.union(_count(records, "export_id", "IF(value IS NULL, 'record_without_value', 'readable')"))

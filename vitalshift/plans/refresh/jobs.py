@@ -17,8 +17,6 @@ from vitalshift.sources.store import Warehouse
 def _step(name: str) -> Iterator[None]:
     try:
         yield
-    except StepFailed:
-        raise
     except Exception as error:
         raise StepFailed([name]) from error
 
@@ -57,10 +55,11 @@ def full_refresh(
     with _step("ingest_activity_streams"):
         loader.load_streams()
     if not skip_exports:
-        with _step("ingest_heart_rate"), loader.parsed_exports([HEART_RATE, *BODY_TYPES]) as parsed:
+        with _step("ingest_heart_rate"):
+            parsed = loader.parse_exports([HEART_RATE, *BODY_TYPES])
             loader.load_heart_rate(parsed)
-            with _step("ingest_body_composition"):
-                loader.load_body_composition(parsed)
+        with _step("ingest_body_composition"):
+            loader.load_body_composition(parsed)
     with _step("gather_inputs"):
         raw = {name: loader.target(name).read() for name in RAW_SCHEMAS}
         for name in HAND_KEPT_SCHEMAS:

@@ -105,15 +105,15 @@ class Telemetry:
         return regimes.list_changepoints(self.cut_series)
 
     def load_features(self, *columns: str) -> DataFrame:
-        """Each night's trailing loads beside its sleep ``columns``."""
-        return load.load_features(self.nights_with_workouts(*columns), columns)
+        """Each dated night's trailing loads beside its sleep ``columns``."""
+        return load.load_features(signals.dated_by_subject(self.nights_with_workouts(*columns)), columns)
 
     @cached_property
     def windows(self) -> DataFrame:
         """The labelled load windows of all subjects."""
-        return windows.label_windows(self.load_features(), self.boundaries)
+        return windows.label_windows(self.nights_with_workouts(), self.boundaries)
 
     @cached_property
     def valid_windows(self) -> DataFrame:
         """The labelled load windows of the subjects with exactly one transition in each signal."""
-        return windows.valid_windows(self.windows)
+        return windows.label_valid_windows(self.nights_with_workouts(), self.boundaries)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from vitalshift.operators.partitioning import spread
 from vitalshift.operators.reshape import summarize
 from vitalshift.plans.dashboard.labels import REGIME_LABELS
 from vitalshift.sources.catalog import DAY_KEY
@@ -60,7 +59,7 @@ def load_features(summary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "IF(workout_count > 0, 1L, 0L) AS is_workout_day",
     )
     sums = [(load, span) for span, loads in _MART_SPANS.items() for load in loads]
-    return _with_ratios(spread(days, "subject_id"), "activity_date", sums)
+    return _with_ratios(days, "activity_date", sums)
 
 
 def load_mart(labelled_summary: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ WITH members AS (
     FROM members a
     JOIN members b USING (subject_id, feature, comparison_to)
     WHERE a.activity_date < b.activity_date AND comparison_to = 'pre_combined'
-), judged AS (
+), flagged AS (
     SELECT *, abs(chosen / n_pre - (total - chosen) / n_comparison) >= abs(observed_diff) - 1e-9 * largest AS is_extreme
     FROM tests
     LEFT JOIN splits USING (subject_id, feature, comparison_to, n_pre)
 )
 SELECT subject_id, feature, comparison_to, n_pre, n_comparison, observed_diff,
        nullif(count(is_extreme), 0) AS n_splits, sum(is_extreme::int)::bigint AS n_extreme, avg(is_extreme::int) AS p_value
-FROM judged
+FROM flagged
 GROUP BY ALL

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from vitalshift.operators.distribution import histogram, percentile_rank
 from vitalshift.operators.reshape import melt, summarize
-from vitalshift.plans.dashboard.labels import with_boundary_dates
+from vitalshift.plans.dashboard.labels import BOUNDARY_COLUMNS, with_boundary_dates
+from vitalshift.plans.detection.signals import dated_by_subject
+from vitalshift.plans.training.load import load_features
 from vitalshift.sources.catalog import DAY_KEY
 
 FEATURES = ("distance_14d", "elapsed_14d", "kj_14d", "workout_days_14d", "acwr_distance", "acwr_elapsed")
@@ -26,9 +28,19 @@ def _labelled(label: str) -> str:
     return f"FILTER (WHERE window_label = '{label}')"
 
 
-def label_windows(features: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """The features of the window that ends on each dated day, with its ``window_label``."""
-    return with_boundary_dates(features.where("activity_date IS NOT NULL"), boundaries).selectExpr(
+def label_windows(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The load features of the window that ends on each dated day of the summary, with its ``window_label``."""
+    return _label(with_boundary_dates(dated_by_subject(summary), boundaries))
+
+
+def label_valid_windows(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The valid ones among ``label_windows``, without computing loads for subjects that lack a boundary."""
+    days = with_boundary_dates(dated_by_subject(summary), boundaries)
+    return valid_windows(_label(days.where(" AND ".join(f"size({name}) > 0" for name in BOUNDARY_COLUMNS.values()))))
+
+
+def _label(days: DataFrame) -> DataFrame:
+    return load_features(days, keep=list(BOUNDARY_COLUMNS.values())).selectExpr(
         *DAY_KEY,
         f"""CASE WHEN array_contains(lowest_heart_rate_boundaries, activity_date) THEN '{PRE_RHR}'
                  WHEN array_contains(average_hrv_boundaries, activity_date) THEN '{PRE_HRV}'

@@ -65,14 +65,14 @@ def parse_export_files(spark: SparkSession, folder: str, record_types: Sequence[
     return records.unionByName(endings, allowMissingColumns=True)
 
 
-def judge_exports(parsed: DataFrame) -> DataFrame:
+def whole_exports(parsed: DataFrame) -> DataFrame:
     """One row per export, which is ``well_formed`` if all of its parsed rows are."""
     return summarize(parsed, _EXPORT_KEY, "every(well_formed) AS well_formed")
 
 
 def newest_exports(parsed: DataFrame) -> DataFrame:
     """The ``export_id`` of each subject's newest well-formed export."""
-    usable = judge_exports(parsed).where("well_formed")
+    usable = whole_exports(parsed).where("well_formed")
     newest = first_per_key(usable, ["subject_id"], ["exported_at DESC", "export_id DESC"])
     return newest.select("subject_id", "export_id")
 

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalshift.operators.joins import lookup_join
+from vitalshift.operators.partitioning import keys_fit_broadcast
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
 from vitalshift.session import new_work_folder
@@ -105,13 +107,7 @@ class Table(_Commits):
         folders = self._folders_to_read()
         rows = self._scan(folders)
         if replacements := [folder for folder in folders if _kind(folder).startswith(_REPLACE_BY)]:
-            key = _kind(replacements[0]).removeprefix(_REPLACE_BY).split("-")
-            newest = summarize(self._scan(replacements), key, "max(_commit) AS _newest")
-            if self.spread_by:
-                rows = lookup_join(rows, newest, key, "left", self.spread_by)
-            else:
-                rows = rows.join(newest, key, "left")
-            rows = rows.where("_commit >= coalesce(_newest, 0)")
+            rows = self._without_replaced(rows, replacements)
         return self._live(rows)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
@@ -145,6 +141,18 @@ class Table(_Commits):
             contenders = contenders.unionByName(rivals, allowMissingColumns=True)
         return self.replace(first_per_key(contenders, self.key, [*order, "_new"]).where("_new"))
 
+    def _without_replaced(self, rows: DataFrame, replacements: Sequence[str]) -> DataFrame:
+        """Drop the rows that are older than the last replacement of their key."""
+        key = _kind(replacements[0]).removeprefix(_REPLACE_BY).split("-")
+        newest = summarize(self._scan(replacements), key, "max(_commit) AS _newest")
+        if keys_fit_broadcast(newest):
+            dated = rows.join(F.broadcast(newest), key, "left")
+        elif self.spread_by:
+            dated = lookup_join(rows, newest, key, "left", self.spread_by)
+        else:
+            dated = rows.join(newest, key, "left")
+        return dated.where("_commit >= coalesce(_newest, 0)")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         self.schema = self.schema or ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
         return rows.selectExpr(*StructType.fromDDL(self.schema).names)

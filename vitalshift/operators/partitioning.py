@@ -10,14 +10,10 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from the sizes of files and caches."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` stay within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    """Whether the size of ``rows``, estimated from their files or cache, is within the session's broadcast limit."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def keys_fit_broadcast(keys: DataFrame) -> bool:
@@ -26,21 +22,28 @@ def keys_fit_broadcast(keys: DataFrame) -> bool:
     return fits_broadcast(keys) or (limit > 0 and keys.count() * _KEY_BYTES <= limit)
 
 
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from would fit into one file split."""
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return size <= _settings(rows).filesMaxPartitionBytes()
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by ``key`` into the session's full number of partitions.
+    """Shuffle by ``key`` into the session's full number of partitions; for small input, one per core.
 
     Adaptive execution merges partitions by their size, which leaves cores idle when few bytes
     cause much computation. It keeps an explicit number.
     """
-    return rows.repartition(_settings(rows).numShufflePartitions(), *key)
+    partitions = _settings(rows).numShufflePartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores if cores < partitions and has_small_input(rows) else partitions, *key)
 
 
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
-    """Spread an input ahead of parsing if it is no larger than one file split, and so would use one core.
+    """Spread a small input ahead of parsing, which would otherwise use only a core or two.
 
     A larger input is parsed where it is read. A hot key does no harm here, since it cannot fill
     more than the one task that the whole input would have taken.
     """
-    if rows.isStreaming or estimated_bytes(rows) > _settings(rows).filesMaxPartitionBytes():
-        return rows
-    return spread(rows, *key)
+    return spread(rows, *key) if not rows.isStreaming and has_small_input(rows) else rows

@@ -67,7 +67,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     if path_exists(spark, path):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return stored_table(spark, data_dir, name).read()
+    stored = stored_table(spark, data_dir, name)
+    if not stored.exists():
+        raise FileNotFoundError(f"found neither {path} nor a stored table {stored.path}")
+    return stored.read()
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

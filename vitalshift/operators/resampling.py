@@ -164,7 +164,14 @@ def bootstrap_mean_interval(
 
 def _bootstrap(values: np.ndarray, seed: int, level: float, resamples: int) -> tuple[float, float]:
     generator, n = np.random.default_rng(seed), len(values)
+    # One draw from the sums of all two values does the work of two, as long as that table is small.
+    pairs = n // 2 if n * n <= _BLOCK_DRAWS else 0
+    pair_sums = np.add.outer(values, values).ravel() if pairs else values
+
+    def resample(size: int) -> np.ndarray:
+        singles = generator.choice(values, (n - 2 * pairs, size))
+        return generator.choice(pair_sums, (pairs, size)).sum(axis=0) + singles.sum(axis=0)
+
     step = max(_BLOCK_DRAWS // n, 1)
-    sizes = (min(step, resamples - done) for done in range(0, resamples, step))
-    totals = np.concatenate([values.take(generator.integers(n, size=(n, size))).sum(axis=0) for size in sizes])
+    totals = np.concatenate([resample(min(step, resamples - done)) for done in range(0, resamples, step)])
     return tuple(np.quantile(totals, [(1 - level) / 2, (1 + level) / 2], method="inverted_cdf") / n)

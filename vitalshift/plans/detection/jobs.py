@@ -48,7 +48,7 @@ def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ema_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline of consumer devices: each signal's exponential mean with a span of 30 values."""
-    return signals.exponential_baseline(Telemetry(spark, data_dir).values)
+    return signals.exponential_baseline(Telemetry(spark, data_dir).series)
 
 
 def changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def changepoint_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def illness_signal_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regime changes in skin temperature and breathing rate, which tend to mark illness."""
-    values = signals.signal_values(Telemetry(spark, data_dir).nights(*ILLNESS_SIGNALS), ILLNESS_SIGNALS)
-    return regimes.regime_steps(regimes.with_cuts(signals.pack_series(values)))
+    series = signals.packed_series(Telemetry(spark, data_dir).nights(*ILLNESS_SIGNALS), ILLNESS_SIGNALS)
+    return regimes.regime_steps(regimes.with_cuts(series))
 
 
 def best_single_split(spark: SparkSession, data_dir: str) -> DataFrame:

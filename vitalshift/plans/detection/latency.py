@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from vitalshift.functions.numeric import array_mean, array_sd, outside_band
 from vitalshift.operators.reshape import summarize
+from vitalshift.operators.series import pack
 from vitalshift.plans.detection.regimes import CHANGE_KEY, banded_values, each_cut, mean_between, with_cuts
 from vitalshift.plans.detection.signals import (
     BASELINE_VALUES,
     MIN_BASELINE_VALUES,
-    pack_series,
+    VALUE_COLUMNS,
     with_rolling_baseline,
     with_run_beliefs,
 )
@@ -61,7 +62,8 @@ def compare_alerts(values: DataFrame) -> DataFrame:
     flagged = with_rolling_baseline(values).selectExpr(
         "*", f"{outside_band('value', 'rolling_mean', 'rolling_sd')} AS outside_rolling"
     )
-    days = banded_values(with_cuts(pack_series(flagged, "outside_rolling")), "outside_rolling")
+    series = pack(flagged, SERIES_KEY, [*VALUE_COLUMNS, "outside_rolling"])
+    days = banded_values(with_cuts(series), "outside_rolling")
     return summarize(
         days.where("outside_rolling IS NOT NULL"),
         SERIES_KEY,

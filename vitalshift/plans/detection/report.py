@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitalshift.operators.reshape import summarize
 from vitalshift.plans.detection.latency import rolling_latency
 from vitalshift.plans.detection.regimes import means_around_cuts, with_cuts
-from vitalshift.plans.detection.signals import pack_series, profile_nights, signal_values, with_verdict
+from vitalshift.plans.detection.signals import packed_series, profile_nights, with_verdict
 from vitalshift.session import materialize
 from vitalshift.sources.catalog import SERIES_KEY
 from vitalshift.sources.store import Warehouse
@@ -27,7 +27,7 @@ def write_report(nights: DataFrame, warehouse: Warehouse) -> DataFrame:
     nights = materialize(nights.drop("id"))
     warehouse.export("signal_profile").write(profile_nights(nights))
 
-    series = materialize(with_cuts(with_verdict(pack_series(signal_values(nights)))))
+    series = materialize(with_cuts(with_verdict(packed_series(nights))))
     tests = series.selectExpr(*SERIES_KEY, *_TEST_COLUMNS)
     warehouse.export("stationarity_tests").write(_with_decimals(tests, adf_stat=4, adf_p=4, kpss_stat=4, kpss_p=4))
 

@@ -1,7 +1,8 @@
 """The nightly signals as series, their baselines and their stationarity.
 
 *Values* are rows of ``subject_id``, ``signal_name``, ``activity_date`` and a non-null ``value``.
-They are shuffled by subject once; all windows and aggregations within a series reuse that.
+*Packed series* have one row per subject and signal, with ``activity_date`` and ``value`` as arrays
+of length ``n`` in date order.
 """
 
 from collections.abc import Sequence
@@ -38,9 +39,17 @@ def signal_values(nights: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFr
     return cells.where("value IS NOT NULL").selectExpr(*SERIES_KEY, *VALUE_COLUMNS)
 
 
-def pack_series(values: DataFrame, *others: str) -> DataFrame:
-    """One row per series, with ``activity_date``, ``value`` and ``others`` as arrays of length ``n``."""
-    return pack(values, SERIES_KEY, [*VALUE_COLUMNS, *others]).selectExpr("*", "bigint(size(value)) AS n")
+def packed_series(nights: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
+    """The same values as packed series. A subject's nights are gathered and sorted once for all signals."""
+    subjects = pack(dated_by_subject(nights), ["subject_id"], ["activity_date", *signals])
+    cells = ", ".join(f"'{signal}', CAST({signal} AS array<double>)" for signal in signals)
+    gappy = subjects.selectExpr(*DAY_KEY, f"stack({len(signals)}, {cells}) AS (signal_name, nightly)")
+    return gappy.where("array_max(nightly) IS NOT NULL").selectExpr(
+        *SERIES_KEY,
+        "filter(activity_date, (day, i) -> nightly[i] IS NOT NULL) AS activity_date",
+        "array_compact(nightly) AS value",
+        "bigint(size(value)) AS n",
+    )
 
 
 def profile_nights(nights: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
@@ -69,9 +78,9 @@ def with_rolling_baseline(
     )
 
 
-def exponential_baseline(values: DataFrame, span: int = BASELINE_VALUES) -> DataFrame:
-    """Each value with the exponential mean before it, ``prior_ema``, and including it, ``ema``."""
-    smoothed = pack_series(values).withColumn("ema", exponential_mean("value", span))
+def exponential_baseline(series: DataFrame, span: int = BASELINE_VALUES) -> DataFrame:
+    """Each value of packed series with the exponential mean before it, ``prior_ema``, and including it, ``ema``."""
+    smoothed = series.withColumn("ema", exponential_mean("value", span))
     shifted = smoothed.selectExpr("*", "slice(array_prepend(ema, NULL), 1, size(ema)) AS prior_ema")
     return unpack(shifted, SERIES_KEY, [*VALUE_COLUMNS, "prior_ema", "ema"]).drop("position")
 
@@ -81,14 +90,14 @@ def with_run_beliefs(series: DataFrame, prior: RunPrior = RunPrior()) -> DataFra
     return series.withColumn("beliefs", run_beliefs("value", prior)).selectExpr("* EXCEPT (beliefs)", "beliefs.*")
 
 
-def online_alerts(values: DataFrame, prior: RunPrior = RunPrior()) -> DataFrame:
+def online_alerts(series: DataFrame, prior: RunPrior = RunPrior()) -> DataFrame:
     """The nights on which the likeliest run gets shorter, with the date on which that run began."""
-    series = with_run_beliefs(pack_series(values), prior).selectExpr(
+    beliefs = with_run_beliefs(series, prior).selectExpr(
         "*",
         "transform(run_length, (length, i) -> get(run_length, i - 1)) AS previous_run_length",
         "transform(run_length, (length, i) -> activity_date[int(i + 1 - length)]) AS run_start_date",
     )
-    nights = unpack(series, SERIES_KEY, ["activity_date", "run_length", "previous_run_length", "run_start_date"])
+    nights = unpack(beliefs, SERIES_KEY, ["activity_date", "run_length", "previous_run_length", "run_start_date"])
     return nights.where("run_length < previous_run_length").drop("position")
 
 

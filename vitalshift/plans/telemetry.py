@@ -92,7 +92,7 @@ class Telemetry:
     @cached_property
     def series(self) -> DataFrame:
         """The four signals with one row per series."""
-        return signals.pack_series(self.values)
+        return signals.packed_series(self.nights(*signals.SIGNALS))
 
     @cached_property
     def cut_series(self) -> DataFrame:

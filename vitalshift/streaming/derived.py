@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from vitalshift.operators.joins import lookup_join
 from vitalshift.operators.reshape import union_all
 from vitalshift.plans.daily import summary
-from vitalshift.plans.detection.signals import SIGNALS, online_alerts, signal_values
+from vitalshift.plans.detection.signals import SIGNALS, online_alerts, packed_series
 from vitalshift.plans.staging import records
 from vitalshift.plans.staging.tracks import activity_tracks, track_samples
 from vitalshift.plans.training.load import high_load_days
@@ -88,7 +88,7 @@ def regime_alerts(raw_sleep: DataFrame, warehouse: Warehouse) -> Flow:
         raw_sleep,
         key=RECORD_KEY,
         scope=_SUBJECT,
-        derive=lambda sleep: online_alerts(signal_values(summary.main_sleep(sleep, SIGNALS))),
+        derive=lambda sleep: online_alerts(packed_series(summary.main_sleep(sleep, SIGNALS))),
         stage=lambda batch: records.sleep_records(batch, summary.sleep_fields_for(SIGNALS)),
     )
 

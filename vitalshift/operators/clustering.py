@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame
 from vitalshift.functions.numeric import squared_distance
 from vitalshift.operators.reshape import summarize
 
+# The search ends when the best restart gains less than this share of its cost in a pass, and no other
+# restart could, at its present pace, get a clear lead within that many passes.
+_SETTLED_GAIN = 1e-8
+_CLEAR_LEAD = 0.02
+_PATIENCE = 10
+
 
 def nearest_centre(point: str, centres: np.ndarray) -> str:
     """SQL for the index of the centre that is nearest to the array ``point``."""
@@ -32,11 +38,14 @@ def fit_centres(
     for _ in range(max_passes):
         counts, costs, means = _lloyd_pass(points, centres)
         cost = costs.sum(axis=1)
-        gain = (counts * ((means - centres) ** 2).sum(axis=2)).sum(axis=1)
+        # By this much each restart's cost falls when its centres move to the means.
+        moves = np.where(np.isclose(means, centres, rtol=1e-12, atol=0), 0, means - centres)
+        gain = (counts * (moves**2).sum(axis=2)).sum(axis=1)
         centres = means
         best = np.argmin(np.where(counts.all(axis=1), cost, np.inf))
-        # The best restart has to stand still; the others only to be too slow to overtake it.
-        if gain[best] <= 1e-8 * cost[best] + 1e-24 and (cost - 10 * gain >= 0.98 * cost[best] - 1e-22).all():
+        has_settled = gain[best] <= _SETTLED_GAIN * cost[best]
+        may_be_overtaken = (cost - _PATIENCE * gain < (1 - _CLEAR_LEAD) * cost[best]).any()
+        if has_settled and not may_be_overtaken:
             break
     return np.array(sorted(centres[best].tolist()))
 
@@ -70,8 +79,8 @@ def _seed_centres(points: DataFrame, k: int, restarts: int, seed: int) -> np.nda
         ).collect()
         if not picks:
             break
-        for restart, point in picks:
-            centres[restart].append(point)
+        for pick in picks:
+            centres[pick.restart].append(pick.point)
     return np.array(centres)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows, stated
 from vitalshift.operators.joins import band_join
+from vitalshift.operators.partitioning import spread_if_small
 from vitalshift.registry import JOBS
 
 # The most shuffles that each job may need, and its scans of the table that is dearest to parse.
@@ -63,6 +64,12 @@ def test_salted_plans_give_the_stated_result(spark, sample_dir, cluster_sized, n
     assert_same_rows(JOBS[name](spark, sample_dir), stated(name, sample_dir))
 
 
+def test_copies_of_one_record_are_dealt_out_before_parsing(spark):
+    copies = spread_if_small(spark.range(0, 1000, 1, 1).selectExpr("1 AS subject_id", "'a' AS id"))
+    sizes = [row["count"] for row in rows(copies.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert len(sizes) > 1 and max(sizes) - min(sizes) <= 1
+
+
 def test_a_band_join_spreads_one_subject_over_all_tasks(spark, cluster_sized):
     ticks = spark.range(20_000).selectExpr("id DIV 20000 AS subject_id", "id * INTERVAL '3' SECOND AS elapsed")
     left, right = (ticks.selectExpr("subject_id", f"TIMESTAMP_NTZ '2025' + elapsed AS {time}") for time in "ab")

@@ -43,7 +43,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     """Spread a small input ahead of parsing, which would otherwise use only a core or two.
 
-    A larger input is parsed where it is read. A hot key does no harm here, since it cannot fill
-    more than the one task that the whole input would have taken.
+    A larger input is parsed where it is. Name a ``key`` only if it is unique; without one, rows are
+    dealt out evenly, copies included.
     """
     return spread(rows, *key) if not rows.isStreaming and has_small_input(rows) else rows

@@ -76,7 +76,7 @@ ACTIVITY_FIELDS = {
 
 def _stage(raw: DataFrame, fields: Mapping[str, JsonField], *columns: str) -> DataFrame:
     """Parse before choosing versions, so that the shuffle moves a few numbers and not the JSON."""
-    typed = with_json_fields(spread_if_small(raw, *RECORD_KEY), fields)
+    typed = with_json_fields(spread_if_small(raw), fields)
     return latest_versions(typed.selectExpr(*RECORD_KEY, *columns, "loaded_at"), RECORD_KEY)
 
 

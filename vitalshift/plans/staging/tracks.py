@@ -100,6 +100,6 @@ def _assemble(streams: DataFrame, stream_types: Sequence[str], *aggregates: str)
         newest.append(f"max_by(stream_json, loaded_at) FILTER (WHERE stream_type = '{name}') AS {name}_json")
         parsed.append(f"{parse(f'{name}_json')} AS {name}_elements")
         columns += [f"transform({name}_elements, x -> {value}) AS {column}" for column, value in outputs.items()]
-    gathered = summarize(spread_if_small(streams, *ACTIVITY_KEY), ACTIVITY_KEY, *aggregates, *newest)
+    gathered = spread_if_small(summarize(streams, ACTIVITY_KEY, *aggregates, *newest), *ACTIVITY_KEY)
     kept = gathered.columns[: -len(newest)]
     return gathered.selectExpr(*kept, *parsed).selectExpr(*kept, *columns)

@@ -110,10 +110,15 @@ def _best_cut(name: str, values: np.ndarray, bad: np.ndarray, above: bool) -> tu
 def _prune(
     rule: tuple[Condition, ...], features: Mapping[str, np.ndarray], bad: np.ndarray, rows: np.ndarray
 ) -> tuple[Condition, ...]:
-    """The shortest beginning of the rule with the best smoothed precision on unseen rows."""
+    """Drop conditions, the last first, as long as that does not lower the smoothed precision on unseen rows."""
 
-    def precision(length: int) -> float:
-        verdicts = bad[rows[_covers(rule[:length], features, rows)]]
+    def precision(conditions: tuple[Condition, ...]) -> float:
+        verdicts = bad[rows[_covers(conditions, features, rows)]]
         return (verdicts.sum() + 1) / (len(verdicts) + 2)
 
-    return rule[: max(range(1, len(rule) + 1), key=precision, default=0)]
+    while len(rule) > 1:
+        shorter = max((rule[:place] + rule[place + 1 :] for place in reversed(range(len(rule)))), key=precision)
+        if precision(shorter) < precision(rule):
+            break
+        rule = shorter
+    return rule

@@ -18,12 +18,15 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 512
 EXCERPT_CHARS = 256
 MAX_MODEL_CHARS = 32 << 20
-MIN_MARGIN = 0.02
+MIN_MARGIN = 0.01
 
 # A long text is compressed in blocks. Otherwise it would soon refer to itself rather than to the dictionary.
 _BLOCK_BYTES = 4096
 _LEVEL = 3
 
+# ASCII digits, punctuation and layout say little about a language, and junk is full of them.
+_LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
+
 _PREDICTION = "lang_pred string, score double, margin double, accepted boolean"
 
 
@@ -59,12 +62,12 @@ class LanguageModel:
         parts = defaultdict(list)
         for row in ranked.orderBy("rank", "lang").limit(max_model_chars // excerpt_chars).collect():
             parts[row.lang].append(row.excerpt)
-        return cls({lang: "\n".join(parts[lang]).lower().encode() for lang in sorted(parts)})
+        return cls({lang: _words(" ".join(parts[lang])) for lang in sorted(parts)})
 
     def predict(self, text: Column | str = "text", min_margin: float = MIN_MARGIN) -> Column:
         """A struct of ``lang_pred``, ``score``, ``margin`` and ``accepted`` for each whole text.
 
-        ``lang_pred`` is the language under whose dictionary the lower-cased text is smallest, the
+        ``lang_pred`` is the language under whose dictionary the lower-cased words are smallest, the
         first by name in a tie. ``margin`` is the share by which it beats the runner-up, or compression
         without a dictionary if only one language is known. A text is ``accepted`` from ``min_margin``,
         where ``score``, which rises from 0 towards 1 with the margin, is one half. A text that is null
@@ -90,7 +93,7 @@ class LanguageModel:
         """The best language of one text, if it has any, and its margin."""
         if not self.dictionaries or not any(map(str.isalpha, text)):
             return None, 0.0
-        data = text.lower().encode()
+        data = _words(text)
         blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
         sizes = [sum(map(len, map(compressor.compress, blocks))) for compressor in self._compressors]
         smallest, language = min(zip(sizes, self.dictionaries))
@@ -110,6 +113,10 @@ class LanguageModel:
         return compressors if len(compressors) > 1 else [*compressors, zstandard.ZstdCompressor(level=_LEVEL)]
 
 
+def _words(text: str) -> bytes:
+    return b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
     """``doc_id`` and the fields of ``LanguageModel.predict`` for every row, without a shuffle.
 

@@ -59,15 +59,16 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAM
     """Learn to reject the documents that ``labels`` (``doc_id``, ``quality``) marks with quality 0.
 
     The fit sees the ratios of at most ``max_examples`` labelled documents, chosen by a hash of their
-    ids; this bounds what is broadcast and collected. Null labels and those of absent documents are
-    ignored. Of several labels of a document the best counts. Without both kinds there are no rules.
+    ids; this bounds what is broadcast and collected. It leaves out those that the fixed rules reject
+    anyway. Null labels and those of absent documents are ignored, and of several labels of a document
+    the best counts. Without both good and bad examples there are no rules.
     """
     verdicts = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.max("quality") == 0).alias("bad"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
     measured = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("of", text_statistics())
     examples = measured.groupBy("draw", "bad").agg(F.max("of").alias("of")).withColumns(_ratios(F.col("of")))
-    table = examples.drop("of").toArrow().sort_by("draw")
+    table = examples.where(~_base_failed(F.col("of"))).drop("of").toArrow().sort_by("draw")
     return DecisionList.fit({name: table[name].to_numpy() for name in _RATIOS}, table["bad"].to_numpy())
 
 
@@ -90,11 +91,14 @@ def keep_good(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
 
 def _verdicts(of: Column, rules: DecisionList) -> tuple[Column, Column, Column]:
-    base_failed = (of["n_words"] < MIN_WORDS) | (100 * of["n_repeat_words"] > MAX_REPEAT_PERCENT * of["n_words"])
-    rule = rules.first_match(_ratios(of))
+    base_failed, rule = _base_failed(of), rules.first_match(_ratios(of))
     return base_failed.alias("base_failed"), (~base_failed & rule.isNull()).alias("kept"), rule.alias("rejected_by")
 
 
+def _base_failed(of: Column) -> Column:
+    return (of["n_words"] < MIN_WORDS) | (100 * of["n_repeat_words"] > MAX_REPEAT_PERCENT * of["n_words"])
+
+
 def _ratios(of: Column) -> dict[str, Column]:
     return {name: of[part] / F.greatest(of[whole], F.lit(1)) for name, (part, whole) in _RATIOS.items()}
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vitalshift.llm.arrays import flatten
 from vitalshift.llm.components import connected_components, smallest_reachable
@@ -59,14 +61,19 @@ def embedding_components(
     distinct = vectors.where("vec_id = node AND vector IS NOT NULL")
     size = distinct.agg(F.sum(8 * F.size("vector") + 4 * DEGREE)).first()[0] or 0
     shards = max(MIN_SHARDS, math.ceil(size / shard_bytes))
+    nothing = to_arrow_schema(StructType.fromDDL(_FINDINGS)).empty_table()
 
     def compare(rows: pa.Table) -> pa.Table:
-        sides = [_Shard.of(rows.filter(pc.equal(rows["shard"], shard))) for shard in np.unique(rows["shard"])]
+        numbers = sorted({rows["shard"][0].as_py(), rows["opposite"][0].as_py()})
+        parts = [rows.filter(pc.equal(rows["shard"], number)) for number in numbers]
+        if not all(map(len, parts)):
+            return nothing
+        sides = [_Shard.of(part) for part in parts]
         return _ShardPair(sides[0], sides[-1], threshold).findings(first_beam, min_recall)
 
     met = _graphs(distinct, shards, threshold).selectExpr("*", f"explode(sequence(0L, {shards - 1}L)) AS opposite")
     paired = met.selectExpr("*", "greatest(shard, opposite) AS high", "least(shard, opposite) AS low")
-    numbered = paired.withColumn("pair", F.expr("high * (high + 1) DIV 2 + low")).drop("opposite", "high", "low")
+    numbered = paired.withColumn("pair", F.expr("high * (high + 1) DIV 2 + low")).drop("high", "low")
     findings = materialize(_one_task_each(numbered, "pair", math.comb(shards + 1, 2)).applyInArrow(compare, _FINDINGS))
 
     counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))

@@ -54,7 +54,8 @@ class DecisionList:
         while 0 < bad[remaining].sum() < len(remaining):
             for fold in range(3):
                 pruning = np.arange(len(remaining)) % 3 == fold
-                rule = _prune(_grow(features, bad, remaining[~pruning]), features, bad, remaining[pruning])
+                grown = _grow(features, bad, remaining[~pruning])
+                rule = _prune(grown, features, bad - min_precision, remaining[pruning])
                 covered = _covers(rule, features, remaining)
                 support = bad[remaining[covered]].sum()
                 if rule and support >= max(min_support, min_precision * covered.sum(), 1):
@@ -108,17 +109,16 @@ def _best_cut(name: str, values: np.ndarray, bad: np.ndarray, above: bool) -> tu
 
 
 def _prune(
-    rule: tuple[Condition, ...], features: Mapping[str, np.ndarray], bad: np.ndarray, rows: np.ndarray
+    rule: tuple[Condition, ...], features: Mapping[str, np.ndarray], worth: np.ndarray, rows: np.ndarray
 ) -> tuple[Condition, ...]:
-    """Drop conditions, the last first, as long as that does not lower the smoothed precision on unseen rows."""
+    """Drop conditions, the last first, as long as that does not lower the ``worth`` of the unseen rows covered."""
 
-    def precision(conditions: tuple[Condition, ...]) -> float:
-        verdicts = bad[rows[_covers(conditions, features, rows)]]
-        return (verdicts.sum() + 1) / (len(verdicts) + 2)
+    def value(conditions: tuple[Condition, ...]) -> float:
+        return worth[rows[_covers(conditions, features, rows)]].sum()
 
     while len(rule) > 1:
-        shorter = max((rule[:place] + rule[place + 1 :] for place in reversed(range(len(rule)))), key=precision)
-        if precision(shorter) < precision(rule):
+        shorter = max((rule[:place] + rule[place + 1 :] for place in reversed(range(len(rule)))), key=value)
+        if value(shorter) < value(rule):
             break
         rule = shorter
     return rule

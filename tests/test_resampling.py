@@ -107,3 +107,9 @@ def test_bootstrap_bounds_lie_in_the_tails_of_the_exact_distribution(spark, awkw
         cumulative = reduce(np.convolve, [np.bincount(values - values.min()) / n] * n).cumsum()
         a, b, c, d = values.min() + np.searchsorted(cumulative, [0.008, 0.045, 0.955, 0.992]) / n
         assert a - 1e-9 <= row["ci_low"] <= b + 1e-9 and c - 1e-9 <= row["ci_high"] <= d + 1e-9
+
+
+def test_the_stratified_mean_difference_is_the_same_to_the_last_bit_under_any_partitioning(spark):
+    pools = spark.range(300).selectExpr("id % 3 AS k", "id", "array(exp(id % 37)) AS pre", "array(0.1D) AS comparison")
+    one, many = (stratified_permutation_test(pools.repartition(n), ["k"], "id", relabellings=10) for n in (1, 7))
+    assert sorted(one.collect()) == sorted(many.collect())

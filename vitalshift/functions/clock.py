@@ -2,8 +2,8 @@
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
-# Three centuries. A longer shift is junk and could overflow the timestamp.
-_MAX_SHIFT_SECONDS = 10**10
+# The last second of the year 9999, with which Spark's timestamps end.
+_LAST_SECOND = 315_537_897_599
 
 
 def whole_seconds(timestamp: str) -> str:
@@ -12,9 +12,9 @@ def whole_seconds(timestamp: str) -> str:
 
 
 def plus_seconds(timestamp: str, seconds: str) -> str:
-    """The timestamp moved by a whole number of seconds."""
-    plausible = f"({seconds}) BETWEEN -{_MAX_SHIFT_SECONDS} AND {_MAX_SHIFT_SECONDS}"
-    return f"IF({plausible}, {timestamp} + ({seconds}) * INTERVAL '1' SECOND, NULL)"
+    """The timestamp moved by a whole number of seconds; null only if that leaves the years 1 to 9999."""
+    valid = f"{whole_seconds(timestamp)} + double({seconds}) BETWEEN 0 AND {_LAST_SECOND}"
+    return f"IF({valid}, {timestamp} + ({seconds}) * INTERVAL '1' SECOND, NULL)"
 
 
 def utc_clock(instant: str) -> str:

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalshift.functions.numeric import squared_distance
 from vitalshift.operators.joins import lookup_join
 from vitalshift.operators.reshape import summarize
 
-# A model goes to every task. More classes than this mean that the label is free text.
-MAX_CLASSES = 10_000
+MAX_EXAMPLES = 200_000
+
+# MLlib insists on a number of iterations. With this one, only its tolerance ends a fit.
+_UNLIMITED = 2**31 - 1
 
 
 def with_standard_scores(rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
@@ -30,26 +33,29 @@ def with_logistic_probability(rows: DataFrame, features: Sequence[str], label: s
         return rows.selectExpr("*", f"double({label}) AS {name}")
     examples = VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
     # MLlib standardises the features itself, and its penalty is half of regParam times the squares.
-    model = LogisticRegression(featuresCol="_features", labelCol=label, regParam=2 * l2, tol=1e-12).fit(examples)
+    settings = {"regParam": 2 * l2, "tol": 1e-12, "maxIter": _UNLIMITED}
+    model = LogisticRegression(featuresCol="_features", labelCol=label, **settings).fit(examples)
     terms = (f"{weight!r}D * {feature}" for weight, feature in zip(model.coefficients.toArray().tolist(), features))
     return rows.selectExpr("*", f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)}))) AS {name}")
 
 
-def with_held_out_class(rows: DataFrame, features: Sequence[str], label: str, group: str, name: str) -> DataFrame:
+def with_held_out_class(
+    rows: DataFrame, features: Sequence[str], label: str, group: str, name: str, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """Add the class whose centroid, among the labelled rows of all *other* groups, is nearest.
 
     A centroid is a sum over a count, so each group's model is the overall one minus the group's own
-    share. That makes one fit serve as a leave-one-group-out fit for every group.
+    share. That makes one fit serve as a leave-one-group-out fit for every group. The fit uses at most
+    ``max_examples`` labelled rows, chosen by hash, which also bounds the model that goes to every task.
     """
     scored = with_standard_scores(rows, features, "_scores")
 
     def vector_sum(column: str) -> str:
         return f"array({', '.join(f'sum({column}[{i}])' for i in range(len(features)))}) AS total"
 
-    shares = summarize(scored.where(f"{label} IS NOT NULL"), [group, label], "count(*) AS n", vector_sum("_scores"))
+    examples = scored.where(f"{label} IS NOT NULL").orderBy(F.xxhash64(*rows.columns)).limit(max_examples)
+    shares = summarize(examples, [group, label], "count(*) AS n", vector_sum("_scores"))
     classes = summarize(shares, [label], "sum(n) AS n", vector_sum("total"))
-    if classes.count() > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
     own = summarize(shares, [group], f"map_from_entries(collect_list(struct({label}, struct(n, total)))) AS _own")
     model = classes.selectExpr(f"collect_list(struct({label} AS label, n, total))").scalar()
 

@@ -24,9 +24,7 @@ def nearest_centre(point: str, centres: np.ndarray) -> str:
     return f"{_nearest(point, _literal(centres))}.cluster"
 
 
-def fit_centres(
-    rows: DataFrame, point: str, k: int, restarts: int = 24, seed: int = 42, max_passes: int = 200
-) -> np.ndarray:
+def fit_centres(rows: DataFrame, point: str, k: int, restarts: int = 24, seed: int = 42) -> np.ndarray:
     """The sorted centres of the best restart: ``k``, or as many as there are distinct points.
 
     ``rows`` are read once per pass, so they should be cached or checkpointed.
@@ -35,9 +33,11 @@ def fit_centres(
     centres = _seed_centres(points, k, restarts, seed)
     if not centres.size:
         return centres[0]
-    for _ in range(max_passes):
+    while True:
         counts, costs, means = _lloyd_pass(points, centres)
         cost = costs.sum(axis=1)
+        if not np.isfinite(cost).all():
+            raise ValueError(f"{point} has distances that are not finite")
         # By this much each restart's cost falls when its centres move to the means.
         moves = np.where(np.isclose(means, centres, rtol=1e-12, atol=0), 0, means - centres)
         gain = (counts * (moves**2).sum(axis=2)).sum(axis=1)
@@ -46,8 +46,7 @@ def fit_centres(
         has_settled = gain[best] <= _SETTLED_GAIN * cost[best]
         may_be_overtaken = (cost - _PATIENCE * gain < (1 - _CLEAR_LEAD) * cost[best]).any()
         if has_settled and not may_be_overtaken:
-            break
-    return np.array(sorted(centres[best].tolist()))
+            return np.array(sorted(centres[best].tolist()))
 
 
 def _literal(values: np.ndarray) -> str:

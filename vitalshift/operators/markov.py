@@ -23,12 +23,16 @@ _LANES = 512
 
 
 class MarkovModel(NamedTuple):
-    """``start[state]``, ``transitions[context, from, to]``, and normal emissions ``[state, feature]``."""
+    """``start[state]``, ``transitions[context, from, to]``, and normal emissions ``[state, feature]``.
+
+    After a fit, ``moves`` is the expected number of moves behind each of the transitions.
+    """
 
     start: np.ndarray
     transitions: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    moves: np.ndarray | float = 0.0
 
     @classmethod
     def sticky(cls, means: Sequence[Sequence[float]], contexts: int) -> "MarkovModel":
@@ -49,7 +53,7 @@ class _Counts(NamedTuple):
 
 
 def fit_model(
-    sequences: DataFrame, features: Sequence[str], guess: MarkovModel, max_passes: int = 50, tolerance: float = 1e-3
+    sequences: DataFrame, features: Sequence[str], guess: MarkovModel, tolerance: float = 1e-3
 ) -> MarkovModel:
     """Improve ``guess`` until a pass gains less than ``tolerance`` in log likelihood per step.
 
@@ -58,12 +62,9 @@ def fit_model(
     """
     inputs = sequences.select("context", *features)
     model, likelihood_before = guess, -np.inf
-    for _ in range(max_passes):
-        counts = _total_counts(inputs, model)
-        if counts is None:
-            break
+    while counts := _total_counts(inputs, model):
         model = _maximise(counts, guess)
-        if counts.log_likelihood - likelihood_before <= tolerance * counts.steps:
+        if not counts.log_likelihood - likelihood_before > tolerance * counts.steps:
             break
         likelihood_before = counts.log_likelihood
     return model
@@ -154,5 +155,6 @@ def _maximise(counts: _Counts, prior: MarkovModel) -> MarkovModel:
     weights, sums, squares = counts.moments.reshape(3, *prior.means.shape)
     means = (sums + prior.means) / (weights + 1)
     variances = (squares + prior.variances + prior.means**2) / (weights + 1) - means**2
-    moves = counts.moves.reshape(prior.transitions.shape) + prior.transitions
-    return MarkovModel(_shares(counts.starts + prior.start), _shares(moves), means, variances.clip(MIN_VARIANCE))
+    moves = counts.moves.reshape(prior.transitions.shape)
+    start, transitions = _shares(counts.starts + prior.start), _shares(moves + prior.transitions)
+    return MarkovModel(start, transitions, means, variances.clip(MIN_VARIANCE), moves)

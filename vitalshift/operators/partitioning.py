@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-# Ample for a subject, a record id and a number.
-_KEY_BYTES = 96
+# What a row of a few columns takes in a broadcast hash table, apart from its texts.
+_ROW_BYTES = 64
 
 
 def _settings(rows: DataFrame):
@@ -17,9 +17,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def keys_fit_broadcast(keys: DataFrame) -> bool:
-    """Like ``fits_broadcast`` for the distinct keys of many rows, which are counted if the estimate is too high."""
+    """Like ``fits_broadcast`` for the distinct keys of many rows, which are measured if the estimate is too high."""
     limit = _settings(keys).autoBroadcastJoinThreshold()
-    return fits_broadcast(keys) or (limit > 0 and keys.count() * _KEY_BYTES <= limit)
+    texts = (f"coalesce(octet_length({name}), 0)" for name, data_type in keys.dtypes if data_type == "string")
+    size = f"coalesce(sum({' + '.join([f'{_ROW_BYTES}L', *texts])}), 0)"
+    return fits_broadcast(keys) or (limit > 0 and keys.selectExpr(size).first()[0] <= limit)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions of a shuffle in the session of ``rows``."""
+    return _settings(rows).numShufflePartitions()
 
 
 def has_small_input(rows: DataFrame) -> bool:
@@ -35,7 +42,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Adaptive execution merges partitions by their size, which leaves cores idle when few bytes
     cause much computation. It keeps an explicit number.
     """
-    partitions = _settings(rows).numShufflePartitions()
+    partitions = shuffle_partitions(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores if cores < partitions and has_small_input(rows) else partitions, *key)
 

@@ -5,6 +5,7 @@ generator from its key, so results do not depend on row order, partitioning or t
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from decimal import MAX_PREC, Context, Decimal
 from functools import partial
 
 import numpy as np
@@ -23,7 +24,8 @@ RESAMPLES = 2_000
 # The most random draws that are held in memory at once.
 _BLOCK_DRAWS = 100_000
 # What the stratified test sums over strata; ``drawn`` has one difference of means per relabelling.
-_TOTALS = "n_strata bigint, observed double, magnitude double, drawn array<double>"
+# ``observed`` travels as decimal text and is added without rounding, so the order of adding cannot show.
+_TOTALS = "n_strata bigint, observed string, magnitude double, drawn array<double>"
 
 
 def _row_seed(key: Sequence[str], seed: int) -> Column:
@@ -131,7 +133,8 @@ def stratified_permutation_test(
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _add_up(_tuples(batches), len(key), totals_schema.names)
 
-    totals = strata.mapInPandas(draw, totals_schema).repartition(*key).mapInPandas(merge, totals_schema)
+    merged = strata.mapInPandas(draw, totals_schema).repartition(*key).mapInPandas(merge, totals_schema)
+    totals = merged.withColumn("observed", F.col("observed").cast("double"))
     # The last term covers the summation error when the observed difference is in truth 0.
     extreme = f"filter(drawn, total -> abs(total) >= (1 - {TOLERANCE}) * abs(observed) - 1e-13 * magnitude)"
     return totals.selectExpr(
@@ -145,13 +148,15 @@ def _tuples(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
 
 
 def _add_up(rows: Iterable[tuple], key_length: int, columns: list[str]) -> Iterator[pd.DataFrame]:
-    """Sum numbers and vectors by the leading key fields, holding one running total per key."""
-    totals = {}
+    """Sum the ``_TOTALS`` by the leading key fields, holding one running total per key."""
+    totals, exactly = {}, Context(prec=MAX_PREC, traps=[])
     for row in rows:
-        key, values = row[:key_length], row[key_length:]
-        totals[key] = [a + b for a, b in zip(totals[key], values)] if key in totals else values
+        key, (strata, observed, magnitude, drawn) = row[:key_length], row[key_length:]
+        before = totals.get(key, (0, Decimal(0), 0.0, 0.0))
+        exact = exactly.add(before[1], Decimal(observed))
+        totals[key] = before[0] + strata, exact, before[2] + magnitude, before[3] + drawn
     if totals:
-        yield pd.DataFrame([(*key, *values) for key, values in totals.items()], columns=columns)
+        yield pd.DataFrame([(*key, *sums) for key, sums in totals.items()], columns=columns).astype({"observed": str})
 
 
 def bootstrap_mean_interval(
@@ -164,14 +169,7 @@ def bootstrap_mean_interval(
 
 def _bootstrap(values: np.ndarray, seed: int, level: float, resamples: int) -> tuple[float, float]:
     generator, n = np.random.default_rng(seed), len(values)
-    # One draw from the sums of all two values does the work of two, as long as that table is small.
-    pairs = n // 2 if n * n <= _BLOCK_DRAWS else 0
-    pair_sums = np.add.outer(values, values).ravel() if pairs else values
-
-    def resample(size: int) -> np.ndarray:
-        singles = generator.choice(values, (n - 2 * pairs, size))
-        return generator.choice(pair_sums, (pairs, size)).sum(axis=0) + singles.sum(axis=0)
-
     step = max(_BLOCK_DRAWS // n, 1)
-    totals = np.concatenate([resample(min(step, resamples - done)) for done in range(0, resamples, step)])
+    draws = (generator.integers(n, size=(n, min(step, resamples - done))) for done in range(0, resamples, step))
+    totals = np.concatenate([values.take(drawn).sum(axis=0) for drawn in draws])
     return tuple(np.quantile(totals, [(1 - level) / 2, (1 + level) / 2], method="inverted_cdf") / n)

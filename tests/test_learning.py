@@ -7,8 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests import builders as make
 from tests.brute_force import logistic_probabilities
 from tests.compare import assert_same_rows, grouped, rows, stated, tuples
+from vitalshift.operators import markov
 from vitalshift.operators.classification import with_held_out_class, with_logistic_probability
 from vitalshift.operators.clustering import fit_centres
 from vitalshift.operators.markov import MarkovModel, fit_model, state_posteriors
@@ -106,6 +108,14 @@ def test_a_group_gets_no_class_that_only_it_has_labelled(spark):
     assert tuples(predicted, "subject", "guess") == [(1, None), (1, None), (2, "b")]
 
 
+def test_any_number_of_classes_is_learned_from_a_bounded_number_of_examples(spark):
+    examples = spark.range(20_002).selectExpr("id AS subject", "double(id DIV 2) AS x", "string(id DIV 2) AS kind")
+    predicted = with_held_out_class(examples, ["x"], "kind", "subject", "guess").where("subject % 10000 = 0")
+    assert tuples(predicted, "guess") == [("0",), ("10000",), ("5000",)]
+    sampled = with_held_out_class(examples, ["x"], "kind", "subject", "guess", max_examples=3)
+    assert sampled.select("guess").distinct().count() == 3
+
+
 TRUE_MODEL = MarkovModel(
     start=np.array([0.3, 0.7]),
     transitions=np.array([[[0.95, 0.05], [0.05, 0.95]], [[0.95, 0.05], [0.4, 0.6]]]),
@@ -170,6 +180,39 @@ def test_every_dated_night_gets_a_state_and_strain_means_low_hrv(spark, awkward_
     assert levels["strained"] < levels["recovered"]
 
 
-def test_chances_of_moving_on_add_up_to_one(spark, tiny_dir):
-    moves = grouped(JOBS["hidden_state_transitions"](spark, tiny_dir), "acwr_band", "from_state")
+def simulated_athletes(folder, chance_under_load: float) -> str:
+    """Subjects who become strained with a chance of 0.03 a night, or ``chance_under_load`` after a heavy week."""
+    rng, nights, workouts = np.random.default_rng(5), [], []
+    for subject in range(40):
+        minutes, state = np.where((np.arange(200) + rng.integers(40)) % 40 < 7, 60, 10), 1
+        for on in range(200):
+            hrv, efficiency = rng.normal([40 + 20 * state, 70 + 10 * state], [5, 3])
+            nights.append(make.night(on, subject, average_hrv=hrv, efficiency=efficiency))
+            workouts.append(make.activity(f"{on}", make.at(on), subject, elapsed_time=60 * minutes[on]))
+            is_high = on >= 27 and 8 * minutes[on - 6 : on + 1].sum() > 3 * minutes[on - 27 : on + 1].sum()
+            strain = chance_under_load if is_high else 0.03
+            state = rng.choice(3, p=[[0.88, 0.12, 0], [strain, 0.95 - strain, 0.05], [0, 0.08, 0.92]][state])
+    return make.write_tables(folder, raw_sleep=nights, raw_activities=workouts)
+
+
+@pytest.mark.parametrize("chance_under_load", [0.03, 0.3])
+def test_an_effect_of_load_on_strain_is_found_only_where_it_was_planted(spark, tmp_path, chance_under_load):
+    result = rows(JOBS["hidden_state_transitions"](spark, simulated_athletes(tmp_path, chance_under_load)))
+    moves = grouped(result, "acwr_band", "from_state")
     assert [sum(move["probability"] for move in group) for group in moves.values()] == pytest.approx([1] * 9)
+    assert sum(move["expected_moves"] for move in result) == pytest.approx(40 * 199)
+    strain = dict(tuples(grouped(result, "from_state", "to_state")["steady", "strained"], "acwr_band", "probability"))
+    assert (strain["normal"], strain["high"]) == pytest.approx((0.03, chance_under_load), rel=0.15, abs=0.015)
+
+
+def test_a_slow_markov_fit_runs_until_it_has_converged(spark, monkeypatch):
+    gains = iter([10.0] * 80 + [0.0])
+    guess, likelihoods = MarkovModel.sticky([(0.0,), (1.0,)], contexts=1), [0.0]
+
+    def counts(_inputs, _model):
+        likelihoods.append(likelihoods[-1] + next(gains))
+        return markov._Counts(likelihoods[-1], 100, np.ones(2), np.ones(4), np.ones(6))
+
+    monkeypatch.setattr(markov, "_total_counts", counts)
+    fit_model(spark.sql("SELECT array(0) AS context, array(0D) AS x"), ["x"], guess)
+    assert next(gains, None) is None

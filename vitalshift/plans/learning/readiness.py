@@ -48,7 +48,8 @@ def response_latency(
     """For each change-point of a raw signal, when the score responds within the horizon, if it does.
 
     It responds once its mean over ``smoothing`` nights lies more than one deviation from its mean
-    over the ``prior_values`` nights up to the change.
+    over the ``prior_values`` nights up to the change. The ``outcome`` is ``responded``, ``no_response``,
+    ``no_baseline`` without two such scores, or ``unfinished`` if the nights end inside the horizon.
     """
     prior = f"OVER (PARTITION BY subject_id ORDER BY activity_date ROWS {prior_values - 1} PRECEDING)"
     recent = f"OVER (PARTITION BY subject_id ORDER BY activity_date ROWS {smoothing - 1} PRECEDING)"
@@ -69,6 +70,10 @@ def response_latency(
         "response.activity_date AS response_date",
         "bigint(datediff(response_date, cp_date)) AS latency_days",
         "response.smoothed - day.prior_mean AS score_change",
+        f"""CASE WHEN response IS NOT NULL THEN 'responded'
+                 WHEN day.prior_sd IS NULL THEN 'no_baseline'
+                 WHEN datediff(array_max(days.activity_date), cp_date) < {horizon_days} THEN 'unfinished'
+                 ELSE 'no_response' END AS outcome""",
     )
 
 

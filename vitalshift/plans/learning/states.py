@@ -2,6 +2,8 @@
 
 One model serves all subjects. HRV and sleep efficiency enter as scores against the subject's own
 history, so a state means the same for everyone. A step is from one recorded night to the next.
+The workload ratio only selects the matrix of transitions. Were it observed too, states would partly
+be bands of load, and load would seem to move them even where it has no effect.
 """
 
 import numpy as np
@@ -18,8 +20,7 @@ STATE_SIGNALS = ("average_hrv", "sleep_efficiency")
 STATE_NAMES = ("strained", "steady", "recovered")
 BANDS = ("unknown", "normal", "high")
 
-_OBSERVED = (*STATE_SIGNALS, "acwr_elapsed")
-_FIRST_GUESS = MarkovModel.sticky([(-0.8, -0.4, 1.5), (0.0, 0.0, 0.5), (0.8, 0.4, 1.0)], contexts=len(BANDS))
+_FIRST_GUESS = MarkovModel.sticky([(-0.8, -0.4), (0.0, 0.0), (0.8, 0.4)], contexts=len(BANDS))
 
 
 def state_sequences(features: DataFrame) -> DataFrame:
@@ -31,22 +32,22 @@ def state_sequences(features: DataFrame) -> DataFrame:
         *(f"{standard_score(signal, 'subject_id')} AS {signal}" for signal in STATE_SIGNALS),
         "acwr_elapsed",
     )
-    return materialize(pack(nights, ["subject_id"], ["activity_date", "context", *_OBSERVED]))
+    return materialize(pack(nights, ["subject_id"], ["activity_date", "context", *STATE_SIGNALS, "acwr_elapsed"]))
 
 
 def fit_states(sequences: DataFrame) -> MarkovModel:
     """The fitted model, with its states in the order of ``STATE_NAMES``: by HRV plus sleep efficiency."""
-    model = fit_model(sequences, _OBSERVED, _FIRST_GUESS)
+    model = fit_model(sequences, STATE_SIGNALS, _FIRST_GUESS)
     order = np.argsort(model.means[:, : len(STATE_SIGNALS)].sum(axis=1))
-    transitions = model.transitions[:, order][:, :, order]
-    return MarkovModel(model.start[order], transitions, model.means[order], model.variances[order])
+    transitions, moves = (cells[:, order][:, :, order] for cells in np.broadcast_arrays(model.transitions, model.moves))
+    return MarkovModel(model.start[order], transitions, model.means[order], model.variances[order], moves)
 
 
 def daily_states(sequences: DataFrame, model: MarkovModel) -> DataFrame:
     """Each night's likeliest state, and the chance of another by the next night at its own and at other loads."""
     leaving = 1 - np.diagonal(model.transitions, axis1=1, axis2=2)
     chances = [" + ".join(f"posterior[{state}] * {p!r}D" for state, p in enumerate(band)) for band in leaving.tolist()]
-    smoothed = sequences.withColumn("posterior", state_posteriors(_OBSERVED, model))
+    smoothed = sequences.withColumn("posterior", state_posteriors(STATE_SIGNALS, model))
     return unpack(smoothed, ["subject_id"], ["activity_date", "context", "acwr_elapsed", "posterior"]).selectExpr(
         "subject_id",
         "activity_date",
@@ -62,14 +63,15 @@ def daily_states(sequences: DataFrame, model: MarkovModel) -> DataFrame:
 
 
 def transition_table(spark: SparkSession, model: MarkovModel) -> DataFrame:
-    """The model itself: the chance of each move under each load band, and the means of the state moved to."""
+    """The chance of each move under each load band, the moves behind it, and the means of the state moved to."""
     moves = [
         {
             "acwr_band": BANDS[band],
             "from_state": STATE_NAMES[source],
             "to_state": STATE_NAMES[target],
             "probability": chance,
-            **dict(zip(("to_hrv_score", "to_efficiency_score", "to_acwr"), model.means[target])),
+            "expected_moves": model.moves[band, source, target],
+            **dict(zip(("to_hrv_score", "to_efficiency_score"), model.means[target])),
         }
         for (band, source, target), chance in np.ndenumerate(model.transitions)
     ]

@@ -11,16 +11,21 @@ _OFFSET_PATTERN = r"r'^\d{4}-.+:.+[+-]\d{2}:?\d{2}\z'"
 
 
 def _parse_json(text: str, data_type: str, accept: str) -> str:
-    # from_json stops after the first value. Inside an envelope, anything that trails the value
-    # keeps the parser from reaching "complete".
-    envelope = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
-    parsed = f"from_json({envelope}, 'value {data_type}, complete boolean, error string', {_JSON_OPTIONS})"
-    return f"get(filter(array({parsed}), doc -> doc.complete AND ({accept})), 0).value"
+    # from_json stops after the first value and ignores the rest. So the text is set between two keys
+    # of a map that are its own hash, which it cannot hold. The map has just these two entries only
+    # if the text is exactly one value.
+    seal = f"string(xxhash64({text}))"
+    envelope = f"""concat('{{"sealed":{{"', {seal}, '":', {text}, ',"', {seal}, '":null}}}}')"""
+    parsed = f"from_json({envelope}, 'sealed map<string, {data_type}>, error string', {_JSON_OPTIONS})"
+    intact = f"map_keys(doc.sealed) = array_repeat({seal}, 2)"
+    return f"map_values(get(filter(array({parsed}), doc -> {intact} AND ({accept})), 0).sealed)[0]"
 
 
 def json_value(text: str, data_type: str) -> str:
     """Read JSON as ``data_type``. Invalid JSON is null; so is each field of another shape."""
-    return _parse_json(text, data_type, "doc.error IS NULL OR try_parse_json(doc.error) IS NOT NULL")
+    # A parse that wants no field can fail only on syntax.
+    well_formed = f"from_json(doc.error, 'unused int, error string', {_JSON_OPTIONS}).error IS NULL"
+    return _parse_json(text, data_type, f"doc.error IS NULL OR {well_formed}")
 
 
 def json_exact(text: str, data_type: str) -> str:

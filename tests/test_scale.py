@@ -76,3 +76,13 @@ def test_a_band_join_spreads_one_subject_over_all_tasks(spark, cluster_sized):
     pairs = band_join(left, right, ["subject_id"], "a", "b", 5)
     sizes = [row["count"] for row in rows(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
     assert max(sizes) < sum(sizes) / 6
+
+
+def test_readings_are_pruned_before_the_watch_match_and_streams_are_scanned_once(spark, tiny_dir, cluster_sized):
+    samples = JOBS["stg_samples_with_heart_rate"](spark, tiny_dir)
+    samples.collect()
+    plan = samples._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("raw_streams.parquet") == 1
+    assert not re.search(r"hashpartitioning\([^)]*start_time", plan)
+    above_readings = plan.partition("raw_heart_rate.parquet")[0].rpartition("hashpartitioning(_slot")[2]
+    assert "LeftSemi" in above_readings

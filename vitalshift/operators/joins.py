@@ -1,53 +1,79 @@
 """Joins that stay equi-joins and stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalshift.functions.clock import whole_seconds
-from vitalshift.operators.partitioning import fits_broadcast
+from vitalshift.operators.partitioning import fits_broadcast, shuffle_partitions
 from vitalshift.operators.ranking import first_per_key
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str, salts: int = 8
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str, salts: int | None = None
 ) -> DataFrame:
     """Join facts with possibly hot keys to a lookup that has one row per key.
 
     A lookup within the broadcast limit is broadcast. A larger one is repeated ``salts`` times, and
     the facts of a key are dealt over the copies by the hash of column ``spread_by``, which a
     retried task reproduces. Both sides then end in a plain shuffle, so adaptive execution can
-    split further what is still too large.
+    split further what is still too large. By default the salts grow with the square root of the
+    number of shuffle partitions, which balances the spread of a hot key against the copies.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
+    salts = salts or math.isqrt(8 * shuffle_partitions(facts))
     dealt = facts.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0L, {salts - 1}L)) AS _salt")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def band_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_time: str, right_time: str, seconds: int
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_time: str,
+    right_time: str,
+    seconds: int,
+    merge: Callable[[DataFrame, list[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """Pair rows with equal keys whose times are at most ``seconds`` apart.
 
     Time is cut into short slots that become part of the join key. A left row visits the one or two
-    slots that its band touches, so a hot key is spread over its whole history.
+    slots that its band touches, so a hot key is spread over its whole history. ``merge`` may combine
+    right rows of one instant; it gets the columns to group by, and needs no shuffle of its own.
     """
     width = 4 * seconds + 1
     centre = whole_seconds(left_time)
+    # The slot comes first because Spark sorts fastest when the first key alone tells rows apart.
+    key = ["_slot", *on]
     visitors = left.selectExpr(
         "*", f"explode(sequence(({centre} - {seconds}) DIV {width}, ({centre} + {seconds}) DIV {width})) AS _slot"
     )
     residents = right.selectExpr("*", f"{whole_seconds(right_time)} DIV {width} AS _slot")
-    # The slot comes first because Spark sorts fastest when the first key alone tells rows apart.
-    pairs = visitors.join(residents, ["_slot", *on])
+    if merge:
+        residents = merge(residents.repartition(*key), [*key, right_time])
+    pairs = visitors.join(residents, key)
     return pairs.where(f"abs({right_time} - {left_time}) <= INTERVAL '{seconds}' SECOND").drop("_slot")
 
 
+def on_days_near(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], time: str, other_time: str, seconds: int
+) -> DataFrame:
+    """The ``rows`` on those days of their key that come within ``seconds`` of one of the ``others``.
+
+    Days are far fewer than rows, so adaptive execution can broadcast them long after the rows are too many.
+    """
+    first, last = (f"({whole_seconds(other_time)} {sign} {seconds}) DIV 86400" for sign in "-+")
+    days = others.selectExpr(*on, f"explode(sequence({first}, {last})) AS _day").distinct()
+    dated = rows.selectExpr("*", f"{whole_seconds(time)} DIV 86400 AS _day")
+    return dated.join(days, [*on, "_day"], "left_semi").drop("_day")
+
+
 def nearest_join(
     left: DataFrame,
     right: DataFrame,
@@ -56,12 +82,14 @@ def nearest_join(
     right_time: str,
     seconds: int,
     left_key: Sequence[str],
+    merge: Callable[[DataFrame, list[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """Give each left row, identified by ``left_key``, the nearest right row within ``seconds``.
 
     ``gap_sec`` is the distance of the two times cut to whole seconds; at equal gaps the earlier row
-    wins. ``right`` must hold one row per key and time. Left rows without a match are left out.
+    wins. ``right`` must hold one row per key and time, at the latest after ``merge`` as in ``band_join``.
+    Left rows without a match are left out.
     """
-    pairs = band_join(left, right, on, left_time, right_time, seconds)
+    pairs = band_join(left, right, on, left_time, right_time, seconds, merge)
     gaps = pairs.selectExpr("*", f"abs({whole_seconds(right_time)} - {whole_seconds(left_time)}) AS gap_sec")
     return first_per_key(gaps, left_key, ["gap_sec", right_time])

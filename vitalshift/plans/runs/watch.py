@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from vitalshift.functions.clock import known_zone, plus_seconds
-from vitalshift.operators.joins import band_join, lookup_join, nearest_join
+from vitalshift.operators.joins import band_join, lookup_join, nearest_join, on_days_near
 from vitalshift.operators.reshape import summarize
+from vitalshift.plans.staging.records import RUN_TYPES
 from vitalshift.plans.staging.tracks import activity_tracks, count_known, heart_rate_tracks, track_samples
 from vitalshift.sources.catalog import ACTIVITY_KEY, SAMPLE_KEY
 
@@ -49,12 +50,25 @@ def backfill_targets(raw_streams: DataFrame, activities: DataFrame, subjects: Da
     return _timed_samples(tracks, activities, subjects).select(*SAMPLE_KEY, "source", "sample_ts_utc", "watch_time")
 
 
+def _readings_near(samples: DataFrame, sample_time: str, readings: DataFrame) -> DataFrame:
+    """The few readings with a value that share a device and a day with one of the ``samples``."""
+    known = readings.where("heart_rate IS NOT NULL").select(*_DEVICE_KEY, "start_time", "heart_rate")
+    return on_days_near(known, samples, _DEVICE_KEY, "start_time", sample_time, MAX_GAP_SEC)
+
+
+def targets_near(targets: DataFrame, readings: DataFrame) -> DataFrame:
+    """The targets that share a device and a day with one of a few ``readings``."""
+    return on_days_near(targets, readings, _DEVICE_KEY, "watch_time", "start_time", MAX_GAP_SEC)
+
+
 def nearest_readings(targets: DataFrame, readings: DataFrame, target_time: str = "watch_time") -> DataFrame:
     """Each target's best reading: the smallest gap, then the earlier, then the lower heart rate."""
-    instants = summarize(
-        readings.where("heart_rate IS NOT NULL"), [*_DEVICE_KEY, "start_time"], "min(heart_rate) AS heartrate"
-    )
-    matches = nearest_join(targets, instants, _DEVICE_KEY, target_time, "start_time", MAX_GAP_SEC, SAMPLE_KEY)
+
+    def lowest(rows: DataFrame, instant: list[str]) -> DataFrame:
+        return summarize(rows, instant, "min(heart_rate) AS heartrate")
+
+    near = _readings_near(targets, target_time, readings)
+    matches = nearest_join(targets, near, _DEVICE_KEY, target_time, "start_time", MAX_GAP_SEC, SAMPLE_KEY, lowest)
     return matches.selectExpr(*SAMPLE_KEY, "heartrate", "gap_sec AS backfill_gap_sec", "start_time AS reading_time")
 
 
@@ -84,6 +98,11 @@ def backfilled_tracks(
     )
 
 
+def run_tracks(raw_streams: DataFrame, activities: DataFrame, readings: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Like ``backfilled_tracks``, but only runs are matched with the watch."""
+    return backfilled_tracks(raw_streams, activities.where(f"sport_type IN {RUN_TYPES}"), readings, subjects)
+
+
 def samples_with_heart_rate(filled_tracks: DataFrame) -> DataFrame:
     """One row per sample of the backfilled tracks; only a sample with heart rate names a source."""
     leading = [*SAMPLE_KEY, "time_offset_sec", "heartrate"]
@@ -125,12 +144,14 @@ def watch_agreement(
 
     Copies of a reading are counted before the join and weigh in by their number.
     """
-    tracks = heart_rate_tracks(raw_streams).where(_HAS_HEART_RATE)
+
+    def counted(rows: DataFrame, instant: list[str]) -> DataFrame:
+        return summarize(rows, [*instant, "heart_rate"], "count(*) AS copies")
+
+    tracks = heart_rate_tracks(raw_streams.where("stream_type IN ('time', 'heartrate')")).where(_HAS_HEART_RATE)
     samples = _timed_samples(tracks, activities, subjects).where("heartrate IS NOT NULL")
-    counted = summarize(
-        readings.where("heart_rate IS NOT NULL"), [*_DEVICE_KEY, "start_time", "heart_rate"], "count(*) AS copies"
-    )
-    pairs = band_join(samples, counted, _DEVICE_KEY, "watch_time", "start_time", MAX_GAP_SEC)
+    near = _readings_near(samples, "watch_time", readings)
+    pairs = band_join(samples, near, _DEVICE_KEY, "watch_time", "start_time", MAX_GAP_SEC, counted)
     return summarize(
         pairs.selectExpr("*", "heart_rate - heartrate AS diff"),
         ACTIVITY_KEY,

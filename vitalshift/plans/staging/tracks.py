@@ -5,8 +5,6 @@ arrays and stay arrays through joins and coverage checks; they become one row pe
 end, so that samples are never shuffled.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
@@ -58,22 +56,24 @@ def activity_tracks(raw_streams: DataFrame) -> DataFrame:
 
     A stream of an unknown type gives no column but still counts for the length.
     """
-    is_known = f"stream_type IN {tuple(STREAM_TYPES)}"
-    unknown = summarize(
-        raw_streams.where(f"NOT {is_known}").selectExpr("*", f"array_size({_texts('stream_json')}) AS length"),
-        [*ACTIVITY_KEY, "stream_type"],
-        "max_by(length, loaded_at) AS unknown_length",
+    parsed, columns = [], {}
+    for name, (parse, outputs) in STREAM_TYPES.items():
+        parsed.append(f"{parse(f'{name}_json')} AS {name}_elements")
+        columns |= {column: f"transform({name}_elements, x -> {value})" for column, value in outputs.items()}
+    is_newest = "(version, i) -> NOT version.stream_type <=> get(unknown, i + 1).stream_type"
+    elements = _newest_streams(raw_streams).selectExpr(
+        *ACTIVITY_KEY, f"array_max(filter(unknown, {is_newest}).length) AS unknown_length", *parsed
     )
-    streams = raw_streams.where(is_known).unionByName(unknown, allowMissingColumns=True)
-    tracks = _assemble(streams, tuple(STREAM_TYPES), "max(unknown_length) AS unknown_length")
-    lengths = ", ".join(f"array_size({column})" for column in _sample_columns(tracks))
+    tracks = elements.selectExpr(
+        *ACTIVITY_KEY, "unknown_length", *(f"{samples} AS {column}" for column, samples in columns.items())
+    )
+    lengths = ", ".join(f"array_size({column})" for column in columns)
     return tracks.selectExpr("* EXCEPT (unknown_length)", f"greatest({lengths}, unknown_length, 0L) AS n_samples")
 
 
 def heart_rate_tracks(raw_streams: DataFrame) -> DataFrame:
     """Tracks of time and heart rate alone, which is all that matching with a watch needs."""
-    stream_types = ("time", "heartrate")
-    return _assemble(raw_streams.where(f"stream_type IN {stream_types}"), stream_types)
+    return activity_tracks(raw_streams).select(*ACTIVITY_KEY, "time_offset_sec", "heartrate")
 
 
 def track_samples(tracks: DataFrame) -> DataFrame:
@@ -92,14 +92,13 @@ def _sample_columns(tracks: DataFrame) -> list[str]:
     return [field.name for field in tracks.schema if isinstance(field.dataType, ArrayType)]
 
 
-def _assemble(streams: DataFrame, stream_types: Sequence[str], *aggregates: str) -> DataFrame:
-    """Choose versions and gather an activity's streams in the same aggregation, then parse them."""
-    newest, parsed, columns = [], [], []
-    for name in stream_types:
-        parse, outputs = STREAM_TYPES[name]
-        newest.append(f"max_by(stream_json, loaded_at) FILTER (WHERE stream_type = '{name}') AS {name}_json")
-        parsed.append(f"{parse(f'{name}_json')} AS {name}_elements")
-        columns += [f"transform({name}_elements, x -> {value}) AS {column}" for column, value in outputs.items()]
-    gathered = spread_if_small(summarize(streams, ACTIVITY_KEY, *aggregates, *newest), *ACTIVITY_KEY)
-    kept = gathered.columns[: -len(newest)]
-    return gathered.selectExpr(*kept, *parsed).selectExpr(*kept, *columns)
+def _newest_streams(raw_streams: DataFrame) -> DataFrame:
+    """Choose versions and gather an activity's streams in one aggregation; of ``unknown`` ones, only the lengths."""
+    newest = (f"max_by(stream_json, loaded_at) FILTER (WHERE stream_type = '{n}') AS {n}_json" for n in STREAM_TYPES)
+    unknown = f"""sort_array(collect_set(struct(stream_type, loaded_at, array_size({_texts("stream_json")}) AS length))
+        FILTER (WHERE stream_type NOT IN {tuple(STREAM_TYPES)})) AS unknown"""
+    keyed = raw_streams.where("subject_id IS NOT NULL AND activity_id IS NOT NULL")
+    gathered = summarize(keyed, ACTIVITY_KEY, unknown, *newest)
+    # The filter needs every column, so Spark prunes none, and all uses in a plan share one scan and shuffle.
+    any_stream = f"coalesce({', '.join(f'{name}_json' for name in STREAM_TYPES)}) IS NOT NULL OR size(unknown) > 0"
+    return spread_if_small(gathered.where(any_stream), *ACTIVITY_KEY)

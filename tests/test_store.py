@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import tuples
+from vitalshift.operators.partitioning import keys_fit_broadcast
 from vitalshift.session import shared_folder
-from vitalshift.sources.store import Table, Warehouse
+from vitalshift.sources.store import Table, Warehouse, around_subjects
 
 
 @pytest.fixture
@@ -71,6 +72,33 @@ def test_many_commits_are_folded_into_a_snapshot(spark, pairs, tmp_path):
     assert contents(table) == [(0, 2), (1, 0), (2, 1), (3, 2)]
 
 
+def test_changes_are_folded_once_they_outweigh_the_snapshot(spark, tmp_path):
+    table, counts = Table(spark, str(tmp_path), key=["k"], min_fold_bytes=0), []
+    for size in (20_000, 10, 12_000, 12_000):
+        table.replace(spark.range(size).selectExpr("id AS k", "xxhash64(id) AS v"))
+        counts.append(len(table.current_folders()))
+    assert counts == [1, 2, 3, 1]
+
+
+def test_one_subject_is_read_from_its_bucket_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["subject_id"], bucketed=True)
+    for value in ("old", "new"):
+        table.replace(spark.range(100).selectExpr("id AS subject_id", f"'{value}' AS v"))
+    one = spark.sql("SELECT 7L AS subject_id, 'newest' AS v")
+    [(own,)] = tuples(spark.read.parquet(table.current_folders()[0]).where("subject_id = 7"), "bucket")
+    for file in tmp_path.glob("*/bucket=*/*.parquet"):
+        if file.parent.name != f"bucket={own}":
+            file.write_text("deliberately corrupted, so that reading it fails")
+    table.upsert_best(one, ["v DESC"], around_subjects(one))
+    assert tuples(table.read(around_subjects(one)), "subject_id", "v") == [(7, "newest")]
+
+
+def test_long_keys_are_measured_before_they_are_broadcast(spark, cluster_sized):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    short, long = (spark.range(500).selectExpr(f"repeat(string(id % 3), {n}) AS k").distinct() for n in (1, 1000))
+    assert keys_fit_broadcast(short) and not keys_fit_broadcast(long)
+
+
 def test_a_large_change_to_few_keys_does_not_shuffle_the_table(spark, tmp_path, cluster_sized):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
     table = Table(spark, str(tmp_path), key=["k"])
@@ -95,7 +123,10 @@ def test_an_export_reads_back_unchanged_and_replaces_the_earlier_one(spark, pair
     export.write(pairs((0, "earlier")))
     values = spark.sql("""VALUES (0.1D + 0.2D, ' a, "b"\\nc ↓ '), (1e-7D, NULL), (NULL, 'x') AS t(k, v)""")
     assert tuples(export.write(values), "k", "v") == tuples(values, "k", "v")
+    with pytest.raises(Exception, match="lost"):
+        export.write(spark.range(9).selectExpr("id AS k", "IF(id < 8, 'new', raise_error('lost')) AS v"))
     assert (export.read().columns, export.read().count()) == (["k", "v"], 3)
+    assert not any("earlier" in file.read_text() for file in (tmp_path / "exports" / "result").rglob("*.csv"))
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

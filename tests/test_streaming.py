@@ -14,7 +14,7 @@ from tests.builders import at
 from tests.compare import assert_same_rows, stated, tuples
 from vitalshift.registry import JOBS
 from vitalshift.sources.catalog import read_stream
-from vitalshift.sources.exports import BODY_MASS
+from vitalshift.sources.exports import BODY_MASS, HEART_RATE
 from vitalshift.sources.store import Table, Warehouse
 from vitalshift.streaming.records import current_sleep
 
@@ -125,3 +125,62 @@ def test_a_flow_starts_empty_runs_continuously_and_takes_very_old_files(spark, t
     finally:
         query.stop()
     assert tuples(flow.catch_up(), "id") == [("n0",), ("n1",)]
+
+
+def test_a_feed_that_is_missing_or_a_stored_table_fails_and_streamed_pages_feed_the_models(spark, tmp_path):
+    page = make.page(1, "sleep", {"data": [{"id": "a", "average_hrv": 7}]})
+    out = str(tmp_path / "out")
+    JOBS["stream_page_ingest"](spark, make.write_tables(tmp_path, api_pages=[page]), out)
+    assert tuples(JOBS["stg_sleep"](spark, out), "id", "average_hrv") == [("a", 7)]
+    with pytest.raises(FileNotFoundError, match="no feed"):
+        JOBS["stream_daily_heart_rate"](spark, out)
+    with pytest.raises(FileNotFoundError, match="cannot be streamed"):
+        JOBS["stream_sleep_upsert"](spark, out)
+
+
+def test_a_live_warehouse_keeps_the_newest_of_all_that_lands_and_rebuilds_touched_subjects(spark, tmp_path):
+    def run(**landed) -> dict:
+        totals = JOBS["stream_refresh"](spark, make.write_tables(tmp_path, **landed), str(tmp_path / "out"))
+        return {(name, subject): (n, total) for name, subject, n, total in tuples(totals, *totals.columns)}
+
+    def track(heart_rate: int) -> dict:
+        return {"time": [0], "heartrate": [heart_rate], "latlng": [[1, 2]], "moving": [True]}
+
+    def answer(number: int, activity: str, heart_rate: int, fetched: int = 0, status: int = 200) -> dict:
+        body = {kind: {"data": values} for kind, values in track(heart_rate).items()}
+        return make.response(number, activity, body, fetched=fetched, status=status)
+
+    def workout(id: str, sport: str) -> dict:
+        return {"id": id, "sport_type": sport, "start_date": "2020-01-01T00:00:00Z", "elapsed_time": 900, "distance": 1}
+
+    def export(number: int, value: int, exported: int) -> dict:
+        record = f'<Record type="{HEART_RATE}" value="{value}"/>'
+        return make.export(number, f"<HealthData>{record}</HealthData>", exported=exported)
+
+    def sleep(number: int, hrv: int, fetched: int) -> dict:
+        night = {"id": "n", "day": "2025-01-01", "type": "long_sleep", "average_hrv": hrv}
+        return make.page(number, "sleep", {"data": [night]}, fetched=fetched)
+
+    # Each run's heart rate is a power of two, so the total tells which runs are in the mart.
+    first = run(
+        raw_sleep=[make.night(0, subject=2, average_hrv=33)],
+        raw_activities=[make.activity(id, at(0)) for id in ("stored", "kept", "refetched", "recast")],
+        raw_streams=make.streams("stored", **track(1)),
+        subjects=[make.subject_row()],
+        regime_boundaries=[],
+        api_pages=[sleep(1, 50, fetched=5)],
+        stream_responses=[answer(n, id, 2**n) for n, id in enumerate(["kept", "refetched", "recast", "awaited"], 1)],
+        health_exports=[export(1, 60, exported=5)],
+    )
+    assert (first["mart_run_samples", 1], first["stg_heart_rate", 1]) == ((4, 1 + 2 + 4 + 8), (1, 60))
+    second = run(
+        api_pages=[sleep(2, 40, 1), make.page(3, "activities", [workout("awaited", "Run"), workout("recast", "Ride")])],
+        stream_responses=[answer(5, "stored", 32), answer(6, "kept", 64, -1), answer(7, "refetched", 128, 1, 500)],
+        health_exports=[export(2, 70, exported=1), make.export(3, "<HealthData>", exported=9)],
+    )
+    assert (second["mart_run_samples", 1], second["stg_heart_rate", 1]) == ((3, 1 + 2 + 16), (1, 60))
+    assert (second["daily_health_summary", 1], second["daily_health_summary", 2]) == ((1, 50), (1, 33))
+    change = Warehouse(spark, str(tmp_path / "out")).table("mart_regime_labels").current_folders()[-1]
+    assert set(tuples(spark.read.parquet(change), "subject_id")) == {(1,)}
+    forget_last_batch(tmp_path / "out")
+    assert run() == second

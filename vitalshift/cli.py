@@ -5,12 +5,14 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from vitalshift.plans.lineage import BOUNDARY_SETTING, DETECTED, HAND_KEPT
 from vitalshift.registry import JOBS
 from vitalshift.session import build_session
 
 # The options of the jobs that have a parameter of that name.
 JOB_OPTIONS = {
     "output_dir": {"help": "folder for the job's tables and exports; default: a new one under spark.checkpoint.dir"},
+    "mart_dir": {"help": "folder in which marts are looked for and built"},
     "select": {"nargs": "+", "metavar": "MODEL", "help": "models or layers (staging, marts); default: all"},
     "skip_exports": {"action": "store_true", "help": "leave out the two loads of phone exports"},
     "files_per_batch": {"type": int, "help": "the most files of a feed in one batch; default: all that are new"},
@@ -27,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--master", help="Spark master; default: as submitted")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        command.add_argument("--boundaries", choices=[HAND_KEPT, DETECTED], help="which regime boundaries to use")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
         for parameter in sorted(inspect.signature(job).parameters.keys() & JOB_OPTIONS.keys()):
             flag = f"--{parameter.replace('_', '-')}"
@@ -39,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, master, save = JOBS[options.pop("job")], options.pop("master"), options.pop("save")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    if boundaries := options.pop("boundaries"):
+        settings[BOUNDARY_SETTING] = boundaries
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vitalshift").setLevel(logging.INFO)
     result = job(build_session(master, settings), **options)

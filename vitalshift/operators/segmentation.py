@@ -4,6 +4,7 @@ The method is PELT (Killick, Fearnhead and Eckley 2012) with the kernel cost of
 Harchaoui (2019). No Gram matrix is kept, so memory is linear in the length of a series.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -38,13 +39,45 @@ def kernel_cuts_by_penalty(
     return series_udf(search, "array<array<int>>")(*signals)
 
 
+def cut_lifetimes(values: Column | str, penalty: float = PENALTY, min_segment: int = MIN_SEGMENT) -> Column:
+    """As an array grows, each ``cut`` with the ``shortest`` and ``longest`` length of a stretch in which it holds."""
+    replay = partial(replayed_cuts, penalty=penalty, min_segment=min_segment)
+    return series_udf(replay, "array<struct<cut int, shortest int, longest int>>")(values)
+
+
 def optimal_cuts(*signals: np.ndarray, penalties: Sequence[float], min_segment: int) -> list[list[int]]:
     """Minimise segment costs plus the penalty per cut. At equal totals the earliest last cut wins."""
     points = np.array(signals, dtype=float)
-    n = points.shape[1]
-    if n < 2 * min_segment:
+    if points.shape[1] < 2 * min_segment:
         return [[] for _ in penalties]
-    bandwidth = median_squared_distance(points) or 1.0
+    last_cuts = _last_cuts(points, median_squared_distance(points) or 1.0, penalties, min_segment)
+    return [_trace_back(links) for links in last_cuts]
+
+
+def replayed_cuts(values: np.ndarray, penalty: float, min_segment: int) -> list[tuple[int, int, int]]:
+    """Each cut of any prefix, once per run of consecutive prefix lengths that have it, with the ends of that run.
+
+    One search solves all prefixes that have its bandwidth, and medians of whole numbers take few values.
+    """
+    points, lengths = np.array([values], dtype=float), defaultdict(list)
+    for length in range(2 * min_segment, len(values) + 1):
+        lengths[median_squared_distance(points[:, :length]) or 1.0].append(length)
+    seen = defaultdict(set)
+    for bandwidth, own in lengths.items():
+        [links] = _last_cuts(points[:, : own[-1]], bandwidth, [penalty], min_segment)
+        for length in own:
+            for cut in _trace_back(links[: length + 1]):
+                seen[cut].add(length)
+    return [
+        (cut, *ends)
+        for cut, held in sorted(seen.items())
+        for ends in zip(*(sorted(length for length in held if length + step not in held) for step in (-1, 1)))
+    ]
+
+
+def _last_cuts(points: np.ndarray, bandwidth: float, penalties: Sequence[float], min_segment: int) -> np.ndarray:
+    """For each penalty and prefix length, the last cut of the prefix's best segmentation, or 0."""
+    n = points.shape[1]
     penalty = np.reshape(penalties, (-1, 1))
     # For each penalty and prefix length: the least total with a cut after it, and the cut before that.
     best = np.zeros((len(penalties), n + 1))
@@ -68,7 +101,7 @@ def optimal_cuts(*signals: np.ndarray, penalties: Sequence[float], min_segment:
         if stop - first >= min_segment:
             viable = best[:, starts] + costs[-min_segment] <= best[:, [stop + 1 - min_segment]] + TOLERANCE
             oldest += int(viable.any(axis=0).argmax())
-    return [_trace_back(links) for links in previous]
+    return previous
 
 
 def _segment_costs(points: np.ndarray, new: int, bandwidth: float, carried: np.ndarray) -> tuple[np.ndarray, ...]:

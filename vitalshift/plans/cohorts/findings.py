@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from vitalshift.functions.numeric import array_mean, array_span, zero_if_tiny
 from vitalshift.operators.resampling import stratified_permutation_test
 from vitalshift.operators.reshape import summarize
 from vitalshift.plans.cohorts.membership import with_cohort
-from vitalshift.plans.detection.regimes import subject_histories
+from vitalshift.plans.detection.regimes import each_regime, subject_histories
 from vitalshift.plans.detection.signals import SIGNALS
 from vitalshift.plans.training.load import LOAD_TYPE
 from vitalshift.plans.training.windows import PRE_HRV, PRE_RHR, WINDOW_DAYS, permutation_pools
@@ -29,6 +30,32 @@ def verdict_shares(series: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
+def variance_split(series: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Per cohort and signal, the variance of cut series' values and its shares between and within their groups."""
+    spans = each_regime(with_cohort(series, subjects).selectExpr("*", f"{array_mean('value')} AS personal"))
+    values = spans.selectExpr(
+        *("cohort", "signal_name", "segment_no", "personal", "mean"),
+        f"posexplode({array_span('value', 'start', 'stop')}) AS (place, value)",
+    )
+    parts = {
+        "between_subject": "var_pop(personal)",
+        "between_regime": "avg(pow(mean - personal, 2))",
+        "within_regime": "avg(pow(value - mean, 2))",
+    }
+    totals = summarize(
+        values,
+        ["cohort", "signal_name"],
+        "count(*) AS n_values",
+        "count_if(place = 0 AND segment_no = 1) AS n_subjects",
+        "count_if(place = 0) AS n_regimes",
+        "avg(value) AS cohort_mean",
+        "IF(min(value) = max(value), 0, var_pop(value)) AS total_variance",
+        *(f"{variance} AS {name}" for name, variance in parts.items()),
+    )
+    shares = (f"{zero_if_tiny(f'try_divide({name}, total_variance)')} AS {name}_share" for name in parts)
+    return totals.selectExpr(f"* EXCEPT ({', '.join(parts)})", *shares)
+
+
 def latency_statistics(latencies: DataFrame, subjects: DataFrame) -> DataFrame:
     """How often and how late change-points are noticed, per cohort and signal.
 

@@ -15,6 +15,12 @@ def cohort_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.verdict_shares(with_cuts(with_verdict(data.series)), data.subjects)
 
 
+def baseline_variance_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a signal's variation in a cohort a personal baseline removes, and how much more a regime's."""
+    data = Telemetry(spark, data_dir)
+    return findings.variance_split(data.cut_series, data.subjects)
+
+
 def latency_callout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a cohort's regime changes a rolling mean misses, and how late it is for the rest."""
     data = Telemetry(spark, data_dir)

@@ -6,14 +6,15 @@ from vitalshift.plans.daily.audits import compare_readiness, days_without_night,
 from vitalshift.plans.daily.summary import NIGHT_COLUMNS, SUMMARY_NIGHT_COLUMNS, health_summary
 from vitalshift.plans.staging.records import readiness_records
 from vitalshift.plans.telemetry import Telemetry
-from vitalshift.sources.store import Warehouse
 
 
 def daily_health_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the central mart: each night's sleep with the day's heart rate, body measures and workouts."""
-    data = Telemetry(spark, data_dir)
-    summary = health_summary(data.nights(*SUMMARY_NIGHT_COLUMNS), data.heart_days, data.body_days, data.workout_days)
-    return Warehouse(spark, output_dir).table("daily_health_summary").overwrite(summary)
+    data = Telemetry(spark, data_dir, output_dir)
+    return data.store(
+        "daily_health_summary",
+        lambda: health_summary(data.nights(*SUMMARY_NIGHT_COLUMNS), data.heart_days, data.body_days, data.workout_days),
+    )
 
 
 def main_sleep_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalshift.plans.dashboard import measures
+from vitalshift.plans.dashboard import measures, publishing
 from vitalshift.plans.dashboard.labels import MART_NIGHT_COLUMNS, regime_mart, with_regime_bands
 from vitalshift.plans.telemetry import Telemetry
-from vitalshift.sources.store import Warehouse
+from vitalshift.session import materialize
+
+
+def _regime_mart(data: Telemetry) -> DataFrame:
+    return regime_mart(data.nights_with_workouts(*MART_NIGHT_COLUMNS), data.boundaries)
 
 
 def mart_regime_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each day with its hand-kept regimes and the baseline band of each signal within them."""
-    data = Telemetry(spark, data_dir)
-    mart = regime_mart(data.nights_with_workouts(*MART_NIGHT_COLUMNS), data.boundaries)
-    return Warehouse(spark, output_dir).table("mart_regime_labels").overwrite(mart)
+    """Store each day with its regimes and the baseline band of each signal within them."""
+    data = Telemetry(spark, data_dir, output_dir)
+    return data.store("mart_regime_labels", lambda: _regime_mart(data))
+
+
+def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the dashboard's six datasets at fixed addresses, and return control totals for each column.
+
+    Each lies at ``<output_dir>/<name>``, the regime mart as Parquet and the others as CSV. No address
+    changes until all six are written, so a run that fails while building leaves the earlier ones.
+    """
+    data = Telemetry(spark, data_dir, output_dir)
+    stored = data.stored("mart_regime_labels")
+    mart = materialize(_regime_mart(data)) if stored is None else stored
+    return publishing.publish(publishing.dashboard_datasets(mart, data.subjects), data.warehouse.path)
 
 
 def dashboard_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export signals, regimes and bands as CSV in subject and date order, for a BI tool to import."""
-    rows = measures.extract(with_regime_bands(Telemetry(spark, data_dir).labelled_nights))
-    ordered = rows.orderBy("subject_id", rows["activity_date"].asc_nulls_last())
-    return Warehouse(spark, output_dir).export("dashboard_extract").write(ordered)
+    data = Telemetry(spark, data_dir, output_dir)
+    return data.warehouse.export("dashboard_extract").write(measures.extract(with_regime_bands(data.labelled_nights)))
 
 
 def regime_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from vitalshift.sources.catalog import DAY_KEY, SERIES_KEY
 REGIME_KEY = [*SERIES_KEY, "regime"]
 
 
-def _band_columns(*statistics: str) -> list[str]:
+def band_columns(*statistics: str) -> list[str]:
+    """The names of those statistics for the two signals that have regimes."""
     return [f"{BAND_PREFIXES[signal]}_{statistic}" for signal in REGIME_LABELS for statistic in statistics]
 
 
@@ -23,12 +24,12 @@ def _regime_values(labelled: DataFrame) -> DataFrame:
 
 
 def extract(banded: DataFrame) -> DataFrame:
-    """The columns that the dashboard plots."""
-    return banded.selectExpr(
+    """The columns that the dashboard plots, by subject and date."""
+    return banded.orderBy("subject_id", banded["activity_date"].asc_nulls_last()).selectExpr(
         *DAY_KEY,
         *SIGNALS,
         *REGIME_LABELS.values(),
-        *_band_columns("mean", "sd", "upper", "lower"),
+        *band_columns("mean", "sd", "upper", "lower"),
         "regime_sleep_mean",
         "regime_readiness_mean",
     )
@@ -84,5 +85,5 @@ def cohort_measures(banded: DataFrame, subjects: DataFrame) -> DataFrame:
         "sum(lowest_heart_rate) AS rhr_sum",
         "sum(sleep_efficiency) AS efficiency_sum",
         "sum(readiness_score) AS readiness_sum",
-        *(f"avg({column}) AS {column}" for column in _band_columns("mean", "upper", "lower")),
+        *(f"avg({column}) AS {column}" for column in band_columns("mean", "upper", "lower")),
     )

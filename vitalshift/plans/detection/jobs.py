@@ -5,17 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalshift.operators.series import unpack
 from vitalshift.operators.stationarity import with_adf, with_kpss
 from vitalshift.plans.daily.summary import ILLNESS_SIGNALS
-from vitalshift.plans.detection import latency, regimes, signals
+from vitalshift.plans.detection import evaluation, latency, regimes, signals
 from vitalshift.plans.detection.report import write_report
 from vitalshift.plans.detection.signals import BELIEF_COLUMNS, SERIES_BY_DATE, SIGNALS
 from vitalshift.plans.telemetry import Telemetry
+from vitalshift.session import materialize
 from vitalshift.sources.catalog import SERIES_KEY
-from vitalshift.sources.store import Warehouse
 
 
 def nonstationarity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test and segment every series, export the findings as CSV, and return each series' verdict."""
-    return write_report(Telemetry(spark, data_dir).nights(*SIGNALS), Warehouse(spark, output_dir))
+    data = Telemetry(spark, data_dir, output_dir)
+    return write_report(data.nights(*SIGNALS), data.warehouse)
 
 
 def signal_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +69,26 @@ def regime_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redetect_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store freshly detected boundaries and every value's regime band, in place of hand-kept dates."""
-    warehouse = Warehouse(spark, output_dir)
-    banded = regimes.banded_values(Telemetry(spark, data_dir).cut_series)
-    days = warehouse.table("detected_regime_days").overwrite(banded.drop("position", "segment_no", "is_cut"))
-    warehouse.table("detected_boundaries").overwrite(regimes.boundaries_of(days))
-    return days
+    data = Telemetry(spark, data_dir, output_dir)
+    days = data.warehouse.table("detected_regime_days")
+
+    def detect() -> DataFrame:
+        return regimes.boundaries_of(days.overwrite(regimes.banded_values(regimes.with_cuts(data.series))))
+
+    data.store("detected_boundaries", detect)
+    return days.read()
+
+
+def redetection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay detection night by night: when each boundary would have appeared, and whether it was withdrawn."""
+    return evaluation.replay_detection(Telemetry(spark, data_dir).series)
+
+
+def detector_note_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recall and precision of five detectors against the events that subjects noted, beside those of chance."""
+    data = Telemetry(spark, data_dir)
+    nights = materialize(data.nights(*SIGNALS, *ILLNESS_SIGNALS).drop("id"))
+    return evaluation.score_detectors(evaluation.all_detections(nights), nights, data.table("event_notes"))
 
 
 def changepoint_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
 from vitalshift.operators.segmentation import MIN_SEGMENT, PENALTY, kernel_cuts, kernel_cuts_by_penalty
 from vitalshift.operators.series import pack, unpack
-from vitalshift.plans.detection.signals import SERIES, SERIES_BY_DATE, SIGNALS, VALUE_COLUMNS
-from vitalshift.sources.catalog import SERIES_KEY
+from vitalshift.plans.detection.signals import SERIES, SERIES_BY_DATE, SIGNALS, VALUE_COLUMNS, packed_series
+from vitalshift.sources.catalog import DAY_KEY, SERIES_KEY
 
 CHANGE_KEY = [*SERIES_KEY, "cp_date"]
 SWEEP_PENALTIES = (2, 5, 10, 20, 40)
@@ -33,6 +33,20 @@ def with_cuts(series: DataFrame, penalty: float = PENALTY, min_segment: int = MI
     return series.withColumn("cuts", kernel_cuts("value", penalty=penalty, min_segment=min_segment))
 
 
+def with_known_cuts(series: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The same cut series from the ``boundaries`` that were detected in them before."""
+    dates = summarize(boundaries, ["subject_id"], "collect_set(struct(signal_name, boundary_date)) AS known")
+    own = "filter(coalesce(known, array()), boundary -> boundary.signal_name = signal_name).boundary_date"
+    cuts = f"sort_array(transform({own}, day -> int(array_position(activity_date, day)))) AS cuts"
+    return series.join(dates, "subject_id", "left").selectExpr(*series.columns, cuts)
+
+
+def detect_boundaries(nights: DataFrame) -> DataFrame:
+    """The change-points of the nights' signals, shaped like the hand-kept boundaries."""
+    cuts = list_changepoints(with_cuts(packed_series(nights.select(*DAY_KEY, *SIGNALS))))
+    return cuts.selectExpr(*SERIES_KEY, "cp_date AS boundary_date")
+
+
 def each_regime(series: DataFrame) -> DataFrame:
     """Repeat a cut series per regime, with its ``segment_no``, ``start``, ``stop``, ``mean`` and ``sd``."""
     spans = f"""zip_with(array_prepend(cuts, 0), array_append(cuts, size(value)), (start, stop) -> struct(

@@ -1,17 +1,26 @@
 """What is still to be fetched, and what becomes of each landed page, response and export.
 
-An *outcome* row has ``subject_id``, the ``source_id`` of the landed item, an ``outcome`` and the
-number ``n`` of records, or 1 for an item that fails as a whole.
+An *outcome* row has ``subject_id``, the ``source_id`` and the time of the landed item, an ``outcome``
+and the number ``n`` of records, or 1 for an item that fails as a whole. That of a page's readable
+records also lists them as ``delivered``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from vitalshift.functions.parsing import number
+from vitalshift.operators.joins import lookup_join
 from vitalshift.operators.reshape import summarize
 from vitalshift.plans.staging.records import activity_records, runs
 from vitalshift.sources.catalog import ACTIVITY_KEY
-from vitalshift.sources.exports import whole_exports
+from vitalshift.sources.exports import EXPORT_KEY
 from vitalshift.sources.responses import OUTCOMES
 
+REPORT = """subject_id bigint, source_id bigint, landed_at timestamp_ntz, outcome string, n bigint,
+    delivered array<struct<id string, position bigint>>"""
+
 
 def pending_runs(raw_activities: DataFrame, raw_streams: DataFrame) -> DataFrame:
     """The runs without any stored stream, whatever its content."""
@@ -25,22 +34,50 @@ def count_fetch_outcomes(fetched: DataFrame) -> DataFrame:
     return summarize(fetched, ["subject_id"], "count(*) AS n_pending", *counts)
 
 
-def _count(rows: DataFrame, source_id: str, outcome: str) -> DataFrame:
-    named = rows.selectExpr("subject_id", f"{source_id} AS source_id", f"{outcome} AS outcome")
-    return summarize(named, named.columns, "count(*) AS n")
-
-
 def page_outcomes(records: DataFrame) -> DataFrame:
     """Failed and unreadable pages, and the records with and without an id in the others."""
-    return _count(records, "page_id", "coalesce(problem, 'readable')")
+    named = records.withColumnsRenamed({"page_id": "source_id", "loaded_at": "landed_at"})
+    return summarize(
+        named.selectExpr("*", "coalesce(problem, 'readable') AS outcome"),
+        ["subject_id", "source_id", "landed_at", "outcome"],
+        "count(*) AS n",
+        "collect_list(struct(id, position)) FILTER (WHERE problem IS NULL) AS delivered",
+    )
+
+
+def deliveries(report: DataFrame) -> DataFrame:
+    """From the outcomes of pages, the key of every delivered record and where it stood."""
+    return report.selectExpr("subject_id", "landed_at AS loaded_at", "source_id AS page_id", "inline(delivered)")
 
 
 def response_outcomes(fetched: DataFrame) -> DataFrame:
     """The outcome of each pending run; ``source_id`` is null for those without a response."""
-    return _count(fetched, "response_id", "outcome")
+    named = fetched.selectExpr("subject_id", "response_id AS source_id", "fetched_at AS landed_at", "outcome")
+    return summarize(named, named.columns, "count(*) AS n").to(StructType.fromDDL(REPORT))
+
+
+def export_outcomes(parsed: DataFrame, record_types: Sequence[str]) -> DataFrame:
+    """Malformed exports, and the records of these types with and without a numeric value in the others."""
+    wanted = f"record.type IN ({', '.join(map(repr, record_types))})"
+    counted = summarize(
+        parsed,
+        EXPORT_KEY,
+        "every(well_formed) AS well_formed",
+        f"sum(size(filter(records, record -> {wanted}))) AS total",
+        f"sum(size(filter(records, record -> {wanted} AND {number('record.value')} IS NULL))) AS bad",
+    )
+    outcomes = """IF(well_formed, map('readable', total - bad, 'record_without_value', bad),
+        map('malformed_export', 1L))"""
+    rows = counted.selectExpr(
+        "subject_id", "export_id AS source_id", "exported_at AS landed_at", f"explode({outcomes}) AS (outcome, n)"
+    )
+    return rows.where("n > 0 OR outcome = 'readable'").to(StructType.fromDDL(REPORT))
 
 
-def export_outcomes(parsed: DataFrame, records: DataFrame) -> DataFrame:
-    """Malformed exports, and the ``records`` with and without a numeric value in the others."""
-    malformed = _count(whole_exports(parsed).where("NOT well_formed"), "export_id", "'malformed_export'")
-    return malformed.union(_count(records, "export_id", "IF(value IS NULL, 'record_without_value', 'readable')"))
+def unsettled_exports(exports: DataFrame, report: DataFrame) -> DataFrame:
+    """The exports that the ``report`` does not list and that are newer than every well-formed one in it."""
+    listed = report.selectExpr("subject_id", "source_id AS export_id", "landed_at AS exported_at", "outcome")
+    applied = summarize(listed.where("outcome = 'readable'"), ["subject_id"], "max((exported_at, export_id)) AS newest")
+    unlisted = exports.join(listed, EXPORT_KEY, "left_anti")
+    compared = lookup_join(unlisted, applied, ["subject_id"], "left", spread_by="export_id")
+    return compared.where("newest IS NULL OR (exported_at, export_id) > newest").drop("newest")

@@ -6,12 +6,23 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalshift.operators.reshape import summarize, union_all
-from vitalshift.plans.ingest.loads import Loader
+from vitalshift.plans.dashboard.labels import MART_NIGHT_COLUMNS, regime_mart
+from vitalshift.plans.detection.regimes import detect_boundaries
+from vitalshift.plans.detection.report import write_report
+from vitalshift.plans.detection.signals import SIGNALS
+from vitalshift.plans.ingest.loads import EXPORT_TYPES, Loader
+from vitalshift.plans.refresh.findings import compare_labels, gather_findings
 from vitalshift.plans.refresh.models import MARTS, MODELS, STORED_AS, StepFailed, build
-from vitalshift.sources.catalog import HAND_KEPT_SCHEMAS, RAW_SCHEMAS, has_table, read_table
-from vitalshift.sources.exports import BODY_TYPES, HEART_RATE
+from vitalshift.plans.telemetry import Telemetry
+from vitalshift.plans.training.load import load_mart
+from vitalshift.plans.training.report import write_load_report
+from vitalshift.plans.training.windows import label_stored_windows
+from vitalshift.sources import pages
+from vitalshift.sources.catalog import DAY_KEY, RAW_SCHEMAS
 from vitalshift.sources.store import Warehouse
 
+_ANALYSED_MARTS = ("daily_health_summary", "mart_regime_labels", "mart_training_load_features")
+
 
 @contextmanager
 def _step(name: str) -> Iterator[None]:
@@ -41,30 +52,63 @@ def full_refresh(
 ) -> DataFrame:
     """Run all loads, rebuild all models from the result, and count each stored table's rows per subject.
 
-    The first failure stops the run with ``StepFailed``. Every step is atomic and repeatable, so the
-    remedy is to run again. Afterwards ``output_dir`` can serve as the data folder of any batch analysis.
+    Only what has landed since the last run is parsed, and a mart whose inputs are unchanged stays. The
+    first failure stops the run with ``StepFailed``. Every step is atomic and repeatable, so the remedy is
+    to run again. Afterwards ``output_dir`` can serve as the data folder of any batch analysis.
     """
     loader = Loader(spark, data_dir, output_dir)
     warehouse = loader.warehouse
     with _step("ingest_sleep"):
-        loader.load_sleep()
+        loader.load_pages(pages.SLEEP)
     with _step("ingest_readiness"):
-        loader.load_readiness()
+        loader.load_pages(pages.READINESS)
     with _step("ingest_activities"):
-        loader.load_activities()
+        loader.load_pages(pages.ACTIVITIES, high_water_mark=True)
     with _step("ingest_activity_streams"):
         loader.load_streams()
     if not skip_exports:
         with _step("ingest_heart_rate"):
-            parsed = loader.parse_exports([HEART_RATE, *BODY_TYPES])
+            parsed = loader.parse_exports(*EXPORT_TYPES)
             loader.load_heart_rate(parsed)
         with _step("ingest_body_composition"):
             loader.load_body_composition(parsed)
     with _step("gather_inputs"):
-        raw = {name: loader.target(name).read() for name in RAW_SCHEMAS}
-        for name in HAND_KEPT_SCHEMAS:
-            if has_table(spark, data_dir, name):
-                warehouse.table(name).overwrite(read_table(spark, data_dir, name))
-    built = build(warehouse.path, warehouse, keep_going=False)
+        loader.gather_inputs()
+    built = build(warehouse.path, warehouse, keep_going=False, reuse=True)
     marts = {name: rows for name, rows in built.items() if MODELS[name].layer == MARTS}
-    return _subject_rows(raw | marts, "table_name")
+    return _subject_rows({name: loader.target(name).read() for name in RAW_SCHEMAS} | marts, "table_name")
+
+
+def regime_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Detect the boundaries afresh, rebuild the regime and load marts from them, and show which days change label.
+
+    The hand-kept boundaries serve only for the comparison. To have other jobs use the stored
+    ``detected_boundaries`` and these marts, set ``spark.vitalshift.boundaries`` to ``detected``.
+    """
+    data = Telemetry(spark, data_dir, output_dir, detected=True)
+    with _step("detected_boundaries"):
+        found = data.store("detected_boundaries", lambda: detect_boundaries(data.nights(*SIGNALS)))
+    with _step("mart_regime_labels"):
+        days = data.store(
+            "mart_regime_labels", lambda: regime_mart(data.nights_with_workouts(*MART_NIGHT_COLUMNS), found)
+        )
+    with _step("mart_training_load_features"):
+        loads = data.store("mart_training_load_features", lambda: load_mart(days))
+    return compare_labels(days, loads, data.table("regime_boundaries"))
+
+
+def analyses_from_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
+) -> DataFrame:
+    """Run both reports and the regime measures on the stored marts, and gather the findings on each series.
+
+    The marts lie in ``mart_dir``: by default ``data_dir`` if that is a warehouse, or else with the output.
+    Only missing or stale ones are built. The reports replace the last run's under ``<output_dir>/exports``.
+    """
+    output = Warehouse(spark, output_dir)
+    has_marts = Warehouse(spark, data_dir).table("daily_health_summary").exists()
+    store = Warehouse(spark, mart_dir or (data_dir if has_marts else output.path))
+    summary, days, loads = build(data_dir, store, _ANALYSED_MARTS, keep_going=False, reuse=True).values()
+    stationarity = write_report(summary.select(*DAY_KEY, *SIGNALS), output)
+    windows = label_stored_windows(loads, Telemetry(spark, data_dir, store.path).boundaries)
+    return gather_findings(stationarity, days, write_load_report(windows, output))

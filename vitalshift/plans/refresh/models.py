@@ -6,15 +6,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from vitalshift.operators.joins import lookup_join
 from vitalshift.plans.daily import summary
 from vitalshift.plans.dashboard.labels import regime_mart
+from vitalshift.plans.detection.regimes import detect_boundaries
+from vitalshift.plans.lineage import Lineage, uses_detected_boundaries
 from vitalshift.plans.runs.mart import run_samples
-from vitalshift.plans.runs.watch import backfilled_tracks, samples_with_heart_rate
+from vitalshift.plans.runs.watch import backfilled_tracks, run_tracks, samples_with_heart_rate
 from vitalshift.plans.staging import records
 from vitalshift.plans.staging.tracks import activity_tracks, track_samples
 from vitalshift.plans.training.load import load_mart
-from vitalshift.sources.catalog import read_table
-from vitalshift.sources.store import Warehouse, publish_view
+from vitalshift.sources.catalog import RAW_SCHEMAS, read_table, stored_table
+from vitalshift.sources.store import Warehouse, around_subjects, publish_view
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +62,12 @@ MODELS = {
     "stg_activity_samples": Model(STAGING, track_samples, ["tracks"]),
     "filled_tracks": Model(None, backfilled_tracks, ["raw_streams", "stg_activities", "stg_heart_rate", "subjects"]),
     "stg_samples_with_heart_rate": Model(STAGING, samples_with_heart_rate, ["filled_tracks"]),
+    "run_tracks": Model(None, run_tracks, ["raw_streams", "stg_activities", "stg_heart_rate", "subjects"]),
     "daily_health_summary": Model(
         MARTS, _daily_summary, ["stg_sleep", "stg_heart_rate", "stg_body_composition", "stg_activities"]
     ),
-    "mart_run_samples": Model(MARTS, run_samples, ["filled_tracks", "stg_activities"]),
+    "mart_run_samples": Model(MARTS, run_samples, ["run_tracks", "stg_activities"]),
+    "detected_boundaries": Model(None, detect_boundaries, ["daily_health_summary"]),
     "mart_regime_labels": Model(MARTS, regime_mart, ["daily_health_summary", "regime_boundaries"]),
     "mart_training_load_features": Model(MARTS, load_mart, ["mart_regime_labels"]),
 }
@@ -77,40 +82,83 @@ def select_models(selection: Collection[str]) -> list[str]:
 
 
 def build(
-    data_dir: str, warehouse: Warehouse, selection: Collection[str] = tuple(STORED_AS), keep_going: bool = True
+    data_dir: str,
+    warehouse: Warehouse,
+    selection: Collection[str] = tuple(STORED_AS),
+    keep_going: bool = True,
+    reuse: bool = False,
+    subjects: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the selected models from the tables in ``data_dir``, and return them by name.
 
-    An input that is not selected is computed afresh, never taken from an earlier build. A model that
-    fails keeps its earlier table and its dependants are skipped; with ``keep_going`` the others are
-    still built before ``StepFailed`` is raised.
+    An input that is not selected is computed afresh, never taken from an earlier build. With ``reuse``
+    a selected mart that is current stays as it is. If only some ``subjects`` have changed in stored raw
+    tables since the marts were current, naming them limits the build to their rows.
+
+    A model that fails keeps its earlier table and its dependants are skipped; with ``keep_going`` the
+    others are still built before ``StepFailed`` is raised.
     """
     selected = select_models(selection)
-    frames: dict[str, DataFrame] = {}
+    builder = _Builder(data_dir, warehouse, selected, subjects)
     errors: dict[str, Exception] = {}
     blocked: list[str] = []
-
-    def frame(name: str) -> DataFrame:
-        if name not in frames:
-            if model := MODELS.get(name):
-                frames[name] = model.build(*map(frame, model.inputs))
-            else:
-                frames[name] = read_table(warehouse.spark, data_dir, name)
-        return frames[name]
-
-    for name, model in MODELS.items():
-        if {*errors, *blocked} & set(model.inputs) or (errors and not keep_going):
+    for name in MODELS:
+        if {*errors, *blocked} & set(builder.inputs(name)) or (errors and not keep_going):
             blocked.append(name)
-        elif name in selected:
+        elif name in selected or name in builder.stamps:
             try:
-                if model.layer == STAGING:
-                    publish_view(name, frame(name))
-                else:
-                    frames[name] = warehouse.table(name).overwrite(frame(name))
-                log.info("built %s", name)
+                builder.publish(name, reuse)
             except Exception as error:
                 log.error("could not build %s: %s", name, error)
                 errors[name] = error
     if errors:
         raise StepFailed(list(errors), [name for name in blocked if name in selected]) from next(iter(errors.values()))
-    return {name: frames[name] for name in selected}
+    return {name: builder.frame(name) for name in selected}
+
+
+class _Builder:
+    """The models of one build, each computed once. ``stamps`` has those that are to be stored."""
+
+    def __init__(self, data_dir: str, warehouse: Warehouse, selected: list[str], subjects: DataFrame | None):
+        self.data_dir, self.warehouse, self.subjects = data_dir, warehouse, subjects
+        self.lineage = Lineage(warehouse.spark, data_dir, uses_detected_boundaries(warehouse.spark))
+        marts = [name for name in selected if MODELS[name].layer == MARTS]
+        if self.lineage.detected and "mart_regime_labels" in marts:
+            marts.append("detected_boundaries")
+        self.stamps = {name: self.lineage.digest(name) for name in marts}
+        self.where = "true" if subjects is None else around_subjects(subjects)
+        self.frames: dict[str, DataFrame] = {}
+
+    def inputs(self, name: str) -> list[str]:
+        boundaries = "detected_boundaries" if self.lineage.detected else "regime_boundaries"
+        return [boundaries if source == "regime_boundaries" else source for source in MODELS[name].inputs]
+
+    def frame(self, name: str) -> DataFrame:
+        if name not in self.frames:
+            model = MODELS.get(name)
+            self.frames[name] = model.build(*map(self.frame, self.inputs(name))) if model else self._read(name)
+        return self.frames[name]
+
+    def publish(self, name: str, reuse: bool) -> None:
+        table = self.warehouse.table(name, key=["subject_id"])
+        if name not in self.stamps:
+            publish_view(name, self.frame(name))
+        elif reuse and table.has_stamp(self.stamps[name]):
+            self.frames[name] = self._of_subjects(table.read(self.where))
+            log.info("%s is current", name)
+        else:
+            rows = self.frame(name)
+            self.frames[name] = table.overwrite(rows) if self.subjects is None else table.replace(rows, self.subjects)
+            table.stamp(self.stamps[name])
+            log.info("built %s", name)
+
+    def _read(self, name: str) -> DataFrame:
+        spark = self.warehouse.spark
+        if self.subjects is not None and name in RAW_SCHEMAS:
+            return self._of_subjects(stored_table(spark, self.data_dir, name).read(self.where))
+        return self._of_subjects(read_table(spark, self.data_dir, name))
+
+    def _of_subjects(self, rows: DataFrame) -> DataFrame:
+        if self.subjects is None:
+            return rows
+        return lookup_join(rows, self.subjects, ["subject_id"], "left_semi", spread_by=rows.columns[1])

@@ -6,27 +6,25 @@ from vitalshift.plans.runs.mart import run_coverage, run_samples, summarize_runs
 from vitalshift.plans.runs.watch import watch_agreement, zone_backfilled_samples
 from vitalshift.plans.telemetry import Telemetry
 from vitalshift.sources.catalog import ACTIVITY_KEY
-from vitalshift.sources.store import Warehouse
 
 
 def mart_run_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the moving samples of every run that is long enough and has position and heart rate."""
-    data = Telemetry(spark, data_dir)
-    samples = run_samples(data.filled_tracks, data.activities)
-    return Warehouse(spark, output_dir).table("mart_run_samples").overwrite(samples)
+    data = Telemetry(spark, data_dir, output_dir)
+    return data.store("mart_run_samples", lambda: run_samples(data.run_tracks, data.activities))
 
 
 def run_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain for each run why the run mart takes it or leaves it out."""
     data = Telemetry(spark, data_dir)
-    coverage = run_coverage(data.filled_tracks, data.activities)
+    coverage = run_coverage(data.run_tracks, data.activities)
     return coverage.select(*ACTIVITY_KEY, "n_samples", "n_hr_samples", "n_gps_samples", "n_moving", "status")
 
 
 def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rate, pace, cadence and cardiac drift of each run in the run mart."""
     data = Telemetry(spark, data_dir)
-    return summarize_runs(run_samples(data.filled_tracks, data.activities))
+    return summarize_runs(run_samples(data.run_tracks, data.activities))
 
 
 def backfill_by_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The models that many jobs start from, composed over one data folder."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,18 +9,50 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalshift.plans.daily import summary
 from vitalshift.plans.dashboard import labels
 from vitalshift.plans.detection import regimes, signals
+from vitalshift.plans.lineage import Lineage, uses_detected_boundaries
 from vitalshift.plans.runs import watch
 from vitalshift.plans.staging import records
 from vitalshift.plans.training import load, windows
 from vitalshift.sources.catalog import DAY_KEY, read_table
+from vitalshift.sources.store import Warehouse
 
 
 @dataclass
 class Telemetry:
-    """Lazy DataFrames over the tables in ``data_dir``. A table is opened only if a model needs it."""
+    """Lazy DataFrames over the tables in ``data_dir``. A table is opened only if a model needs it.
+
+    A model starts from a stored mart, in ``data_dir`` or ``output_dir``, if that was built from the tables
+    as they are now, and from raw records otherwise. With ``detected``, or the session's setting for it,
+    detected boundaries take the place of the hand-kept ones.
+    """
 
     spark: SparkSession
     data_dir: str
+    output_dir: str | None = None
+    detected: bool = False
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Where results go."""
+        return Warehouse(self.spark, self.output_dir)
+
+    @cached_property
+    def _lineage(self) -> Lineage:
+        return Lineage(self.spark, self.data_dir, self.detected or uses_detected_boundaries(self.spark))
+
+    def stored(self, mart: str) -> DataFrame | None:
+        """The mart, if a current one is stored."""
+        for folder in filter(None, (self.output_dir, self.data_dir)):
+            if self._lineage.is_current(mart, folder):
+                return Warehouse(self.spark, folder).table(mart).read()
+        return None
+
+    def store(self, mart: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build and store a mart, stamped with the state of its inputs, and return it as read back."""
+        inputs, table = self._lineage.digest(mart), self.warehouse.table(mart)
+        rows = table.overwrite(build())
+        table.stamp(inputs)
+        return rows
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
@@ -32,8 +65,11 @@ class Telemetry:
 
     @cached_property
     def boundaries(self) -> DataFrame:
-        """The hand-kept regime boundaries."""
-        return self.table("regime_boundaries")
+        """The regime boundaries, hand-kept or detected."""
+        if not self._lineage.detected:
+            return self.table("regime_boundaries")
+        known = self.stored("detected_boundaries")
+        return regimes.detect_boundaries(self.nights(*signals.SIGNALS)) if known is None else known
 
     @cached_property
     def activities(self) -> DataFrame:
@@ -55,6 +91,11 @@ class Telemetry:
         """Each activity's sample arrays, with missing heart rate taken from the watch."""
         return watch.backfilled_tracks(self.table("raw_streams"), self.activities, self.readings, self.subjects)
 
+    @cached_property
+    def run_tracks(self) -> DataFrame:
+        """The same, filled for runs only."""
+        return watch.run_tracks(self.table("raw_streams"), self.activities, self.readings, self.subjects)
+
     @cached_property
     def heart_days(self) -> DataFrame:
         """Heart rate by day."""
@@ -72,16 +113,26 @@ class Telemetry:
 
     def nights(self, *columns: str) -> DataFrame:
         """Each day's main sleep with ``columns``. Spark cannot prune JSON fields, so they are named here."""
+        if (days := self._stored_days(columns)) is not None:
+            return days.select(*DAY_KEY, *columns)
         sleep = records.sleep_records(self.table("raw_sleep"), summary.sleep_fields_for(columns))
         return summary.main_sleep(sleep, columns)
 
     def nights_with_workouts(self, *columns: str) -> DataFrame:
         """The part of the daily summary that needs neither readings nor body measurements."""
+        if (days := self._stored_days(columns)) is not None:
+            return days.select(*DAY_KEY, *columns, *labels.MART_WORKOUT_COLUMNS)
         return self.nights(*columns).join(self.workout_days, DAY_KEY, "left")
 
+    def _stored_days(self, columns: tuple[str, ...]) -> DataFrame | None:
+        marts = map(self.stored, ("daily_health_summary", "mart_regime_labels"))
+        return next((days for days in marts if days is not None and set(columns) <= set(days.columns)), None)
+
     @cached_property
     def labelled_nights(self) -> DataFrame:
-        """The four signals of each night with its hand-kept regimes."""
+        """The four signals of each night with its regimes."""
+        if (mart := self.stored("mart_regime_labels")) is not None:
+            return mart.select(*DAY_KEY, *signals.SIGNALS, *labels.REGIME_LABELS.values())
         return labels.with_regime_labels(self.nights(*signals.SIGNALS), self.boundaries)
 
     @cached_property
@@ -97,7 +148,8 @@ class Telemetry:
     @cached_property
     def cut_series(self) -> DataFrame:
         """The series with their detected cuts."""
-        return regimes.with_cuts(self.series)
+        known = self.stored("detected_boundaries")
+        return regimes.with_cuts(self.series) if known is None else regimes.with_known_cuts(self.series, known)
 
     @cached_property
     def changepoints(self) -> DataFrame:

@@ -7,16 +7,17 @@ from vitalshift.plans.dashboard.labels import with_regime_labels
 from vitalshift.plans.detection.signals import SIGNALS
 from vitalshift.plans.telemetry import Telemetry
 from vitalshift.plans.training import load, precursors, windows
+from vitalshift.plans.training.report import write_load_report
 from vitalshift.plans.training.windows import TEST_KEY
-from vitalshift.session import cached
-from vitalshift.sources.store import Warehouse
 
 
 def mart_training_load_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each day's trailing loads over 7, 14 and 28 nights and its workload ratios."""
-    data = Telemetry(spark, data_dir)
-    days = with_regime_labels(data.nights_with_workouts(*load.MART_SIGNALS), data.boundaries)
-    return Warehouse(spark, output_dir).table("mart_training_load_features").overwrite(load.load_mart(days))
+    data = Telemetry(spark, data_dir, output_dir)
+    return data.store(
+        "mart_training_load_features",
+        lambda: load.load_mart(with_regime_labels(data.nights_with_workouts(*load.MART_SIGNALS), data.boundaries)),
+    )
 
 
 def training_load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +36,8 @@ def training_load_report(spark: SparkSession, data_dir: str, output_dir: str | N
     Subjects without exactly one window before each transition are left out and listed in the export
     ``rejected_subjects``.
     """
-    warehouse = Warehouse(spark, output_dir)
-    with cached(Telemetry(spark, data_dir).windows) as labelled:
-        valid = windows.valid_windows(labelled)
-        warehouse.export("rejected_subjects").write(windows.count_labels(labelled).where("NOT is_valid"))
-        warehouse.export("pre_transition_features").write(windows.transition_windows(valid))
-        tests = random_permutation_test(windows.permutation_pools(valid), TEST_KEY)
-        warehouse.export("permutation_results").write(tests)
-        return warehouse.export("descriptive_summary").write(windows.describe_features(valid))
+    data = Telemetry(spark, data_dir, output_dir)
+    return write_load_report(data.windows, data.warehouse)
 
 
 def window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +52,8 @@ def window_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_transition_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the load of the two windows that lead up to each subject's transitions."""
-    rows = windows.transition_windows(Telemetry(spark, data_dir).valid_windows)
-    return Warehouse(spark, output_dir).export("pre_transition_features").write(rows)
+    data = Telemetry(spark, data_dir, output_dir)
+    return data.warehouse.export("pre_transition_features").write(windows.transition_windows(data.valid_windows))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,17 +30,27 @@ def _labelled(label: str) -> str:
 
 def label_windows(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The load features of the window that ends on each dated day of the summary, with its ``window_label``."""
-    return _label(with_boundary_dates(dated_by_subject(summary), boundaries))
+    return _label(_with_loads(with_boundary_dates(dated_by_subject(summary), boundaries)))
+
+
+def label_stored_windows(load_mart: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The same windows from the training-load mart, which has the features already."""
+    return _label(with_boundary_dates(dated_by_subject(load_mart.select(*DAY_KEY, *FEATURES)), boundaries))
 
 
 def label_valid_windows(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The valid ones among ``label_windows``, without computing loads for subjects that lack a boundary."""
     days = with_boundary_dates(dated_by_subject(summary), boundaries)
-    return valid_windows(_label(days.where(" AND ".join(f"size({name}) > 0" for name in BOUNDARY_COLUMNS.values()))))
+    candidates = days.where(" AND ".join(f"size({name}) > 0" for name in BOUNDARY_COLUMNS.values()))
+    return valid_windows(_label(_with_loads(candidates)))
+
+
+def _with_loads(days: DataFrame) -> DataFrame:
+    return load_features(days, keep=list(BOUNDARY_COLUMNS.values()))
 
 
-def _label(days: DataFrame) -> DataFrame:
-    return load_features(days, keep=list(BOUNDARY_COLUMNS.values())).selectExpr(
+def _label(features: DataFrame) -> DataFrame:
+    return features.selectExpr(
         *DAY_KEY,
         f"""CASE WHEN array_contains(lowest_heart_rate_boundaries, activity_date) THEN '{PRE_RHR}'
                  WHEN array_contains(average_hrv_boundaries, activity_date) THEN '{PRE_HRV}'

@@ -1,8 +1,12 @@
 """The input tables: their declared schemas, and how to read them from a data folder."""
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalshift.sources.store import Table, path_exists
+from vitalshift.sources.filesystem import Location, path_exists
+from vitalshift.sources.store import Table
 
 _DAILY_RECORD = "subject_id bigint, id string, day date, raw_json string, loaded_at timestamp_ntz"
 
@@ -49,12 +53,13 @@ RECORD_TABLES = ("raw_sleep", "raw_readiness", "raw_activities")
 EXPORT_TABLES = ("raw_heart_rate", "raw_body_composition")
 
 
-def stored_table(spark: SparkSession, folder: str, name: str) -> Table:
+def stored_table(spark: SparkSession, folder: str, name: str, bucketed: bool = False) -> Table:
     """An input table as the loads keep it in ``folder``."""
     path = f"{folder}/{name}"
     if name in EXPORT_TABLES:
-        return Table(spark, path, SCHEMAS[name], ["subject_id"], spread_by="id")
-    return Table(spark, path, SCHEMAS[name], RECORD_KEY if name in RECORD_TABLES else ())
+        return Table(spark, path, SCHEMAS[name], ["subject_id"], spread_by="id", bucketed=bucketed)
+    keys = {**dict.fromkeys(RECORD_TABLES, RECORD_KEY), "raw_streams": ACTIVITY_KEY}
+    return Table(spark, path, SCHEMAS[name], keys.get(name, ()), bucketed=bucketed)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -73,8 +78,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.read()
 
 
+def input_digest(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A digest of the named tables' files or commits, which changes whenever one of the tables does."""
+    versions = []
+    for name in sorted(names):
+        files = Location(spark, f"{data_dir}/{name}.parquet")
+        last_commit = [] if files.matches() else stored_table(spark, data_dir, name).current_folders()[-1:]
+        source = Location(spark, f"{last_commit[0]}/_SUCCESS") if last_commit else files
+        versions += [name, *(source.versions() if source.matches() else ())]
+    return hashlib.sha256("\n".join(versions).encode()).hexdigest()[:32]
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream of the files that appear in it."""
+    """Read ``<name>.parquet`` as a stream of the files that appear in it. It may be empty, but not absent.
+
+    A table that the loads keep is no feed, as its commits also withdraw rows.
+    """
+    if not path_exists(spark, f"{data_dir}/{name}.parquet"):
+        stored = "; a stored table cannot be streamed" if stored_table(spark, data_dir, name).exists() else ""
+        raise FileNotFoundError(f"found no feed {data_dir}/{name}.parquet{stored}")
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:

@@ -1,15 +1,16 @@
 """Measurements from the XML documents in which a phone exports a subject's whole history."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from xml.parsers import expat
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vitalshift.functions.parsing import number, wall_clock
 from vitalshift.operators.partitioning import spread_if_small
 from vitalshift.operators.ranking import first_per_key
-from vitalshift.operators.reshape import summarize
-from vitalshift.sources.files import FILE_ID, FILE_TIME
 
 # The record types of the export format.
 HEART_RATE = "HKQuantityTypeIdentifierHeartRate"
@@ -19,78 +20,89 @@ LEAN_BODY_MASS = "HKQuantityTypeIdentifierLeanBodyMass"
 BODY_MASS_INDEX = "HKQuantityTypeIdentifierBodyMassIndex"
 BODY_TYPES = (BODY_MASS, BODY_FAT, LEAN_BODY_MASS, BODY_MASS_INDEX)
 
-_EXPORT_KEY = ["subject_id", "export_id", "exported_at"]
-_RECORD = """_type string, _sourceName string, _unit string, _creationDate string, _startDate string, _endDate string,
-    _value string"""
-_XML_OPTIONS = {"columnNameOfCorruptRecord": "parse_error", "ignoreSurroundingSpaces": "false", "valueTag": "text"}
-# The parser stops at the end of the root. Only comments and processing instructions may follow it.
-_TRAILING_CONTENT = r"(?s)</HealthData\s*>(?:\s|<!--.*?-->|<\?.*?\?>)*+."
-
-
-def parse_exports(exports: DataFrame, record_types: Sequence[str]) -> DataFrame:
-    """Parse each export into ``well_formed`` and the root's ``records`` of the wanted types."""
-    parsed = spread_if_small(exports, "export_id").withColumns(
-        {
-            "document": F.from_xml("xml_text", f"Record array<struct<{_RECORD}>>, parse_error string", _XML_OPTIONS),
-            "overruns": F.col("xml_text").rlike(_TRAILING_CONTENT),
-        }
-    )
-    return parsed.select(
-        "subject_id",
-        "export_id",
-        "exported_at",
-        F.expr("document IS NOT NULL AND document.parse_error IS NULL AND NOT overruns AS well_formed"),
-        F.filter("document.Record", lambda record: record["_type"].isin(*record_types)).alias("records"),
-    )
+EXPORT_KEY = ["subject_id", "export_id", "exported_at"]
+NEWEST_EXPORT = ["exported_at DESC", "export_id DESC"]
 
+_ATTRIBUTES = ("type", "sourceName", "unit", "creationDate", "startDate", "endDate", "value")
+_PARSED = f"""subject_id bigint, export_id bigint, exported_at timestamp_ntz, well_formed boolean,
+    records array<struct<{", ".join(f"{name} string" for name in _ATTRIBUTES)}>>"""
 
-def parse_export_files(spark: SparkSession, folder: str, record_types: Sequence[str]) -> DataFrame:
-    """Like ``parse_exports``, for files ``subject_id=<id>/*.xml`` that may be too large for one cell.
+# The parser is fed this much of a document at a time, which bounds the records that a task holds.
+_CHUNK = 1 << 20
 
-    A file is streamed into one row per record, at whatever depth the record lies, and is dated by
-    its last modification.
-    """
 
-    def read(columns: str) -> DataFrameReader:
-        return spark.read.schema(f"{columns}, subject_id bigint").option("pathGlobFilter", "*.xml")
+def parse_exports(exports: DataFrame, record_types: Collection[str]) -> DataFrame:
+    """Parse each export's ``xml_text``, a string or bytes, into rows of the root's ``records`` of the wanted types.
 
-    file = ("subject_id", f"{FILE_ID} AS export_id", f"{FILE_TIME} AS exported_at")
-    elements = read(f"{_RECORD}, parse_error string").options(**_XML_OPTIONS).xml(folder, rowTag="Record")
-    records = elements.where(F.col("_type").isin(*record_types) | F.col("parse_error").isNotNull()).selectExpr(
-        *file, "parse_error IS NULL AS well_formed", "array(struct(* EXCEPT (parse_error, subject_id))) AS records"
-    )
-    # The XML reader ends quietly where a file is cut off, so the root's end tag is looked for apart.
-    tags = read("value string").text(folder, lineSep=">").selectExpr(*file, "value")
-    endings = summarize(tags, _EXPORT_KEY, "any(contains(value, '</HealthData')) AS well_formed")
-    return records.unionByName(endings, allowMissingColumns=True)
+    A large export gives many rows. Only its last one says whether it is ``well_formed``, for that takes
+    a parser that reads to the very end. Spark's own stops at the end of the root.
+    """
+    schema = StructType.fromDDL(_PARSED)
+    arrow_schema = to_arrow_schema(schema)
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, document in zip(batch.select(EXPORT_KEY).to_pylist(), batch["xml_text"]):
+                for records, well_formed in _read_document(document.as_py() or "", record_types):
+                    row = {**key, "well_formed": well_formed, "records": records}
+                    yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return spread_if_small(exports.select(*EXPORT_KEY, "xml_text"), "export_id").mapInArrow(parse, schema)
+
+
+def _read_document(document: str | bytes, record_types: Collection[str]) -> Iterator[tuple[list[dict], bool | None]]:
+    records, depth = [], 0
+
+    def enter(name: str, attributes: dict[str, str]) -> None:
+        nonlocal depth
+        depth += 1
+        if depth == 2 and name == "Record" and attributes.get("type") in record_types:
+            records.append(attributes)
+
+    def leave(_name: str) -> None:
+        nonlocal depth
+        depth -= 1
+
+    parser = expat.ParserCreate(namespace_separator="}")
+    parser.StartElementHandler, parser.EndElementHandler = enter, leave
+    try:
+        for start in range(0, len(document), _CHUNK):
+            if records:
+                yield records, None
+                records = []
+            parser.Parse(document[start : start + _CHUNK])
+        parser.Parse(b"", True)
+    except (expat.ExpatError, LookupError, ValueError):
+        yield [], False
+    else:
+        yield records, True
 
 
 def whole_exports(parsed: DataFrame) -> DataFrame:
-    """One row per export, which is ``well_formed`` if all of its parsed rows are."""
-    return summarize(parsed, _EXPORT_KEY, "every(well_formed) AS well_formed")
+    """One row per parsed export, saying whether it is ``well_formed``."""
+    return parsed.where("well_formed IS NOT NULL").drop("records")
 
 
 def newest_exports(parsed: DataFrame) -> DataFrame:
     """The ``export_id`` of each subject's newest well-formed export."""
-    usable = whole_exports(parsed).where("well_formed")
-    newest = first_per_key(usable, ["subject_id"], ["exported_at DESC", "export_id DESC"])
+    newest = first_per_key(whole_exports(parsed).where("well_formed"), ["subject_id"], NEWEST_EXPORT)
     return newest.select("subject_id", "export_id")
 
 
 def export_records(parsed: DataFrame, id_attributes: Sequence[str]) -> DataFrame:
     """One typed row per record. Records carry no id, so it is made of the named attributes."""
-    id_parts = ", ".join(f"coalesce(record._{attribute}, 'None')" for attribute in id_attributes)
+    id_parts = ", ".join(f"coalesce(record.{attribute}, 'None')" for attribute in id_attributes)
     records = parsed.selectExpr("subject_id", "export_id", "exported_at AS loaded_at", "explode(records) AS record")
     return records.selectExpr(
         "*",
         f"concat_ws('_', {id_parts}) AS id",
-        "record._type AS type",
-        "record._sourceName AS source",
-        f"{wall_clock('record._startDate')} AS start_date",
-        f"{wall_clock('record._endDate')} AS end_date",
-        f"{number('record._value')} AS value",
-        "record._unit AS unit",
-        f"{wall_clock('record._creationDate')} AS creation",
+        "record.type AS type",
+        "record.sourceName AS source",
+        f"{wall_clock('record.startDate')} AS start_date",
+        f"{wall_clock('record.endDate')} AS end_date",
+        f"{number('record.value')} AS value",
+        "record.unit AS unit",
+        f"{wall_clock('record.creationDate')} AS creation",
     )
 
 
@@ -108,6 +120,6 @@ def body_composition_rows(parsed: DataFrame) -> DataFrame:
 
 def _raw_json(identity: str, value_name: str) -> str:
     """The record's attributes as delivered, which keeps the offsets that the typed times drop."""
-    return f"""to_json(struct({identity}, source, record._startDate AS start_date, record._endDate AS end_date,
-        record._value AS {value_name}, unit, record._creationDate AS creation),
+    return f"""to_json(struct({identity}, source, record.startDate AS start_date, record.endDate AS end_date,
+        record.value AS {value_name}, unit, record.creationDate AS creation),
         map('ignoreNullFields', 'false')) AS raw_json"""

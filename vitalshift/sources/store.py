@@ -1,14 +1,14 @@
-"""Parquet tables and CSV exports that change all at once or not at all.
+"""Parquet tables that change all at once or not at all.
 
 Every write is one Spark job into a new numbered folder, a *commit*, which counts only once Spark
-has put its ``_SUCCESS`` marker there. No commit is ever changed or deleted, so a stopped job leaves
-the earlier contents intact on any file system. A table has one writer at a time.
+has put its ``_SUCCESS`` marker there. No commit's rows are ever changed or deleted, so a stopped job
+leaves the earlier contents intact on any file system. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,16 +17,14 @@ from vitalshift.operators.partitioning import keys_fit_broadcast
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
 from vitalshift.session import new_work_folder
+from vitalshift.sources.filesystem import Location, path_exists
+from vitalshift.sources.publishing import Export
+
+SUBJECT_BUCKETS = 16
 
 # The kinds of commit. That of a replacement goes on with the key columns, so readers need not know them.
 _SNAPSHOT, _APPEND, _REPLACE_BY = "snapshot", "append", "replace-by-"
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
-def _find(spark: SparkSession, pattern: str) -> list[str]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(status.getPath().toString() for status in matches or ())
+_BUCKET = f"int(pmod(xxhash64(bigint(subject_id)), {SUBJECT_BUCKETS})) AS bucket"
 
 
 def _number(folder: str) -> int:
@@ -37,17 +35,35 @@ def _kind(folder: str) -> str:
     return folder.rpartition("=")[2].partition("-")[2]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    return bool(_find(spark, path))
+def around_subjects(rows: DataFrame) -> str:
+    """A filter for ``Table.read`` that admits the subjects of ``rows``: their buckets, and their range in each."""
+    spans = summarize(rows.selectExpr("subject_id", _BUCKET), ["bucket"], "min(subject_id)", "max(subject_id)")
+    ranges = {bucket: f"subject_id BETWEEN {low} AND {high}" for bucket, low, high in spans.collect()}
+    if not ranges:
+        return "false"
+    return f"(bucket IS NULL OR bucket IN ({', '.join(map(str, ranges))})) AND ({' OR '.join(ranges.values())})"
 
 
 @dataclass
-class _Commits:
-    """The folders ``commit=<number>-<kind>`` under one path. A snapshot supersedes all before it."""
+class Table:
+    """The folders ``commit=<number>-<kind>`` under one path. A write costs as much as the change, not as the table.
+
+    ``key`` names the columns, never null, by which rows are replaced. If one key can hold very many
+    rows, ``spread_by`` names a column that varies among them. A ``bucketed`` table lies in one folder
+    per bucket of subjects, sorted by key, so that a few subjects can be read without the rest.
+
+    A snapshot supersedes all commits before it. The table is rewritten as one when the changes since
+    the last outweigh it and ``min_fold_bytes``, or number more than ``max_commits``.
+    """
 
     spark: SparkSession
     path: str
+    schema: str | None = None
+    key: Sequence[str] = ()
+    spread_by: str | None = None
+    bucketed: bool = False
+    min_fold_bytes: int = 64 << 20
+    max_commits: int = 1000
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -55,68 +71,32 @@ class _Commits:
 
     def current_folders(self) -> list[str]:
         """The newest complete snapshot and the complete commits after it."""
-        done = [marker.removesuffix("/_SUCCESS") for marker in _find(self.spark, f"{self.path}/commit=*/_SUCCESS")]
+        done = [marker.removesuffix("/_SUCCESS") for marker in self._find("commit=*/_SUCCESS")]
         return done[max((i for i, folder in enumerate(done) if _kind(folder) == _SNAPSHOT), default=0) :]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
         oldest_needed = min(self.current_folders(), default="")
-        return [folder for folder in _find(self.spark, f"{self.path}/commit=*") if folder < oldest_needed]
-
-    def _folders_to_read(self) -> list[str]:
-        if folders := self.current_folders():
-            return folders
-        raise FileNotFoundError(f"nothing is stored at {self.path}")
-
-    def _commit(self, writer: DataFrameWriter, kind: str) -> str:
-        number = max(map(_number, _find(self.spark, f"{self.path}/commit=*")), default=0) + 1
-        folder = f"{self.path}/commit={number:010d}-{kind}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("errorifexists").save(folder)
-        return folder
-
-
-class CsvExport(_Commits):
-    """A result for people and dashboards. Each export takes the place of the one before."""
-
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Export the rows with a header, nulls as empty fields, and return them as read back."""
-        self._commit(rows.write.format("csv").options(**_CSV_OPTIONS), _SNAPSHOT)
-        return self.read(rows.schema)
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current export; without a schema, all as text."""
-        return self.spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(self._folders_to_read(), schema)
-
-
-@dataclass
-class Table(_Commits):
-    """A Parquet table whose writes cost as much as the change, not as the table.
-
-    ``key`` names the columns, never null, by which rows are replaced. If one key can hold very many
-    rows, ``spread_by`` names a column that varies among them. After ``max_commits`` changes the
-    table is rewritten as one snapshot, which keeps reading cheap.
-    """
-
-    schema: str | None = None
-    key: Sequence[str] = ()
-    spread_by: str | None = None
-    max_commits: int = 100
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
-        folders = self._folders_to_read()
-        rows = self._scan(folders)
+        return [folder for folder in self._find("commit=*") if folder < oldest_needed]
+
+    def read(self, where: str = "true") -> DataFrame:
+        """The rows as of now, or those whose key meets ``where``. Later writes do not change the result."""
+        folders = self.current_folders()
+        if not folders:
+            raise FileNotFoundError(f"nothing is stored at {self.path}")
+        rows = self._scan(folders).where(where)
         if replacements := [folder for folder in folders if _kind(folder).startswith(_REPLACE_BY)]:
-            rows = self._without_replaced(rows, replacements)
+            key = _kind(replacements[0]).removeprefix(_REPLACE_BY).split("-")
+            rows = self._without_replaced(rows, self._scan(replacements).where(where), key)
         return self._live(rows)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like all writes, this returns the rows as stored."""
-        return self._write(self._conform(rows), _SNAPSHOT)
+        return self._write(self._conform(rows), _SNAPSHOT, self.bucketed)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without looking at keys."""
-        return self._write(self._conform(rows), _APPEND)
+        return self._change(self._conform(rows), _APPEND) if self.exists() else self.overwrite(rows)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of the stored rows with their keys, or with any of ``keys``."""
@@ -127,24 +107,35 @@ class Table(_Commits):
         change = self._conform(rows)
         if keys is not None:
             change = change.unionByName(keys.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
-        return self._write(change, _REPLACE_BY + "-".join(self.key))
+        return self._change(change, _REPLACE_BY + "-".join(self.key))
 
-    def upsert_best(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def upsert_best(self, rows: DataFrame, order: Sequence[str], where: str = "true") -> DataFrame:
         """Keep each key's first row, stored or new, under ``order``, such as ``["loaded_at DESC"]``.
 
         The outcome does not depend on the order of calls, and repeating a call changes nothing.
+        ``where`` limits what is read of the table and must admit the keys of ``rows``.
         """
         contenders = self._conform(rows).selectExpr("*", "true AS _new")
         if self.exists():
-            stored = self.read().selectExpr(*self.key, *(term.split()[0] for term in order), "false AS _new")
+            stored = self.read(where).selectExpr(*self.key, *(term.split()[0] for term in order), "false AS _new")
             rivals = stored.join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
             contenders = contenders.unionByName(rivals, allowMissingColumns=True)
         return self.replace(first_per_key(contenders, self.key, [*order, "_new"]).where("_new"))
 
-    def _without_replaced(self, rows: DataFrame, replacements: Sequence[str]) -> DataFrame:
+    def stamp(self, inputs: str) -> None:
+        """Note that the present contents were made from the ``inputs`` with this digest. Any write voids the note."""
+        Location(self.spark, f"{self.current_folders()[-1]}/_INPUTS-{inputs}").touch()
+
+    def has_stamp(self, inputs: str = "*") -> bool:
+        """Whether the present contents bear this stamp, or by default any."""
+        return any(path_exists(self.spark, f"{last}/_INPUTS-{inputs}") for last in self.current_folders()[-1:])
+
+    def _find(self, pattern: str) -> list[str]:
+        return Location(self.spark, f"{self.path}/{pattern}").matches()
+
+    def _without_replaced(self, rows: DataFrame, replacements: DataFrame, key: list[str]) -> DataFrame:
         """Drop the rows that are older than the last replacement of their key."""
-        key = _kind(replacements[0]).removeprefix(_REPLACE_BY).split("-")
-        newest = summarize(self._scan(replacements), key, "max(_commit) AS _newest")
+        newest = summarize(replacements, key, "max(_commit) AS _newest")
         if keys_fit_broadcast(newest):
             dated = rows.join(F.broadcast(newest), key, "left")
         elif self.spread_by:
@@ -162,17 +153,34 @@ class Table(_Commits):
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """All rows with their ``_commit``. A ``_cleared`` row only says that its key was replaced."""
-        self.schema = self.schema or self.spark.read.parquet(folders[0]).schema.toDDL()
-        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, commit string")
+        self.schema = self.schema or self.spark.read.parquet(folders[0]).drop("bucket").schema.toDDL()
+        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, commit string, bucket int")
         rows = reader.option("basePath", self.path).parquet(*folders)
         return rows.selectExpr("*", "bigint(substring_index(commit, '-', 1)) AS _commit")
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        written = self._live(self._scan([self._commit(rows.write.format("parquet"), kind)]))
-        if kind != _SNAPSHOT and len(self.current_folders()) > self.max_commits:
-            self.overwrite(self.read())
+    def _change(self, rows: DataFrame, kind: str) -> DataFrame:
+        """Commit a change in the layout of the snapshot before it, and fold the changes if that is due."""
+        has_buckets = path_exists(self.spark, f"{self.current_folders()[0]}/bucket=*")
+        written = self._write(rows, kind, has_buckets)
+        base, *changes = (Location(self.spark, folder).size() for folder in self.current_folders())
+        outgrown = sum(changes) > max(base, self.min_fold_bytes) or len(changes) >= self.max_commits
+        if outgrown or (self.bucketed and not has_buckets):
+            self._write(self.read(), _SNAPSHOT, self.bucketed or has_buckets)
         return written
 
+    def _write(self, rows: DataFrame, kind: str, bucketed: bool) -> DataFrame:
+        number = max(map(_number, self._find("commit=*")), default=0) + 1
+        folder = f"{self.path}/commit={number:010d}-{kind}"
+        writer = rows.write
+        if bucketed:
+            dealt = rows.selectExpr("*", _BUCKET).hint("rebalance", "bucket")
+            writer = dealt.sortWithinPartitions("bucket", *self.key).write.partitionBy("bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("errorifexists").parquet(folder)
+        if bucketed and kind == _SNAPSHOT and not path_exists(self.spark, f"{folder}/bucket=*"):
+            # Without rows Spark writes no bucket, but readers take the schema and the layout from one.
+            rows.limit(0).write.parquet(f"{folder}/bucket=0")
+        return self._live(self._scan([folder]))
+
 
 class Warehouse:
     """A folder of tables and exports. Without a path it is a new one in the session's shared folder."""
@@ -181,15 +189,13 @@ class Warehouse:
         self.spark = spark
         self.path = path or new_work_folder(spark)
 
-    def table(
-        self, name: str, schema: str | None = None, key: Sequence[str] = (), spread_by: str | None = None
-    ) -> Table:
+    def table(self, name: str, schema: str | None = None, key: Sequence[str] = (), bucketed: bool = False) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.path}/{name}", schema, key, spread_by)
+        return Table(self.spark, f"{self.path}/{name}", schema, key, bucketed=bucketed)
 
-    def export(self, name: str) -> CsvExport:
+    def export(self, name: str) -> Export:
         """The CSV export of that name."""
-        return CsvExport(self.spark, f"{self.path}/exports/{name}")
+        return Export(self.spark, f"{self.path}/exports", name)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

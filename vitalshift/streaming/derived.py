@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from vitalshift.operators.joins import lookup_join
-from vitalshift.operators.reshape import union_all
 from vitalshift.plans.daily import summary
 from vitalshift.plans.detection.signals import SIGNALS, online_alerts, packed_series
 from vitalshift.plans.staging import records
@@ -15,8 +14,8 @@ from vitalshift.plans.staging.tracks import activity_tracks, track_samples
 from vitalshift.plans.training.load import high_load_days
 from vitalshift.session import cached
 from vitalshift.sources.catalog import ACTIVITY_KEY, DAY_KEY, RECORD_KEY
-from vitalshift.sources.store import Table, Warehouse
-from vitalshift.streaming.flow import Flow, is_due
+from vitalshift.sources.store import Table, Warehouse, around_subjects
+from vitalshift.streaming.flow import Flow, is_due, merge_feeds, split_feeds
 from vitalshift.streaming.records import NEWEST
 
 log = logging.getLogger(__name__)
@@ -32,9 +31,9 @@ def _touched(batch: DataFrame, result: Table) -> Iterator[DataFrame]:
         yield keys
 
 
-def _touched_rows(table: Table, touched: DataFrame) -> DataFrame:
+def _touched_rows(table: Table, touched: DataFrame, where: str) -> DataFrame:
     """The stored rows in the touched scopes. The last key column tells a scope's rows apart."""
-    return lookup_join(table.read(), touched, touched.columns, "left_semi", spread_by=table.key[-1])
+    return lookup_join(table.read(where), touched, touched.columns, "left_semi", spread_by=table.key[-1])
 
 
 def _recomputed(
@@ -50,13 +49,14 @@ def _recomputed(
 
     Replacing whole scopes is what withdraws results that a correction has made wrong.
     """
-    inputs = warehouse.table(f"{name}_inputs", key=key)
+    inputs = warehouse.table(f"{name}_inputs", key=key, bucketed=True)
     result = warehouse.table(name, key=scope)
 
     def apply(batch: DataFrame) -> None:
-        inputs.upsert_best(stage(batch), NEWEST)
+        where = around_subjects(batch)
+        inputs.upsert_best(stage(batch), NEWEST, where)
         with _touched(batch, result) as touched:
-            result.replace(derive(_touched_rows(inputs, touched)), keys=touched)
+            result.replace(derive(_touched_rows(inputs, touched, where)), keys=touched)
 
     return Flow(name, warehouse, stream, apply, result.read)
 
@@ -107,10 +107,10 @@ def daily_summary(
     """
     name = "live_daily_summary"
     mart = warehouse.table(name, key=_SUBJECT)
-    sleep = warehouse.table(f"{name}_sleep", key=RECORD_KEY)
-    heart = warehouse.table(f"{name}_heart", key=DAY_KEY)
-    body = warehouse.table(f"{name}_body", key=["subject_id", "measurement_type", "activity_date"])
-    workouts = warehouse.table(f"{name}_workouts", key=RECORD_KEY)
+    sleep = warehouse.table(f"{name}_sleep", key=RECORD_KEY, bucketed=True)
+    heart = warehouse.table(f"{name}_heart", key=DAY_KEY, bucketed=True)
+    body = warehouse.table(f"{name}_body", key=["subject_id", "measurement_type", "activity_date"], bucketed=True)
+    workouts = warehouse.table(f"{name}_workouts", key=RECORD_KEY, bucketed=True)
 
     sleep_fields = summary.sleep_fields_for(summary.SUMMARY_NIGHT_COLUMNS)
     body_columns = ("subject_id", "measurement_type", "start_time", "value")
@@ -120,26 +120,25 @@ def daily_summary(
         "body": records.body_measurements(raw_body_composition).select(*body_columns),
         "workouts": raw_activities,
     }
-    merged = union_all(rows.selectExpr(*_SUBJECT, f"struct(*) AS {feed}") for feed, rows in feeds.items())
 
     def apply(batch: DataFrame) -> None:
-        arrived = {feed: batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in feeds}
+        arrived, where = split_feeds(batch, feeds), around_subjects(batch)
         if is_due(sleep, arrived["sleep"]):
-            sleep.upsert_best(records.sleep_records(arrived["sleep"], sleep_fields), NEWEST)
+            sleep.upsert_best(records.sleep_records(arrived["sleep"], sleep_fields), NEWEST, where)
         if is_due(heart, arrived["heart"]):
             heart.replace(arrived["heart"])
         if is_due(body, arrived["body"]):
-            body.upsert_best(summary.with_local_day(arrived["body"]).dropna(), ["start_time DESC", "value DESC"])
+            body.upsert_best(summary.with_local_day(arrived["body"]).dropna(), ["start_time DESC", "value DESC"], where)
         if is_due(workouts, arrived["workouts"]):
-            workouts.upsert_best(records.activity_records(arrived["workouts"]), NEWEST)
+            workouts.upsert_best(records.activity_records(arrived["workouts"]), NEWEST, where)
 
         with _touched(batch, mart) as touched:
             rebuilt = summary.health_summary(
-                summary.main_sleep(_touched_rows(sleep, touched), summary.SUMMARY_NIGHT_COLUMNS),
-                _touched_rows(heart, touched),
-                summary.body_by_day(_touched_rows(body, touched).drop("activity_date")),
-                summary.workouts_by_day(_touched_rows(workouts, touched)),
+                summary.main_sleep(_touched_rows(sleep, touched, where), summary.SUMMARY_NIGHT_COLUMNS),
+                _touched_rows(heart, touched, where),
+                summary.body_by_day(_touched_rows(body, touched, where).drop("activity_date")),
+                summary.workouts_by_day(_touched_rows(workouts, touched, where)),
             )
             mart.replace(rebuilt, keys=touched)
 
-    return Flow(name, warehouse, merged, apply, mart.read)
+    return Flow(name, warehouse, merge_feeds(feeds), apply, mart.read)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from vitalshift.plans.daily.summary import heart_rate_by_day
-from vitalshift.plans.runs.watch import nearest_readings
+from vitalshift.plans.runs.watch import nearest_readings, targets_near
 from vitalshift.plans.staging.records import heart_rate_readings
-from vitalshift.session import materialize
 from vitalshift.sources.catalog import DAY_KEY, SAMPLE_KEY
-from vitalshift.sources.store import Warehouse
+from vitalshift.sources.store import Table, Warehouse, around_subjects
 from vitalshift.streaming.flow import Flow
 
 
@@ -18,13 +17,17 @@ def daily_heart_rate(raw_heart_rate: DataFrame, warehouse: Warehouse) -> Flow:
     return Flow("live_daily_heart_rate", warehouse, days, table.replace, table.read)
 
 
-def backfill(raw_heart_rate: DataFrame, targets: DataFrame, warehouse: Warehouse) -> Flow:
-    """Keep the best reading so far for each of the fixed ``targets``; earlier readings are not needed again."""
-    table = warehouse.table("live_heart_rate_backfill", key=SAMPLE_KEY)
-    targets = materialize(targets)
+def backfill(raw_heart_rate: DataFrame, targets: Table, warehouse: Warehouse) -> Flow:
+    """Keep the best reading so far for each of the stored ``targets``; earlier readings are not needed again.
+
+    A batch meets only the targets of its own devices and days.
+    """
+    table = warehouse.table("live_heart_rate_backfill", key=SAMPLE_KEY, bucketed=True)
 
     def apply(readings: DataFrame) -> None:
-        table.upsert_best(nearest_readings(targets, readings), ["backfill_gap_sec", "reading_time", "heartrate"])
+        where = around_subjects(readings)
+        matches = nearest_readings(targets_near(targets.read(where), readings), readings)
+        table.upsert_best(matches, ["backfill_gap_sec", "reading_time", "heartrate"], where)
 
     readings = heart_rate_readings(raw_heart_rate).select("subject_id", "source", "start_time", "heart_rate")
     return Flow("live_heart_rate_backfill", warehouse, readings, apply, table.read)

@@ -10,33 +10,37 @@ from vitalshift.operators.reshape import union_all
 from vitalshift.plans.ingest.outcomes import page_outcomes
 from vitalshift.sources import pages
 from vitalshift.sources.catalog import RECORD_KEY, SCHEMAS
-from vitalshift.sources.store import Warehouse
+from vitalshift.sources.store import Warehouse, around_subjects
 from vitalshift.streaming.flow import Flow, is_due
 
 NEWEST = ["loaded_at DESC"]
-ENDPOINT_TABLES = {pages.SLEEP: "raw_sleep", pages.READINESS: "raw_readiness", pages.ACTIVITIES: "raw_activities"}
 
 
 def current_sleep(raw_sleep: DataFrame, warehouse: Warehouse) -> Flow:
     """Keep the most recently loaded version of each sleep record."""
-    table = warehouse.table("live_sleep", SCHEMAS["raw_sleep"], RECORD_KEY)
-    return Flow("live_sleep", warehouse, raw_sleep, lambda batch: table.upsert_best(batch, NEWEST), table.read)
+    table = warehouse.table("live_sleep", SCHEMAS["raw_sleep"], RECORD_KEY, bucketed=True)
+
+    def apply(batch: DataFrame) -> None:
+        table.upsert_best(batch, NEWEST, around_subjects(batch))
+
+    return Flow("live_sleep", warehouse, raw_sleep, apply, table.read)
 
 
 def landed_records(api_pages: DataFrame, warehouse: Warehouse) -> Flow:
-    """Keep the last delivery of each record in one raw table per endpoint, and a report on every page."""
+    """Keep the last delivery of each record in the raw tables that the models read, and a report on every page."""
     tables = {
-        endpoint: warehouse.table(f"live_{name}", f"{SCHEMAS[name]}, page_id bigint, position bigint", RECORD_KEY)
-        for endpoint, name in ENDPOINT_TABLES.items()
+        endpoint: warehouse.table(name, f"{SCHEMAS[name]}, page_id bigint, position bigint", RECORD_KEY, bucketed=True)
+        for endpoint, name in pages.ENDPOINT_TABLES.items()
     }
     report = warehouse.table("live_pages_load_report", key=["source_id"])
 
     def apply(records: DataFrame) -> None:
-        report.replace(page_outcomes(records))
+        report.replace(page_outcomes(records).drop("delivered"))
+        where = around_subjects(records)
         for endpoint, table in tables.items():
             arrived = records.where(f"problem IS NULL AND endpoint = '{endpoint}'")
             if is_due(table, arrived):
-                table.upsert_best(arrived, pages.LAST_DELIVERY)
+                table.upsert_best(arrived, pages.LAST_DELIVERY, where)
 
     def read() -> DataFrame:
         columns = [*RECORD_KEY, "page_id", "position", "raw_json", "loaded_at"]

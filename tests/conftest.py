@@ -26,16 +26,22 @@ def spark():
     session.stop()
 
 
+def generated_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables of 120 subjects."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Generated tables of 12 subjects."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,7 @@ from vitalshift.llm.arrays import flatten
 from vitalshift.llm.components import connected_components, smallest_reachable
 from vitalshift.llm.hnsw import DEGREE, Hnsw
 from vitalshift.llm.skew import look_up, with_totals
+from vitalshift.operators.partitioning import shuffle_partitions
 from vitalshift.session import materialize
 
 THRESHOLD = 0.95
@@ -100,7 +101,7 @@ def _with_copies(embeddings: DataFrame) -> DataFrame:
 
 def _one_task_each(rows: DataFrame, number: str, count: int):
     """Group by a ``number`` below ``count`` and by length. The groups are dealt out in turn, as each is much work."""
-    tasks = min(count, max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * MIN_SHARDS))
+    tasks = min(count, max(shuffle_partitions(rows), 4 * MIN_SHARDS))
     placed = rows.selectExpr("*", f"int({number} % {tasks}) AS task", "size(vector) AS length")
     return placed.repartitionById(tasks, "task").groupBy("task", number, "length")
 

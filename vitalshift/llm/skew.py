@@ -10,13 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalshift.operators.partitioning import shuffle_partitions
+
 SALT = "_salt"
 
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
     """Add the column ``SALT``, which depends on column ``spread_by`` alone."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

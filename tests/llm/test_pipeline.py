@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.compare import grouped, rows, tuples
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, edited, library_ids, near_duplicate_groups, unpack
+from vitalshift.llm.line_dedup import dedup_lines
 
 
 @pytest.fixture
@@ -36,7 +37,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path,
     assert all(stage.schema.names == docs.schema.names for stage in stages)
     assert all(after.keys() <= before.keys() for before, after in pairwise([identified, passed, cleaned, unique]))
     assert 2000 not in identified and len(passed) < len(identified) and len(good - passed.keys()) < 0.1 * len(good)
-    assert cleaned.keys() == passed.keys() and sum(map(len, cleaned.values())) < sum(map(len, passed.values()))
+    shortened = dict(tuples(dedup_lines(spark.createDataFrame(stages[1])), "doc_id", "text"))
+    assert passed != cleaned == {doc_id: text for doc_id, text in shortened.items() if text.strip()}
     assert all(len(text) == n_chars for text, n_chars in tuples(stages[2], "text", "n_chars"))
     del cleaned[None]
     assert 1001 in cleaned and 1001 not in unique and len(stages[3]) == len(unique)

@@ -29,9 +29,16 @@ def dedup_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: in
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", "text")
 
 
-def drop_common_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with the ``text`` of ``dedup_lines``. All other columns pass through, whatever their names."""
+def drop_common_lines(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS, keep_blank: bool = True
+) -> DataFrame:
+    """``docs`` with the ``text`` of ``dedup_lines``. All other columns pass through, whatever their names.
+
+    Without ``keep_blank``, rows that are left with nothing but white space go.
+    """
     cleaned = _cleaned(docs, min_length, min_documents)
+    if not keep_blank:
+        cleaned = cleaned.where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
     return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 

@@ -37,9 +37,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out of each text the lines that an earlier document has too, and count ``n_chars`` anew.
 
-    Every row stays. A text that is null or loses all its lines becomes empty.
+    A document that is left without a word goes, as it would add only an end id to the training data.
     """
-    cleaned = drop_common_lines(docs)
+    cleaned = drop_common_lines(docs, keep_blank=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 

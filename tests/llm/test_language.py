@@ -44,7 +44,7 @@ def test_predictions_read_the_whole_text(spark, model):
     assert "Exchange" not in physical_plan(found)
 
 
-def test_a_tie_goes_to_the_first_name_and_is_rejected(spark, model):
+def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, model):
     twins = LanguageModel({"a1": model.dictionaries["aa"], **model.dictionaries})
     docs = with_clashes(documents(spark, [speech(99, 60, lang) for lang in ("aa", "bb", "bb")], [0, 1, 1]))
     assert tuples(identify_languages(docs, twins).where(~F.col("accepted")), "lang_pred", "score") == [("a1", 0.0)]

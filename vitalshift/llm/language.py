@@ -1,6 +1,6 @@
 """Language identification by compression: a text shrinks most under a dictionary of its own language."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,14 +15,14 @@ from vitalshift.llm.workers import WorkerCopy
 
 UNDETERMINED = "und"
 
-SAMPLE_DOCUMENTS = 512
-EXCERPT_CHARS = 256
+SAMPLE_DOCUMENTS = 256
+EXCERPT_CHARS = 1024
 MAX_MODEL_CHARS = 32 << 20
 MIN_MARGIN = 0.01
 
 # A long text is compressed in blocks. Otherwise it would soon refer to itself rather than to the dictionary.
 _BLOCK_BYTES = 4096
-_LEVEL = 3
+_LEVEL = 5
 
 # ASCII digits, punctuation and layout say little about a language, and junk is full of them.
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
@@ -32,7 +32,7 @@ _PREDICTION = "lang_pred string, score double, margin double, accepted boolean"
 
 @dataclass
 class LanguageModel:
-    """One Zstandard raw-content dictionary per language."""
+    """One Zstandard raw-content dictionary per language, the most common language first."""
 
     dictionaries: dict[str, bytes]
 
@@ -49,7 +49,7 @@ class LanguageModel:
         A dictionary holds one excerpt of ``excerpt_chars`` from each of up to ``sample_documents``
         distinct texts, all chosen by hash. With so many languages that the dictionaries would exceed
         ``max_model_chars`` together, each gets fewer excerpts, which bounds what is collected and
-        broadcast. Rows without ``lang`` or without a letter teach nothing, and copies count once.
+        broadcast. Rows without ``lang`` or without a letter teach nothing.
         """
         labelled = docs.select("lang", whole_text().alias("text")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
         drawn = labelled.withColumn("draw", F.xxhash64("text"))
@@ -57,18 +57,19 @@ class LanguageModel:
         excerpts = drawn.select("lang", "draw", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt"))
         # Each of a language's places goes to the text with the least draw, which tasks settle before the shuffle.
         places = excerpts.groupBy("lang", F.pmod(F.xxhash64("draw"), F.lit(sample_documents)).alias("place"))
-        sample = places.agg(F.min_by("excerpt", "draw").alias("excerpt"))
+        sample = places.agg(F.min_by("excerpt", "draw").alias("excerpt"), F.count("*").alias("texts"))
         ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
-        parts = defaultdict(list)
+        parts, texts = defaultdict(list), Counter()
         for row in ranked.orderBy("rank", "lang").limit(max_model_chars // excerpt_chars).collect():
             parts[row.lang].append(row.excerpt)
-        return cls({lang: _words(" ".join(parts[lang])) for lang in sorted(parts)})
+            texts[row.lang] += row.texts
+        return cls({lang: _words(" ".join(parts[lang])) for lang, _ in texts.most_common()})
 
     def predict(self, text: Column | str = "text", min_margin: float = MIN_MARGIN) -> Column:
         """A struct of ``lang_pred``, ``score``, ``margin`` and ``accepted`` for each whole text.
 
         ``lang_pred`` is the language under whose dictionary the lower-cased words are smallest, the
-        first by name in a tie. ``margin`` is the share by which it beats the runner-up, or compression
+        more common in a tie. ``margin`` is the share by which it beats the runner-up, or compression
         without a dictionary if only one language is known. A text is ``accepted`` from ``min_margin``,
         where ``score``, which rises from 0 towards 1 with the margin, is one half. A text that is null
         or has no letter is ``und`` with score 0 and is not accepted, as are all if nothing was learned.
@@ -96,7 +97,7 @@ class LanguageModel:
         data = _words(text)
         blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
         sizes = [sum(map(len, map(compressor.compress, blocks))) for compressor in self._compressors]
-        smallest, language = min(zip(sizes, self.dictionaries))
+        smallest, language = min(zip(sizes, self.dictionaries), key=lambda entry: entry[0])
         return language, 1 - smallest / sorted(sizes)[1]
 
     @cached_property

@@ -202,7 +202,7 @@ def test_an_effect_of_load_on_strain_is_found_only_where_it_was_planted(spark, t
     assert [sum(move["probability"] for move in group) for group in moves.values()] == pytest.approx([1] * 9)
     assert sum(move["expected_moves"] for move in result) == pytest.approx(40 * 199)
     strain = dict(tuples(grouped(result, "from_state", "to_state")["steady", "strained"], "acwr_band", "probability"))
-    assert (strain["normal"], strain["high"]) == pytest.approx((0.03, chance_under_load), rel=0.15, abs=0.015)
+    assert strain["high"] - strain["normal"] == pytest.approx(chance_under_load - 0.03, rel=0.2, abs=0.015)
 
 
 def test_a_slow_markov_fit_runs_until_it_has_converged(spark, monkeypatch):

@@ -33,17 +33,17 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """``node`` and ``component``, the smallest node reachable, for every end of ``links`` (two id columns).
 
     Links of a node to itself are ignored. No task holds much more than ``links_per_task`` links: a
-    larger graph is contracted in rounds, each of which removes a constant share of its nodes, until
-    what is left is that small. Every round is checkpointed.
+    larger graph is contracted in steps, each of which removes a constant share of its nodes, until
+    what is left is that small. Every step is checkpointed.
     """
     merge = partial(_stars, limit=links_per_task)
     links = materialize(links.toDF("node", "other").where("node != other"))
-    rounds = []
+    steps = []
     while links.count() > links_per_task:
-        groups, links = _contract(materialize(links.mapInArrow(merge, _LINKS).where("node != other")), len(rounds))
-        rounds.append(groups)
+        groups, links = _contract(materialize(links.mapInArrow(merge, _LINKS).where("node != other")), len(steps))
+        steps.append(groups)
     labels = links.repartition(1).mapInArrow(merge, _LINKS).toDF("node", "component")
-    for groups in reversed(rounds):
+    for groups in reversed(steps):
         known = look_up(groups, labels.toDF("leader", "label"), "leader", "node", "left")
         named = materialize(known.selectExpr("node", "coalesce(label, leader) AS label"))
         labels = with_totals(named, "label", "node", {"component": ("min", "node")}).select("node", "component")

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from vitalshift.plans.lineage import BOUNDARY_SETTING, DETECTED, HAND_KEPT
 from vitalshift.registry import JOBS
@@ -16,14 +16,15 @@ JOB_OPTIONS = {
     "select": {"nargs": "+", "metavar": "MODEL", "help": "models or layers (staging, marts); default: all"},
     "skip_exports": {"action": "store_true", "help": "leave out the two loads of phone exports"},
     "files_per_batch": {"type": int, "help": "the most files of a feed in one batch; default: all that are new"},
+    "tokenizer_dir": {"help": "folder with the vocabulary files; default: TOKENIZER_DIR"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser, with help taken from the jobs' docstrings."""
-    parser = argparse.ArgumentParser(prog="vitalshift", description="Run a telemetry job on Spark.")
+    parser = argparse.ArgumentParser(prog="vitalshift", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -37,10 +38,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
-    job, master, save = JOBS[options.pop("job")], options.pop("master"), options.pop("save")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, master, save = jobs[options.pop("job")], options.pop("master"), options.pop("save")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if boundaries := options.pop("boundaries"):
         settings[BOUNDARY_SETTING] = boundaries

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,15 @@ from vitalshift.plans.staging import jobs as staging
 from vitalshift.plans.training import jobs as training
 from vitalshift.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (refresh, ingest, staging, daily, runs, dashboard, detection, training, cohorts, learning, streaming)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(refresh, ingest, staging, daily, runs, dashboard, detection, training, cohorts, learning, streaming)

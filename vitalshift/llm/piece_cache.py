@@ -1,28 +1,27 @@
 """Remembering the token ids of pieces of text, in arrays that answer for a whole block at once."""
 
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vitalshift.llm.arrays import binary_array, bounds_of, mix, ranges
+from vitalshift.llm.arrays import binary_array, bounds_of, flatten, mix, ranges
 from vitalshift.llm.text import leading_bytes
 
 _KEY_BYTES = 23
 
 
 class PieceCache:
-    """Encodes slices of text, asking ``encode_piece`` only about those that it has not met before.
+    """Encodes slices of text, asking ``encode_pieces`` only about those that it has not met before.
 
     A piece of up to 23 bytes is its own key in a table with two possible slots per key, so a hit is
     never a guess. A longer piece is encoded once per block. With the default size the cache takes
     about 100 MB; when it is full it starts afresh.
     """
 
-    def __init__(self, encode_piece: Callable[[bytes], list[int]], slots: int = 1 << 21):
-        self._encode_piece = encode_piece
+    def __init__(self, encode_pieces: Callable[[pa.BinaryArray], pa.ListArray], slots: int = 1 << 21):
+        self._encode_pieces = encode_pieces
         # A row is the key and then the place and the number of its ids.
         self._table = np.zeros((slots, 4), np.uint64)
         self._ids = np.empty(0, np.int32)
@@ -51,10 +50,9 @@ class PieceCache:
             new = new[np.flatnonzero(differences[:, 0] | differences[:, 1] | differences[:, 2])]
         starts, counts = places >> 16, places & 0xFFFF
 
-        encoded = list(map(self._encode_piece, pieces.take(new).to_numpy(zero_copy_only=False)))
-        counts[new] = list(map(len, encoded))
-        starts[new] = len(self._ids) + bounds_of(counts[new])[:-1]
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.int32)])
+        ids, bounds = flatten(self._encode_pieces(pieces.take(new)))
+        starts[new], counts[new] = len(self._ids) + bounds[:-1], np.diff(bounds)
+        self._ids = np.concatenate([self._ids, ids])
         new = new[sizes[new] <= _KEY_BYTES]
         slots = np.where(self._table[first[new], 2] == 0, first[new], second[new])
         self._table[slots] = np.column_stack([keys[new], (starts[new] << 16 | counts[new]).astype(np.uint64)])

@@ -5,6 +5,7 @@ import string
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -73,8 +74,8 @@ def word_cuts(block: TextBlock) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def piece_encoder(tokenizer: Tokenizer) -> Callable[[bytes], list[int]]:
-    """The tokenizer as a function of the text between two cuts.
+def piece_encoder(tokenizer: Tokenizer) -> Callable[[pa.BinaryArray], pa.ListArray]:
+    """The tokenizer as a function of the texts between cuts.
 
     A plain Latin word needs no normaliser and no splitter, which cost twice as much as the merges,
     so it goes straight to the tokenizer's model. That keeps no cache, as no word comes twice.
@@ -91,4 +92,4 @@ def piece_encoder(tokenizer: Tokenizer) -> Callable[[bytes], list[int]]:
         spelled = (word.lower().encode() if normalised else piece).decode("latin-1").translate(_SPELLING)
         return [token.id for token in model.tokenize(spelled)]
 
-    return encode
+    return lambda pieces: pa.array(list(map(encode, pieces.to_numpy(zero_copy_only=False))), pa.list_(pa.int32()))

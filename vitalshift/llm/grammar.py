@@ -35,24 +35,26 @@ class Grammar:
         rules, sizes = [np.empty((0, 2), np.int32)], np.ones(terminals, np.int32)
         live = np.ones(len(sequence), bool)
         while True:
-            places, pairs, uses = _frequent_pairs(sequence, _without_overlaps(sequence, live), len(sizes), min_uses)
+            shadowed = _overlapping_pairs(sequence)
+            live[shadowed] = False
+            places, pairs, uses = _frequent_pairs(sequence, np.flatnonzero(live[:-1]), len(sizes), min_uses)
             if not len(places):
                 return cls(terminals, np.concatenate(rules), sizes[terminals:], sequence)
             priority = np.zeros(len(sequence) + 1, np.int32)
-            priority[places] = own = (np.argsort(np.argsort(uses, kind="stable")).astype(np.int32) + 1)[pairs]
-            wins = np.flatnonzero((own > priority[places - 1]) & (own > priority[places + 1]))
-            places, pairs = places[wins], pairs[wins]
-            adopted = np.bincount(pairs, minlength=len(uses)) >= min_uses
-            places, numbers = places[adopted[pairs]], (np.cumsum(adopted) - 1)[pairs[adopted[pairs]]]
-            examples = places[np.flatnonzero(np.diff(numbers, prepend=-1))]
-            rules.append(np.stack([sequence[examples], sequence[examples + 1]], axis=1))
+            priority[places] = np.repeat(_ranks(uses), uses)
             live = priority[:-1] > 0
-            live[:-1] |= sequence[:-1] == sequence[1:]
-            live[places - 1] = True
+            peaks = priority[:-1] > np.maximum(priority[1:], np.roll(priority, 1)[:-1])
+            wins = np.flatnonzero(peaks.take(places))
+            adopted = np.bincount(pairs.take(wins), minlength=len(uses)) >= min_uses
+            wins = wins[adopted.take(pairs.take(wins))]
+            places, numbers = places.take(wins), (np.cumsum(adopted, dtype=np.int32) - 1).take(pairs.take(wins))
+            examples = places[np.diff(numbers, prepend=-1) > 0]
+            rules.append(np.stack([sequence[examples], sequence[examples + 1]], axis=1))
+            live[shadowed] = live[places - 1] = True
             sequence[places] = len(sizes) + numbers
-            sequence[places + 1] = -1
             sizes = np.concatenate([sizes, sizes[rules[-1]].sum(axis=1, dtype=np.int32)])
-            remaining = np.flatnonzero(sequence >= 0)
+            remaining = np.ones(len(sequence), bool)
+            remaining[1:][places] = False
             sequence, live = sequence[remaining], live[remaining]
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
@@ -75,25 +77,33 @@ class Grammar:
         return ids
 
 
-def _without_overlaps(sequence: np.ndarray, live: np.ndarray) -> np.ndarray:
-    """The places of the ``live`` pairs; in a run of one symbol, only every second one."""
+def _overlapping_pairs(sequence: np.ndarray) -> np.ndarray:
+    """The places of every second pair in the runs of one symbol."""
     doubles = np.flatnonzero(sequence[:-1] == sequence[1:])
     run_starts = np.maximum.accumulate(np.where(np.diff(doubles, prepend=-2) > 1, doubles, 0))
-    counted = live[:-1].copy()
-    counted[doubles[(doubles - run_starts) % 2 == 1]] = False
-    return np.flatnonzero(counted)
+    return doubles[(doubles - run_starts) % 2 == 1]
+
+
+def _ranks(uses: np.ndarray) -> np.ndarray:
+    """Distinct numbers from 1 that rise with ``uses``."""
+    ranks = np.empty(len(uses), np.int32)
+    ranks[np.argsort(uses * len(uses) + np.arange(len(uses)))] = np.arange(1, len(uses) + 1)
+    return ranks
 
 
 def _frequent_pairs(
     sequence: np.ndarray, places: np.ndarray, symbols: int, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Those ``places`` whose pair is frequent, sorted by pair; the number of that pair; each pair's count."""
-    keys = sequence[places].astype(np.int64) * symbols + sequence[1:][places]
+    keys = np.multiply(sequence.take(places), symbols, dtype=np.int64) + sequence[1:].take(places)
     shift = len(sequence).bit_length()
     if symbols**2 << shift < 1 << 63:
         # Sorting values is several times faster than sorting indices.
-        packed = np.sort(keys << shift | places)
-        keys, places = packed >> shift, packed & ((1 << shift) - 1)
+        keys <<= shift
+        keys |= places
+        keys.sort()
+        places = keys & ((1 << shift) - 1)
+        keys >>= shift
     else:
         order = np.argsort(keys, kind="stable")
         keys, places = keys[order], places[order]

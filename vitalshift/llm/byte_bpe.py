@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalshift.llm.arrays import binary_array, bounds_of, list_array, portions
-from vitalshift.llm.merging import SHORT_PIECE, MergeTable
+from vitalshift.llm.merging import SHORT_PIECE, MergeTable, with_the_rest
 from vitalshift.llm.piece_cache import PieceCache
 from vitalshift.llm.pretokenize import Pretokenizer
 from vitalshift.llm.text import BLOCK_BYTES, TextBlock, small_batches, whole_text
@@ -75,10 +75,7 @@ class ByteBpe:
     def _merge_all(self, pieces: pa.BinaryArray) -> pa.ListArray:
         texts = pieces.to_numpy(zero_copy_only=False)
         short = np.array([len(piece) <= SHORT_PIECE and piece not in self.ranks for piece in texts], bool)
-        together = self._merge_table.merge(texts[short])
-        singly = pa.array(list(map(self.merge, texts[~short])), together.type)
-        places = np.where(short, np.cumsum(short), len(together) + np.cumsum(~short)) - 1
-        return pa.concat_arrays([together, singly]).take(places)
+        return with_the_rest(self._merge_table.merge(texts[short]), short, pieces, self.merge)
 
     @cached_property
     def _pretokenizer(self) -> Pretokenizer:
@@ -92,12 +89,12 @@ class ByteBpe:
     def _merge_table(self) -> MergeTable:
         rank_of = self.ranks.get
         splits = (
-            (rank_of(token[:cut]), rank_of(token[cut:]), rank)
+            (rank_of(token[:cut]), rank_of(token[cut:]), rank, rank)
             for token, rank in self.ranks.items()
             for cut in range(1, len(token))
         )
         byte_ids = [rank_of(bytes([byte])) for byte in range(256)]
-        return MergeTable([split for split in splits if None not in split], byte_ids)
+        return MergeTable([split for split in splits if None not in split], byte_ids, byte_ids)
 
     @cached_property
     def _tokens(self) -> pa.BinaryArray:

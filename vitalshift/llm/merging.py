@@ -1,6 +1,6 @@
 """BPE merges of many short pieces at once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,13 +15,18 @@ _NEVER = np.iinfo(np.int32).max
 
 
 class MergeTable:
-    """``merges`` are rows of a left id, a right id, and the id, or rank, that they form. ``byte_ids`` are the bytes'."""
+    """``merges`` are rows of a left id, a right id, the id that they form, and its rank.
 
-    def __init__(self, merges: Sequence[Sequence[int]], byte_ids: Sequence[int]):
-        left, right, ranks = np.array(merges, np.int64).reshape(-1, 3).T
+    ``byte_ids`` has the id of each byte, and ``final_ids`` that of the same byte at the end of a piece.
+    """
+
+    def __init__(self, merges: Sequence[Sequence[int]], byte_ids: Sequence[int], final_ids: Sequence[int]):
+        left, right, formed, ranks = np.array(merges, np.int64).reshape(-1, 4).T
         self._pairs = pd.Index(left * _NEVER + right)
         self._ranks = np.append(ranks, _NEVER).astype(np.int32)
-        self._byte_ids = np.array(byte_ids, np.int32)
+        self._formed = np.zeros(ranks.max(initial=0) + 1, np.int32)
+        self._formed[ranks] = formed
+        self._byte_ids, self._final_ids = np.array(byte_ids, np.int32), np.array(final_ids, np.int32)
 
     def merge(self, pieces: Sequence[bytes]) -> pa.ListArray:
         """The ids of each non-empty piece. In every step, each joins its pair of lowest rank, leftmost first."""
@@ -31,15 +36,16 @@ class MergeTable:
         cells = ranges(rows * width, sizes)
         ids, ranks = np.full(len(rows) * width, -1, np.int32), np.full(len(rows) * width, _NEVER, np.int32)
         ids[cells] = self._byte_ids[data]
+        ids[rows * width + sizes - 1] = self._final_ids[data[np.cumsum(sizes) - 1]]
         ranks[cells] = self._rank(ids[cells], ids[cells + 1])
-        following, preceding = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        following, preceding = (np.arange(step, len(ids) + step, dtype=np.int32) for step in (1, -1))
         while len(rows):
             left = rows * width + ranks.reshape(-1, width).take(rows, axis=0).argmin(axis=1)
             left = left[ranks[left] < _NEVER]
             rows, before, right = left // width, preceding[left], following[left]
             after = following[left] = following[right]
             preceding[after] = left
-            ids[left], ids[right], ranks[right] = ranks[left], -1, _NEVER
+            ids[left], ids[right], ranks[right] = self._formed[ranks[left]], -1, _NEVER
             changed = np.concatenate([before, left])
             ranks[changed] = self._rank(ids[changed], ids[np.concatenate([left, after])])
         kept = np.flatnonzero(ids >= 0)
@@ -47,3 +53,12 @@ class MergeTable:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._ranks[self._pairs.get_indexer(left.astype(np.int64) * _NEVER + right)]
+
+
+def with_the_rest(
+    merged: pa.ListArray, chosen: np.ndarray, pieces: pa.Array, encode_piece: Callable[..., list[int]]
+) -> pa.ListArray:
+    """The ids of all ``pieces``, given those of the ``chosen`` ones. The others are encoded one by one."""
+    rest = pa.array(list(map(encode_piece, pieces.filter(~chosen).to_pylist())), merged.type)
+    places = np.where(chosen, np.cumsum(chosen), len(merged) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([merged, rest]).take(places)

@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.models import BPE
 
+from vitalshift.llm.merging import SHORT_PIECE, MergeTable, with_the_rest
 from vitalshift.llm.text import CODE_POINTS, UNICODE_WHITE_SPACE, WHITE_SPACE, TextBlock
 
 # The normaliser and the pre-tokeniser of the two families that are known to work word by word,
@@ -40,6 +41,7 @@ _FAMILIES = [
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = rf"\A ?[{_LATIN_LETTERS}]+\z"
 
 # A cut falls between two characters if the first allows what the second asks for.
 _BEFORE_SPACE, _BEFORE_PUNCTUATION = 1, 2
@@ -56,7 +58,8 @@ def works_by_word(definition: str) -> bool:
         (parts["normalizer"], parts["pre_tokenizer"]) in _FAMILIES
         and all(token["special"] for token in parts["added_tokens"])
         and parts["model"].get("type") == "BPE"
-        and not parts["model"].get("dropout")
+        and not any(map(parts["model"].get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and all(token in parts["model"]["vocab"] for tokens in _byte_tokens(parts["model"]) for token in tokens)
     )
 
 
@@ -77,19 +80,27 @@ def word_cuts(block: TextBlock) -> np.ndarray:
 def piece_encoder(tokenizer: Tokenizer) -> Callable[[pa.BinaryArray], pa.ListArray]:
     """The tokenizer as a function of the texts between cuts.
 
-    A plain Latin word needs no normaliser and no splitter, which cost twice as much as the merges,
-    so it goes straight to the tokenizer's model. That keeps no cache, as no word comes twice.
+    A call for one word costs several times its merges. So plain Latin words, which need no splitting and
+    no normalising but their case, are merged together by the tokenizer's table. It encodes the rest itself.
     """
-    settings = {name: value for name, value in json.loads(tokenizer.to_str())["model"].items() if value is not None}
-    del settings["type"]
-    model = BPE(**{**settings, "merges": list(map(tuple, settings["merges"])), "cache_capacity": 0})
-    normalised = tokenizer.normalizer is not None
-
-    def encode(piece: bytes) -> list[int]:
-        word = piece.decode().removeprefix(" ")
-        if not word or word.strip(_LATIN_LETTERS):
-            return tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-        spelled = (word.lower().encode() if normalised else piece).decode("latin-1").translate(_SPELLING)
-        return [token.id for token in model.tokenize(spelled)]
-
-    return lambda pieces: pa.array(list(map(encode, pieces.to_numpy(zero_copy_only=False))), pa.list_(pa.int32()))
+    model = json.loads(tokenizer.to_str())["model"]
+    ids = model["vocab"]
+    merges = [(ids[left], ids[right], ids[left + right], rank) for rank, (left, right) in enumerate(model["merges"])]
+    table = MergeTable(merges, *([ids[token] for token in tokens] for tokens in _byte_tokens(model)))
+
+    def encode(pieces: pa.BinaryArray) -> pa.ListArray:
+        texts = pieces.cast(pa.string())
+        short = pc.binary_length(texts).to_numpy() <= SHORT_PIECE
+        plain = short & pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words = texts.filter(plain)
+        if tokenizer.normalizer is not None:
+            words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
+        merged = table.merge(words.cast(pa.binary()).to_numpy(zero_copy_only=False))
+        return with_the_rest(merged, plain, texts, lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+
+    return encode
+
+
+def _byte_tokens(model: dict) -> list[list[str]]:
+    """The token of each byte inside a word, and at its end."""
+    return [[chr(code) + suffix for code in _SPELLING] for suffix in ("", model.get("end_of_word_suffix") or "")]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vitalshift.llm.arrays import binary_array, bounds_of, flatten, mix, ranges
+from vitalshift.llm.arrays import binary_array, bounds_of, flatten, list_array, mix, ranges
 from vitalshift.llm.text import leading_bytes
 
 _KEY_BYTES = 23
@@ -17,24 +17,22 @@ class PieceCache:
 
     A piece of up to 23 bytes is its own key in a table with two possible slots per key, so a hit is
     never a guess. A longer piece is encoded once per block. With the default size the cache takes
-    about 100 MB; when it is full it starts afresh.
+    about 60 MB; when it is full it starts afresh.
     """
 
-    def __init__(self, encode_pieces: Callable[[pa.BinaryArray], pa.ListArray], slots: int = 1 << 21):
+    def __init__(self, encode_pieces: Callable[[pa.BinaryArray], pa.ListArray], slots: int = 1 << 20):
         self._encode_pieces = encode_pieces
         # A row is the key and then the place and the number of its ids.
         self._table = np.zeros((slots, 4), np.uint64)
-        self._ids = np.empty(0, np.int32)
+        self._ids, self._used = np.empty(7 * slots, np.int32), 0
 
     def encode(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the slices of ``data`` between increasing ``cuts``, and the number of ids before each cut."""
-        if len(self._ids) > 4 * len(self._table):
-            self._table[:], self._ids = 0, self._ids[:0]
+        if self._used > 6 * len(self._table):
+            self._table[:] = self._used = 0
         pieces = binary_array(data, cuts).dictionary_encode()
         starts, counts = self._locate(pieces.dictionary)
-        occurrences = pieces.indices.to_numpy()
-        counts = counts.take(occurrences)
-        return self._ids.take(ranges(starts.take(occurrences), counts)), bounds_of(counts)
+        return flatten(list_array(self._ids.take(ranges(starts, counts)), bounds_of(counts)).take(pieces.indices))
 
     def _locate(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of distinct pieces are held, and how many they are. New pieces are added first."""
@@ -51,8 +49,11 @@ class PieceCache:
         starts, counts = places >> 16, places & 0xFFFF
 
         ids, bounds = flatten(self._encode_pieces(pieces.take(new)))
-        starts[new], counts[new] = len(self._ids) + bounds[:-1], np.diff(bounds)
-        self._ids = np.concatenate([self._ids, ids])
+        starts[new], counts[new] = self._used + bounds[:-1], np.diff(bounds)
+        self._used += len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.resize(self._ids, self._used)
+        self._ids[self._used - len(ids) : self._used] = ids
         new = new[sizes[new] <= _KEY_BYTES]
         slots = np.where(self._table[first[new], 2] == 0, first[new], second[new])
         self._table[slots] = np.column_stack([keys[new], (starts[new] << 16 | counts[new]).astype(np.uint64)])

@@ -19,8 +19,9 @@ from vitalshift.llm.wordwise import piece_encoder, word_cuts, works_by_word
 
 END_ID = 2
 
-# The larger a block, the more of its words are repeats that need no lookup of their own.
-ENCODING_BLOCK_BYTES = 1 << 21
+# The larger a block, the more of its words are repeats that need no lookup of their own. Beyond this
+# size its arrays are no longer recycled, but fetched from the operating system each time.
+ENCODING_BLOCK_BYTES = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

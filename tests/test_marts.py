@@ -156,7 +156,7 @@ def test_a_boundary_is_the_last_day_of_its_regime(spark, tmp_path):
 
 def test_dashboard_files_run_by_subject_and_date(spark, awkward_dir, tmp_path, cluster_sized):
     count = JOBS["dashboard_extract"](spark, awkward_dir, str(tmp_path)).count()
-    (folder,) = Warehouse(spark, str(tmp_path)).export("dashboard_extract").current_folders()
+    folder = Warehouse(spark, str(tmp_path)).export("dashboard_extract").path
     files = sorted(Path(folder.removeprefix("file:")).glob("*.csv"))
     lines = [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
     order = [(int(line["subject_id"]), line["activity_date"] or "last") for line in lines]

@@ -47,8 +47,8 @@ def test_documents_are_counted_rather_than_rows_or_lines(spark):
 
 def test_very_many_lines_and_other_columns(spark):
     lines = [f"line number {number}" for number in range(60_000)]
-    docs = with_clashes(documents(spark, ["\n".join(lines[::2]), "\n".join(lines)]))
-    cleaned = drop_common_lines(docs)
+    docs = with_clashes(documents(spark, ["\n".join(lines[::2]), "\n".join(lines), f"{lines[0]}\n ", None]))
+    cleaned = drop_common_lines(docs, keep_blank=False)
     assert cleaned.dtypes == docs.dtypes
     assert tuples(cleaned, "doc_id", "text", "lines") == [(i, "\n".join(lines[i::2]), "extra") for i in (0, 1)]
 

@@ -54,11 +54,13 @@ def _cleaned(docs: DataFrame, min_length: int, min_documents: int) -> DataFrame:
         "row", _lines().alias("lines"), F.coalesce("positions", F.array().cast("array<int>")).alias("positions")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
+    # Bound to a parameter, the lines are split once even where Spark inlines them into a later filter.
+    joined = F.transform(F.array("lines"), lambda lines: F.array_join(F.transform(kept, lambda at: lines[at]), "\n"))
     return marked.select(
         "row",
         F.size("lines").cast("bigint").alias("n_lines"),
         F.size("positions").cast("bigint").alias("n_dropped"),
-        F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n").alias("text"),
+        joined[0].alias("text"),
     )
 
 

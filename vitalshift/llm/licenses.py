@@ -67,21 +67,28 @@ def align(template: Sequence, words: Sequence, diagonal: int, band: int) -> tupl
 
     Returns its Smith-Waterman score and the places, in the template and among the words, that are equal.
     """
-    scores, origins = {}, {}
-    for i, expected in enumerate(template):
-        for j in range(max(0, diagonal + i - band), min(len(words), diagonal + i + band + 1)):
-            if words[j] == expected:
-                origin, step = (i - 1, j - 1), _MATCH
-            else:
-                origin, step = max((i - 1, j - 1), (i - 1, j), (i, j - 1), key=lambda c: scores.get(c, 0)), -_PENALTY
-            if (score := scores.get(origin, 0) + step) > 0:
-                scores[i, j], origins[i, j] = score, origin
-    cell = best = max(scores, key=scores.get, default=None)
-    path = []
-    while cell in origins:
-        path.append(cell)
-        cell = origins[cell]
-    return scores.get(best, 0), [(i, j) for i, j in reversed(path) if template[i] == words[j]]
+    numbers, width = {word: number for number, word in enumerate(template)}, 2 * band + 1
+    reach = range(diagonal - band, diagonal + band + len(template))
+    met = np.array([numbers.get(words[j], -1) if 0 <= j < len(words) else -1 for j in reach], np.int64)
+    expected = np.array([numbers[word] for word in template], np.int64)
+    # Cell (i, k) sets template word i against word reach[i + k]. Scores end in a row and a column of zeros.
+    steps = np.where(met[np.arange(len(template))[:, None] + np.arange(width)] == expected[:, None], _MATCH, -_PENALTY)
+    scores, gaps = np.zeros((len(template) + 1, width + 1), np.int64), _PENALTY * np.arange(width)
+    for i, step in enumerate(steps):
+        entered = np.maximum(np.maximum(scores[i - 1, :-1] + step, scores[i - 1, 1:] - _PENALTY), 0)
+        scores[i, :-1] = np.maximum.accumulate(entered + gaps) - gaps
+
+    (i, k), equal = divmod(int(scores.argmax()), width + 1), []
+    while scores[i, k]:
+        if scores[i, k] == scores[i - 1, k] + steps[i, k]:
+            if steps[i, k] == _MATCH:
+                equal.append((i, reach[i + k]))
+            i -= 1
+        elif scores[i, k] == scores[i - 1, k + 1] - _PENALTY:
+            i, k = i - 1, k + 1
+        else:
+            k -= 1
+    return int(scores.max()), equal[::-1]
 
 
 class TemplateIndex:
@@ -143,12 +150,18 @@ class TemplateIndex:
             nearby = range(diagonal - band, diagonal + band + 1)
             if diagonal in settled or sum(diagonals[near] for near in nearby) < _MIN_VOTES * self._fingerprints[number]:
                 continue
+            in_reach = set(words[max(diagonal - band, 0) : diagonal + band + len(template)])
+            if not self._covers(number, [word for word in template if word in in_reach]):
+                continue
             score, equal = align(template, words, diagonal, band)
-            covered = len(equal) / len(template) >= self._min_coverage
-            if equal and covered and self._telling[number] <= {template[i] for i, _ in equal}:
+            if equal and self._covers(number, [template[i] for i, _ in equal]):
                 settled.update(nearby)
                 yield -score, number, equal[0][1], equal[-1][1], len(equal)
 
+    def _covers(self, number: int, matched: list[int]) -> bool:
+        """Whether these words of a template are enough for a match, and include those that tell it from others."""
+        return len(matched) / len(self._words[number]) >= self._min_coverage and self._telling[number] <= set(matched)
+
     def _split(self, block: TextBlock) -> Words:
         return block.lower().words(block.classify(self._in_word))
 

@@ -28,34 +28,40 @@ class Grammar:
         """Replace frequent pairs by new symbols until no pair occurs ``min_uses`` times.
 
         Instead of one pair at a time, a pass replaces every occurrence that is more frequent than the
-        two that overlap it. A pair that is rare stays rare, so it is not counted again.
+        two that overlap it. A pair that is rare stays rare, whatever its halves become. So it is not counted
+        again, and a symbol between two such pairs is settled and takes no part in later passes.
         """
-        sequence = ids.astype(np.int32)
-        terminals = int(sequence.max(initial=0)) + 1
+        symbols, homes = ids.astype(np.int32), np.arange(len(ids), dtype=np.int32)
+        terminals = int(symbols.max(initial=0)) + 1
         rules, sizes = [np.empty((0, 2), np.int32)], np.ones(terminals, np.int32)
-        live = np.ones(len(sequence), bool)
+        sequence, live = np.full(len(ids), -1, np.int32), np.ones(len(ids), bool)
         while True:
-            shadowed = _overlapping_pairs(sequence)
+            shadowed = _overlapping_pairs(symbols, live)
             live[shadowed] = False
-            places, pairs, uses = _frequent_pairs(sequence, np.flatnonzero(live[:-1]), len(sizes), min_uses)
+            places, pairs, uses = _frequent_pairs(symbols, np.flatnonzero(live[:-1]), len(sizes), min_uses)
             if not len(places):
-                return cls(terminals, np.concatenate(rules), sizes[terminals:], sequence)
-            priority = np.zeros(len(sequence) + 1, np.int32)
-            priority[places] = np.repeat(_ranks(uses), uses)
-            live = priority[:-1] > 0
-            peaks = priority[:-1] > np.maximum(priority[1:], np.roll(priority, 1)[:-1])
+                sequence[homes] = symbols
+                return cls(terminals, np.concatenate(rules), sizes[terminals:], sequence.compress(sequence >= 0))
+            # Symbol i lies between the pairs with priorities i and i + 1.
+            priority = np.zeros(len(symbols) + 1, np.int32)
+            priority[1:][places] = np.repeat(_ranks(uses), uses)
+            peaks = priority[1:-1] > np.maximum(priority[2:], priority[:-2])
             wins = np.flatnonzero(peaks.take(places))
-            adopted = np.bincount(pairs.take(wins), minlength=len(uses)) >= min_uses
-            wins = wins[adopted.take(pairs.take(wins))]
-            places, numbers = places.take(wins), (np.cumsum(adopted, dtype=np.int32) - 1).take(pairs.take(wins))
-            examples = places[np.diff(numbers, prepend=-1) > 0]
-            rules.append(np.stack([sequence[examples], sequence[examples + 1]], axis=1))
-            live[shadowed] = live[places - 1] = True
-            sequence[places] = len(sizes) + numbers
-            sizes = np.concatenate([sizes, sizes[rules[-1]].sum(axis=1, dtype=np.int32)])
-            remaining = np.ones(len(sequence), bool)
-            remaining[1:][places] = False
-            sequence, live = sequence[remaining], live[remaining]
+            won = np.bincount(pairs.take(wins), minlength=len(uses))
+            places, won = places.take(wins.compress(np.repeat(won >= min_uses, won))), won[won >= min_uses]
+            examples = places[np.cumsum(won) - 1]
+            rules.append(np.stack([symbols[examples], symbols[examples + 1]], axis=1))
+            symbols[1:][places] = np.repeat(len(sizes) + np.arange(len(won), dtype=np.int32), won)
+            sizes = np.concatenate([sizes, sizes[rules[-1][:, 0]] + sizes[rules[-1][:, 1]]])
+
+            frequent = priority > 0
+            frequent[shadowed + 1] = frequent[shadowed]
+            unsettled = frequent[1:] | frequent[:-1]
+            settled = np.flatnonzero(~unsettled)
+            sequence[homes.take(settled)] = symbols.take(settled)
+            unsettled[places] = False
+            remaining = np.flatnonzero(unsettled)
+            symbols, homes, live = symbols.take(remaining), homes.take(remaining), frequent[1:].take(remaining)
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Only symbols that overlap this range are expanded."""
@@ -77,9 +83,9 @@ class Grammar:
         return ids
 
 
-def _overlapping_pairs(sequence: np.ndarray) -> np.ndarray:
-    """The places of every second pair in the runs of one symbol."""
-    doubles = np.flatnonzero(sequence[:-1] == sequence[1:])
+def _overlapping_pairs(sequence: np.ndarray, live: np.ndarray) -> np.ndarray:
+    """The places of every second ``live`` pair in the runs of one symbol."""
+    doubles = np.flatnonzero((sequence[:-1] == sequence[1:]) & live[:-1])
     run_starts = np.maximum.accumulate(np.where(np.diff(doubles, prepend=-2) > 1, doubles, 0))
     return doubles[(doubles - run_starts) % 2 == 1]
 

@@ -5,6 +5,8 @@ arrays and stay arrays through joins and coverage checks; they become one row pe
 end, so that samples are never shuffled.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
@@ -56,24 +58,16 @@ def activity_tracks(raw_streams: DataFrame) -> DataFrame:
 
     A stream of an unknown type gives no column but still counts for the length.
     """
-    parsed, columns = [], {}
-    for name, (parse, outputs) in STREAM_TYPES.items():
-        parsed.append(f"{parse(f'{name}_json')} AS {name}_elements")
-        columns |= {column: f"transform({name}_elements, x -> {value})" for column, value in outputs.items()}
     is_newest = "(version, i) -> NOT version.stream_type <=> get(unknown, i + 1).stream_type"
-    elements = _newest_streams(raw_streams).selectExpr(
-        *ACTIVITY_KEY, f"array_max(filter(unknown, {is_newest}).length) AS unknown_length", *parsed
-    )
-    tracks = elements.selectExpr(
-        *ACTIVITY_KEY, "unknown_length", *(f"{samples} AS {column}" for column, samples in columns.items())
-    )
-    lengths = ", ".join(f"array_size({column})" for column in columns)
-    return tracks.selectExpr("* EXCEPT (unknown_length)", f"greatest({lengths}, unknown_length, 0L) AS n_samples")
+    tracks = _typed_streams(raw_streams, STREAM_TYPES)
+    lengths = [f"array_size({column})" for _, outputs in STREAM_TYPES.values() for column in outputs]
+    lengths.append(f"array_max(filter(unknown, {is_newest}).length)")
+    return tracks.selectExpr("* EXCEPT (unknown)", f"greatest({', '.join(lengths)}, 0L) AS n_samples")
 
 
 def heart_rate_tracks(raw_streams: DataFrame) -> DataFrame:
     """Tracks of time and heart rate alone, which is all that matching with a watch needs."""
-    return activity_tracks(raw_streams).select(*ACTIVITY_KEY, "time_offset_sec", "heartrate")
+    return _typed_streams(raw_streams, ("time", "heartrate")).drop("unknown")
 
 
 def track_samples(tracks: DataFrame) -> DataFrame:
@@ -92,6 +86,17 @@ def _sample_columns(tracks: DataFrame) -> list[str]:
     return [field.name for field in tracks.schema if isinstance(field.dataType, ArrayType)]
 
 
+def _typed_streams(raw_streams: DataFrame, stream_types: Iterable[str]) -> DataFrame:
+    """Each activity's ``unknown`` streams, and the sample columns of the named ones."""
+    parsed, columns = [], []
+    for name in stream_types:
+        parse, outputs = STREAM_TYPES[name]
+        parsed.append(f"{parse(f'{name}_json')} AS {name}_elements")
+        columns += [f"transform({name}_elements, x -> {value}) AS {column}" for column, value in outputs.items()]
+    elements = _newest_streams(raw_streams).selectExpr(*ACTIVITY_KEY, "unknown", *parsed)
+    return elements.selectExpr(*ACTIVITY_KEY, "unknown", *columns)
+
+
 def _newest_streams(raw_streams: DataFrame) -> DataFrame:
     """Choose versions and gather an activity's streams in one aggregation; of ``unknown`` ones, only the lengths."""
     newest = (f"max_by(stream_json, loaded_at) FILTER (WHERE stream_type = '{n}') AS {n}_json" for n in STREAM_TYPES)

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.compare import rows, tuples
 from tests.llm.corpus import components, with_clashes
@@ -31,12 +32,25 @@ def planted(count: int) -> np.ndarray:
     return draw.permutation(np.vstack([strangers, pairs, cluster, chain, np.tile(pairs[:3], (50, 1))]))
 
 
+def family(degrees: float, count: int, spread: float = 0.1) -> np.ndarray:
+    """Made-up near copies of a direction in the first plane; by default their cosines are about 0.99."""
+    aside = spread * unit(np.random.default_rng(int(degrees)).normal(size=(count, 46)))
+    angle = np.radians(degrees)
+    return np.hstack([np.tile([np.cos(angle), np.sin(angle)], (count, 1)), aside])
+
+
 def brute_force(vectors: np.ndarray) -> np.ndarray:
     linked = unit(vectors) @ unit(vectors).T >= 0.95
     np.fill_diagonal(linked, False)
     return linked
 
 
+def assert_one_component_with_every_link(spark, vectors: np.ndarray) -> None:
+    found = embedding_components(embeddings(spark, vectors.tolist()))
+    expected = [(i, n_links, 0, i == 0) for i, n_links in enumerate(brute_force(vectors).sum(axis=1).tolist())]
+    assert tuples(found, "vec_id", "n_links", "component_id", "kept") == expected
+
+
 def test_a_wider_beam_finds_more_and_the_widest_is_exact():
     draw = np.random.default_rng(1)
     vectors, queries = (unit(draw.normal(size=(rows, 32))).astype(np.float32) for rows in (3000, 300))
@@ -60,6 +74,19 @@ def test_audits_widen_a_hopeless_beam_until_links_match_brute_force(spark):
     assert sum(found["kept"]) <= len(set(groups.values())) + 6
 
 
+def test_adjacent_tight_families_keep_all_links_between_them(spark):
+    vectors = np.vstack([family(0, 400), family(14, 400)])
+    assert brute_force(vectors)[:400, 400:].all()
+    assert_one_component_with_every_link(spark, vectors)
+
+
+@pytest.mark.parametrize("size", [120, 400], ids=["fewer than a beam", "more than a beam"])
+def test_a_single_link_joins_two_tight_families(spark, size):
+    vectors = np.vstack([family(0, size - 1), family(3.5, 1, 0), family(20.5, 1, 0), family(24, size - 1)])
+    assert brute_force(vectors)[:size, size:].sum() == 1
+    assert_one_component_with_every_link(spark, vectors)
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [nan, 1.0], [inf, 1.0], [-inf, 1.0]]

@@ -28,7 +28,6 @@ AUDIT_QUERIES = 256
 
 # The graphs work in single precision, so a hit may fall short of the threshold by this much.
 _SLACK = 1e-4
-_HITS_PER_QUERY = 16
 _COSINES_AT_ONCE = 1 << 21
 
 _NODES = "shard int, node bigint, copies bigint, vector array<double>, neighbours array<int>"
@@ -46,9 +45,10 @@ def embedding_components(
 
     Equal vectors are merged, and the rest are hashed into shards of about ``shard_bytes``, each with
     its own graph. One task per pair of shards lets each search the other, and doubles the beam until
-    an audit against brute force shows ``min_recall``. It then checks all cosines within each group
-    that the hits connect, so a dense cluster is counted in full, and returns counts and a spanning
-    forest rather than pairs. Work grows with the number of vectors times the number of shards.
+    an audit against brute force shows ``min_recall``. A vector that finds any partner in a shard is then
+    compared with all of that shard, as is every vector that this reaches, so dense clusters and the links
+    between them are counted in full. The task returns counts and a spanning forest rather than pairs.
+    Work grows with the number of vectors times the number of shards.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable), ``kept`` and
     ``audited_recall``, the lowest of all audits. A vector that is null, empty or zero, or has a null or
@@ -158,33 +158,35 @@ class _ShardPair:
 
     def findings(self, beam: int, min_recall: float) -> pa.Table:
         """For the first node and each linked one: its number of links, a node of its component and the recall."""
-        while (recall := self._audit(groups := self._groups(beam), beam)) < min_recall and beam < len(self.ids):
+        while (recall := self._audit(hit := self._hits(beam), beam)) < min_recall and beam < len(self.ids):
             beam *= 2
-        counts, roots = self._verify(groups)
+        counts, roots = self._verify(hit)
         columns = {"node": self.ids, "other": self.ids[roots], "n_links": counts, "recall": [recall] * len(counts)}
         return pa.table(columns).filter((counts > 0) | (np.arange(len(counts)) == 0))
 
-    def _groups(self, beam: int) -> np.ndarray:
-        """Label the nodes by the groups that the hits of both searches connect."""
+    def _hits(self, beam: int) -> np.ndarray:
+        """Mark the nodes for which either search finds a partner."""
         searches = [(self.left, 0, self.right, self.offset), (self.right, self.offset, self.left, 0)]
-        ends = []
+        hit = np.zeros(len(self.ids), bool)
         for asking, first, searched, other_first in searches[: 2 if self.offset else 1]:
-            nodes, cosines = searched.graph.search(asking.graph.vectors, beam, _HITS_PER_QUERY)
+            # The nearest other node tells whether the beam holds any partner; only the query itself can precede it.
+            nodes, cosines = searched.graph.search(asking.graph.vectors, beam, 2)
             queries, ranks = np.nonzero(cosines >= self.threshold - _SLACK)
-            ends.append([first + queries, other_first + nodes[queries, ranks]])
-        return smallest_reachable(len(self.ids), *np.hstack(ends))
+            ends = np.array([first + queries, other_first + nodes[queries, ranks]])
+            hit[ends[:, ends[0] != ends[1]]] = True
+        return hit
 
-    def _audit(self, groups: np.ndarray, beam: int) -> float:
+    def _audit(self, hit: np.ndarray, beam: int) -> float:
         """The lower of two recalls, each from ``AUDIT_QUERIES`` sampled vectors.
 
-        One is the share of their brute-force links that lie within a group. As links may be rare, the
+        One is the share of their brute-force links with a ``hit`` at either end. As links may be rare, the
         other plants a probe just at the threshold of each; a link is lost only if both searches miss.
         """
         random = np.random.default_rng(len(self.ids))
         sample = random.permutation(len(self.left.ids))[:AUDIT_QUERIES]
         shares = [1.0]
         for rows, linked in self._links(sample, np.arange(len(self.right.ids))):
-            found = (linked & (groups[rows, None] == groups[self.offset :])).sum(axis=1)
+            found = (linked & (hit[rows, None] | hit[self.offset :])).sum(axis=1)
             shares += [part / whole for part, whole in zip(found, linked.sum(axis=1)) if whole]
         lost = math.prod(self._probes_missed(shard.graph, beam, random) for shard in (self.left, self.right))
         return float(min(np.mean(shares[1:] or shares), 1 - lost))
@@ -197,23 +199,29 @@ class _ShardPair:
         probes = _directions(self.threshold * origins + math.sqrt(1 - self.threshold**2) * aside)
         return np.mean(graph.search(probes, beam, 1)[1] < self.threshold - _SLACK)
 
-    def _verify(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's number of links within its group, copies included, and the first node that they lead to."""
-        counts, roots = np.zeros(len(groups), np.int64), np.arange(len(groups))
-        grouped = np.flatnonzero(np.bincount(groups)[groups] > 1)
-        grouped = grouped[np.argsort(groups[grouped], kind="stable")]
-        for members in np.split(grouped, np.flatnonzero(np.diff(groups[grouped])) + 1):
-            others = members[members >= self.offset]
-            reached = np.arange(len(members))
-            for rows, linked in self._links(members[members < len(self.left.ids)], others - self.offset):
-                counts[rows] += linked @ self.right.copies[others - self.offset]
-                if self.offset:
-                    counts[others] += self.left.copies[rows] @ linked
-                ends = [np.searchsorted(members, side)[at] for side, at in zip((rows, others), np.nonzero(linked))]
-                reached = smallest_reachable(len(members), *(reached[end] for end in ends))[reached]
-            roots[members] = members[reached]
+    def _verify(self, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's number of links, copies included, and the first node that they lead to."""
+        counts, roots = np.zeros(len(hit), np.int64), np.arange(len(hit))
+        for rows, columns in self._reachable_links(hit):
+            np.add.at(counts, rows, self.right.copies[columns])
+            if self.offset:
+                np.add.at(counts, columns + self.offset, self.left.copies[rows])
+            roots = smallest_reachable(len(roots), roots[rows], roots[columns + self.offset])[roots]
         return counts, roots
 
+    def _reachable_links(self, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In blocks, the left and right ends of all links that the marked nodes lead to. None comes twice."""
+        size, waiting, unreached = len(self.left.ids), starts, ~starts
+        while waiting.any():
+            reached = np.zeros(len(starts), bool)
+            for left, right in (waiting, waiting | unreached), (unreached, waiting):
+                columns = np.flatnonzero(right[self.offset :])
+                for rows, linked in self._links(np.flatnonzero(left[:size]), columns):
+                    down, across = np.divmod(np.flatnonzero(linked), len(columns))
+                    reached[rows[down]] = reached[columns[across] + self.offset] = True
+                    yield rows[down], columns[across]
+            waiting, unreached = unreached & reached, unreached & ~reached
+
     def _links(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For a block of the left shard's ``rows`` at a time, with which of the right one's ``columns`` they link."""
         targets = self.right.vectors[columns]

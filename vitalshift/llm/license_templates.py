@@ -5,11 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A text that declares a ``license``. A match needs the words of ``telling``, which set look-alikes apart."""
+    """A text that declares a ``license``. A match needs the words of ``telling``, which set look-alikes apart.
+
+    If ``opening`` is given, the template with that text must match from the same word on.
+    """
 
     license: str
     text: str
     telling: str = ""
+    opening: str = ""
 
 
 # Passages of the licenses' own published texts and standard headers.
@@ -41,6 +45,30 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
 
+# What follows the opening passage, to the end of the license.
+_NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_MIT_REST = _NO_WARRANTY.format(parties="AUTHORS OR COPYRIGHT HOLDERS")
+_BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_UNLICENSE_REST = f"""In jurisdictions that recognize copyright laws, the author or authors of this software dedicate
+any and all copyright interest in the software to the public domain. We make this dedication for the benefit of the
+public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law.
+{_NO_WARRANTY.format(parties="AUTHORS")} For more information, please refer to http://unlicense.org/"""
+
 # The short name, the word that sets the license apart, and the version.
 _GNU_LICENSES = [
     ("GPL", "", "2"),
@@ -92,9 +120,23 @@ _PUBLIC_LICENSES = [
     *(template for terms in _CC_LICENSES for version in ("3.0", "4.0") for template in _cc_templates(terms, version)),
 ]
 
+# A whole text aligns better than its opening passage, which stays a template as it is often quoted alone.
+# Different licenses share their disclaimers, so it is the opening that tells which one a text is.
+_WHOLE_LICENSES = [
+    Template(license_id, f"{opening} {rest}", opening=opening)
+    for license_id, opening, rest in [
+        ("MIT", _MIT, _MIT_REST),
+        ("BSD-2-Clause", _BSD, _BSD_REST),
+        ("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", _BSD_REST),
+        ("ISC", _ISC, _ISC_REST),
+        ("Unlicense", _UNLICENSE, _UNLICENSE_REST),
+    ]
+]
+
 # Licenses go by their SPDX identifiers.
 TEMPLATES = (
     *_PUBLIC_LICENSES,
+    *_WHOLE_LICENSES,
     *(_named(name, f"SPDX-License-Identifier: {name}") for name in sorted({t.license for t in _PUBLIC_LICENSES})),
     _named("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

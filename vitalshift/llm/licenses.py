@@ -38,7 +38,8 @@ def scan_licenses(
     A match has its ``license``, the ``coverage`` (the share of the template's words that align, at
     least ``min_coverage``), the ``matched_words`` and the characters from ``start`` up to ``end``.
     Punctuation, layout and the case of A-Z play no part. Of overlapping matches the best aligned one
-    stays, and in a tie that of the earlier template.
+    stays, and in a tie that of the earlier template. A license's opening passage is a template of its
+    own: where too little of the rest follows, coverage and span refer to that passage.
 
     A null or empty text has no matches, and a long one is scanned whole. Rows are independent, so
     repeated rows and null ids pass through, and no rows give none. Other columns are ignored.
@@ -135,9 +136,11 @@ class TemplateIndex:
     def _disjoint_matches(self, words: list[int], votes: dict[int, Counter]) -> list[tuple[int, int, int, int]]:
         """The first and last word, the template and the number of matched words of a text's matches."""
         found = [match for number, diagonals in votes.items() for match in self._alignments(words, number, diagonals)]
+        starts = {(self._templates[number].text, first) for _, number, first, _, _ in found}
         taken, kept = np.zeros(len(words), bool), []
         for _, number, first, last, matched in sorted(found):
-            if not taken[first : last + 1].any():
+            opening = self._templates[number].opening
+            if (not opening or (opening, first) in starts) and not taken[first : last + 1].any():
                 taken[first : last + 1] = True
                 kept.append((first, last, number, matched))
         return sorted(kept)

@@ -1,39 +1,83 @@
 """Listing, marking and moving folders on any file system that Spark can read. Nothing here deletes."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+# Stands for a file as it is now: a file that is moved or written anew has another one.
+FILE_VERSION = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+# Hadoop's name for each file system that a Python task can open too, and PyArrow's name for it.
+_TASK_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
 
 
 @dataclass
 class Location:
-    """A path, or a pattern of paths."""
+    """A path, or a pattern of paths. No method calls the JVM once per file."""
 
     spark: SparkSession
     path: str
 
     def __post_init__(self):
-        self._path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def matches(self) -> list[str]:
         """The existing paths that fit, in order."""
-        return sorted(status.getPath().toString() for status in self._files.globStatus(self._path) or ())
+        if not (found := self._files.globStatus(self._path)):
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(self._java("org.apache.commons.lang3.StringUtils").joinWith("\n", paths).split("\n"))
+
+    def uri(self) -> str:
+        """The full address, with its scheme."""
+        return self._files.makeQualified(self._path).toUri().toString()
 
     def size(self) -> int:
         """The bytes of all files at or under the path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def version(self) -> str:
+        """A text that changes whenever a data file at or under the path comes, goes or changes."""
+        status = self._files.getFileStatus(self._path)
+        if status.isFile():
+            state = status.getLen(), status.getModificationTime()
+        else:
+            state = list_files(self.spark, self.path).selectExpr("count(*)", "bit_xor(file_version)").first()
+        return f"{self.uri()}@{state[0]}:{state[1]}"
+
+    def write_text(self, text: str) -> None:
+        """Make a small file that does not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The contents of a small file; empty if there is none."""
+        if not self._files.exists(self._path):
+            return ""
+        stream = self._files.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def versions(self) -> list[str]:
-        """The path, size and time of change of every file at or under the path."""
-        found, waiting = [], [self._path]
-        while waiting:
-            for status in self._files.listStatus(waiting.pop()):
-                if status.isDirectory():
-                    waiting.append(status.getPath())
-                else:
-                    found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
-        return sorted(found)
+        """The version, as a list."""
+        return [self.version()]
 
     def touch(self) -> None:
         """Make an empty file, unless there is one."""
@@ -46,7 +90,34 @@ class Location:
         if self._files.exists(destination) or not self._files.rename(self._path, destination):
             raise OSError(f"could not move {self.path} to {target}")
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder of that name or pattern exists."""
     return bool(Location(spark, path).matches())
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The ``uri`` and ``file_version`` of each data file at or under ``path``. No file is opened.
+
+    Spark lists many folders in parallel, and the rows stay in the cluster.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    listed = files.selectExpr("_metadata.file_path AS uri", f"{FILE_VERSION} AS file_version")
+    # Spark would otherwise plan as many tasks as it takes to read the files.
+    return listed.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def opens_in_tasks(uri: str) -> bool:
+    """Whether ``task_filesystem`` knows the scheme of this address."""
+    return uri.partition(":")[0] in _TASK_SCHEMES
+
+
+def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path by which a Python task reaches an address, with the executor's credentials."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _TASK_SCHEMES:
+        raise ValueError(f"tasks cannot open {uri}; use one of {', '.join(_TASK_SCHEMES)}")
+    return fs.FileSystem.from_uri(f"{_TASK_SCHEMES[scheme]}:{quote(rest, safe='/:@%')}")

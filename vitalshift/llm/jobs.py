@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalshift.llm import byte_bpe, quality
+from vitalshift.llm.centroids import cluster_vectors
 from vitalshift.llm.chat import format_chats
 from vitalshift.llm.embedding_dedup import embedding_components
 from vitalshift.llm.language import LanguageModel, identify_languages
@@ -11,10 +12,13 @@ from vitalshift.llm.licenses import scan_licenses
 from vitalshift.llm.line_dedup import dedup_lines
 from vitalshift.llm.minhash import near_duplicate_components
 from vitalshift.llm.packing import pack
+from vitalshift.llm.skew import with_totals
 from vitalshift.llm.tables import read_corpus_table
 from vitalshift.llm.token_store import TokenStore
 from vitalshift.llm.tokens import DocumentEncoder, tokenizer_file
-from vitalshift.session import new_work_folder
+from vitalshift.llm.vector_codes import compress_vectors
+from vitalshift.llm.warc import WarcArchive
+from vitalshift.session import materialize, new_work_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 STORE_TOKENIZER = "byte_bpe_50k.json"
@@ -91,3 +95,37 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that an earlier document has too, and give a digest of what each document keeps."""
     cleaned = dedup_lines(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to a new indexed WARC archive, copies as revisits, and describe each payload as read back."""
+    archive = WarcArchive(spark, output_dir or new_work_folder(spark))
+    pages = archive.write(read_corpus_table(spark, data_dir, "pages")).pages()
+    digests = "bigint(octet_length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest"
+    return pages.selectExpr("page_id", *digests, "record_type", "refers_to")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the embeddings among eight centroids, and give each one's distance beside its cluster's total."""
+    found = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    inertias = found.inertias.tolist()
+    return found.assignments.select(
+        "*",
+        F.lit(inertias).cast("array<bigint>")[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("bigint").alias("inertia"),
+        F.lit(found.digests()).cast("array<string>")[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to eight codebook indexes, and give what is lost, by vector and by label."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    # Inside a struct, null labels are equal.
+    codebooks, codes = compress_vectors(vectors.withColumn("label", F.struct("label")), keep=["label"])
+    return with_totals(materialize(codes), "label", "vec_id", {"label_error": ("sum", "error")}).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )

@@ -10,6 +10,7 @@ REQUIRED_COLUMNS = {
     "labels": ("doc_id", "quality"),
     "embeddings": ("vec_id", "embedding"),
     "conversations": ("conv_id", "turn", "role", "text"),
+    "pages": ("page_id", "url", "html"),
 }
 
 

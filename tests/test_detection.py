@@ -12,7 +12,7 @@ from tests import brute_force
 from tests import builders as make
 from tests.compare import assert_same_rows, grouped, rows, series_of, stated, tuples
 from vitalshift.operators.online import RunPrior, run_posterior
-from vitalshift.operators.segmentation import median_squared_distance, optimal_cuts
+from vitalshift.operators.segmentation import median_squared_distance, optimal_cuts, running_median_squared_distance
 from vitalshift.operators.stationarity import dickey_fuller_p_value, kpss_p_value
 from vitalshift.plans.detection.signals import SIGNALS
 from vitalshift.registry import JOBS
@@ -169,3 +169,11 @@ def test_detected_boundaries_are_stored_in_the_shape_of_hand_kept_ones(spark, aw
     stored = Warehouse(spark, str(tmp_path)).table("detected_boundaries").read()
     assert stored.columns == stated("regime_boundaries", awkward_dir).column_names
     assert tuples(stored, *stored.columns) == tuples(stated("changepoints", awkward_dir), *SERIES, "cp_date")
+
+
+@repeatable
+@given(st.lists(st.integers(0, 9), max_size=40) | st.lists(st.floats(-1e6, 1e6), max_size=40))
+def test_the_running_median_is_that_of_every_prefix(values):
+    values = np.array(values, dtype=float)
+    expected = [median_squared_distance(values[None, :length]) for length in range(2, len(values) + 1)]
+    assert list(running_median_squared_distance(values)) == expected

@@ -4,8 +4,9 @@ The method is PELT (Killick, Fearnhead and Eckley 2012) with the kernel cost of
 Harchaoui (2019). No Gram matrix is kept, so memory is linear in the length of a series.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -60,8 +61,9 @@ def replayed_cuts(values: np.ndarray, penalty: float, min_segment: int) -> list[
     One search solves all prefixes that have its bandwidth, and medians of whole numbers take few values.
     """
     points, lengths = np.array([values], dtype=float), defaultdict(list)
-    for length in range(2 * min_segment, len(values) + 1):
-        lengths[median_squared_distance(points[:, :length]) or 1.0].append(length)
+    for length, median in enumerate(running_median_squared_distance(points[0]), 2):
+        if length >= 2 * min_segment:
+            lengths[median or 1.0].append(length)
     seen = defaultdict(set)
     for bandwidth, own in lengths.items():
         [links] = _last_cuts(points[:, : own[-1]], bandwidth, [penalty], min_segment)
@@ -135,6 +137,32 @@ def median_squared_distance(points: np.ndarray, block_cells: int = BLOCK_CELLS)
     return sum(_ranked_distance(distinct, copies, rank, block_cells) for rank in (middle - 1, middle)) / 2
 
 
+def running_median_squared_distance(values: np.ndarray) -> Iterator[float]:
+    """The exact ``median_squared_distance`` of each prefix of two or more values.
+
+    Pairs are counted per distinct distance, and the counts lie in order in a square with a total per row. A new
+    value adds only its own pairs, and a rank is found from the totals and one row. So a prefix costs about
+    its length, not its square. Memory is the square of the number of distinct values.
+    """
+    levels, level_of = np.unique(values, return_inverse=True)
+    distances, ranks = np.unique((levels[:, None] - levels) ** 2, return_inverse=True)
+    ranks, side = ranks.reshape(len(levels), len(levels)), math.isqrt(len(distances)) + 1
+    counts, row_totals = np.zeros(side * side, np.int64), np.zeros(side, np.int64)
+
+    def ranked(rank: int) -> float:
+        through = row_totals.cumsum()
+        row = through.searchsorted(rank, "right")
+        within = counts[row * side : (row + 1) * side].cumsum() + (through[row] - row_totals[row])
+        return distances[row * side + within.searchsorted(rank, "right")]
+
+    for newest in range(1, len(values)):
+        added = ranks[level_of[newest], level_of[:newest]]
+        np.add.at(counts, added, 1)
+        row_totals += np.bincount(added // side, minlength=side)
+        pairs = newest * (newest + 1) // 2
+        yield float((ranked((pairs - 1) // 2) + ranked(pairs // 2)) / 2)
+
+
 def _ranked_distance(points: np.ndarray, copies: np.ndarray, rank: int, block_cells: int) -> float:
     """Radix selection: non-negative doubles sort like their bits, which are fixed 16 at a time."""
     n = points.shape[1]

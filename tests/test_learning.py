@@ -13,9 +13,11 @@ from tests.compare import assert_same_rows, grouped, rows, stated, tuples
 from vitalshift.operators import markov
 from vitalshift.operators.classification import with_held_out_class, with_logistic_probability
 from vitalshift.operators.clustering import fit_centres
-from vitalshift.operators.markov import MarkovModel, fit_model, state_posteriors
+from vitalshift.operators.markov import MarkovModel, fit_model, fit_models, state_posteriors, step_log_densities
+from vitalshift.plans.learning import states as hidden
 from vitalshift.plans.learning.readiness import INPUTS
 from vitalshift.plans.learning.transitions import EVENT_CHANGES, RISK_FEATURES, SHAPE_PHASES
+from vitalshift.plans.telemetry import Telemetry
 from vitalshift.registry import JOBS
 
 
@@ -165,19 +167,48 @@ def test_markov_fit_recovers_the_truth_and_decodes_unseen_sequences(spark):
     assert np.mean([np.argmax(row["posterior"], axis=1) == row["states"] for row in unseen]) > 0.93
 
 
-def test_every_dated_night_gets_a_state_and_strain_means_low_hrv(spark, awkward_dir):
+def test_step_densities_multiply_to_the_sum_over_all_paths(spark):
+    model = TRUE_MODEL
+    frame = spark.createDataFrame(pa.Table.from_pylist(simulate(np.random.default_rng(2), [5, 1, 3])))
+    for row in rows(frame.withColumn("densities", step_log_densities(["x", "y"], model))):
+        observed = np.array([row["x"], row["y"]], dtype=float).T
+        for length, total in enumerate(np.cumsum(row["densities"]), 1):
+            expected = 0
+            for path in map(list, product(range(2), repeat=length)):
+                misfit, variances = observed[:length] - model.means[path], model.variances[path]
+                density = np.exp(misfit**2 / (-2 * variances)) / np.sqrt(2 * np.pi * variances)
+                moves = model.transitions[row["context"][: length - 1], path[:-1], path[1:]]
+                expected += model.start[path[0]] * moves.prod() * np.nanprod(density)
+            assert total == pytest.approx(np.log(expected))
+
+
+def test_each_subset_is_fitted_on_its_own_and_the_better_guess_wins(spark):
+    training = spark.createDataFrame(pa.Table.from_pylist(simulate(np.random.default_rng(3), [60] * 20))).coalesce(1)
+    mirrored = training.selectExpr("context", "transform(x, v -> v + 3) AS x", "y", "1 AS part")
+    both = training.selectExpr("context", "x", "y", "0 AS part").union(mirrored)
+    stuck, good = (MarkovModel.sticky([(1 - gap, 0), (1 + gap, 0)], contexts=2) for gap in (0, 0.5))
+    fits = fit_models(both, ["x", "y"], [stuck, good], ["part = 0", "part = 1", "part = 2"], fixed_start=True)
+    np.testing.assert_allclose([fit.means[:, 0] for fit in fits[:2]], [(-1, 1), (2, 4)], atol=0.1)
+    assert fits[2] is None and fits[0].start.tolist() == [0.5, 0.5]
+
+
+def test_every_dated_night_gets_a_state_and_the_first_means_low_hrv(spark, awkward_dir):
     days = rows(JOBS["hidden_regime_states"](spark, awkward_dir))
     nights = [night for night in rows(stated("main_sleep_per_day", awkward_dir)) if night["activity_date"]]
     assert_same_rows(days, nights, ["subject_id", "activity_date"])
     for day in days:
-        assert 1 / 3 <= day["state_probability"] <= 1 and 0 < day["p_transition"] < 1
-        assert day["p_transition"] == day.get(f"p_transition_{day['acwr_band']}_load", day["p_transition"])
-    hrv = {(night["subject_id"], night["activity_date"]): night["average_hrv"] or np.nan for night in nights}
-    levels = {
-        state: np.nanmean([hrv[day["subject_id"], day["activity_date"]] for day in group])
-        for (state,), group in grouped(days, "state_name").items()
-    }
-    assert levels["strained"] < levels["recovered"]
+        assert 1 / 3 <= day["p_state"] <= 1 and day["held_out_loglik"] < 3
+        assert sum(day[f"p_next_{state}"] for state in range(3)) == pytest.approx(1)
+        assert min(day["hrv_var"], day["efficiency_var"], day["acwr_var"]) >= 0.05
+    assert len(set(tuples(days, "state", "acwr_band", "p_next_0"))) == len(set(tuples(days, "state", "acwr_band")))
+    levels = [level for _, level in sorted(set(tuples(days, "state", "hrv_mean")))]
+    assert len(levels) == 3 and levels == sorted(levels)
+
+
+def test_nothing_is_held_out_without_subjects_of_the_other_parity(spark, tmp_path):
+    data_dir = make.write_tables(tmp_path, raw_sleep=make.nights([40] * 9 + [60] * 9, subject=-3), raw_activities=[])
+    days = tuples(JOBS["hidden_regime_states"](spark, data_dir), "activity_date", "state", "held_out_loglik")
+    assert days[0][1] < days[-1][1] and {day[2] for day in days} == {None}
 
 
 def simulated_athletes(folder, chance_under_load: float) -> str:
@@ -205,14 +236,10 @@ def test_an_effect_of_load_on_strain_is_found_only_where_it_was_planted(spark, t
     assert strain["high"] - strain["normal"] == pytest.approx(chance_under_load - 0.03, rel=0.2, abs=0.015)
 
 
-def test_a_slow_markov_fit_runs_until_it_has_converged(spark, monkeypatch):
-    gains = iter([10.0] * 80 + [0.0])
-    guess, likelihoods = MarkovModel.sticky([(0.0,), (1.0,)], contexts=1), [0.0]
-
-    def counts(_inputs, _model):
-        likelihoods.append(likelihoods[-1] + next(gains))
-        return markov._Counts(likelihoods[-1], 100, np.ones(2), np.ones(4), np.ones(6))
-
-    monkeypatch.setattr(markov, "_total_counts", counts)
-    fit_model(spark.sql("SELECT array(0) AS context, array(0D) AS x"), ["x"], guess)
-    assert next(gains, None) is None
+def test_twenty_more_passes_move_no_fitted_probability(spark, sample_dir):
+    sequences = hidden.state_sequences(Telemetry(spark, sample_dir).load_features(*hidden.STATE_SIGNALS))
+    model = fitted = hidden.fit_body_states(sequences)
+    inputs = sequences.selectExpr("array(true) AS subsets", "context", *hidden.STATE_SIGNALS)
+    for _ in range(20):
+        model = markov._maximise(*markov._total_counts(inputs, [model], [0]), hidden._BODY_GUESS, fixed_start=False)
+    np.testing.assert_allclose(model.transitions, fitted.transitions, atol=1e-3)

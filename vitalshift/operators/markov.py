@@ -1,11 +1,14 @@
 """A hidden Markov model shared by many sequences, with transitions that depend on a context.
 
 A *sequence* row has an int array ``context`` and one double array per observed feature, in which
-nulls mean "not observed". The context at one step picks the transition matrix to the next. Fitting
-is Baum-Welch: tasks sum expected counts over their sequences, and only those sums leave the cluster.
+nulls mean "not observed". The context at one step picks the transition matrix to the next.
+
+Fitting is Baum-Welch: tasks sum expected counts over their sequences, and only those sums leave the
+cluster. Several fits share each pass over the data, and extrapolating along their paths (Varadhan and
+Roland, 2008) saves most of the passes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,10 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalshift.operators.reshape import summarize
-
 # Keeps a state from collapsing onto one repeated value. Features should have a scale of about 1.
 MIN_VARIANCE = 0.05
+# A guess counts as this much of one observation of everything, which keeps states and contexts without data defined.
+PRIOR_WEIGHT = 0.01
+# A fit has converged when a pass moves no probability, mean or variance by this much.
+TOLERANCE = 1e-5
+# Rival guesses are followed until their passes are this small, and then only the best goes on.
+_RACE_TOLERANCE = 1e-2
 # Sequences are smoothed side by side, this many at a time.
 _LANES = 512
 
@@ -35,84 +42,176 @@ class MarkovModel(NamedTuple):
     moves: np.ndarray | float = 0.0
 
     @classmethod
-    def sticky(cls, means: Sequence[Sequence[float]], contexts: int) -> "MarkovModel":
-        """A first guess in which states have the given means and tend to last."""
+    def sticky(cls, means: Sequence[Sequence[float]], contexts: int, variances=1.0) -> "MarkovModel":
+        """A first guess in which states have the given means and variances, and tend to last."""
         states = len(means)
         stay = 0.9 * np.eye(states) + 0.1 / states
-        return cls(np.full(states, 1 / states), np.stack([stay] * contexts), np.array(means), np.ones(np.shape(means)))
+        spreads = np.ones(np.shape(means)) * variances
+        return cls(np.full(states, 1 / states), np.stack([stay] * contexts), np.array(means, float), spreads)
+
+    def renumbered(self, order: Sequence[int]) -> "MarkovModel":
+        """The same model with its states in that order."""
+        transitions, moves = (part[:, order][:, :, order] for part in np.broadcast_arrays(self.transitions, self.moves))
+        return MarkovModel(self.start[order], transitions, self.means[order], self.variances[order], moves)
 
 
 class _Counts(NamedTuple):
     """What a pass expects to have seen: first states, moves, and the moments of each state's features."""
 
-    log_likelihood: np.ndarray
-    steps: np.ndarray
+    log_likelihood: float
     starts: np.ndarray
     moves: np.ndarray
     moments: np.ndarray
 
 
+_Climb = Generator[MarkovModel, _Counts, tuple[float, MarkovModel] | None]
+
+
 def fit_model(
-    sequences: DataFrame, features: Sequence[str], guess: MarkovModel, tolerance: float = 1e-3
+    sequences: DataFrame, features: Sequence[str], guess: MarkovModel, tolerance: float = TOLERANCE
 ) -> MarkovModel:
-    """Improve ``guess`` until a pass gains less than ``tolerance`` in log likelihood per step.
-
-    ``sequences`` are read once per pass, so they should be cached or checkpointed. The guess also
-    counts as one observation of everything, which keeps states and contexts without data defined.
+    """Improve ``guess`` on all sequences until it has settled. Without sequences it stays as it is."""
+    return fit_models(sequences, features, [guess], ["true"], tolerance)[0] or guess
+
+
+def fit_models(
+    sequences: DataFrame,
+    features: Sequence[str],
+    guesses: Sequence[MarkovModel],
+    subsets: Sequence[str],
+    tolerance: float = TOLERANCE,
+    fixed_start: bool = False,
+) -> list[MarkovModel | None]:
+    """For each SQL condition in ``subsets``, the likeliest model to which one of the ``guesses`` leads.
+
+    A subset without sequences gives None. With ``fixed_start`` the chances of the first state stay as guessed.
+    ``sequences`` are read once per pass, so they should be cached or checkpointed.
     """
-    inputs = sequences.select("context", *features)
-    model, likelihood_before = guess, -np.inf
-    while counts := _total_counts(inputs, model):
-        model = _maximise(counts, guess)
-        if not counts.log_likelihood - likelihood_before > tolerance * counts.steps:
-            break
-        likelihood_before = counts.log_likelihood
-    return model
+    membership = ", ".join(f"coalesce({condition}, false)" for condition in subsets)
+    inputs = sequences.selectExpr(f"array({membership}) AS subsets", "context", *features)
+    rivals = {
+        (subset, number): _climb(guess, guess, max(tolerance, _RACE_TOLERANCE), fixed_start)
+        for subset in range(len(subsets))
+        for number, guess in enumerate(guesses)
+    }
+    reached = _climb_together(inputs, rivals)
+    # Rounding lets the earlier guess win where two have come to the same place.
+    leaders = {fit[0]: fit for fit in sorted(reached, key=lambda fit: (float(f"{reached[fit][0]:.9e}"), -fit[1]))}
+    climbs = {fit: _climb(reached[fit][1], guesses[fit[1]], tolerance, fixed_start) for fit in leaders.values()}
+    settled = {subset: model for (subset, _), (_, model) in _climb_together(inputs, climbs).items()}
+    return [settled.get(subset) for subset in range(len(subsets))]
 
 
 def state_posteriors(features: Sequence[str], model: MarkovModel) -> Column:
     """For each step of a sequence, the probabilities of the states given the whole sequence."""
+    return _by_step(features, model, "occupancy", "array<array<double>>")
 
-    @F.pandas_udf("array<array<double>>")
+
+def step_log_densities(features: Sequence[str], model: MarkovModel) -> Column:
+    """For each step of a sequence, the log density of what it observes given the steps before it."""
+    return _by_step(features, model, "log_densities", "array<double>")
+
+
+def _by_step(features: Sequence[str], model: MarkovModel, field: str, data_type: str) -> Column:
+    @F.pandas_udf(data_type)
     def smooth(batch: pd.DataFrame) -> pd.Series:
-        posteriors = {}
-        for lengths, contexts, observed in _lanes(batch):
-            occupancy, _, _ = _forward_backward(model, lengths.to_numpy(), contexts, observed)
-            posteriors |= {row: list(occupancy[:n, lane]) for lane, (row, n) in enumerate(lengths.items())}
-        return pd.Series([posteriors[row] for row in batch.index])
+        steps = [None] * len(batch)
+        for rows, lengths, contexts, observed in _lanes(batch, _LANES):
+            values = getattr(_smooth([model], np.zeros(len(rows), int), lengths, contexts, observed), field)
+            for lane, (row, length) in enumerate(zip(rows, lengths)):
+                steps[row] = list(values[:length, lane])
+        return pd.Series(steps, dtype=object)
 
     return smooth(F.struct("context", *features))
 
 
+def _climb(model: MarkovModel, prior: MarkovModel, tolerance: float, fixed_start: bool) -> _Climb:
+    """One fit. It yields a model, is sent that model's counts, and returns its last score and model."""
+    improve, reach = partial(_maximise, prior=prior, fixed_start=fixed_start), 2.0
+    while (counts := (yield model)).starts.any():
+        first = improve(counts)
+        if np.abs(step := _flat(first) - _flat(model)).max() < tolerance:
+            return _score(model, counts, prior), first
+        counts = yield first
+        second, score = improve(counts), _score(first, counts, prior)
+        bend = _flat(second) - _flat(first) - step
+        length = np.clip(np.linalg.norm(step) / max(np.linalg.norm(bend), 1e-300), 1, reach)
+        leap = _valid(_flat(model) + 2 * length * step + length**2 * bend, second)
+        counts = yield leap
+        if _score(leap, counts, prior) >= score:
+            model, reach = improve(counts), max(reach, 4 * length)
+        else:
+            model, reach = second, max(length / 4, 1)
+    return None
+
+
+def _climb_together(inputs: DataFrame, climbs: Mapping[tuple[int, int], _Climb]) -> dict:
+    """Serve all climbs, each keyed by its subset first, from shared passes. Those without data give no result."""
+    asked, results = {fit: next(climb) for fit, climb in climbs.items()}, {}
+    while asked:
+        for fit, counts in zip(list(asked), _total_counts(inputs, list(asked.values()), [fit[0] for fit in asked])):
+            try:
+                asked[fit] = climbs[fit].send(counts)
+            except StopIteration as end:
+                del asked[fit]
+                results[fit] = end.value
+    return {fit: result for fit, result in results.items() if result}
+
+
+def _flat(model: MarkovModel) -> np.ndarray:
+    return np.concatenate([part.ravel() for part in model[:4]])
+
+
+def _shaped(values: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
+    ends = np.cumsum([np.prod(shape, dtype=int) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(values, ends), shapes)]
+
+
+def _valid(values: np.ndarray, near: MarkovModel) -> MarkovModel:
+    """Extrapolated values as a model. No chance falls below a tenth of that ``near`` by, so none dies out."""
+    start, transitions, means, variances = _shaped(values, [part.shape for part in near[:4]])
+    chances = _shares(start.clip(near.start / 10)), _shares(transitions.clip(near.transitions / 10))
+    return MarkovModel(*chances, means, variances.clip(MIN_VARIANCE))
+
+
 def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=-1, keepdims=True)
 
 
-def _lanes(batch: pd.DataFrame) -> Iterator[tuple[pd.Series, np.ndarray, np.ndarray]]:
-    """Sequences of similar length, padded into ``contexts[step, lane]`` and ``observed[step, lane, feature]``."""
-    all_lengths = batch["context"].map(len).sort_values()
-    for first in range(0, len(batch), _LANES):
-        lengths = all_lengths.iloc[first : first + _LANES]
-        contexts = np.zeros((lengths.max(), len(lengths)), dtype=int)
+def _lanes(batch: pd.DataFrame, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows of similar length and their lengths, padded into ``contexts[step, lane]`` and ``observed[..., feature]``."""
+    all_lengths = batch["context"].map(len).to_numpy()
+    for first in range(0, len(batch), width):
+        rows = np.argsort(all_lengths, kind="stable")[first : first + width]
+        contexts = np.zeros((all_lengths[rows].max(), len(rows)), dtype=int)
         observed = np.full((*contexts.shape, batch.shape[1] - 1), np.nan)
-        for lane, (context, *features) in enumerate(batch.loc[lengths.index].itertuples(index=False)):
+        for lane, (context, *features) in enumerate(batch.iloc[rows].itertuples(index=False)):
             contexts[: len(context), lane] = context
             observed[: len(context), lane] = np.column_stack(features)
-        yield lengths, contexts, observed
+        yield rows, all_lengths[rows], contexts, observed
+
+
+class _Smoothed(NamedTuple):
+    """By step and lane, and 0 on padding: the posterior of each state and each move, and the predictive density."""
+
+    occupancy: np.ndarray
+    moves: np.ndarray
+    log_densities: np.ndarray
 
 
-def _forward_backward(
-    model: MarkovModel, lengths: np.ndarray, contexts: np.ndarray, observed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The posterior of each state and of each move, both 0 on padding, and the log likelihood."""
+def _smooth(
+    models: Sequence[MarkovModel], chosen: np.ndarray, lengths: np.ndarray, contexts: np.ndarray, observed: np.ndarray
+) -> _Smoothed:
+    """The forward and backward recursions, each lane under its ``chosen`` model."""
+    start, transitions, means, variances = (np.stack(part) for part in list(zip(*models))[:4])
     real = np.arange(len(contexts))[:, None] < lengths
-    surprise = (observed[:, :, None] - model.means) ** 2 / model.variances + np.log(2 * np.pi * model.variances)
+    surprise = (observed[:, :, None] - means[chosen]) ** 2 / variances[chosen] + np.log(2 * np.pi * variances[chosen])
     log_emission = np.nansum(surprise, axis=3) / -2
     peak = log_emission.max(axis=2, keepdims=True)
     emission = np.exp(log_emission - peak)
-    links = model.transitions[contexts[:-1]] * emission[1:, :, None]
+    links = transitions[chosen, contexts[:-1]] * emission[1:, :, None]
 
-    forward, backward = model.start * emission, np.ones_like(emission)
+    forward, backward = start[chosen] * emission, np.ones_like(emission)
     for step, link in enumerate(links):
         forward[step + 1] = np.einsum("li,lij->lj", _shares(forward[step]), link)
     for step in reversed(range(len(links))):
@@ -120,41 +219,55 @@ def _forward_backward(
 
     moves = forward[:-1, :, :, None] * links * backward[1:, :, None]
     moves *= real[1:, :, None, None] / moves.sum(axis=(2, 3), keepdims=True)
-    likelihood = (np.log(forward.sum(axis=2)) + peak[:, :, 0])[real].sum()
-    return _shares(forward * backward) * real[:, :, None], moves, likelihood
+    densities = (np.log(forward.sum(axis=2)) + peak[:, :, 0]) * real
+    return _Smoothed(_shares(forward * backward) * real[:, :, None], moves, densities)
 
 
-def _expected_counts(batches: Iterator[pd.DataFrame], model: MarkovModel) -> Iterator[pd.DataFrame]:
-    """The counts of each set of lanes, with one row per field of ``_Counts``, flattened."""
+def _expected_counts(
+    batches: Iterator[pd.DataFrame], models: Sequence[MarkovModel], subsets: Sequence[int], cells: int
+) -> Iterator[pd.DataFrame]:
+    """A task's ``_Counts`` for each model over its subset, flattened into numbered cells."""
+    totals, one_hot = np.zeros((len(models), cells)), np.eye(len(models[0].transitions))
     for batch in batches:
-        for lengths, contexts, observed in _lanes(batch):
-            occupancy, moves, likelihood = _forward_backward(model, lengths.to_numpy(), contexts, observed)
-            known, values = ~np.isnan(observed), np.nan_to_num(observed)
-            counts = _Counts(
-                log_likelihood=likelihood,
-                steps=lengths.sum(),
-                starts=occupancy[0].sum(axis=0),
-                moves=[moves[contexts[:-1] == context].sum(axis=0) for context in range(len(model.transitions))],
-                moments=[np.einsum("tls,tlf->sf", occupancy, power) for power in (known, values, values**2)],
+        for rows, lengths, contexts, observed in _lanes(batch.drop(columns="subsets"), _LANES // len(models) + 1):
+            lanes, chosen = np.nonzero(np.stack(batch["subsets"].iloc[rows])[:, subsets])
+            contexts, observed = contexts[:, lanes], observed[:, lanes]
+            occupancy, moves, densities = _smooth(models, chosen, lengths[lanes], contexts, observed)
+            values = np.nan_to_num(observed)
+            by_lane = (
+                densities.sum(axis=0),
+                occupancy[0],
+                np.einsum("tlc,tlij->lcij", one_hot[contexts[:-1]], moves),
+                np.einsum("tls,ptlf->lpsf", occupancy, np.stack([~np.isnan(observed), values, values**2])),
             )
-            yield pd.DataFrame({"field": counts._fields, "cells": [np.ravel(part).astype(float) for part in counts]})
+            if len(lanes):
+                np.add.at(totals, chosen, np.column_stack([part.reshape(len(lanes), -1) for part in by_lane]))
+    yield pd.DataFrame({"cell": np.arange(totals.size), "value": totals.ravel()})
 
 
-def _total_counts(inputs: DataFrame, model: MarkovModel) -> _Counts | None:
-    """The expectation step; None without sequences."""
-    subtotals = inputs.mapInPandas(partial(_expected_counts, model=model), "field string, cells array<double>")
-    cells = subtotals.selectExpr("field", "posexplode(cells) AS (cell, value)")
-    totals = sorted(summarize(cells, ["field", "cell"], "sum(value) AS total").collect())
-    if not totals:
-        return None
-    return _Counts(*(np.array([row.total for row in totals if row.field == field]) for field in _Counts._fields))
+def _total_counts(inputs: DataFrame, models: Sequence[MarkovModel], subsets: Sequence[int]) -> list[_Counts]:
+    """The expectation step. Tasks' counts are added as decimals, whose sum does not depend on their order."""
+    shapes = [(), models[0].start.shape, models[0].transitions.shape, (3, *models[0].means.shape)]
+    totals = np.zeros((len(models), sum(np.prod(shape, dtype=int) for shape in shapes)))
+    count = partial(_expected_counts, models=models, subsets=subsets, cells=totals.shape[1])
+    cells = inputs.mapInPandas(count, "cell bigint, value double").groupBy("cell")
+    for cell, total in cells.agg(F.expr("double(sum(CAST(value AS decimal(38, 18))))")).collect():
+        totals.flat[cell] = total
+    return [_Counts(*_shaped(own, shapes)) for own in totals]
 
 
-def _maximise(counts: _Counts, prior: MarkovModel) -> MarkovModel:
+def _maximise(counts: _Counts, prior: MarkovModel, fixed_start: bool) -> MarkovModel:
     """The maximisation step."""
-    weights, sums, squares = counts.moments.reshape(3, *prior.means.shape)
-    means = (sums + prior.means) / (weights + 1)
-    variances = (squares + prior.variances + prior.means**2) / (weights + 1) - means**2
-    moves = counts.moves.reshape(prior.transitions.shape)
-    start, transitions = _shares(counts.starts + prior.start), _shares(moves + prior.transitions)
-    return MarkovModel(start, transitions, means, variances.clip(MIN_VARIANCE), moves)
+    guessed = np.stack([np.ones_like(prior.means), prior.means, prior.variances + prior.means**2])
+    weights, sums, squares = counts.moments + PRIOR_WEIGHT * guessed
+    means = sums / weights
+    start = prior.start if fixed_start else _shares(counts.starts + PRIOR_WEIGHT * prior.start)
+    transitions = _shares(counts.moves + PRIOR_WEIGHT * prior.transitions)
+    return MarkovModel(start, transitions, means, (squares / weights - means**2).clip(MIN_VARIANCE), counts.moves)
+
+
+def _score(model: MarkovModel, counts: _Counts, prior: MarkovModel) -> float:
+    """What no maximisation step lowers: the log likelihood of the data and of the weighted guess."""
+    chances = (prior.start * np.log(model.start)).sum() + (prior.transitions * np.log(model.transitions)).sum()
+    misfit = np.log(model.variances) + (prior.variances + (prior.means - model.means) ** 2) / model.variances
+    return float(counts.log_likelihood + PRIOR_WEIGHT * (chances - misfit.sum() / 2))

@@ -39,12 +39,12 @@ def event_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hidden_regime_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each night's hidden state, strained, steady or recovered, and the chance that it ends at that load."""
+    """Each night's hidden state by HRV, sleep efficiency and workload, and the chances of the next at that load."""
     sequences = states.state_sequences(Telemetry(spark, data_dir).load_features(*states.STATE_SIGNALS))
-    return states.daily_states(sequences, states.fit_states(sequences))
+    return states.daily_states(sequences)
 
 
 def hidden_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted chances of moving between hidden states, which show whether high load leads to strain."""
     sequences = states.state_sequences(Telemetry(spark, data_dir).load_features(*states.STATE_SIGNALS))
-    return states.transition_table(spark, states.fit_states(sequences))
+    return states.transition_table(spark, states.fit_body_states(sequences))

@@ -1,17 +1,21 @@
 """Hidden physiological states, and how the workload ratio changes the chance of leaving them.
 
 One model serves all subjects. HRV and sleep efficiency enter as scores against the subject's own
-history, so a state means the same for everyone. A step is from one recorded night to the next.
-The workload ratio only selects the matrix of transitions. Were it observed too, states would partly
-be bands of load, and load would seem to move them even where it has no effect.
+history, so a state means the same for everyone. A step is from one recorded night to the next, and
+the band of the workload ratio selects its matrix of transitions.
+
+There are two models. The one that describes each day also observes the ratio itself, so its states are
+partly bands of load. That would make load seem to move them even where it has no effect, so the model
+that measures the effect observes the body alone.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalshift.functions.numeric import standard_score
-from vitalshift.operators.markov import MarkovModel, fit_model, state_posteriors
+from vitalshift.operators.markov import MarkovModel, fit_model, fit_models, state_posteriors, step_log_densities
 from vitalshift.operators.series import pack, unpack
 from vitalshift.plans.training.load import LOAD_BAND
 from vitalshift.session import materialize
@@ -20,7 +24,23 @@ STATE_SIGNALS = ("average_hrv", "sleep_efficiency")
 STATE_NAMES = ("strained", "steady", "recovered")
 BANDS = ("unknown", "normal", "high")
 
-_FIRST_GUESS = MarkovModel.sticky([(-0.8, -0.4), (0.0, 0.0), (0.8, 0.4)], contexts=len(BANDS))
+# What the daily model observes, and the prefix of each feature's parameters in its result.
+DAILY_FEATURES = {"average_hrv": "hrv", "sleep_efficiency": "efficiency", "acwr_elapsed": "acwr"}
+
+_BODY_GUESS = MarkovModel.sticky([(-0.8, -0.4), (0.0, 0.0), (0.8, 0.4)], len(BANDS))
+
+# Three states can divide the days by HRV, by efficiency, by load or by two of these, and each is a local optimum.
+_DAILY_GUESSES = [
+    MarkovModel.sticky(means, len(BANDS), variances=(0.7, 0.7, 0.3))
+    for means in (
+        [(-1, 0, 1), (0, 0, 1), (1, 0, 1)],
+        [(0, -1, 1), (0, 0, 1), (0, 1, 1)],
+        [(0, 0, 0), (0, 0, 1), (0, 0, 2.5)],
+        [(0, 0, 0.5), (0, 0, 1), (0, 0, 1.6)],
+        [(-0.8, -0.3, 0.9), (0, 0, 2.5), (0.8, 0.3, 0.9)],
+        [(-0.8, -0.3, 1.2), (0, 0, 0), (0.8, 0.3, 1.2)],
+    )
+]
 
 
 def state_sequences(features: DataFrame) -> DataFrame:
@@ -32,36 +52,54 @@ def state_sequences(features: DataFrame) -> DataFrame:
         *(f"{standard_score(signal, 'subject_id')} AS {signal}" for signal in STATE_SIGNALS),
         "acwr_elapsed",
     )
-    return materialize(pack(nights, ["subject_id"], ["activity_date", "context", *STATE_SIGNALS, "acwr_elapsed"]))
+    return materialize(pack(nights, ["subject_id"], ["activity_date", "context", *DAILY_FEATURES]))
+
+
+def daily_states(sequences: DataFrame) -> DataFrame:
+    """Each night's likeliest state with its parameters, and the chances of the next state at that night's load.
 
+    States are numbered by rising HRV. ``held_out_loglik`` is the night's log density given the earlier ones, under
+    a fit to the subjects whose ids have the other parity; it is null if there are none.
+    """
+    features, subsets = list(DAILY_FEATURES), ["true", "subject_id % 2 = 0", "subject_id % 2 != 0"]
+    model, even, odd = fit_models(sequences, features, _DAILY_GUESSES, subsets, fixed_start=True)
+    model = model or _DAILY_GUESSES[0]
+    model = model.renumbered(np.argsort(model.means[:, 0], kind="stable"))
 
-def fit_states(sequences: DataFrame) -> MarkovModel:
-    """The fitted model, with its states in the order of ``STATE_NAMES``: by HRV plus sleep efficiency."""
-    model = fit_model(sequences, STATE_SIGNALS, _FIRST_GUESS)
-    order = np.argsort(model.means[:, : len(STATE_SIGNALS)].sum(axis=1))
-    transitions, moves = (cells[:, order][:, :, order] for cells in np.broadcast_arrays(model.transitions, model.moves))
-    return MarkovModel(model.start[order], transitions, model.means[order], model.variances[order], moves)
+    def densities(fit: MarkovModel | None) -> Column:
+        return step_log_densities(features, fit) if fit else F.array().cast("array<double>")
 
+    def by_state(values: np.ndarray) -> str:
+        return f"array({', '.join(f'{value!r}D' for value in values.tolist())})[state]"
 
-def daily_states(sequences: DataFrame, model: MarkovModel) -> DataFrame:
-    """Each night's likeliest state, and the chance of another by the next night at its own and at other loads."""
-    leaving = 1 - np.diagonal(model.transitions, axis1=1, axis2=2)
-    chances = [" + ".join(f"posterior[{state}] * {p!r}D" for state, p in enumerate(band)) for band in leaving.tolist()]
-    smoothed = sequences.withColumn("posterior", state_posteriors(STATE_SIGNALS, model))
-    return unpack(smoothed, ["subject_id"], ["activity_date", "context", "acwr_elapsed", "posterior"]).selectExpr(
+    held_out = F.when(F.expr(subsets[1]), densities(odd)).otherwise(densities(even))
+    smoothed = sequences.withColumns({"posterior": state_posteriors(features, model), "held_out_loglik": held_out})
+    nights = unpack(smoothed, ["subject_id"], ["activity_date", "context", "posterior", "held_out_loglik"])
+    return nights.selectExpr(
         "subject_id",
         "activity_date",
-        "array_position(posterior, array_max(posterior)) - 1 AS state",
-        f"array{STATE_NAMES}[state] AS state_name",
-        "array_max(posterior) AS state_probability",
-        "acwr_elapsed",
         f"array{BANDS}[context] AS acwr_band",
-        f"array({', '.join(chances)})[context] AS p_transition",
-        f"{chances[BANDS.index('normal')]} AS p_transition_normal_load",
-        f"{chances[BANDS.index('high')]} AS p_transition_high_load",
+        "array_position(posterior, array_max(posterior)) - 1 AS state",
+        "array_max(posterior) AS p_state",
+        *(
+            f"{by_state(values[:, feature])} AS {prefix}_{name}"
+            for feature, prefix in enumerate(DAILY_FEATURES.values())
+            for name, values in (("mean", model.means), ("var", model.variances))
+        ),
+        *(
+            f"array({', '.join(map(by_state, model.transitions[:, :, target]))})[context] AS p_next_{target}"
+            for target in range(len(model.start))
+        ),
+        "held_out_loglik",
     )
 
 
+def fit_body_states(sequences: DataFrame) -> MarkovModel:
+    """The model of the body alone, with its states in the order of ``STATE_NAMES``: by HRV plus sleep efficiency."""
+    model = fit_model(sequences, STATE_SIGNALS, _BODY_GUESS)
+    return model.renumbered(np.argsort(model.means.sum(axis=1)))
+
+
 def transition_table(spark: SparkSession, model: MarkovModel) -> DataFrame:
     """The chance of each move under each load band, the moves behind it, and the means of the state moved to."""
     moves = [

@@ -76,3 +76,21 @@ def assert_same_rows(actual, expected, columns: Sequence[str] | None = None, tol
                 assert math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance), (column, got, wanted)
             else:
                 assert a == b, (column, got, wanted)
+
+
+def executed_steps(result: DataFrame) -> list:
+    """Run the query, and give the nodes of the plan as it ran, those inside adaptive stages included."""
+
+    def below(node) -> list:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return [node, *(step for i in range(node.children().size()) for step in below(node.children().apply(i)))]
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def metric(step, name: str) -> int:
+    return step.metrics().apply(name).value()

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.compare import assert_same_rows, rows, stated
-from vitalshift.operators.joins import band_join
+from tests import builders as make
+from tests.compare import assert_same_rows, executed_steps, metric, rows, stated, tuples
+from vitalshift.operators.joins import FILTER_WORDS_SETTING, band_join, runtime_filter
 from vitalshift.operators.partitioning import spread_if_small
 from vitalshift.registry import JOBS
 
@@ -86,3 +87,36 @@ def test_readings_are_pruned_before_the_watch_match_and_streams_are_scanned_once
     assert not re.search(r"hashpartitioning\([^)]*start_time", plan)
     above_readings = plan.partition("raw_heart_rate.parquet")[0].rpartition("hashpartitioning(_slot")[2]
     assert "LeftSemi" in above_readings
+
+
+def test_only_the_readings_of_matching_days_are_ever_shuffled(spark, tmp_path, cluster_sized):
+    hours = [(on, hour) for on in range(60) for hour in range(24)]
+    data_dir = make.write_tables(
+        tmp_path,
+        subjects=[make.subject_row(1), make.subject_row(2)],
+        raw_activities=[make.activity("bare", make.at(3)), make.activity("strapped", make.at(5))],
+        raw_streams=make.streams("bare", time=[0, 9]) + make.streams("strapped", time=[0], heartrate=[99]),
+        raw_heart_rate=[
+            make.reading(make.at(on, hour), 100 + hour, subject, source)
+            for subject, source in ((1, make.WATCH), (1, "phone"), (2, make.WATCH))
+            for on, hour in hours
+        ],
+    )
+    samples = JOBS["stg_samples_with_heart_rate"](spark, data_dir)
+    shuffles = (step for step in executed_steps(samples) if step.nodeName() == "Exchange")
+    of_readings = [step for step in shuffles if "heart_rate#" in step.output().toString()]
+    assert [metric(step, "shuffleRecordsWritten") for step in of_readings] == [24]
+    assert tuples(samples, "heartrate") == [(None,), (99,), (112,)]
+
+
+@pytest.mark.parametrize("words, most_strangers", [(4000, 0.001), (500, 0.04), (1, 1)])
+def test_a_runtime_filter_loses_no_match_however_full_it_is(spark, words, most_strangers):
+    keys, all_rows = spark.range(4000).selectExpr("int(id) AS k"), spark.range(104_000).selectExpr("id AS k")
+    spark.conf.set(FILTER_WORDS_SETTING, words)
+    try:
+        passed = runtime_filter(all_rows, keys, ["k"]).selectExpr("count_if(k < 4000)", "count_if(k >= 4000)")
+    finally:
+        spark.conf.unset(FILTER_WORDS_SETTING)
+    [broadcast] = (step for step in executed_steps(passed) if step.nodeName() == "BroadcastExchange")
+    [(matches, strangers)] = passed.collect()
+    assert metric(broadcast, "numOutputRows") <= words and matches == 4000 and strangers <= most_strangers * 100_000

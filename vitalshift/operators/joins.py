@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from vitalshift.functions.clock import whole_seconds
 from vitalshift.operators.partitioning import fits_broadcast, shuffle_partitions
 from vitalshift.operators.ranking import first_per_key
+from vitalshift.operators.reshape import summarize
+
+# The most 64-bit words of a runtime filter. It is broadcast, at about 32 bytes for each word in use.
+FILTER_WORDS_SETTING = "spark.vitalshift.filterWords"
+DEFAULT_FILTER_WORDS = 1 << 21
 
 
 def lookup_join(
@@ -61,17 +66,35 @@ def band_join(
     return pairs.where(f"abs({right_time} - {left_time}) <= INTERVAL '{seconds}' SECOND").drop("_slot")
 
 
+def runtime_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, nearly all ``rows`` whose columns ``on`` match none of the ``keys``.
+
+    The keys are reduced to a blocked Bloom filter (Putze, Sanders and Singler, 2007), in which each sets four
+    bits of one word. So the broadcast has at most ``FILTER_WORDS_SETTING`` rows, however many keys there are.
+    No matching row is lost. Of the others, under 1 in 1,000 pass at one key a word, and 1 in 30 at eight.
+    """
+    words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in on)}) AS _hash"
+    word = f"shiftrightunsigned(_hash, 24) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {shift}) & 63))" for shift in range(0, 24, 6))
+    wanted = keys.selectExpr(hashed).selectExpr("_hash", f"{word} AS _word")
+    filled = summarize(wanted, ["_word"], f"bit_or({bits}) AS _bits")
+    may_match = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return rows.selectExpr("*", hashed).join(F.broadcast(filled), may_match, "left_semi").drop("_hash")
+
+
 def on_days_near(
     rows: DataFrame, others: DataFrame, on: Sequence[str], time: str, other_time: str, seconds: int
 ) -> DataFrame:
-    """The ``rows`` on those days of their key that come within ``seconds`` of one of the ``others``.
+    """The ``rows`` on those days of their key that come within ``seconds`` of one of the ``others``, and few more.
 
-    Days are far fewer than rows, so adaptive execution can broadcast them long after the rows are too many.
+    This is a ``runtime_filter`` ahead of an exact join, which then shuffles only what it may need.
     """
     first, last = (f"({whole_seconds(other_time)} {sign} {seconds}) DIV 86400" for sign in "-+")
-    days = others.selectExpr(*on, f"explode(sequence({first}, {last})) AS _day").distinct()
+    days = others.selectExpr(*on, f"explode(sequence({first}, {last})) AS _day")
     dated = rows.selectExpr("*", f"{whole_seconds(time)} DIV 86400 AS _day")
-    return dated.join(days, [*on, "_day"], "left_semi").drop("_day")
+    return runtime_filter(dated, days, [*on, "_day"]).drop("_day")
 
 
 def nearest_join(

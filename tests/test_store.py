@@ -1,15 +1,19 @@
 """Stored tables and exports, including writes that stop halfway."""
 
+import random
 from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.compare import tuples
+from tests.compare import executed_steps, metric, tuples
 from vitalshift.operators.partitioning import keys_fit_broadcast
 from vitalshift.session import shared_folder
-from vitalshift.sources.store import Table, Warehouse, around_subjects
+from vitalshift.sources.changes import changed_subjects
+from vitalshift.sources.filesystem import Location
+from vitalshift.sources.selection import IdSet
+from vitalshift.sources.store import Table, Warehouse
 
 
 @pytest.fixture
@@ -81,16 +85,98 @@ def test_changes_are_folded_once_they_outweigh_the_snapshot(spark, tmp_path):
 
 
 def test_one_subject_is_read_from_its_bucket_alone(spark, tmp_path):
-    table = Table(spark, str(tmp_path), key=["subject_id"], bucketed=True)
+    table = Table(spark, str(tmp_path), key=["subject_id"], bucketed=True, bucket_bytes=200)
     for value in ("old", "new"):
         table.replace(spark.range(100).selectExpr("id AS subject_id", f"'{value}' AS v"))
     one = spark.sql("SELECT 7L AS subject_id, 'newest' AS v")
     [(own,)] = tuples(spark.read.parquet(table.current_folders()[0]).where("subject_id = 7"), "bucket")
-    for file in tmp_path.glob("*/bucket=*/*.parquet"):
-        if file.parent.name != f"bucket={own}":
-            file.write_text("deliberately corrupted, so that reading it fails")
-    table.upsert_best(one, ["v DESC"], around_subjects(one))
-    assert tuples(table.read(around_subjects(one)), "subject_id", "v") == [(7, "newest")]
+    others = [file for file in tmp_path.glob("*/bucket=*/*.parquet") if file.parent.name != f"bucket={own}"]
+    assert len(others) > 8
+    for file in others:
+        file.write_text("deliberately corrupted, so that reading it fails")
+    table.upsert_best(one, ["v DESC"], IdSet(one))
+    assert tuples(table.read(IdSet(one)), "subject_id", "v") == [(7, "newest")]
+
+
+@pytest.mark.parametrize("rows_each, bucket_bytes", [(1, 128 << 20), (3, 200 << 10)], ids=["one bucket", "many"])
+def test_a_hundred_subjects_among_120_000_cost_under_a_tenth_of_the_rows(spark, tmp_path, rows_each, bucket_bytes):
+    table = Table(spark, str(tmp_path), key=["subject_id", "n"], bucketed=True, bucket_bytes=bucket_bytes)
+    everyone = spark.range(120_000 * rows_each).selectExpr("id % 120000 AS subject_id", "id AS n").repartition(8)
+    table.overwrite(everyone)
+    table.replace(everyone.where("n = 0"))
+    batch = sorted(random.Random(0).sample(range(120_000), 100))
+    some = Table(spark, table.path).read(IdSet(spark.createDataFrame(zip(batch), "subject_id bigint")))
+    scanned = sum(metric(step, "numOutputRows") for step in executed_steps(some) if "Scan" in step.nodeName())
+    assert scanned < 12_000 * rows_each
+    assert tuples(some, "subject_id") == sorted(zip(batch * rows_each))
+
+
+@pytest.mark.parametrize("max_listed", [0, 1000], ids=["joined", "listed"])
+def test_any_number_of_subjects_gives_exactly_their_rows(spark, tmp_path, cluster_sized, max_listed):
+    table = Table(spark, str(tmp_path), key=["subject_id"], spread_by="v", bucketed=True, bucket_bytes=4000)
+    for version in (0, 1):
+        table.replace(spark.range(-900, 900, 1 + version).selectExpr("id AS subject_id", f"{version} AS v"))
+    wanted = spark.range(-900, 1000, 3).selectExpr("explode(array(id, id, NULL)) AS subject_id")
+    expected = [(subject, 1 - subject % 2) for subject in range(-900, 900, 3)]
+    assert tuples(table.read(IdSet(wanted, max_listed=max_listed)), "subject_id", "v") == expected
+    assert table.read(IdSet(wanted.limit(0))).isEmpty()
+
+
+def test_the_change_set_survives_a_fold_and_is_unknown_after_an_overwrite_or_expiry(spark, tmp_path):
+    def subjects(*ids: int):
+        return spark.createDataFrame(zip(ids), "subject_id bigint")
+
+    def changed_since(version: str) -> list[int] | None:
+        found = changed_subjects({"table": table}, {"table": version}, {"table": table.version()})
+        return found and [subject for (subject,) in tuples(found.ids, "subject_id")]
+
+    table = Table(spark, str(tmp_path / "table"), key=["subject_id"], bucketed=True, max_commits=2)
+    table.overwrite(subjects(1, 2, 3))
+    start = table.version()
+    assert changed_since(start) == []
+    table.replace(subjects(4), keys=subjects(1))
+    table.append(subjects(5))
+    table.append(subjects(6))
+    assert len(table.superseded_folders()) == 3 and changed_since(start) == [1, 4, 5, 6]
+    assert tuples(table.read(version=start), "subject_id") == [(1,), (2,), (3,)]
+    assert changed_since("another table") is None
+
+    recent = table.version()
+    Path(table.superseded_folders()[1].removeprefix("file:")).rename(tmp_path / "expired")
+    assert changed_since(start) is None and changed_since(recent) == []
+    table.overwrite(subjects(7))
+    assert changed_since(recent) is None
+
+
+def test_a_write_outdates_a_stamp_and_a_half_written_one_does_not_count(spark, pairs, tmp_path):
+    table = Table(spark, str(tmp_path), key=["k"])
+    table.overwrite(pairs((1, 1)))
+    for version in "ab":
+        table.stamp({"input": version})
+    assert table.has_stamp({"input": "b"}) and not table.has_stamp({"input": "a"})
+    table.replace(pairs((1, 2)))
+    assert not table.has_stamp({"input": "b"}) and table.last_stamp() == {"input": "b"}
+    Path(table.current_folders()[-1].removeprefix("file:"), "_STAMP-built-0000000000").touch()
+    assert table.last_stamp() is None
+
+
+def test_a_folder_is_versioned_without_a_call_per_file(spark, tmp_path, monkeypatch):
+    def version_and_calls() -> tuple[str, int]:
+        client, calls = spark.sparkContext._gateway._gateway_client, []
+        send = client.send_command
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", lambda text, **options: calls.append(text) or send(text, **options))
+            # Commands that begin with m only release objects, whenever Python collects them.
+            return Location(spark, str(tmp_path)).version(), sum(not text.startswith("m") for text in calls)
+
+    (tmp_path / "first").write_text("a")
+    one, calls_for_one = version_and_calls()
+    for number in range(500):
+        (tmp_path / f"{number}").write_text("a")
+    many, calls_for_many = version_and_calls()
+    assert calls_for_many <= calls_for_one and version_and_calls()[0] == many
+    (tmp_path / "77").write_text("changed")
+    assert len({one, many, version_and_calls()[0]}) == 3
 
 
 def test_long_keys_are_measured_before_they_are_broadcast(spark, cluster_sized):

@@ -184,3 +184,19 @@ def test_a_live_warehouse_keeps_the_newest_of_all_that_lands_and_rebuilds_touche
     assert set(tuples(spark.read.parquet(change), "subject_id")) == {(1,)}
     forget_last_batch(tmp_path / "out")
     assert run() == second
+
+
+def test_daily_totals_keep_no_state_and_count_late_and_replayed_batches_once(spark, tmp_path):
+    def run(*readings: dict) -> list[tuple]:
+        data_dir = make.write_tables(tmp_path, **({"raw_heart_rate": list(readings)} if readings else {}))
+        days = JOBS["stream_daily_heart_rate"](spark, data_dir, str(tmp_path / "out"))
+        return [day[2:] for day in tuples(days, *days.columns)]
+
+    assert run(*(make.reading(at(on), 60) for on in range(30))) == [(60, 60, 60, 1)] * 30
+    late = run(make.reading(at(0), 90), make.reading(at(0), 90), make.reading(at(0), None), make.reading(at(-1), None))
+    assert late == [(None, None, None, 1), (80, 90, 60, 4), *[(60, 60, 60, 1)] * 29]
+    change = Warehouse(spark, str(tmp_path / "out")).table("live_daily_heart_rate").current_folders()[-1]
+    assert spark.read.parquet(change).count() == 2
+    forget_last_batch(tmp_path / "out")
+    assert run() == late
+    assert not list(tmp_path.glob("out/checkpoints/*/state"))

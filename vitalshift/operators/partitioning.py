@@ -36,6 +36,13 @@ def has_small_input(rows: DataFrame) -> bool:
     return size <= _settings(rows).filesMaxPartitionBytes()
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the largest file table that ``rows`` are computed from; 0 if there is none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return max((table.relation().sizeInBytes() for table in tables), default=0)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by ``key`` into the session's full number of partitions; for small input, one per core.
 

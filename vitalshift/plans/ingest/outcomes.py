@@ -2,7 +2,7 @@
 
 An *outcome* row has ``subject_id``, the ``source_id`` and the time of the landed item, an ``outcome``
 and the number ``n`` of records, or 1 for an item that fails as a whole. That of a page's readable
-records also lists them as ``delivered``.
+records also lists them as ``delivered``, each with its own ``fate`` in that load.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from vitalshift.functions.parsing import number
 from vitalshift.operators.joins import lookup_join
-from vitalshift.operators.reshape import summarize
+from vitalshift.operators.reshape import summarize, union_all
 from vitalshift.plans.staging.records import activity_records, runs
 from vitalshift.sources.catalog import ACTIVITY_KEY
 from vitalshift.sources.exports import EXPORT_KEY
 from vitalshift.sources.responses import OUTCOMES
 
 REPORT = """subject_id bigint, source_id bigint, landed_at timestamp_ntz, outcome string, n bigint,
-    delivered array<struct<id string, position bigint>>"""
+    delivered array<struct<id string, position bigint, fate string>>"""
 
 
 def pending_runs(raw_activities: DataFrame, raw_streams: DataFrame) -> DataFrame:
@@ -34,20 +34,45 @@ def count_fetch_outcomes(fetched: DataFrame) -> DataFrame:
     return summarize(fetched, ["subject_id"], "count(*) AS n_pending", *counts)
 
 
-def page_outcomes(records: DataFrame) -> DataFrame:
-    """Failed and unreadable pages, and the records with and without an id in the others."""
-    named = records.withColumnsRenamed({"page_id": "source_id", "loaded_at": "landed_at"})
+def outdated_streams(stored: DataFrame, raw_activities: DataFrame, last_responses: DataFrame) -> DataFrame:
+    """The activities whose ``stored`` streams came from a response, but not from the last one of a run."""
+    answered = last_responses.selectExpr(*ACTIVITY_KEY, "response_id AS source_id")
+    in_force = answered.join(runs(activity_records(raw_activities)), ACTIVITY_KEY, "left_semi")
+    return stored.where("source_id IS NOT NULL").join(in_force, answered.columns, "left_anti").select(*ACTIVITY_KEY)
+
+
+def page_outcomes(records: DataFrame, stored: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
+    """Failed and unreadable pages, and the records with and without an id in the others.
+
+    A record's fate is read off the tables after the load: ``applied`` if it is ``stored``, ``skipped`` if
+    the high-water mark holds it back, and else ``superseded`` by a later delivery.
+    """
+    place = ["source_id", "loaded_at", "position"]
+    fates = union_all(
+        rows.where("source_id IS NOT NULL").selectExpr(*place, f"'{fate}' AS fate")
+        for fate, rows in (("applied", stored), ("skipped", skipped))
+        if rows is not None
+    )
+    named = records.selectExpr("*", "page_id AS source_id", "coalesce(problem, 'readable') AS outcome")
+    judged = named.join(fates, place, "left").fillna({"fate": "superseded"})
     return summarize(
-        named.selectExpr("*", "coalesce(problem, 'readable') AS outcome"),
+        judged.withColumnRenamed("loaded_at", "landed_at"),
         ["subject_id", "source_id", "landed_at", "outcome"],
         "count(*) AS n",
-        "collect_list(struct(id, position)) FILTER (WHERE problem IS NULL) AS delivered",
+        "collect_list(struct(id, position, fate)) FILTER (WHERE problem IS NULL) AS delivered",
     )
 
 
-def deliveries(report: DataFrame) -> DataFrame:
-    """From the outcomes of pages, the key of every delivered record and where it stood."""
-    return report.selectExpr("subject_id", "landed_at AS loaded_at", "source_id AS page_id", "inline(delivered)")
+def record_fates(report: DataFrame) -> DataFrame:
+    """From the outcomes of pages, one row per delivered record: where it stood and what became of it."""
+    return report.selectExpr("subject_id", "source_id AS page_id", "landed_at AS fetched_at", "inline(delivered)")
+
+
+def origins(stored: DataFrame, id_column: str) -> DataFrame:
+    """For each record of a stored raw table, its load time and what supplied its current version."""
+    newest = "max(struct(loaded_at, source_id, position, loaded_by)) AS origin"
+    records = summarize(stored.withColumnRenamed(id_column, "record_id"), ["subject_id", "record_id"], newest)
+    return records.select("subject_id", "record_id", "origin.*")
 
 
 def response_outcomes(fetched: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
-"""What each stored mart is made from, so that a current one can be reused and a stale one never is."""
+"""What each stored mart is made from, so that a current one is reused and a stale one mended where it has to be."""
 
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from vitalshift.sources.catalog import input_digest
+from vitalshift.sources.catalog import stored_table, table_versions
+from vitalshift.sources.changes import changed_subjects
+from vitalshift.sources.selection import IdSet
 from vitalshift.sources.store import Table
 
 BOUNDARY_SETTING = "spark.vitalshift.boundaries"
 HAND_KEPT, DETECTED = "hand_kept", "detected"
 
-# The input tables on which the contents of each mart depend.
+# The input tables on which the contents of each mart depend. A subject's rows depend on no other subject's.
 MART_SOURCES = {
     "daily_health_summary": {"raw_sleep", "raw_heart_rate", "raw_body_composition", "raw_activities"},
     "mart_run_samples": {"raw_streams", "raw_activities", "raw_heart_rate", "subjects"},
@@ -38,16 +40,21 @@ class Lineage:
     spark: SparkSession
     data_dir: str
     detected: bool
-    _digests: dict[frozenset[str], str] = field(default_factory=dict, init=False)
+    _versions: dict[str, str] = field(default_factory=dict, init=False)
 
-    def digest(self, mart: str) -> str:
+    def versions(self, mart: str) -> dict[str, str]:
         """The stamp of that mart when built from these tables."""
-        sources = frozenset(MART_SOURCES[mart] - ({"regime_boundaries"} if self.detected else set()))
-        if sources not in self._digests:
-            self._digests[sources] = input_digest(self.spark, self.data_dir, sources)
-        return self._digests[sources]
+        sources = MART_SOURCES[mart] - ({"regime_boundaries"} if self.detected else set())
+        self._versions |= table_versions(self.spark, self.data_dir, sources - self._versions.keys())
+        return {name: self._versions[name] for name in sorted(sources)}
 
     def is_current(self, mart: str, folder: str) -> bool:
         """Whether ``folder`` holds that mart as built from these tables."""
         table = Table(self.spark, f"{folder}/{mart}")
-        return table.has_stamp() and table.has_stamp(self.digest(mart))
+        return table.exists() and table.has_stamp(self.versions(mart))
+
+    def stale_subjects(self, mart: str, stored: Table) -> IdSet | None:
+        """The subjects whose inputs have changed since the ``stored`` mart was stamped; None if all may have."""
+        now = self.versions(mart)
+        sources = {name: stored_table(self.spark, self.data_dir, name) for name in now}
+        return changed_subjects(sources, stored.last_stamp(), now)

@@ -11,6 +11,7 @@ from vitalshift.plans.detection.regimes import detect_boundaries
 from vitalshift.plans.detection.report import write_report
 from vitalshift.plans.detection.signals import SIGNALS
 from vitalshift.plans.ingest.loads import EXPORT_TYPES, Loader
+from vitalshift.plans.refresh.changelog import ChangeLog
 from vitalshift.plans.refresh.findings import compare_labels, gather_findings
 from vitalshift.plans.refresh.models import MARTS, MODELS, STORED_AS, StepFailed, build
 from vitalshift.plans.telemetry import Telemetry
@@ -47,17 +48,10 @@ def build_models(
     return counts.selectExpr("model_name", "subject_id", f"map({kinds})[model_name] AS stored_as", "row_count")
 
 
-def full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_exports: bool = False
-) -> DataFrame:
-    """Run all loads, rebuild all models from the result, and count each stored table's rows per subject.
-
-    Only what has landed since the last run is parsed, and a mart whose inputs are unchanged stays. The
-    first failure stops the run with ``StepFailed``. Every step is atomic and repeatable, so the remedy is
-    to run again. Afterwards ``output_dir`` can serve as the data folder of any batch analysis.
-    """
-    loader = Loader(spark, data_dir, output_dir)
-    warehouse = loader.warehouse
+def _refresh(loader: Loader, skip_exports: bool) -> dict[str, DataFrame]:
+    """Run all loads and bring all models up to date; returns the marts."""
+    with _step("gather_inputs"):
+        loader.gather_inputs()
     with _step("ingest_sleep"):
         loader.load_pages(pages.SLEEP)
     with _step("ingest_readiness"):
@@ -72,13 +66,46 @@ def full_refresh(
             loader.load_heart_rate(parsed)
         with _step("ingest_body_composition"):
             loader.load_body_composition(parsed)
-    with _step("gather_inputs"):
-        loader.gather_inputs()
-    built = build(warehouse.path, warehouse, keep_going=False, reuse=True)
-    marts = {name: rows for name, rows in built.items() if MODELS[name].layer == MARTS}
+    built = build(loader.warehouse.path, loader.warehouse, keep_going=False, reuse=True)
+    return {name: rows for name, rows in built.items() if MODELS[name].layer == MARTS}
+
+
+def full_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_exports: bool = False
+) -> DataFrame:
+    """Run all loads, bring all models up to date, and count each stored table's rows per subject.
+
+    Only files that have landed since the last run are read, and marts are rebuilt for the subjects that they
+    touch. The first failure stops the run with ``StepFailed``. Every step is atomic and repeatable, so the remedy
+    is to run again. Afterwards ``output_dir`` can serve as the data folder of any batch analysis.
+    """
+    loader = Loader(spark, data_dir, output_dir)
+    marts = _refresh(loader, skip_exports)
     return _subject_rows({name: loader.target(name).read() for name in RAW_SCHEMAS} | marts, "table_name")
 
 
+def scheduled_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip_exports: bool = False
+) -> DataFrame:
+    """Load what has newly landed, mend the marts, and report what this and each earlier run changed in them.
+
+    The tables end as ``full_refresh`` leaves them, but nothing is counted whole: a run costs its new input and
+    the history of the subjects in it. A warehouse that is not built yet first gets its marts from the raw
+    tables as they are. Returns the rows inserted, updated, deleted and left, per run, mart and changed subject.
+    """
+    loader = Loader(spark, data_dir, output_dir)
+    changes = ChangeLog(loader.warehouse)
+    if not changes.is_open():
+        with _step("gather_inputs"):
+            loader.gather_inputs()
+        build(loader.warehouse.path, loader.warehouse, [MARTS], keep_going=False, reuse=True)
+        changes.open()
+    _refresh(loader, skip_exports)
+    with _step("mart_changes"):
+        changes.record_run()
+    return changes.table.read()
+
+
 def regime_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect the boundaries afresh, rebuild the regime and load marts from them, and show which days change label.
 

@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Callable, Collection
+from concurrent.futures import Future
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from vitalshift.operators.joins import lookup_join
 from vitalshift.plans.daily import summary
 from vitalshift.plans.dashboard.labels import regime_mart
 from vitalshift.plans.detection.regimes import detect_boundaries
@@ -16,8 +16,10 @@ from vitalshift.plans.runs.watch import backfilled_tracks, run_tracks, samples_w
 from vitalshift.plans.staging import records
 from vitalshift.plans.staging.tracks import activity_tracks, track_samples
 from vitalshift.plans.training.load import load_mart
-from vitalshift.sources.catalog import RAW_SCHEMAS, read_table, stored_table
-from vitalshift.sources.store import Warehouse, around_subjects, publish_view
+from vitalshift.session import side_by_side
+from vitalshift.sources.catalog import DAY_KEY, LONG_PAGE_ROWS, SAMPLE_KEY, read_table
+from vitalshift.sources.selection import IdSet
+from vitalshift.sources.store import Table, Warehouse, publish_view
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +74,19 @@ MODELS = {
     "mart_training_load_features": Model(MARTS, load_mart, ["mart_regime_labels"]),
 }
 
+MART_KEYS = {
+    "daily_health_summary": DAY_KEY,
+    "mart_run_samples": SAMPLE_KEY,
+    "mart_regime_labels": DAY_KEY,
+    "mart_training_load_features": DAY_KEY,
+}
+
+
+def mart_table(warehouse: Warehouse, name: str) -> Table:
+    """A stored mart, laid out so that a subject's rows can be read and replaced on their own."""
+    layout = {"spread_by": "activity_id", "page_rows": LONG_PAGE_ROWS} if name == "mart_run_samples" else {}
+    return warehouse.table(name, key=["subject_id"], bucketed=True, **layout)
+
 
 def select_models(selection: Collection[str]) -> list[str]:
     """The models that ``selection`` names, one by one or by layer, in the order of building."""
@@ -87,78 +102,87 @@ def build(
     selection: Collection[str] = tuple(STORED_AS),
     keep_going: bool = True,
     reuse: bool = False,
-    subjects: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the selected models from the tables in ``data_dir``, and return them by name.
 
     An input that is not selected is computed afresh, never taken from an earlier build. With ``reuse``
-    a selected mart that is current stays as it is. If only some ``subjects`` have changed in stored raw
-    tables since the marts were current, naming them limits the build to their rows.
+    a stored mart is rebuilt only for the subjects in the commits of its inputs since its stamp, and whole
+    if those are not known, as for plain Parquet input.
 
-    A model that fails keeps its earlier table and its dependants are skipped; with ``keep_going`` the
-    others are still built before ``StepFailed`` is raised.
+    Each model starts when its inputs are done. One that fails keeps its earlier table and its dependants are
+    skipped; only with ``keep_going`` are others still started before ``StepFailed`` is raised.
     """
     selected = select_models(selection)
-    builder = _Builder(data_dir, warehouse, selected, subjects)
+    builder = _Builder(data_dir, warehouse, selected)
     errors: dict[str, Exception] = {}
-    blocked: list[str] = []
-    for name in MODELS:
-        if {*errors, *blocked} & set(builder.inputs(name)) or (errors and not keep_going):
-            blocked.append(name)
-        elif name in selected or name in builder.stamps:
-            try:
+    succeeded: dict[str, Future[bool]] = {}
+
+    def attempt(name: str) -> bool:
+        is_ready = all(succeeded[source].result() for source in builder.inputs(name) if source in MODELS)
+        if not is_ready or (errors and not keep_going):
+            return False
+        try:
+            if name in selected or name in builder.stamps:
                 builder.publish(name, reuse)
-            except Exception as error:
-                log.error("could not build %s: %s", name, error)
-                errors[name] = error
-    if errors:
-        raise StepFailed(list(errors), [name for name in blocked if name in selected]) from next(iter(errors.values()))
+        except Exception as error:
+            log.error("could not build %s: %s", name, error)
+            errors[name] = error
+        return name not in errors
+
+    with side_by_side(warehouse.spark) as start:
+        for name in MODELS:
+            succeeded[name] = start(attempt, name)
+    if failed := [name for name in MODELS if name in errors]:
+        skipped = [name for name in selected if name not in errors and not succeeded[name].result()]
+        raise StepFailed(failed, skipped) from errors[failed[0]]
     return {name: builder.frame(name) for name in selected}
 
 
 class _Builder:
-    """The models of one build, each computed once. ``stamps`` has those that are to be stored."""
+    """The models of one build. ``stamps`` has those that are to be stored, and ``stored`` those that are done."""
 
-    def __init__(self, data_dir: str, warehouse: Warehouse, selected: list[str], subjects: DataFrame | None):
-        self.data_dir, self.warehouse, self.subjects = data_dir, warehouse, subjects
+    def __init__(self, data_dir: str, warehouse: Warehouse, selected: list[str]):
+        self.data_dir, self.warehouse = data_dir, warehouse
         self.lineage = Lineage(warehouse.spark, data_dir, uses_detected_boundaries(warehouse.spark))
         marts = [name for name in selected if MODELS[name].layer == MARTS]
         if self.lineage.detected and "mart_regime_labels" in marts:
             marts.append("detected_boundaries")
-        self.stamps = {name: self.lineage.digest(name) for name in marts}
-        self.where = "true" if subjects is None else around_subjects(subjects)
-        self.frames: dict[str, DataFrame] = {}
+        self.stamps = {name: self.lineage.versions(name) for name in marts}
+        self.stored: dict[str, Table] = {}
+        self.frames: dict[tuple[str, IdSet | None], DataFrame] = {}
 
     def inputs(self, name: str) -> list[str]:
         boundaries = "detected_boundaries" if self.lineage.detected else "regime_boundaries"
         return [boundaries if source == "regime_boundaries" else source for source in MODELS[name].inputs]
 
-    def frame(self, name: str) -> DataFrame:
-        if name not in self.frames:
-            model = MODELS.get(name)
-            self.frames[name] = model.build(*map(self.frame, self.inputs(name))) if model else self._read(name)
-        return self.frames[name]
+    def frame(self, name: str, subjects: IdSet | None = None) -> DataFrame:
+        """A model or input table, of some ``subjects`` or of all."""
+        if (name, subjects) not in self.frames:
+            if name in self.stored:
+                rows = self.stored[name].read(subjects)
+            elif name in MODELS:
+                rows = self._compute(name, subjects)
+            else:
+                rows = read_table(self.warehouse.spark, self.data_dir, name, subjects)
+            self.frames[name, subjects] = rows
+        return self.frames[name, subjects]
 
     def publish(self, name: str, reuse: bool) -> None:
-        table = self.warehouse.table(name, key=["subject_id"])
         if name not in self.stamps:
             publish_view(name, self.frame(name))
-        elif reuse and table.has_stamp(self.stamps[name]):
-            self.frames[name] = self._of_subjects(table.read(self.where))
+            return
+        table = mart_table(self.warehouse, name)
+        if reuse and table.has_stamp(self.stamps[name]):
             log.info("%s is current", name)
         else:
-            rows = self.frame(name)
-            self.frames[name] = table.overwrite(rows) if self.subjects is None else table.replace(rows, self.subjects)
+            stale = self.lineage.stale_subjects(name, table) if reuse else None
+            if stale is None:
+                table.overwrite(self._compute(name))
+            elif not stale.is_empty():
+                table.replace(self._compute(name, stale), keys=stale.ids)
             table.stamp(self.stamps[name])
-            log.info("built %s", name)
-
-    def _read(self, name: str) -> DataFrame:
-        spark = self.warehouse.spark
-        if self.subjects is not None and name in RAW_SCHEMAS:
-            return self._of_subjects(stored_table(spark, self.data_dir, name).read(self.where))
-        return self._of_subjects(read_table(spark, self.data_dir, name))
-
-    def _of_subjects(self, rows: DataFrame) -> DataFrame:
-        if self.subjects is None:
-            return rows
-        return lookup_join(rows, self.subjects, ["subject_id"], "left_semi", spread_by=rows.columns[1])
+            log.info("built %s%s", name, "" if stale is None else " for the changed subjects")
+        self.stored[name] = table
+
+    def _compute(self, name: str, subjects: IdSet | None = None) -> DataFrame:
+        return MODELS[name].build(*(self.frame(source, subjects) for source in self.inputs(name)))

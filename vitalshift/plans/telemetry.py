@@ -11,6 +11,7 @@ from vitalshift.plans.dashboard import labels
 from vitalshift.plans.detection import regimes, signals
 from vitalshift.plans.lineage import Lineage, uses_detected_boundaries
 from vitalshift.plans.runs import watch
+from vitalshift.plans.runs.mart import run_samples
 from vitalshift.plans.staging import records
 from vitalshift.plans.training import load, windows
 from vitalshift.sources.catalog import DAY_KEY, read_table
@@ -49,7 +50,7 @@ class Telemetry:
 
     def store(self, mart: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and store a mart, stamped with the state of its inputs, and return it as read back."""
-        inputs, table = self._lineage.digest(mart), self.warehouse.table(mart)
+        inputs, table = self._lineage.versions(mart), self.warehouse.table(mart)
         rows = table.overwrite(build())
         table.stamp(inputs)
         return rows
@@ -96,6 +97,12 @@ class Telemetry:
         """The same, filled for runs only."""
         return watch.run_tracks(self.table("raw_streams"), self.activities, self.readings, self.subjects)
 
+    @cached_property
+    def run_samples(self) -> DataFrame:
+        """The moving samples of the runs that can be analysed."""
+        mart = self.stored("mart_run_samples")
+        return run_samples(self.run_tracks, self.activities) if mart is None else mart
+
     @cached_property
     def heart_days(self) -> DataFrame:
         """Heart rate by day."""

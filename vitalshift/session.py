@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_CONCURRENT_STEPS = 16
 
 # Settings that help speed and memory. No result depends on them.
 RECOMMENDED_SETTINGS = {
@@ -20,12 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile them all anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No reading is too late to count, so the state of every subject and day stays, and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -75,3 +75,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts a step in a thread, so that independent Spark jobs fill each other's idle cores.
+
+    The block ends when all steps have, and then raises the error of the first that was started and failed.
+    """
+    steps: list[Future] = []
+
+    def start(step: Callable, *arguments) -> Future:
+        steps.append(pool.submit(inheritable_thread_target(spark)(step), *arguments))
+        return steps[-1]
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        yield start
+    for step in steps:
+        step.result()

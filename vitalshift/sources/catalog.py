@@ -1,11 +1,12 @@
 """The input tables: their declared schemas, and how to read them from a data folder."""
 
-import hashlib
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitalshift.sources.filesystem import Location, path_exists
+from vitalshift.sources.selection import IdSet
 from vitalshift.sources.store import Table
 
 _DAILY_RECORD = "subject_id bigint, id string, day date, raw_json string, loaded_at timestamp_ntz"
@@ -52,14 +53,33 @@ SERIES_KEY = ["subject_id", "signal_name"]
 RECORD_TABLES = ("raw_sleep", "raw_readiness", "raw_activities")
 EXPORT_TABLES = ("raw_heart_rate", "raw_body_composition")
 
+# Stored rows of these tables also name the page or response that supplied them, their place among a
+# page's records, and the kind of load. Rows that were there before the first load are *given*.
+TRACED_TABLES = (*RECORD_TABLES, "raw_streams")
+ORIGIN = "source_id bigint, position bigint, loaded_by string"
+GIVEN, BATCH, STREAM = "given", "batch", "stream"
 
-def stored_table(spark: SparkSession, folder: str, name: str, bucketed: bool = False) -> Table:
+# The length of Parquet pages in tables where a subject has thousands of rows.
+LONG_PAGE_ROWS = 2000
+
+
+def stored_schema(name: str) -> str:
+    """The one schema in which every loader writes that table."""
+    return f"{SCHEMAS[name]}, {ORIGIN}" if name in TRACED_TABLES else SCHEMAS[name]
+
+
+def as_given(rows: DataFrame) -> DataFrame:
+    """Add the origin of rows that no load has supplied."""
+    return rows.selectExpr("*", "bigint(NULL) AS source_id", "bigint(NULL) AS position", f"'{GIVEN}' AS loaded_by")
+
+
+def stored_table(spark: SparkSession, folder: str, name: str) -> Table:
     """An input table as the loads keep it in ``folder``."""
-    path = f"{folder}/{name}"
+    path, schema = f"{folder}/{name}", stored_schema(name)
     if name in EXPORT_TABLES:
-        return Table(spark, path, SCHEMAS[name], ["subject_id"], spread_by="id", bucketed=bucketed)
+        return Table(spark, path, schema, ["subject_id"], spread_by="id", bucketed=True, page_rows=LONG_PAGE_ROWS)
     keys = {**dict.fromkeys(RECORD_TABLES, RECORD_KEY), "raw_streams": ACTIVITY_KEY}
-    return Table(spark, path, SCHEMAS[name], keys.get(name, ()), bucketed=bucketed)
+    return Table(spark, path, schema, keys.get(name, ["subject_id"]), bucketed=True)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -67,38 +87,37 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return path_exists(spark, f"{data_dir}/{name}.parquet") or stored_table(spark, data_dir, name).exists()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, subjects: IdSet | None = None) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder, or else the table that a refresh stored there."""
     path = f"{data_dir}/{name}.parquet"
     if path_exists(spark, path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+        return rows if subjects is None else subjects.restrict(rows, spread_by=rows.columns[1])
     stored = stored_table(spark, data_dir, name)
     if not stored.exists():
         raise FileNotFoundError(f"found neither {path} nor a stored table {stored.path}")
-    return stored.read()
+    return stored.read(subjects).drop("source_id", "position", "loaded_by")
 
 
-def input_digest(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """A digest of the named tables' files or commits, which changes whenever one of the tables does."""
-    versions = []
-    for name in sorted(names):
-        files = Location(spark, f"{data_dir}/{name}.parquet")
-        last_commit = [] if files.matches() else stored_table(spark, data_dir, name).current_folders()[-1:]
-        source = Location(spark, f"{last_commit[0]}/_SUCCESS") if last_commit else files
-        versions += [name, *(source.versions() if source.matches() else ())]
-    return hashlib.sha256("\n".join(versions).encode()).hexdigest()[:32]
+def table_versions(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
+    """For each named table, a text that changes whenever the table does."""
+    files = {name: Location(spark, f"{data_dir}/{name}.parquet") for name in names}
+    return {name: (f if f.matches() else stored_table(spark, data_dir, name)).version() for name, f in files.items()}
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream of the files that appear in it. It may be empty, but not absent.
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, columns: Collection[str] = ()
+) -> DataFrame:
+    """Read ``<name>.parquet``, or some ``columns`` of it, as a stream of the files that appear in it.
 
-    A table that the loads keep is no feed, as its commits also withdraw rows.
+    It may be empty, but not absent. A table that the loads keep is no feed, as its commits also withdraw rows.
     """
     if not path_exists(spark, f"{data_dir}/{name}.parquet"):
         stored = "; a stored table cannot be streamed" if stored_table(spark, data_dir, name).exists() else ""
         raise FileNotFoundError(f"found no feed {data_dir}/{name}.parquet{stored}")
+    schema = StructType([field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in columns or not columns])
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may also match a single file.

@@ -9,8 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitalshift.functions.parsing import number, wall_clock
-from vitalshift.operators.partitioning import spread_if_small
+from vitalshift.operators.partitioning import spread, spread_if_small
 from vitalshift.operators.ranking import first_per_key
+from vitalshift.sources.filesystem import task_filesystem
 
 # The record types of the export format.
 HEART_RATE = "HKQuantityTypeIdentifierHeartRate"
@@ -24,7 +25,7 @@ EXPORT_KEY = ["subject_id", "export_id", "exported_at"]
 NEWEST_EXPORT = ["exported_at DESC", "export_id DESC"]
 
 _ATTRIBUTES = ("type", "sourceName", "unit", "creationDate", "startDate", "endDate", "value")
-_PARSED = f"""subject_id bigint, export_id bigint, exported_at timestamp_ntz, well_formed boolean,
+PARSED = f"""subject_id bigint, export_id bigint, exported_at timestamp_ntz, well_formed boolean,
     records array<struct<{", ".join(f"{name} string" for name in _ATTRIBUTES)}>>"""
 
 # The parser is fed this much of a document at a time, which bounds the records that a task holds.
@@ -32,25 +33,44 @@ _CHUNK = 1 << 20
 
 
 def parse_exports(exports: DataFrame, record_types: Collection[str]) -> DataFrame:
-    """Parse each export's ``xml_text``, a string or bytes, into rows of the root's ``records`` of the wanted types.
+    """Parse each export into rows of the root's ``records`` of the wanted types.
+
+    An export is the file at ``xml_uri``, which the task streams a piece at a time, or else the string or bytes
+    in ``xml_text``. A file that cannot be read fails the task; it does not count as malformed.
 
     A large export gives many rows. Only its last one says whether it is ``well_formed``, for that takes
     a parser that reads to the very end. Spark's own stops at the end of the root.
     """
-    schema = StructType.fromDDL(_PARSED)
+    schema = StructType.fromDDL(PARSED)
     arrow_schema = to_arrow_schema(schema)
+    # An address is tiny whatever the size of its file, so addresses are always dealt out to all tasks.
+    in_files = "xml_uri" in exports.columns
+    column, pieces, deal = ("xml_uri", _file_pieces, spread) if in_files else ("xml_text", _pieces, spread_if_small)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, document in zip(batch.select(EXPORT_KEY).to_pylist(), batch["xml_text"]):
-                for records, well_formed in _read_document(document.as_py() or "", record_types):
+            for key, document in zip(batch.select(EXPORT_KEY).to_pylist(), batch[column]):
+                for records, well_formed in _read_document(pieces(document.as_py() or ""), record_types):
                     row = {**key, "well_formed": well_formed, "records": records}
                     yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
-    return spread_if_small(exports.select(*EXPORT_KEY, "xml_text"), "export_id").mapInArrow(parse, schema)
+    return deal(exports.select(*EXPORT_KEY, column), "export_id").mapInArrow(parse, schema)
+
+
+def _pieces(document: str | bytes) -> Iterator[str | bytes]:
+    return (document[start : start + _CHUNK] for start in range(0, len(document), _CHUNK))
+
+
+def _file_pieces(uri: str) -> Iterator[bytes]:
+    files, path = task_filesystem(uri)
+    with files.open_input_stream(path, compression=None) as file:
+        while piece := file.read(_CHUNK):
+            yield piece
 
 
-def _read_document(document: str | bytes, record_types: Collection[str]) -> Iterator[tuple[list[dict], bool | None]]:
+def _read_document(
+    pieces: Iterable[str | bytes], record_types: Collection[str]
+) -> Iterator[tuple[list[dict], bool | None]]:
     records, depth = [], 0
 
     def enter(name: str, attributes: dict[str, str]) -> None:
@@ -66,11 +86,11 @@ def _read_document(document: str | bytes, record_types: Collection[str]) -> Iter
     parser = expat.ParserCreate(namespace_separator="}")
     parser.StartElementHandler, parser.EndElementHandler = enter, leave
     try:
-        for start in range(0, len(document), _CHUNK):
+        for piece in pieces:
             if records:
                 yield records, None
                 records = []
-            parser.Parse(document[start : start + _CHUNK])
+            parser.Parse(piece)
         parser.Parse(b"", True)
     except (expat.ExpatError, LookupError, ValueError):
         yield [], False

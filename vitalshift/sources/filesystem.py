@@ -38,12 +38,16 @@ class Location:
         if not (found := self._files.globStatus(self._path)):
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        return sorted(self._java("org.apache.commons.lang3.StringUtils").joinWith("\n", paths).split("\n"))
+        return sorted(self._java("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
     def uri(self) -> str:
         """The full address, with its scheme."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def is_file(self) -> bool:
+        """Whether the path, which must exist, is a single file."""
+        return self._files.getFileStatus(self._path).isFile()
+
     def size(self) -> int:
         """The bytes of all files at or under the path."""
         return self._files.getContentSummary(self._path).getLength()
@@ -75,14 +79,6 @@ class Location:
         finally:
             stream.close()
 
-    def versions(self) -> list[str]:
-        """The version, as a list."""
-        return [self.version()]
-
-    def touch(self) -> None:
-        """Make an empty file, unless there is one."""
-        self._files.createNewFile(self._path)
-
     def move_to(self, target: str) -> None:
         """Rename the folder to a ``target`` that does not exist yet."""
         destination = Location(self.spark, target)._path

@@ -5,7 +5,9 @@ has put its ``_SUCCESS`` marker there. No commit's rows are ever changed or dele
 leaves the earlier contents intact on any file system. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,35 +15,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalshift.operators.joins import lookup_join
-from vitalshift.operators.partitioning import keys_fit_broadcast
+from vitalshift.operators.partitioning import file_bytes, keys_fit_broadcast
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
-from vitalshift.session import new_work_folder
+from vitalshift.session import empty_frame, new_work_folder
 from vitalshift.sources.filesystem import Location, path_exists
 from vitalshift.sources.publishing import Export
+from vitalshift.sources.selection import IdSet, bucket_of, hash_of
 
-SUBJECT_BUCKETS = 16
+MAX_BUCKETS = 1 << 16
 
-# The kinds of commit. That of a replacement goes on with the key columns, so readers need not know them.
-_SNAPSHOT, _APPEND, _REPLACE_BY = "snapshot", "append", "replace-by-"
-_BUCKET = f"int(pmod(xxhash64(bigint(subject_id)), {SUBJECT_BUCKETS})) AS bucket"
+# The kinds of commit. A snapshot and a fold go on with their number of buckets, if they have any, and a
+# replacement with its key columns, so that readers need to know neither.
+_SNAPSHOT, _FOLD, _APPEND, _REPLACE_BY = "snapshot", "fold", "append", "replace-by-"
 
 
 def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2].partition("-")[0])
+    return int(folder.rpartition("commit=")[2].partition("-")[0])
 
 
 def _kind(folder: str) -> str:
-    return folder.rpartition("=")[2].partition("-")[2]
+    return folder.rpartition("commit=")[2].partition("-")[2]
 
 
-def around_subjects(rows: DataFrame) -> str:
-    """A filter for ``Table.read`` that admits the subjects of ``rows``: their buckets, and their range in each."""
-    spans = summarize(rows.selectExpr("subject_id", _BUCKET), ["bucket"], "min(subject_id)", "max(subject_id)")
-    ranges = {bucket: f"subject_id BETWEEN {low} AND {high}" for bucket, low, high in spans.collect()}
-    if not ranges:
-        return "false"
-    return f"(bucket IS NULL OR bucket IN ({', '.join(map(str, ranges))})) AND ({' OR '.join(ranges.values())})"
+def _buckets(base: str) -> int:
+    return int(_kind(base).partition("-")[2] or 0)
 
 
 @dataclass
@@ -49,11 +47,14 @@ class Table:
     """The folders ``commit=<number>-<kind>`` under one path. A write costs as much as the change, not as the table.
 
     ``key`` names the columns, never null, by which rows are replaced. If one key can hold very many
-    rows, ``spread_by`` names a column that varies among them. A ``bucketed`` table lies in one folder
-    per bucket of subjects, sorted by key, so that a few subjects can be read without the rest.
+    rows, ``spread_by`` names a column that varies among them.
 
-    A snapshot supersedes all commits before it. The table is rewritten as one when the changes since
-    the last outweigh it and ``min_fold_bytes``, or number more than ``max_commits``.
+    A ``bucketed`` table lies in one folder per bucket of subjects, with as many buckets as keep each near
+    ``bucket_bytes``. Its files are sorted by a hash of the subject, in Parquet pages of ``page_rows``. So some
+    subjects cost their own pages in their own buckets, however large the table grows.
+
+    A snapshot supersedes all commits before it. So does a *fold*, which rewrites the table unchanged when the
+    changes outweigh their base and ``min_fold_bytes``, number more than ``max_commits``, or need more buckets.
     """
 
     spark: SparkSession
@@ -62,37 +63,64 @@ class Table:
     key: Sequence[str] = ()
     spread_by: str | None = None
     bucketed: bool = False
+    page_rows: int = 100
+    bucket_bytes: int = 128 << 20
     min_fold_bytes: int = 64 << 20
     max_commits: int = 1000
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.current_folders())
+        return bool(self._complete_folders())
 
-    def current_folders(self) -> list[str]:
-        """The newest complete snapshot and the complete commits after it."""
-        done = [marker.removesuffix("/_SUCCESS") for marker in self._find("commit=*/_SUCCESS")]
-        return done[max((i for i, folder in enumerate(done) if _kind(folder) == _SNAPSHOT), default=0) :]
+    def current_folders(self, version: str | None = None) -> list[str]:
+        """The newest complete snapshot or fold and the complete commits after it, now or up to a ``version``."""
+        done = [folder for folder in self._complete_folders() if not version or _number(folder) <= _number(version)]
+        bases = (i for i, folder in enumerate(done) if _kind(folder).startswith((_SNAPSHOT, _FOLD)))
+        return done[max(bases, default=len(done)) :]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
         oldest_needed = min(self.current_folders(), default="")
         return [folder for folder in self._find("commit=*") if folder < oldest_needed]
 
-    def read(self, where: str = "true") -> DataFrame:
-        """The rows as of now, or those whose key meets ``where``. Later writes do not change the result."""
-        folders = self.current_folders()
+    def version(self) -> str:
+        """A name for the present contents; empty if there are none."""
+        return "".join(map(self._version_at, self._complete_folders()[-1:]))
+
+    def read(self, subjects: IdSet | None = None, version: str | None = None) -> DataFrame:
+        """All rows or those of some ``subjects``, as of now or of a ``version``. Later writes do not change them."""
+        folders = self.current_folders(version)
         if not folders:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
-        rows = self._scan(folders).where(where)
+        self.schema = self.schema or self.spark.read.parquet(self._any_part(folders[0])).drop("_hash").schema.toDDL()
+        rows = self._scan(folders, subjects, _buckets(folders[0]))
         if replacements := [folder for folder in folders if _kind(folder).startswith(_REPLACE_BY)]:
             key = _kind(replacements[0]).removeprefix(_REPLACE_BY).split("-")
-            rows = self._without_replaced(rows, self._scan(replacements).where(where), key)
+            rows = self._without_replaced(rows, self._scan(replacements, subjects, _buckets(folders[0])), key)
         return self._live(rows)
 
+    def touched_between(self, earlier: str, later: str) -> DataFrame | None:
+        """The ``subject_id`` of all that was written or withdrawn between two versions, from those commits alone.
+
+        None if that is not known: the table was overwritten, a version is not its own, or commits have expired.
+        """
+        done = {_number(folder): folder for folder in self._complete_folders()}
+        for version in (earlier, later):
+            folder = re.search(r"commit=\d+-[^/]*/_SUCCESS", version) and done.get(_number(version))
+            if not folder or self._version_at(folder) != version:
+                return None
+        numbers = range(_number(earlier) + 1, _number(later) + 1)
+        changes = [done[n] for n in numbers if n in done and not _kind(done[n]).startswith(_FOLD)]
+        overwritten = any(_kind(folder).startswith(_SNAPSHOT) for folder in changes)
+        if overwritten or set(numbers) - set(map(_number, self._find("commit=*"))):
+            return None
+        if not changes:
+            return empty_frame(self.spark, "subject_id bigint")
+        return self.spark.read.schema("subject_id bigint").parquet(*changes, recursiveFileLookup=True)
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like all writes, this returns the rows as stored."""
-        return self._write(self._conform(rows), _SNAPSHOT, self.bucketed)
+        return self._write(self._conform(rows), _SNAPSHOT, self._buckets_for(file_bytes(rows)) if self.bucketed else 0)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without looking at keys."""
@@ -109,30 +137,60 @@ class Table:
             change = change.unionByName(keys.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
         return self._change(change, _REPLACE_BY + "-".join(self.key))
 
-    def upsert_best(self, rows: DataFrame, order: Sequence[str], where: str = "true") -> DataFrame:
-        """Keep each key's first row, stored or new, under ``order``, such as ``["loaded_at DESC"]``.
+    def unbeaten(self, rows: DataFrame, order: Sequence[str], subjects: IdSet | None = None) -> DataFrame:
+        """Each key's first of ``rows`` under ``order``, such as ``["loaded_at DESC"]``, if it precedes the stored one.
 
-        The outcome does not depend on the order of calls, and repeating a call changes nothing.
-        ``where`` limits what is read of the table and must admit the keys of ``rows``.
+        ``subjects`` limits what is read of the table and must include those of ``rows``.
         """
         contenders = self._conform(rows).selectExpr("*", "true AS _new")
         if self.exists():
-            stored = self.read(where).selectExpr(*self.key, *(term.split()[0] for term in order), "false AS _new")
+            ranked_by = dict.fromkeys(term.split()[0] for term in order)
+            stored = self.read(subjects).selectExpr(*self.key, *ranked_by, "false AS _new")
             rivals = stored.join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
             contenders = contenders.unionByName(rivals, allowMissingColumns=True)
-        return self.replace(first_per_key(contenders, self.key, [*order, "_new"]).where("_new"))
-
-    def stamp(self, inputs: str) -> None:
-        """Note that the present contents were made from the ``inputs`` with this digest. Any write voids the note."""
-        Location(self.spark, f"{self.current_folders()[-1]}/_INPUTS-{inputs}").touch()
-
-    def has_stamp(self, inputs: str = "*") -> bool:
-        """Whether the present contents bear this stamp, or by default any."""
-        return any(path_exists(self.spark, f"{last}/_INPUTS-{inputs}") for last in self.current_folders()[-1:])
+        return first_per_key(contenders, self.key, [*order, "_new"]).where("_new").drop("_new")
+
+    def upsert_best(self, rows: DataFrame, order: Sequence[str], subjects: IdSet | None = None) -> DataFrame:
+        """Store the ``unbeaten`` rows. The order of calls does not matter, and repeating one changes nothing."""
+        return self.replace(self.unbeaten(rows, order, subjects))
+
+    def stamp(self, inputs: Mapping[str, str], purpose: str = "built") -> None:
+        """Note that the present contents reflect these versions of the ``inputs``."""
+        prefix = f"{self.current_folders()[-1]}/_STAMP-{purpose}-"
+        number = len(Location(self.spark, f"{prefix}*").matches())
+        Location(self.spark, f"{prefix}{number:010d}").write_text(json.dumps(dict(inputs)))
+
+    def has_stamp(self, inputs: Mapping[str, str]) -> bool:
+        """Whether the table was stamped with these versions and not written since."""
+        return self._stamp_among(self.current_folders()[-1:], "built") == inputs
+
+    def last_stamp(self, purpose: str = "built") -> dict[str, str] | None:
+        """The newest stamp, even if changes have followed it. A snapshot or fold voids all before it."""
+        return self._stamp_among(self.current_folders(), purpose)
+
+    def _stamp_among(self, folders: Sequence[str], purpose: str) -> dict[str, str] | None:
+        stamps = folders and [s for s in self._find(f"commit=*/_STAMP-{purpose}-*") if s.rpartition("/")[0] in folders]
+        try:
+            return json.loads(Location(self.spark, stamps[-1]).read_text()) if stamps else None
+        except json.JSONDecodeError:
+            # The job stopped while it wrote the stamp.
+            return None
 
     def _find(self, pattern: str) -> list[str]:
         return Location(self.spark, f"{self.path}/{pattern}").matches()
 
+    def _complete_folders(self) -> list[str]:
+        return [marker.removesuffix("/_SUCCESS") for marker in self._find("commit=*/_SUCCESS")]
+
+    def _version_at(self, folder: str) -> str:
+        return Location(self.spark, f"{folder}/_SUCCESS").version()
+
+    def _any_part(self, base: str) -> str:
+        return Location(self.spark, f"{base}/bucket=*").matches()[0] if _buckets(base) else base
+
+    def _buckets_for(self, size: int) -> int:
+        return min(size // self.bucket_bytes + 1, MAX_BUCKETS)
+
     def _without_replaced(self, rows: DataFrame, replacements: DataFrame, key: list[str]) -> DataFrame:
         """Drop the rows that are older than the last replacement of their key."""
         newest = summarize(replacements, key, "max(_commit) AS _newest")
@@ -151,33 +209,44 @@ class Table:
     def _live(self, rows: DataFrame) -> DataFrame:
         return self._conform(rows.where("_cleared IS NULL"))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """All rows with their ``_commit``. A ``_cleared`` row only says that its key was replaced."""
-        self.schema = self.schema or self.spark.read.parquet(folders[0]).drop("bucket").schema.toDDL()
-        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, commit string, bucket int")
-        rows = reader.option("basePath", self.path).parquet(*folders)
+    def _scan(self, folders: Sequence[str], subjects: IdSet | None = None, buckets: int = 0) -> DataFrame:
+        """The rows with their ``_commit``. A ``_cleared`` row only says that its key was replaced."""
+        schema = f"{self.schema}, _cleared boolean, _hash bigint, commit string, bucket int"
+        if subjects is not None and buckets > 1:
+            wanted = {f"bucket={bucket}" for bucket in subjects.buckets(buckets)}
+            parts = (part for folder in folders for part in Location(self.spark, f"{folder}/bucket=*").matches())
+            folders = [part for part in parts if part.rpartition("/")[2] in wanted]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*folders) if folders else empty_frame(self.spark, schema)
+        if subjects is not None:
+            spread_by = self.spread_by or ", ".join(self.key[1:]) or rows.columns[1]
+            rows = subjects.restrict(rows, spread_by, hashed="_hash" if buckets else None)
         return rows.selectExpr("*", "bigint(substring_index(commit, '-', 1)) AS _commit")
 
     def _change(self, rows: DataFrame, kind: str) -> DataFrame:
-        """Commit a change in the layout of the snapshot before it, and fold the changes if that is due."""
-        has_buckets = path_exists(self.spark, f"{self.current_folders()[0]}/bucket=*")
-        written = self._write(rows, kind, has_buckets)
+        """Commit a change in the layout of its base, and fold the table if that is due."""
+        buckets = _buckets(self.current_folders()[0])
+        written = self._write(rows, kind, buckets)
         base, *changes = (Location(self.spark, folder).size() for folder in self.current_folders())
-        outgrown = sum(changes) > max(base, self.min_fold_bytes) or len(changes) >= self.max_commits
-        if outgrown or (self.bucketed and not has_buckets):
-            self._write(self.read(), _SNAPSHOT, self.bucketed or has_buckets)
+        needed = self._buckets_for(base + sum(changes)) if self.bucketed or buckets else 0
+        if sum(changes) > max(base, self.min_fold_bytes) or len(changes) >= self.max_commits or needed > 3 * buckets:
+            self._write(self.read(), _FOLD, needed)
         return written
 
-    def _write(self, rows: DataFrame, kind: str, bucketed: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, buckets: int) -> DataFrame:
         number = max(map(_number, self._find("commit=*")), default=0) + 1
-        folder = f"{self.path}/commit={number:010d}-{kind}"
+        is_bucketed_base = buckets and kind in (_SNAPSHOT, _FOLD)
+        folder = f"{self.path}/commit={number:010d}-{kind}" + (f"-{buckets}" if is_bucketed_base else "")
         writer = rows.write
-        if bucketed:
-            dealt = rows.selectExpr("*", _BUCKET).hint("rebalance", "bucket")
-            writer = dealt.sortWithinPartitions("bucket", *self.key).write.partitionBy("bucket")
+        if buckets:
+            # Rebalancing divides the bucket of a hot subject among several tasks.
+            placed = f"{hash_of('subject_id')} AS _hash", f"{bucket_of('subject_id', buckets)} AS bucket"
+            dealt = rows.selectExpr("*", *placed).hint("rebalance", "bucket")
+            writer = dealt.sortWithinPartitions("bucket", "_hash", *self.key).write
+            writer = writer.partitionBy("bucket").option("parquet.page.row.count.limit", self.page_rows)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("errorifexists").parquet(folder)
-        if bucketed and kind == _SNAPSHOT and not path_exists(self.spark, f"{folder}/bucket=*"):
-            # Without rows Spark writes no bucket, but readers take the schema and the layout from one.
+        if is_bucketed_base and not path_exists(self.spark, f"{folder}/bucket=*"):
+            # Without rows Spark writes no bucket, but readers take the schema from one.
             rows.limit(0).write.parquet(f"{folder}/bucket=0")
         return self._live(self._scan([folder]))
 
@@ -189,9 +258,9 @@ class Warehouse:
         self.spark = spark
         self.path = path or new_work_folder(spark)
 
-    def table(self, name: str, schema: str | None = None, key: Sequence[str] = (), bucketed: bool = False) -> Table:
-        """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.path}/{name}", schema, key, bucketed=bucketed)
+    def table(self, name: str, schema: str | None = None, key: Sequence[str] = (), **layout) -> Table:
+        """The table of that name, whether or not it exists yet. ``layout`` sets the other fields of ``Table``."""
+        return Table(self.spark, f"{self.path}/{name}", schema, key, **layout)
 
     def export(self, name: str) -> Export:
         """The CSV export of that name."""

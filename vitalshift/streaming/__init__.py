@@ -2,4 +2,5 @@
 
 Devices sync days or weeks late, so no flow has a watermark and none drops a row for lateness. The
 result of a flow is that of its batch job, whatever the order and the batches in which rows arrive.
+What a flow must remember lies in its tables; none keeps state in Spark.
 """

@@ -1,41 +1,25 @@
 """Flows that recompute a batch model, but only for the subjects or activities that a batch touches."""
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from vitalshift.operators.joins import lookup_join
 from vitalshift.plans.daily import summary
 from vitalshift.plans.detection.signals import SIGNALS, online_alerts, packed_series
 from vitalshift.plans.staging import records
 from vitalshift.plans.staging.tracks import activity_tracks, track_samples
 from vitalshift.plans.training.load import high_load_days
-from vitalshift.session import cached
 from vitalshift.sources.catalog import ACTIVITY_KEY, DAY_KEY, RECORD_KEY
-from vitalshift.sources.store import Table, Warehouse, around_subjects
+from vitalshift.sources.selection import IdSet
+from vitalshift.sources.store import Warehouse
 from vitalshift.streaming.flow import Flow, is_due, merge_feeds, split_feeds
+from vitalshift.streaming.heart_rate import bare_readings
 from vitalshift.streaming.records import NEWEST
-
-log = logging.getLogger(__name__)
+from vitalshift.streaming.totals import HEART_RATE_TOTALS, add_totals, heart_rate_days, heart_rate_totals
 
 _SUBJECT = ["subject_id"]
 
 
-@contextmanager
-def _touched(batch: DataFrame, result: Table) -> Iterator[DataFrame]:
-    """The result's keys in the batch. Cached and counted, their size is known to the joins that use them."""
-    with cached(batch.select(*result.key).distinct()) as keys:
-        log.info("%s: rebuilding %d keys", result.path, keys.count())
-        yield keys
-
-
-def _touched_rows(table: Table, touched: DataFrame, where: str) -> DataFrame:
-    """The stored rows in the touched scopes. The last key column tells a scope's rows apart."""
-    return lookup_join(table.read(where), touched, touched.columns, "left_semi", spread_by=table.key[-1])
-
-
 def _recomputed(
     name: str,
     warehouse: Warehouse,
@@ -52,11 +36,14 @@ def _recomputed(
     inputs = warehouse.table(f"{name}_inputs", key=key, bucketed=True)
     result = warehouse.table(name, key=scope)
 
-    def apply(batch: DataFrame) -> None:
-        where = around_subjects(batch)
-        inputs.upsert_best(stage(batch), NEWEST, where)
-        with _touched(batch, result) as touched:
-            result.replace(derive(_touched_rows(inputs, touched, where)), keys=touched)
+    def apply(batch: DataFrame, _batch_no: int) -> None:
+        subjects = IdSet(batch)
+        inputs.upsert_best(stage(batch), NEWEST, subjects)
+        touched, rows = subjects.ids, inputs.read(subjects)
+        if scope != _SUBJECT:
+            touched = batch.select(*scope).distinct()
+            rows = rows.join(touched, list(scope), "left_semi")
+        result.replace(derive(rows), keys=touched)
 
     return Flow(name, warehouse, stream, apply, result.read)
 
@@ -102,7 +89,7 @@ def daily_summary(
 ) -> Flow:
     """Keep the daily summary from four feeds, merged into one stream so that the mart has one writer.
 
-    Readings are reduced to running daily totals inside the stream, so a touched subject is rebuilt
+    Readings are added to stored daily totals as they arrive, so a touched subject is rebuilt
     from a row per day and record, never from its readings.
     """
     name = "live_daily_summary"
@@ -116,29 +103,29 @@ def daily_summary(
     body_columns = ("subject_id", "measurement_type", "start_time", "value")
     feeds = {
         "sleep": raw_sleep,
-        "heart": summary.heart_rate_by_day(records.heart_rate_readings(raw_heart_rate)),
+        "heart": bare_readings(raw_heart_rate).drop("source"),
         "body": records.body_measurements(raw_body_composition).select(*body_columns),
         "workouts": raw_activities,
     }
 
-    def apply(batch: DataFrame) -> None:
-        arrived, where = split_feeds(batch, feeds), around_subjects(batch)
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        arrived, subjects = split_feeds(batch, feeds), IdSet(batch)
         if is_due(sleep, arrived["sleep"]):
-            sleep.upsert_best(records.sleep_records(arrived["sleep"], sleep_fields), NEWEST, where)
+            sleep.upsert_best(records.sleep_records(arrived["sleep"], sleep_fields), NEWEST, subjects)
         if is_due(heart, arrived["heart"]):
-            heart.replace(arrived["heart"])
+            add_totals(heart, heart_rate_totals(arrived["heart"]), HEART_RATE_TOTALS, batch_no, subjects)
         if is_due(body, arrived["body"]):
-            body.upsert_best(summary.with_local_day(arrived["body"]).dropna(), ["start_time DESC", "value DESC"], where)
+            measured = summary.with_local_day(arrived["body"]).dropna()
+            body.upsert_best(measured, ["start_time DESC", "value DESC"], subjects)
         if is_due(workouts, arrived["workouts"]):
-            workouts.upsert_best(records.activity_records(arrived["workouts"]), NEWEST, where)
-
-        with _touched(batch, mart) as touched:
-            rebuilt = summary.health_summary(
-                summary.main_sleep(_touched_rows(sleep, touched, where), summary.SUMMARY_NIGHT_COLUMNS),
-                _touched_rows(heart, touched, where),
-                summary.body_by_day(_touched_rows(body, touched, where).drop("activity_date")),
-                summary.workouts_by_day(_touched_rows(workouts, touched, where)),
-            )
-            mart.replace(rebuilt, keys=touched)
+            workouts.upsert_best(records.activity_records(arrived["workouts"]), NEWEST, subjects)
+
+        rebuilt = summary.health_summary(
+            summary.main_sleep(sleep.read(subjects), summary.SUMMARY_NIGHT_COLUMNS),
+            heart_rate_days(heart.read(subjects)),
+            summary.body_by_day(body.read(subjects).drop("activity_date")),
+            summary.workouts_by_day(workouts.read(subjects)),
+        )
+        mart.replace(rebuilt, keys=subjects.ids)
 
     return Flow(name, warehouse, merge_feeds(feeds), apply, mart.read)

@@ -2,19 +2,34 @@
 
 from pyspark.sql import DataFrame
 
-from vitalshift.plans.daily.summary import heart_rate_by_day
 from vitalshift.plans.runs.watch import nearest_readings, targets_near
-from vitalshift.plans.staging.records import heart_rate_readings
 from vitalshift.sources.catalog import DAY_KEY, SAMPLE_KEY
-from vitalshift.sources.store import Table, Warehouse, around_subjects
+from vitalshift.sources.selection import IdSet
+from vitalshift.sources.store import Table, Warehouse
 from vitalshift.streaming.flow import Flow
+from vitalshift.streaming.totals import HEART_RATE_TOTALS, add_totals, heart_rate_days, heart_rate_totals
+
+# What the flows need of a reading. Spark does not prune the columns of a streamed file by itself.
+READING_COLUMNS = ("subject_id", "source", "start_date", "heart_rate")
+
+
+def bare_readings(raw_heart_rate: DataFrame) -> DataFrame:
+    """The ``READING_COLUMNS`` under their staging names."""
+    return raw_heart_rate.select(*READING_COLUMNS).withColumnRenamed("start_date", "start_time")
 
 
 def daily_heart_rate(raw_heart_rate: DataFrame, warehouse: Warehouse) -> Flow:
-    """Keep the daily statistics. Spark's state holds each day's running totals and emits the changed days."""
-    table = warehouse.table("live_daily_heart_rate", key=DAY_KEY)
-    days = heart_rate_by_day(heart_rate_readings(raw_heart_rate))
-    return Flow("live_daily_heart_rate", warehouse, days, table.replace, table.read)
+    """Keep the daily statistics. A batch adds its totals to those of its days; the stream itself has no state."""
+    name = "live_daily_heart_rate"
+    table = warehouse.table(name, key=DAY_KEY, bucketed=True)
+
+    def apply(partial: DataFrame, batch_no: int) -> None:
+        add_totals(table, partial, HEART_RATE_TOTALS, batch_no, IdSet(partial))
+
+    def read() -> DataFrame:
+        return heart_rate_days(table.read())
+
+    return Flow(name, warehouse, bare_readings(raw_heart_rate), apply, read, reduce=heart_rate_totals)
 
 
 def backfill(raw_heart_rate: DataFrame, targets: Table, warehouse: Warehouse) -> Flow:
@@ -24,10 +39,9 @@ def backfill(raw_heart_rate: DataFrame, targets: Table, warehouse: Warehouse) ->
     """
     table = warehouse.table("live_heart_rate_backfill", key=SAMPLE_KEY, bucketed=True)
 
-    def apply(readings: DataFrame) -> None:
-        where = around_subjects(readings)
-        matches = nearest_readings(targets_near(targets.read(where), readings), readings)
-        table.upsert_best(matches, ["backfill_gap_sec", "reading_time", "heartrate"], where)
+    def apply(readings: DataFrame, _batch_no: int) -> None:
+        subjects = IdSet(readings)
+        matches = nearest_readings(targets_near(targets.read(subjects), readings), readings)
+        table.upsert_best(matches, ["backfill_gap_sec", "reading_time", "heartrate"], subjects)
 
-    readings = heart_rate_readings(raw_heart_rate).select("subject_id", "source", "start_time", "heart_rate")
-    return Flow("live_heart_rate_backfill", warehouse, readings, apply, table.read)
+    return Flow("live_heart_rate_backfill", warehouse, bare_readings(raw_heart_rate), apply, table.read)

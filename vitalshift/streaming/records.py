@@ -7,11 +7,13 @@ payloads never pile up in Spark's state store.
 from pyspark.sql import DataFrame
 
 from vitalshift.operators.reshape import union_all
-from vitalshift.plans.ingest.outcomes import page_outcomes
+from vitalshift.plans.ingest.loads import Loader
+from vitalshift.session import side_by_side
 from vitalshift.sources import pages
-from vitalshift.sources.catalog import RECORD_KEY, SCHEMAS
-from vitalshift.sources.store import Warehouse, around_subjects
-from vitalshift.streaming.flow import Flow, is_due
+from vitalshift.sources.catalog import RECORD_KEY, SCHEMAS, stored_table
+from vitalshift.sources.selection import IdSet
+from vitalshift.sources.store import Warehouse
+from vitalshift.streaming.flow import Flow
 
 NEWEST = ["loaded_at DESC"]
 
@@ -20,32 +22,29 @@ def current_sleep(raw_sleep: DataFrame, warehouse: Warehouse) -> Flow:
     """Keep the most recently loaded version of each sleep record."""
     table = warehouse.table("live_sleep", SCHEMAS["raw_sleep"], RECORD_KEY, bucketed=True)
 
-    def apply(batch: DataFrame) -> None:
-        table.upsert_best(batch, NEWEST, around_subjects(batch))
+    def apply(batch: DataFrame, _batch_no: int) -> None:
+        table.upsert_best(batch, NEWEST, IdSet(batch))
 
     return Flow("live_sleep", warehouse, raw_sleep, apply, table.read)
 
 
 def landed_records(api_pages: DataFrame, warehouse: Warehouse) -> Flow:
-    """Keep the last delivery of each record in the raw tables that the models read, and a report on every page."""
-    tables = {
-        endpoint: warehouse.table(name, f"{SCHEMAS[name]}, page_id bigint, position bigint", RECORD_KEY, bucketed=True)
-        for endpoint, name in pages.ENDPOINT_TABLES.items()
-    }
-    report = warehouse.table("live_pages_load_report", key=["source_id"])
-
-    def apply(records: DataFrame) -> None:
-        report.replace(page_outcomes(records).drop("delivered"))
-        where = around_subjects(records)
-        for endpoint, table in tables.items():
-            arrived = records.where(f"problem IS NULL AND endpoint = '{endpoint}'")
-            if is_due(table, arrived):
-                table.upsert_best(arrived, pages.LAST_DELIVERY, where)
+    """Run the page loads on each batch, without a high-water mark. Raw tables that are missing start empty.
+
+    The result has every record whose stored version came from a page, whichever loader applied it.
+    """
+
+    def apply(batch: DataFrame, _batch_no: int) -> None:
+        loader = Loader(warehouse.spark, warehouse.path, warehouse.path, {"api_pages": batch})
+        with side_by_side(warehouse.spark) as start:
+            for endpoint in pages.ENDPOINTS:
+                start(loader.load_pages, endpoint)
 
     def read() -> DataFrame:
-        columns = [*RECORD_KEY, "page_id", "position", "raw_json", "loaded_at"]
-        tagged = (table.read().selectExpr(f"'{endpoint}' AS endpoint", *columns) for endpoint, table in tables.items())
-        return union_all(tagged)
+        columns = [*RECORD_KEY, "source_id AS page_id", "position", "raw_json", "loaded_at"]
+        return union_all(
+            stored_table(warehouse.spark, warehouse.path, name).read().selectExpr(f"'{endpoint}' AS endpoint", *columns)
+            for endpoint, name in pages.ENDPOINT_TABLES.items()
+        ).where("page_id IS NOT NULL")
 
-    stream = pages.page_records(api_pages.where(f"endpoint IN {pages.ENDPOINTS}"))
-    return Flow("live_pages", warehouse, stream, apply, read)
+    return Flow("live_pages", warehouse, api_pages.where(f"endpoint IN {pages.ENDPOINTS}"), apply, read)

@@ -1,4 +1,4 @@
-"""Comparisons that ignore floating-point noise, and statistics of arrays."""
+"""Comparisons that ignore floating-point noise, statistics of arrays, and repeatable draws."""
 
 TOLERANCE = 1e-9
 
@@ -55,3 +55,11 @@ def array_span(values: str, start: str, stop: str) -> str:
 def squared_distance(left: str, right: str) -> str:
     """The squared Euclidean distance of two arrays."""
     return array_sum(f"zip_with({left}, {right}, (a, b) -> (a - b) * (a - b))")
+
+
+def normal_draw(seed: int, *key: str) -> str:
+    """A standard normal number that depends on the seed and the ``key`` columns alone (Box and Muller, 1958)."""
+    radius, angle = (
+        f"(shiftrightunsigned(xxhash64({seed}L, {part}, {', '.join(key)}), 12) + 0.5D) / {1 << 52}D" for part in (0, 1)
+    )
+    return f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"

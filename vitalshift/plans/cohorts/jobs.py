@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalshift.plans.cohorts import findings, population
+from vitalshift.plans.cohorts import findings, performance, population
 from vitalshift.plans.detection.latency import rolling_latency
-from vitalshift.plans.detection.regimes import with_cuts
+from vitalshift.plans.detection.regimes import describe_regimes, with_cuts
 from vitalshift.plans.detection.signals import SIGNALS, with_verdict
 from vitalshift.plans.telemetry import Telemetry
 
@@ -33,6 +33,14 @@ def transition_load_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.load_typology(data.load_features(*SIGNALS), data.subjects)
 
 
+def regime_run_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast and how economically subjects ran in each regime, and whether speed shifts with the signal."""
+    data = Telemetry(spark, data_dir)
+    days = performance.running_days(data.activities, data.run_samples)
+    regimes = performance.regime_performance(describe_regimes(data.cut_series), days)
+    return performance.with_cohort_correlation(regimes, data.subjects)
+
+
 def cohort_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether load before transitions is unusual in a cohort, where one subject's data is too thin to tell."""
     data = Telemetry(spark, data_dir)

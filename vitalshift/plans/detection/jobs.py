@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalshift.operators.series import unpack
 from vitalshift.operators.stationarity import with_adf, with_kpss
 from vitalshift.plans.daily.summary import ILLNESS_SIGNALS
-from vitalshift.plans.detection import evaluation, latency, regimes, signals
+from vitalshift.plans.detection import evaluation, latency, regimes, signals, synthetic
 from vitalshift.plans.detection.report import write_report
 from vitalshift.plans.detection.signals import BELIEF_COLUMNS, SERIES_BY_DATE, SIGNALS
 from vitalshift.plans.telemetry import Telemetry
@@ -67,6 +67,19 @@ def regime_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.describe_regimes(Telemetry(spark, data_dir).cut_series)
 
 
+def synthetic_regime_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Draw a twin of every series from its regimes, store it with its true boundaries, and detect them again.
+
+    The tables ``synthetic_signal_series`` and ``synthetic_regime_boundaries`` replace those of the last run.
+    """
+    data = Telemetry(spark, data_dir, output_dir)
+    drawn = materialize(synthetic.synthetic_values(data.cut_series))
+    series = drawn.select(*SERIES_KEY, "activity_date", "position", "value")
+    data.warehouse.table("synthetic_signal_series").overwrite(series)
+    data.warehouse.table("synthetic_regime_boundaries").overwrite(synthetic.true_boundaries(drawn))
+    return synthetic.with_detected_segments(drawn)
+
+
 def redetect_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store freshly detected boundaries and every value's regime band, in place of hand-kept dates."""
     data = Telemetry(spark, data_dir, output_dir)

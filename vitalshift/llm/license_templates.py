@@ -1,19 +1,32 @@
 """The wording by which common licenses are recognised."""
 
 from dataclasses import dataclass
+from pathlib import Path
+
+TEXT, EXCERPT, NOTICE, MENTION = "text", "excerpt", "notice", "mention"
+
+# The words before a license's name that make it a declaration.
+DECLARING = (
+    *("under", "under a", "under the", "terms of the", "subject to the", "governed by the", "covered by the"),
+    *("licensed", "license", "licence"),
+)
 
 
 @dataclass(frozen=True)
 class Template:
-    """A text that declares a ``license``. A match needs the words of ``telling``, which set look-alikes apart.
+    """Wording of that ``kind`` for a ``license``. A ``verbatim`` one allows no change.
 
-    If ``opening`` is given, the template with that text must match from the same word on.
+    Three fields set look-alikes apart. A match needs all words of ``telling``, and as much of the ``opening``,
+    the first part of the text, as of a whole template. It must have none of the phrases ``unless``.
     """
 
     license: str
     text: str
     telling: str = ""
     opening: str = ""
+    unless: tuple[str, ...] = ()
+    kind: str = NOTICE
+    verbatim: bool = False
 
 
 # Passages of the licenses' own published texts and standard headers.
@@ -73,25 +86,30 @@ relinquishment in perpetuity of all present and future rights to this software u
 _GNU_LICENSES = [
     ("GPL", "", "2"),
     ("GPL", "", "3"),
+    ("LGPL", "Library", "2"),
+    ("LGPL", "Lesser", "2"),
     ("LGPL", "Lesser", "2.1"),
     ("LGPL", "Lesser", "3"),
     ("AGPL", "Affero", "3"),
 ]
 
+# The Affero license has nearly the text of the GPL 3, under this date.
+_LOOK_ALIKES = {"GPL-3.0": ("19 November 2007",)}
+
 # The conditions of the Creative Commons licenses, and the combinations in use.
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _CC_LICENSES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 
 
-def _named(license_id: str, name: str) -> Template:
-    """A one-line notice, in which every word counts."""
-    return Template(license_id, name, name)
+def _named(license_id: str, name: str, kind: str = MENTION) -> Template:
+    return Template(license_id, name, kind=kind, verbatim=True)
 
 
-def _gnu_templates(short: str, kind: str, version: str) -> list[Template]:
-    license_id, name = f"{short}-{float(version)}", f"GNU {kind} General Public License"
+def _gnu_templates(short: str, variant: str, version: str) -> list[Template]:
+    license_id, name = f"{short}-{float(version)}", f"GNU {variant} General Public License"
+    others = tuple(f"{other} General" for other in ("Library", "Lesser", "Affero") if other != variant)
     return [
-        Template(license_id, _GNU.format(name=name, version=version), f"GNU {kind} {version}"),
+        Template(license_id, _GNU.format(name=name, version=version), f"GNU {variant} {version}", unless=others),
         _named(license_id, f"{name}, version {version}"),
         _named(license_id, f"{name} v{version}"),
     ]
@@ -102,41 +120,47 @@ def _cc_templates(terms: str, version: str) -> list[Template]:
     return [_named(license_id, f"CC {terms} {version}"), _named(license_id, f"Creative Commons {spelled} {version}")]
 
 
+def read_license_texts(folder: Path | str) -> list[Template]:
+    """A template for each file ``<identifier>.txt`` that holds the whole text of a license."""
+    return [
+        Template(file.stem, file.read_text("utf-8").strip(), unless=_LOOK_ALIKES.get(file.stem, ()), kind=TEXT)
+        for file in sorted(Path(folder).glob("*.txt"))
+    ]
+
+
+# The short licenses share their disclaimers, so it is the opening that tells which one a text is.
+_SHORT_LICENSES = [
+    Template(license_id, f"{opening} {rest}", telling, opening, kind=TEXT)
+    for license_id, opening, rest, telling in [
+        ("MIT", _MIT, _MIT_REST, ""),
+        ("BSD-2-Clause", _BSD, _BSD_REST, ""),
+        ("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", _BSD_REST, "endorse"),
+        ("ISC", _ISC, _ISC_REST, ""),
+        ("Unlicense", _UNLICENSE, _UNLICENSE_REST, ""),
+    ]
+]
+
 _PUBLIC_LICENSES = [
-    Template("MIT", _MIT),
-    _named("MIT", "under the MIT License"),
-    _named("MIT", "terms of the MIT License"),
+    *_SHORT_LICENSES,
+    *read_license_texts(Path(__file__).with_name("license_texts")),
+    _named("MIT", "under the MIT License", NOTICE),
+    _named("MIT", "terms of the MIT License", NOTICE),
+    _named("MIT", "the MIT License"),
     Template("Apache-2.0", _APACHE, "Apache 2"),
     _named("Apache-2.0", "Apache License, Version 2.0"),
     _named("Apache-2.0", "Apache License 2.0"),
-    Template("BSD-2-Clause", _BSD),
-    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
     *(_named(f"BSD-{clauses}-Clause", f"BSD {clauses}-Clause License") for clauses in (2, 3)),
-    Template("ISC", _ISC),
     Template("MPL-2.0", _MPL, "Mozilla 2"),
-    Template("Unlicense", _UNLICENSE),
+    _named("MPL-2.0", "Mozilla Public License, Version 2.0"),
     _named("CC0-1.0", "CC0 1.0 Universal"),
     *(template for gnu in _GNU_LICENSES for template in _gnu_templates(*gnu)),
     *(template for terms in _CC_LICENSES for version in ("3.0", "4.0") for template in _cc_templates(terms, version)),
 ]
 
-# A whole text aligns better than its opening passage, which stays a template as it is often quoted alone.
-# Different licenses share their disclaimers, so it is the opening that tells which one a text is.
-_WHOLE_LICENSES = [
-    Template(license_id, f"{opening} {rest}", opening=opening)
-    for license_id, opening, rest in [
-        ("MIT", _MIT, _MIT_REST),
-        ("BSD-2-Clause", _BSD, _BSD_REST),
-        ("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", _BSD_REST),
-        ("ISC", _ISC, _ISC_REST),
-        ("Unlicense", _UNLICENSE, _UNLICENSE_REST),
-    ]
-]
-
 # Licenses go by their SPDX identifiers.
+_IDENTIFIERS = sorted({template.license for template in _PUBLIC_LICENSES})
 TEMPLATES = (
     *_PUBLIC_LICENSES,
-    *_WHOLE_LICENSES,
-    *(_named(name, f"SPDX-License-Identifier: {name}") for name in sorted({t.license for t in _PUBLIC_LICENSES})),
-    _named("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    *(_named(name, f"SPDX-License-Identifier: {name}", NOTICE) for name in _IDENTIFIERS),
+    _named("LicenseRef-All-Rights-Reserved", "All rights reserved", NOTICE),
 )

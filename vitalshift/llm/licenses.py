@@ -1,7 +1,9 @@
 """Finding license texts and notices: winnowed fingerprints propose places, banded alignment measures them."""
 
-from collections import Counter, defaultdict
+import heapq
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from vitalshift.llm.license_templates import TEMPLATES, Template
+from vitalshift.llm.alignment import Anchor, Pairs, align_chain, chain_score, chains, grow_anchors
+from vitalshift.llm.license_templates import DECLARING, EXCERPT, MENTION, NOTICE, TEMPLATES, TEXT, Template
 from vitalshift.llm.text import TextBlock, Words, letters_and_numbers, small_batches, whole_text, windows
 from vitalshift.llm.workers import WorkerCopy
 
@@ -19,27 +22,35 @@ MIN_COVERAGE = 0.8
 GRAM_WORDS = 3
 WINNOW_WINDOW = 4
 
+# So many words of a long license, in one stretch of it, are an excerpt.
+EXCERPT_WORDS = 200
+
 # The index is broadcast; it takes some tens of bytes per word of the templates.
 MAX_TEMPLATE_WORDS = 2_000_000
 
-# A place is aligned if this share of a template's fingerprints lies within the band around it.
-_MIN_VOTES = 0.2
-_MAX_BAND = 32
-_MATCH, _PENALTY = 2, 1
+# For each word that a match needs, a candidate must have this many fingerprints, and a chain this many words in
+# anchors. A copy with a fifth of its words replaced has, on average, over four times as many of both.
+_FINGERPRINTS_PER_WORD = 0.04
+_ANCHORED_PER_WORD = 0.15
 
-_MATCHES = "array<struct<license: string, coverage: double, matched_words: bigint, start: bigint, end: bigint>>"
+_MATCHES = "array<struct<license string, kind string, coverage double, matched_words bigint, start bigint, end bigint>>"
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
-    """``doc_id``, the sorted ``licenses`` found, and their ``matches`` for every row, without a shuffle.
+    """``doc_id``, the sorted ``licenses`` that it declares, and all ``matches`` for every row, without a shuffle.
+
+    A match has its ``license``, its ``kind``, the ``coverage`` (the share of the template's words that align), the
+    ``matched_words`` and the characters from ``start`` up to ``end``, insertions of any length included. The kinds:
+
+    - ``text``: the license itself, with at least ``min_coverage`` of its whole text.
+    - ``excerpt``: less, but its opening or ``EXCERPT_WORDS`` of it. Coverage still refers to the whole text.
+    - ``notice``: a standard header, or a name that words such as "under the" introduce.
+    - ``mention``: a name alone. It declares nothing, so it is not among the ``licenses``.
 
-    A match has its ``license``, the ``coverage`` (the share of the template's words that align, at
-    least ``min_coverage``), the ``matched_words`` and the characters from ``start`` up to ``end``.
-    Punctuation, layout and the case of A-Z play no part. Of overlapping matches the best aligned one
-    stays, and in a tie that of the earlier template. A license's opening passage is a template of its
-    own: where too little of the rest follows, coverage and span refer to that passage.
+    Punctuation, layout and the case of A-Z play no part. Words go to the match with the best chain, and in a tie
+    to the earlier template, so the names and sample headers inside a license are not listed.
 
     A null or empty text has no matches, and a long one is scanned whole. Rows are independent, so
     repeated rows and null ids pass through, and no rows give none. Other columns are ignored.
@@ -54,7 +65,8 @@ def scan_licenses(
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
     found = texts.mapInArrow(scan, f"doc_id bigint, matches {_MATCHES}")
-    return found.selectExpr("doc_id", "sort_array(array_distinct(matches.license)) AS licenses", "matches")
+    declared = f"filter(matches, match -> match.kind != '{MENTION}').license"
+    return found.selectExpr("doc_id", f"sort_array(array_distinct({declared})) AS licenses", "matches")
 
 
 def winnow(hashes: np.ndarray, window: int = WINNOW_WINDOW) -> np.ndarray:
@@ -63,110 +75,118 @@ def winnow(hashes: np.ndarray, window: int = WINNOW_WINDOW) -> np.ndarray:
     return np.unique(np.arange(len(views)) + views.shape[1] - 1 - views[:, ::-1].argmin(axis=1))
 
 
-def align(template: Sequence, words: Sequence, diagonal: int, band: int) -> tuple[int, list[tuple[int, int]]]:
-    """The best local alignment that keeps template word ``i`` within ``band`` of word ``diagonal + i``.
-
-    Returns its Smith-Waterman score and the places, in the template and among the words, that are equal.
-    """
-    numbers, width = {word: number for number, word in enumerate(template)}, 2 * band + 1
-    reach = range(diagonal - band, diagonal + band + len(template))
-    met = np.array([numbers.get(words[j], -1) if 0 <= j < len(words) else -1 for j in reach], np.int64)
-    expected = np.array([numbers[word] for word in template], np.int64)
-    # Cell (i, k) sets template word i against word reach[i + k]. Scores end in a row and a column of zeros.
-    steps = np.where(met[np.arange(len(template))[:, None] + np.arange(width)] == expected[:, None], _MATCH, -_PENALTY)
-    scores, gaps = np.zeros((len(template) + 1, width + 1), np.int64), _PENALTY * np.arange(width)
-    for i, step in enumerate(steps):
-        entered = np.maximum(np.maximum(scores[i - 1, :-1] + step, scores[i - 1, 1:] - _PENALTY), 0)
-        scores[i, :-1] = np.maximum.accumulate(entered + gaps) - gaps
-
-    (i, k), equal = divmod(int(scores.argmax()), width + 1), []
-    while scores[i, k]:
-        if scores[i, k] == scores[i - 1, k] + steps[i, k]:
-            if steps[i, k] == _MATCH:
-                equal.append((i, reach[i + k]))
-            i -= 1
-        elif scores[i, k] == scores[i - 1, k + 1] - _PENALTY:
-            i, k = i - 1, k + 1
-        else:
-            k -= 1
-    return int(scores.max()), equal[::-1]
-
-
 class TemplateIndex:
     """An inverted index from the winnowed word trigrams of templates to their places in them."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float = MIN_COVERAGE):
-        self._templates, self._min_coverage = list(templates), min_coverage
         self._in_word = np.logical_or(*letters_and_numbers())
-        self._words = [self._word_hashes(template.text) for template in templates]
-        self._telling = [set(self._word_hashes(template.telling)) for template in templates]
-        lengths = [len(words) for words in self._words]
+        self._patterns = [_Pattern(template, self._word_hashes, min_coverage) for template in templates]
+        lengths = [len(pattern.words) for pattern in self._patterns]
         if min(lengths, default=GRAM_WORDS) < GRAM_WORDS or sum(lengths) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"templates need {GRAM_WORDS} words each and may have {MAX_TEMPLATE_WORDS} in all")
-        self._postings, self._fingerprints = defaultdict(list), []
-        for number, words in enumerate(self._words):
-            grams = windows(np.array(words, np.uint64), np.array([0, len(words)]), GRAM_WORDS)[0]
-            places = winnow(grams).tolist()
-            self._fingerprints.append(len(places))
-            for place in places:
+        self._declaring = list(map(self._word_hashes, DECLARING))
+        self._postings = defaultdict(list)
+        for number, pattern in enumerate(self._patterns):
+            grams = windows(np.array(pattern.words, np.uint64), np.array([0, len(pattern.words)]), GRAM_WORDS)[0]
+            for place in winnow(grams).tolist():
                 self._postings[int(grams[place])].append((number, place))
+        self._fingerprints = pa.array(self._postings, pa.uint64())
 
     def matches(self, block: TextBlock) -> list[list[dict]]:
         """The matches of each text, in order of position."""
         words = self._split(block)
         grams, firsts, _ = windows(words.hashes, words.bounds, GRAM_WORDS)
-        hits = np.flatnonzero(pc.is_in(grams, pa.array(self._postings, pa.uint64())))
+        hits = np.flatnonzero(pc.is_in(grams, self._fingerprints))
         texts = np.searchsorted(words.bounds, firsts[hits], "right") - 1
-        votes = defaultdict(lambda: defaultdict(Counter))
+        seeds = defaultdict(lambda: defaultdict(list))
         for text, gram, first in zip(texts, grams[hits].tolist(), (firsts[hits] - words.bounds[texts]).tolist()):
             for number, place in self._postings[gram]:
-                votes[text][number][first - place] += 1
+                seeds[text][number].append((place, first))
 
         results = [[] for _ in block.bounds[1:]]
         continuations = np.flatnonzero(~block.lead_bytes())
-        for text, diagonals in votes.items():
+        for text, by_template in seeds.items():
             own = slice(*words.bounds[text : text + 2])
-            for first, last, number, matched in self._disjoint_matches(words.hashes[own].tolist(), diagonals):
+            for first, last, match in sorted(self._disjoint_matches(words.hashes[own].tolist(), by_template)):
                 positions = np.array([block.bounds[text], words.starts[own][first], words.ends[own][last]])
                 origin, start, end = positions - np.searchsorted(continuations, positions)
-                match = {"license": self._templates[number].license, "coverage": matched / len(self._words[number])}
-                results[text].append({**match, "matched_words": matched, "start": start - origin, "end": end - origin})
+                results[text].append({**match, "start": start - origin, "end": end - origin})
         return results
 
-    def _disjoint_matches(self, words: list[int], votes: dict[int, Counter]) -> list[tuple[int, int, int, int]]:
-        """The first and last word, the template and the number of matched words of a text's matches."""
-        found = [match for number, diagonals in votes.items() for match in self._alignments(words, number, diagonals)]
-        starts = {(self._templates[number].text, first) for _, number, first, _, _ in found}
-        taken, kept = np.zeros(len(words), bool), []
-        for _, number, first, last, matched in sorted(found):
-            opening = self._templates[number].opening
-            if (not opening or (opening, first) in starts) and not taken[first : last + 1].any():
-                taken[first : last + 1] = True
-                kept.append((first, last, number, matched))
-        return sorted(kept)
-
-    def _alignments(self, words: list[int], number: int, diagonals: Counter) -> Iterator[tuple[int, ...]]:
-        template = self._words[number]
-        band = min(len(template) // 4, _MAX_BAND)
-        settled = set()
-        for diagonal, _ in diagonals.most_common():
-            nearby = range(diagonal - band, diagonal + band + 1)
-            if diagonal in settled or sum(diagonals[near] for near in nearby) < _MIN_VOTES * self._fingerprints[number]:
+    def _disjoint_matches(self, words: list[int], seeds: dict[int, Pairs]) -> Iterator[tuple[int, int, dict]]:
+        """A text's matches with their first and last word. A chain that loses anchors to a better one waits again."""
+        waiting = [
+            (-chain_score(chain), number, chain)
+            for number, own in seeds.items()
+            for chain in self._patterns[number].candidates(words, own)
+        ]
+        heapq.heapify(waiting)
+        taken = np.zeros(len(words), bool)
+        while waiting:
+            _, number, chain = heapq.heappop(waiting)
+            pattern = self._patterns[number]
+            free = [anchor for anchor in chain if not taken[anchor.position : anchor.position + anchor.length].any()]
+            if len(free) < len(chain):
+                if pattern.is_promising(free):
+                    heapq.heappush(waiting, (-chain_score(free), number, free))
                 continue
-            in_reach = set(words[max(diagonal - band, 0) : diagonal + band + len(template)])
-            if not self._covers(number, [word for word in template if word in in_reach]):
+            aligned = align_chain(pattern.words, words, chain)
+            pieces = [own for piece in aligned if (own := [pair for pair in piece if not taken[pair[1]]])]
+            if not (kind := pattern.kind_of(pieces, words)):
                 continue
-            score, equal = align(template, words, diagonal, band)
-            if equal and self._covers(number, [template[i] for i, _ in equal]):
-                settled.update(nearby)
-                yield -score, number, equal[0][1], equal[-1][1], len(equal)
-
-    def _covers(self, number: int, matched: list[int]) -> bool:
-        """Whether these words of a template are enough for a match, and include those that tell it from others."""
-        return len(matched) / len(self._words[number]) >= self._min_coverage and self._telling[number] <= set(matched)
+            first, last = pieces[0][0][1], pieces[-1][-1][1]
+            for piece in pieces:
+                taken[piece[0][1] : piece[-1][1] + 1] = True
+            if kind == MENTION and any(words[max(first - len(cue), 0) : first] == cue for cue in self._declaring):
+                kind = NOTICE
+            matched = sum(map(len, pieces))
+            found = {"license": pattern.license, "kind": kind, "coverage": matched / len(pattern.words)}
+            yield first, last, {**found, "matched_words": matched}
 
     def _split(self, block: TextBlock) -> Words:
         return block.lower().words(block.classify(self._in_word))
 
     def _word_hashes(self, text: str) -> list[int]:
         return self._split(TextBlock.of(pa.array([text]))).hashes.tolist()
+
+
+class _Pattern:
+    """A template as word hashes, and its rule for what counts as a match."""
+
+    def __init__(self, template: Template, hashes, min_coverage: float):
+        self.license, self.words = template.license, hashes(template.text)
+        self._kind, self._verbatim, self._min_coverage = template.kind, template.verbatim, min_coverage
+        self._telling, self._unless = set(hashes(template.telling)), list(map(hashes, template.unless))
+        self._opening = len(hashes(template.opening))
+        self._fewest_words = min(min_coverage * (self._opening or len(self.words)), EXCERPT_WORDS)
+
+    def candidates(self, words: list[int], seeds: Pairs) -> Iterable[list[Anchor]]:
+        """The chains through the ``seeds`` that may be worth aligning."""
+        if len({place for place, _ in seeds}) < _FINGERPRINTS_PER_WORD * self._fewest_words:
+            return []
+        anchors = grow_anchors(self.words, words, seeds)
+        if self._verbatim:
+            return [[anchor] for anchor in anchors if anchor.length == len(self.words)]
+        return filter(self.is_promising, chains(anchors))
+
+    def is_promising(self, chain: list[Anchor]) -> bool:
+        return sum(anchor.length for anchor in chain) > _ANCHORED_PER_WORD * self._fewest_words
+
+    def kind_of(self, pieces: list[Pairs], words: list[int]) -> str | None:
+        """What these pieces amount to, if anything."""
+        equal = [pair for piece in pieces for pair in piece]
+        places, opening = [place for place, _ in equal], [pair for pair in equal if pair[0] < self._opening]
+        # Relatives of a license add clauses to its opening, so each insertion there counts as a wrong word.
+        insertions = sum(later[1] - j > later[0] - i for (i, j), later in pairwise(opening))
+        has_opening = len(opening) - insertions >= self._min_coverage * self._opening
+        if not has_opening or self._telling - {self.words[place] for place in places}:
+            return None
+        is_whole = len(places) / len(self.words) >= self._min_coverage
+        is_stretch = len(places) >= max(EXCERPT_WORDS, self._min_coverage * (places[-1] - places[0] + 1))
+        if not is_whole and not (self._kind == TEXT and (self._opening or is_stretch)):
+            return None
+        # A look-alike's own phrase lies where the alignment breaks, so it begins at or just after an equal word.
+        starts = {position + step for _, position in equal for step in (0, 1)}
+        if any(words[start : start + len(phrase)] == phrase for phrase in self._unless for start in starts):
+            return None
+        return self._kind if is_whole else EXCERPT

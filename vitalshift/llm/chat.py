@@ -1,7 +1,8 @@
 """Turning chat logs into training text, without the snapshots that a longer conversation repeats.
 
 A service that logs the whole history with every request stores each conversation once per turn.
-Rendering them all would train on the first turns many times over.
+Rendering them all would train on the first turns many times over. Snapshots are found from hashes
+of the turns, so the texts are shuffled only to be rendered.
 """
 
 from collections.abc import Mapping
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from vitalshift.llm.skew import look_up
 from vitalshift.session import materialize
 
-TURNS_PER_PART = 1024
+# Hashes are rolled within stretches of this many turn numbers, which spreads a huge conversation over many tasks.
+STRETCH_TURNS = 1024
 
 _LANES = ("low", "high")
+_STRETCH = ["conv_id", "stretch"]
+_ORDER = ["turn", "role", "beginning", "digest"]
 
 
 @dataclass(frozen=True)
@@ -27,91 +31,116 @@ class ChatTemplate:
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
 
+    def escape(self, text: Column) -> Column:
+        """The text with a backslash before the last character of every opening and closing in it."""
+        for marker in filter(None, dict.fromkeys([self.opening.strip(), self.closing.strip()])):
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[:-1]}\\{marker[-1]}"))
+        return text
+
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int | None = None,
+    stretch_turns: int = STRETCH_TURNS,
 ) -> DataFrame:
     """Render the conversations (``conv_id``, ``turn``, ``role``, ``text``) with which no longer one begins.
 
     Conversations are compared by the order of their roles and texts, not by turn numbers. Of equal
     ones the smallest ``conv_id`` stays, and ``n_copies`` counts them.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``: the
-    characters, from ``start`` up to ``end``, of each turn of the trained role with its closing. A
-    conversation is one row, part 0, unless it has over ``turns_per_part`` turns; its parts then give
-    the whole text when joined, and no task holds all of it.
+    Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``n_escaped``, ``text`` and ``trained_spans``: the
+    characters, from ``start`` up to ``end``, of each turn of the trained role with its closing. A conversation of
+    any length is one row, part 0. If one may be too large for a row, ask for parts of ``turns_per_part``; they
+    give the whole text when joined, and no task holds all of it.
+
+    No text can forge a turn: the template's markers are escaped in roles and texts, and a separator in a role
+    becomes a space. ``n_escaped`` counts the turns that this changes.
 
-    A null text is empty and a null role is ``unknown``. Turns without a number come last, those with
-    the same number go by role and text, and repeated rows count once. Texts are never cut. Rows
-    without ``conv_id`` and other columns are ignored, and no rows give none.
+    A null text is empty and a null role is ``unknown``. Turns without a number come last, those with the same
+    number go by role, first character and a hash of the text, and repeated rows count once. Texts are never
+    cut. Rows without ``conv_id`` and other columns are ignored, and no rows give none.
     """
-    numbered = materialize(_numbered(turns, turns_per_part))
-    kept = look_up(numbered, _maximal(numbered), "conv_id", "part")
+    clean = _cleaned(turns, stretch_turns)
+    digests = clean.drop("text").repartition(*_STRETCH).distinct()
+    earlier = materialize(_sums_before(_stretch_sums(digests, {"earlier_turns": F.lit(1)})))
+    maximal = _maximal(_numbered(digests, earlier))
+    if turns_per_part is None:
+        kept = clean.repartition("conv_id").join(maximal, "conv_id").distinct().selectExpr("*", "0L AS part")
+    else:
+        numbered = _numbered(clean.repartition(*_STRETCH).distinct(), look_up(earlier, maximal, "conv_id", "stretch"))
+        kept = numbered.selectExpr("*", f"position DIV {turns_per_part} AS part")
     return _rendered(kept, template)
 
 
-def _numbered(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The distinct turns with their ``position`` in the conversation, from 0, and their ``part``."""
-    clean = turns.where(F.col("conv_id").isNotNull()).selectExpr(
-        "conv_id",
-        "turn",
-        "coalesce(role, 'unknown') AS role",
-        "coalesce(text, '') AS text",
-        f"struct(turn IS NULL AS last, coalesce(turn DIV {turns_per_part}, 0) AS stretch) AS part",
+def _cleaned(turns: DataFrame, stretch_turns: int) -> DataFrame:
+    filled = turns.where(F.col("conv_id").isNotNull()).selectExpr(
+        "conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
     )
-    distinct = clean.repartition("conv_id", "part").distinct()
-    counted = _running(distinct, ["turn", "role", "text"], {"count": F.lit(1)})
-    return counted.selectExpr(
-        "conv_id", "role", "text", "count - 1 AS position", f"(count - 1) DIV {turns_per_part} AS part"
+    return filled.selectExpr(
+        "*",
+        f"coalesce(turn DIV {stretch_turns}, {2**63 - 1}L) AS stretch",
+        "ascii(text) AS beginning",
+        "xxhash64(text) AS digest",
     )
 
 
+def _so_far(*group: str) -> Window:
+    return Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, _ORDER)).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _stretch_sums(turns: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+    return turns.groupBy(*_STRETCH).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+
+
+def _sums_before(sums: DataFrame) -> DataFrame:
+    """Turn each stretch's sums into those of the conversation's earlier stretches."""
+    before = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return sums.withColumns({name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in sums.columns[2:]})
+
+
+def _numbered(turns: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` in its conversation, from 0."""
+    position = F.col("earlier_turns") + F.row_number().over(_so_far(*_STRETCH)) - 1
+    return turns.join(earlier, _STRETCH).withColumn("position", position)
+
+
 def _maximal(numbered: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_copies`` of the conversations whose hash is that of no proper prefix.
 
     The rolling hash of a prefix adds up, in two lanes, a hash of each of its turns and their positions.
     """
-    hashed = numbered.select(
-        "conv_id",
-        "part",
-        "position",
-        *(
-            F.xxhash64(F.lit(lane), "position", "role", F.lit(lane), "text").cast("decimal(20)").alias(f"own_{lane}")
-            for lane in _LANES
-        ),
-    )
-    rolled = _running(hashed, ["position"], {lane: F.col(f"own_{lane}") for lane in _LANES})
-    prefixes = rolled.where("position > 0").selectExpr(*(f"{lane} - own_{lane} AS {lane}" for lane in _LANES))
-    wholes = hashed.groupBy("conv_id").agg(*(F.sum(f"own_{lane}").alias(lane) for lane in _LANES))
+    own = {lane: F.xxhash64(F.lit(lane), "position", "role", "digest").cast("decimal(20)") for lane in _LANES}
+    sums = materialize(_stretch_sums(numbered, own))
+    rolled = ((F.col(lane) + F.sum(own[lane]).over(_so_far(*_STRETCH)) - own[lane]).alias(lane) for lane in _LANES)
+    prefixes = numbered.join(_sums_before(sums), _STRETCH).select("position", *rolled).where("position > 0")
+    wholes = sums.groupBy("conv_id").agg(*(F.sum(lane).alias(lane) for lane in _LANES))
     firsts = wholes.groupBy(*_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    return firsts.join(prefixes.distinct(), list(_LANES), "left_anti").select("conv_id", "n_copies")
-
-
-def _running(turns: DataFrame, order: list[str], terms: Mapping[str, Column]) -> DataFrame:
-    """Add the sums of ``terms`` over each conversation so far: a window per ``part``, plus the parts before it."""
-    totals = turns.groupBy("conv_id", "part").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    parts_before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.withColumns({name: F.coalesce(F.sum(name).over(parts_before), F.lit(0)) for name in terms})
-    so_far = Window.partitionBy("conv_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = turns.join(carried, ["conv_id", "part"])
-    return joined.withColumns({name: F.col(name) + F.sum(term).over(so_far) for name, term in terms.items()})
+    return firsts.join(prefixes.select(*_LANES).distinct(), list(_LANES), "left_anti").select("conv_id", "n_copies")
 
 
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    head = F.concat(F.lit(template.opening), "role", F.lit(template.separator))
-    body = F.concat("text", F.lit(template.closing))
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length(head) + F.length(body)).over(so_far)
+    role = template.escape(F.replace("role", F.lit(template.separator), F.lit(" ")))
+    text = template.escape(F.col("text"))
+    head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
+    body = F.concat(text, F.lit(template.closing))
+    end = F.sum(F.length(head) + F.length(body)).over(_so_far("conv_id", "part"))
     span = F.struct((end - F.length(body)).alias("start"), end.alias("end"))
     written = turns.withColumns(
-        {"written": F.concat(head, body), "span": F.when(F.col("role") == template.trained_role, span)}
+        {
+            "end": end,
+            "written": F.concat(head, body),
+            "span": F.when(F.col("role") == template.trained_role, span),
+            "escaped": (role != F.col("role")) | (text != F.col("text")),
+        }
     )
     gathered = written.groupBy("conv_id", "part", "n_copies").agg(
         F.count("*").alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("position", "written", "span"))).alias("turns"),
+        F.count_if("escaped").alias("n_escaped"),
+        F.sort_array(F.collect_list(F.struct("end", "written", "span"))).alias("turns"),
     )
     return gathered.select(
-        *("conv_id", "part", "n_turns", "n_copies"),
+        *("conv_id", "part", "n_turns", "n_copies", "n_escaped"),
         F.array_join("turns.written", "").alias("text"),
         F.array_compact("turns.span").alias("trained_spans"),
     )

@@ -1,6 +1,9 @@
 import random
+from functools import partial
+from itertools import pairwise
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.compare import rows, tuples
@@ -29,9 +32,31 @@ def model(spark) -> LanguageModel:
 def test_the_model_is_bounded_and_independent_of_partitioning(spark, model):
     assert list(model.dictionaries) == list(LETTERS)
     assert LanguageModel.fit(labelled(spark).repartition(5)) == model
-    small = LanguageModel.fit(labelled(spark), excerpt_chars=50, max_model_chars=300)
+    small = LanguageModel.fit(labelled(spark), max_model_chars=3000)
     assert list(small.dictionaries) == list(LETTERS)
-    assert all(len(content.decode()) <= 101 for content in small.dictionaries.values())
+    assert sum(len(content.decode()) for content in small.dictionaries.values()) <= 3003
+
+
+@pytest.mark.parametrize("dictionary_chars, n_texts", [(100, 1), (1100, 2)])
+def test_dictionaries_hold_whole_texts_only(spark, dictionary_chars, n_texts):
+    for lang, content in LanguageModel.fit(labelled(spark), dictionary_chars=dictionary_chars).dictionaries.items():
+        inside = [text for seed in range(40) if (text := speech(seed, 80, lang)) in content.decode()]
+        assert len(inside) == n_texts and len(" ".join(inside)) == len(content.decode())
+
+
+def test_predictions_equal_plain_compression_under_each_dictionary(spark, model):
+    def sizes(text: str) -> dict[str, int]:
+        raw = partial(zstandard.ZstdCompressionDict, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return {
+            lang: len(zstandard.ZstdCompressor(5, raw(content)).compress(text.encode()))
+            for lang, content in model.dictionaries.items()
+        }
+
+    texts = [f"{speech(n, n, one)} {speech(n, 90 - n, other)}" for one, other in pairwise(LETTERS) for n in (5, 15, 80)]
+    found = tuples(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "margin")
+    for (_, lang, margin), plain in zip(found, map(sizes, texts), strict=True):
+        best, second, _ = sorted(plain.values())
+        assert plain[lang] == best and margin == pytest.approx(1 - best / second, abs=0.03)
 
 
 def test_predictions_read_the_whole_text(spark, model):

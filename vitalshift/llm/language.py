@@ -15,11 +15,17 @@ from vitalshift.llm.workers import WorkerCopy
 
 UNDETERMINED = "und"
 
-SAMPLE_DOCUMENTS = 256
-EXCERPT_CHARS = 1024
+SAMPLE_DOCUMENTS = 512
+DICTIONARY_CHARS = 256 << 10
 MAX_MODEL_CHARS = 32 << 20
 MIN_MARGIN = 0.01
 
+# The most sampled texts of all languages together. Only their hashes and lengths are collected.
+MAX_CANDIDATES = 100_000
+
+# Texts of which this many fit into a dictionary are preferred, so that no few authors stand for a language.
+_VARIETY = 64
+
 # A long text is compressed in blocks. Otherwise it would soon refer to itself rather than to the dictionary.
 _BLOCK_BYTES = 4096
 _LEVEL = 5
@@ -41,29 +47,35 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         sample_documents: int = SAMPLE_DOCUMENTS,
-        excerpt_chars: int = EXCERPT_CHARS,
+        dictionary_chars: int = DICTIONARY_CHARS,
         max_model_chars: int = MAX_MODEL_CHARS,
     ) -> "LanguageModel":
-        """Learn every language of ``docs`` (``text``, ``lang``) from a bounded sample.
+        """Learn every language of ``docs`` (``text``, ``lang``) from a bounded sample of whole texts.
 
-        A dictionary holds one excerpt of ``excerpt_chars`` from each of up to ``sample_documents``
-        distinct texts, all chosen by hash. With so many languages that the dictionaries would exceed
-        ``max_model_chars`` together, each gets fewer excerpts, which bounds what is collected and
-        broadcast. Rows without ``lang`` or without a letter teach nothing.
+        Up to ``sample_documents`` distinct texts of a language are drawn by hash, and go into its dictionary
+        as far as they fit ``dictionary_chars``. No text is cut: long ones come last, and a language that has
+        no other gets its shortest. All dictionaries together hold at most ``max_model_chars``, which bounds
+        what is collected and broadcast. Rows without ``lang`` or without a letter teach nothing.
         """
-        labelled = docs.select("lang", whole_text().alias("text")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-        drawn = labelled.withColumn("draw", F.xxhash64("text"))
-        start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-        excerpts = drawn.select("lang", "draw", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt"))
+        labelled = docs.select("lang", whole_text().alias("text")).where(F.col("lang").isNotNull() & has_letter())
+        drawn = labelled.selectExpr("*", "xxhash64(lang, text) AS draw", "length(text) AS chars")
         # Each of a language's places goes to the text with the least draw, which tasks settle before the shuffle.
-        places = excerpts.groupBy("lang", F.pmod(F.xxhash64("draw"), F.lit(sample_documents)).alias("place"))
-        sample = places.agg(F.min_by("excerpt", "draw").alias("excerpt"), F.count("*").alias("texts"))
-        ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
-        parts, texts = defaultdict(list), Counter()
-        for row in ranked.orderBy("rank", "lang").limit(max_model_chars // excerpt_chars).collect():
-            parts[row.lang].append(row.excerpt)
+        places = drawn.groupBy("lang", F.pmod(F.xxhash64("draw"), F.lit(sample_documents)).alias("place"))
+        least = f"min(struct(greatest(chars, {dictionary_chars // _VARIETY}) AS bulk, draw, chars)) AS least"
+        sample = places.agg(F.expr(least), F.count("*").alias("texts")).select("lang", "place", "texts", "least.*")
+        ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("bulk", "place")))
+
+        chosen, filled, texts, room = defaultdict(list), Counter(), Counter(), max_model_chars
+        for row in ranked.orderBy("rank", "lang").limit(MAX_CANDIDATES).collect():
             texts[row.lang] += row.texts
-        return cls({lang: _words(" ".join(parts[lang])) for lang, _ in texts.most_common()})
+            if row.chars <= room and (row.rank == 1 or filled[row.lang] + row.chars <= dictionary_chars):
+                chosen[row.lang].append(row.draw)
+                filled[row.lang] += row.chars
+                room -= row.chars
+        wanted = ", ".join(f"{draw}L" for draws in chosen.values() for draw in draws)
+        whole = dict(drawn.where(f"draw IN ({wanted or 'NULL'})").select("draw", "text").distinct().collect())
+        learned = (lang for lang, _ in texts.most_common() if lang in chosen)
+        return cls({lang: _words(" ".join(map(whole.get, chosen[lang]))) for lang in learned})
 
     def predict(self, text: Column | str = "text", min_margin: float = MIN_MARGIN) -> Column:
         """A struct of ``lang_pred``, ``score``, ``margin`` and ``accepted`` for each whole text.
@@ -114,6 +126,11 @@ class LanguageModel:
         return compressors if len(compressors) > 1 else [*compressors, zstandard.ZstdCompressor(level=_LEVEL)]
 
 
+def has_letter(text: Column | str = "text") -> Column:
+    """Whether the text can have a language at all."""
+    return F.rlike(text, F.lit(r"\p{L}"))
+
+
 def _words(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import rows, tuples
 from tests.llm.corpus import components, with_clashes
-from vitalshift.llm.embedding_dedup import embedding_components
+from vitalshift.llm.embedding_dedup import AUDIT_QUERIES, _Shard, _ShardPair, embedding_components
 from vitalshift.llm.hnsw import Hnsw
 
 
@@ -74,6 +74,19 @@ def test_audits_widen_a_hopeless_beam_until_links_match_brute_force(spark):
     assert sum(found["kept"]) <= len(set(groups.values())) + 6
 
 
+def test_isolated_pairs_come_from_the_graphs_and_only_the_audit_scans_a_shard():
+    draw = np.random.default_rng(2)
+    left = unit(draw.normal(size=(3000, 48)))
+    sides = (left, unit(left + 0.2 * unit(draw.normal(size=left.shape))))
+    ids = np.arange(6000).reshape(2, -1)
+    shards = (_Shard(own, np.ones(3000, int), v, Hnsw.build(v.astype(np.float32), 0.95)) for own, v in zip(ids, sides))
+    pair, scanned = _ShardPair(*shards, 0.95), []
+    pair._links = lambda rows, columns, scan=pair._links: scanned.append(len(rows)) or scan(rows, columns)
+    found = tuples(pair.findings(48, 0.99), "node", "other", "n_links")
+    assert scanned == [AUDIT_QUERIES] and len(found) >= 0.99 * 6000
+    assert all((other, n_links) == (node % 3000, 1) for node, other, n_links in found)
+
+
 def test_adjacent_tight_families_keep_all_links_between_them(spark):
     vectors = np.vstack([family(0, 400), family(14, 400)])
     assert brute_force(vectors)[:400, 400:].all()

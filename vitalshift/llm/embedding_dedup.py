@@ -21,16 +21,19 @@ from vitalshift.session import materialize
 
 THRESHOLD = 0.95
 MIN_RECALL = 0.99
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 64 << 20
 MIN_SHARDS = 4
 FIRST_BEAM = 48
 AUDIT_QUERIES = 256
 
+# A graph keeps few edges among near copies, so a vector for which the beams show this many partners may have more.
+CROWD = 4
+
 # The graphs work in single precision, so a hit may fall short of the threshold by this much.
 _SLACK = 1e-4
 _COSINES_AT_ONCE = 1 << 21
 
-_NODES = "shard int, node bigint, copies bigint, vector array<double>, neighbours array<int>"
+_NODES = "shard int, node bigint, copies bigint, vector {}, neighbours array<int>, place bigint"
 _FINDINGS = "node bigint, other bigint, n_links bigint, recall double"
 
 
@@ -45,10 +48,11 @@ def embedding_components(
 
     Equal vectors are merged, and the rest are hashed into shards of about ``shard_bytes``, each with
     its own graph. One task per pair of shards lets each search the other, and doubles the beam until
-    an audit against brute force shows ``min_recall``. A vector that finds any partner in a shard is then
-    compared with all of that shard, as is every vector that this reaches, so dense clusters and the links
-    between them are counted in full. The task returns counts and a spanning forest rather than pairs.
-    Work grows with the number of vectors times the number of shards.
+    an audit against brute force shows ``min_recall``. The links are the beams' entries whose cosine
+    holds up. Only a vector with a ``CROWD`` of partners in a shard is compared with all of that shard, as is
+    every vector that this reaches, so dense clusters and the links between them are counted in full. The
+    task returns counts and a spanning forest rather than pairs. Work grows with the number of vectors times
+    the number of shards, and a task needs about ten times ``shard_bytes``.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable), ``kept`` and
     ``audited_recall``, the lowest of all audits. A vector that is null, empty or zero, or has a null or
@@ -60,7 +64,8 @@ def embedding_components(
         raise ValueError("the threshold must be above 0 and at most 1")
     vectors = _with_copies(embeddings)
     distinct = vectors.where("vec_id = node AND vector IS NOT NULL")
-    size = distinct.agg(F.sum(8 * F.size("vector") + 4 * DEGREE)).first()[0] or 0
+    width = 4 if dict(vectors.dtypes)["vector"] == "array<float>" else 8
+    size = distinct.agg(F.sum(width * F.size("vector") + 4 * DEGREE)).first()[0] or 0
     shards = max(MIN_SHARDS, math.ceil(size / shard_bytes))
     nothing = to_arrow_schema(StructType.fromDDL(_FINDINGS)).empty_table()
 
@@ -91,7 +96,8 @@ def embedding_components(
 
 def _with_copies(embeddings: DataFrame) -> DataFrame:
     """Each id's ``vector``, null if unusable, with the number of its ``copies`` and their smallest id as ``node``."""
-    typed = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    stored = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    typed = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS {stored}) AS vector")
     usable = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     once = typed.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.expr(f"min(if({usable}, vector, NULL)) AS vector"))
     digest = "struct(xxhash64(vector), xxhash64(1, vector), if(vector IS NULL, vec_id, 0)) AS digest"
@@ -118,12 +124,13 @@ def _graphs(distinct: DataFrame, shards: int, threshold: float) -> DataFrame:
 
     drawn = distinct.selectExpr("node", "copies", "vector", "xxhash64(node) AS draw")
     dealt = drawn.selectExpr("*", f"int(pmod(draw, {shards})) AS shard")
-    return materialize(_one_task_each(dealt, "shard", shards).applyInArrow(build, f"{_NODES}, place bigint"))
+    schema = _NODES.format(dict(distinct.dtypes)["vector"])
+    return materialize(_one_task_each(dealt, "shard", shards).applyInArrow(build, schema))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     """The vectors, scaled by powers of two, which changes no cosine and rules out overflow."""
-    vectors = flatten(rows["vector"])[0].reshape(len(rows), -1)
+    vectors = flatten(rows["vector"])[0].reshape(len(rows), -1).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -158,36 +165,44 @@ class _ShardPair:
 
     def findings(self, beam: int, min_recall: float) -> pa.Table:
         """For the first node and each linked one: its number of links, a node of its component and the recall."""
-        while (recall := self._audit(hit := self._hits(beam), beam)) < min_recall and beam < len(self.ids):
+        while (recall := self._audit(found := self._search(beam), beam)) < min_recall and beam < len(self.ids):
             beam *= 2
-        counts, roots = self._verify(hit)
+        counts, roots = self._count(found)
         columns = {"node": self.ids, "other": self.ids[roots], "n_links": counts, "recall": [recall] * len(counts)}
         return pa.table(columns).filter((counts > 0) | (np.arange(len(counts)) == 0))
 
-    def _hits(self, beam: int) -> np.ndarray:
-        """Mark the nodes for which either search finds a partner."""
-        searches = [(self.left, 0, self.right, self.offset), (self.right, self.offset, self.left, 0)]
-        hit = np.zeros(len(self.ids), bool)
-        for asking, first, searched, other_first in searches[: 2 if self.offset else 1]:
-            # The nearest other node tells whether the beam holds any partner; only the query itself can precede it.
-            nodes, cosines = searched.graph.search(asking.graph.vectors, beam, 2)
+    def _search(self, beam: int) -> np.ndarray:
+        """The left and right ends of the close pairs in either side's beams. Within a shard they come both ways."""
+
+        def partners(asking: _Shard, searched: _Shard) -> np.ndarray:
+            # Entries beyond a crowd and the query itself are not needed, as the exact comparison finds them.
+            nodes, cosines = searched.graph.search(asking.graph.vectors, beam, CROWD + 1)
             queries, ranks = np.nonzero(cosines >= self.threshold - _SLACK)
-            ends = np.array([first + queries, other_first + nodes[queries, ranks]])
-            hit[ends[:, ends[0] != ends[1]]] = True
-        return hit
+            return np.array([queries, nodes[queries, ranks]])
+
+        forth = partners(self.left, self.right)
+        back = partners(self.right, self.left) if self.offset else forth
+        ends = np.unique(np.hstack([forth, back[::-1]]), axis=1)
+        return ends[:, ends[0] != ends[1] + self.offset]
 
-    def _audit(self, hit: np.ndarray, beam: int) -> float:
+    def _crowded(self, found: np.ndarray) -> np.ndarray:
+        ends = np.concatenate([found[0], found[1] + self.offset]) if self.offset else found[0]
+        return np.bincount(ends, minlength=len(self.ids)) >= CROWD
+
+    def _audit(self, found: np.ndarray, beam: int) -> float:
         """The lower of two recalls, each from ``AUDIT_QUERIES`` sampled vectors.
 
-        One is the share of their brute-force links with a ``hit`` at either end. As links may be rare, the
-        other plants a probe just at the threshold of each; a link is lost only if both searches miss.
+        One is the share of their brute-force links that are ``found`` or have a crowded end. As links may be rare,
+        the other plants a probe just at the threshold of each; a link is lost only if both searches miss.
         """
         random = np.random.default_rng(len(self.ids))
-        sample = random.permutation(len(self.left.ids))[:AUDIT_QUERIES]
-        shares = [1.0]
-        for rows, linked in self._links(sample, np.arange(len(self.right.ids))):
-            found = (linked & (hit[rows, None] | hit[self.offset :])).sum(axis=1)
-            shares += [part / whole for part, whole in zip(found, linked.sum(axis=1)) if whole]
+        sample, width = random.permutation(len(self.left.ids))[:AUDIT_QUERIES], len(self.right.ids)
+        shares, crowded = [1.0], self._crowded(found)
+        for rows, linked in self._links(sample, np.arange(width)):
+            down, across = np.nonzero(linked)
+            caught = np.isin(rows[down] * width + across, found[0] * width + found[1])
+            caught = np.bincount(down, caught | crowded[rows[down]] | crowded[across + self.offset], len(rows))
+            shares += [part / whole for part, whole in zip(caught, linked.sum(axis=1)) if whole]
         lost = math.prod(self._probes_missed(shard.graph, beam, random) for shard in (self.left, self.right))
         return float(min(np.mean(shares[1:] or shares), 1 - lost))
 
@@ -199,14 +214,23 @@ class _ShardPair:
         probes = _directions(self.threshold * origins + math.sqrt(1 - self.threshold**2) * aside)
         return np.mean(graph.search(probes, beam, 1)[1] < self.threshold - _SLACK)
 
-    def _verify(self, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _count(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each node's number of links, copies included, and the first node that they lead to."""
-        counts, roots = np.zeros(len(hit), np.int64), np.arange(len(hit))
-        for rows, columns in self._reachable_links(hit):
+        counts, roots = np.zeros(len(self.ids), np.int64), np.arange(len(self.ids))
+
+        def add(rows: np.ndarray, columns: np.ndarray) -> None:
             np.add.at(counts, rows, self.right.copies[columns])
             if self.offset:
                 np.add.at(counts, columns + self.offset, self.left.copies[rows])
-            roots = smallest_reachable(len(roots), roots[rows], roots[columns + self.offset])[roots]
+            roots[:] = smallest_reachable(len(roots), roots[rows], roots[columns + self.offset])[roots]
+
+        for rows, columns in self._reachable_links(self._crowded(found)):
+            add(rows, columns)
+        # A node that a crowd has reached has all its links by now.
+        rows, columns = found[:, counts[found[0]] == 0]
+        left, right = self.left.vectors[rows], self.right.vectors[columns]
+        cosines = (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
+        add(rows[cosines >= self.threshold], columns[cosines >= self.threshold])
         return counts, roots
 
     def _reachable_links(self, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

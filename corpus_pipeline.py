@@ -4,32 +4,44 @@ Every stage takes the session, what the stage before it kept, and the data folde
 return the columns of ``documents``.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalshift.llm import quality
 from vitalshift.llm.jobs import PACKING_TOKENIZER
-from vitalshift.llm.language import LanguageModel, keep_identified
+from vitalshift.llm.language import LanguageModel, has_letter, keep_identified
 from vitalshift.llm.line_dedup import drop_common_lines
 from vitalshift.llm.minhash import drop_near_duplicates
-from vitalshift.llm.packing import pack
+from vitalshift.llm.packing import assemble_sequences, pack
 from vitalshift.llm.tables import read_corpus_table
 from vitalshift.llm.tokens import DocumentEncoder, tokenizer_file
 from vitalshift.session import new_work_folder
 
+log = logging.getLogger(__name__)
+
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is clear, by dictionaries learned from those that have a ``lang``.
 
-    Texts that are null or have no letter go, and so do all if no document has a ``lang``.
+    Texts that are null or have no letter go, and so does one for which two languages tie. If no document has
+    a ``lang`` nothing can be learned; the stage then warns, and keeps every text with a letter. Long texts are
+    read whole, repeated rows share a verdict, other columns pass through, and no rows give none.
     """
-    return keep_identified(docs, LanguageModel.fit(docs))
+    model = LanguageModel.fit(docs)
+    if not model.dictionaries:
+        log.warning("no document has both a lang and a letter, so languages are not checked")
+        return docs.where(has_letter())
+    return keep_identified(docs, model)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the fixed rules and those learned from the folder's ``labels``.
 
-    Null and empty texts go. Without usable labels only the fixed rules apply.
+    Null and empty texts go. Without usable labels only the fixed rules apply, and of conflicting labels the
+    best counts. Long texts are read whole, repeated rows share a verdict, other columns pass through, and no
+    rows give none.
     """
     return quality.keep_good(docs, quality.learn_rules(docs, read_corpus_table(spark, sf_dir, "labels")))
 
@@ -37,7 +49,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out of each text the lines that an earlier document has too, and count ``n_chars`` anew.
 
-    A document that is left without a word goes, as it would add only an end id to the training data.
+    A document that is left without a word goes, a null text included, as it would add only an end id to the
+    training data. Rows that share an id are one document and all stay; a row without one keeps no common line.
+    Long texts are read whole, other columns pass through, and no rows give none.
     """
     cleaned = drop_common_lines(docs, keep_blank=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
@@ -46,13 +60,18 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80 percent of their five-word shingles.
 
-    Documents without words are in no group and stay. Of rows with one id one stays; rows without an id go.
+    Documents without words are in no group and stay. Of rows with one id, repeated or not, that with the least
+    hash stays; rows without an id go. Long texts are read whole, other columns pass through, and no rows give none.
     """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their ids, of sequences of 4,096 tokens. A null or empty text is the end id alone."""
+    """The pieces, with their ids, of sequences of 4,096 tokens.
+
+    A null or empty text is the end id alone, and a long one spans many sequences. Every row is packed, also one
+    that is repeated, shares its id or has none. Other columns are ignored, and no rows give no pieces.
+    """
     pieces = pack(docs, DocumentEncoder.load(tokenizer_file(PACKING_TOKENIZER)))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -70,7 +89,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
     Each result is written as Parquet under the stage's name in ``output_dir``, by default a new folder
-    in the shared one, and read again. Earlier output is never overwritten. No documents give no pieces.
+    in the shared one, and read again. A given ``output_dir`` also gets ``sequences``, the padded rows that a
+    trainer reads. Earlier output is never overwritten. No documents give no pieces.
     """
     folder = output_dir or new_work_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
@@ -78,4 +98,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    if output_dir:
+        assemble_sequences(docs).write.parquet(f"{output_dir}/sequences")
     return docs

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, rows, tuples
-from tests.llm.corpus import library_ids, near_duplicate_groups
+from tests.compare import assert_same_rows, grouped, rows, tuples
+from tests.llm.corpus import components, library_ids, near_duplicate_groups
 from tests.llm.test_byte_bpe import library_encoding
+from tests.llm.test_embedding_dedup import brute_force
 from tests.llm.test_quality import COUNTS, plain_counts
 from vitalshift.llm import jobs
 from vitalshift.llm.byte_bpe import ByteBpe
@@ -83,3 +84,20 @@ def test_license_findings_are_the_documents_with_a_notice(spark, sample_dir, cor
     found = tuples(jobs.license_findings(spark, sample_dir), "doc_id", "licenses")
     has_notice = ["License" in text or "rights reserved" in text for text in corpus["text"]]
     assert [bool(licenses) for _, licenses in found] == has_notice
+
+
+def test_embedding_duplicates_match_brute_force(spark, sample_dir):
+    ids, vectors = zip(*tuples(pq.read_table(f"{sample_dir}/embeddings.parquet"), "vec_id", "embedding"))
+    linked = brute_force(np.array(vectors))
+    groups = components(ids, ((ids[a], ids[b]) for a, b in zip(*np.nonzero(linked))))
+    expected = [(vec_id, n_links, groups[vec_id]) for vec_id, n_links in zip(ids, linked.sum(axis=1).tolist())]
+    assert tuples(jobs.embedding_duplicates(spark, sample_dir), "vec_id", "n_links", "component_id") == expected
+
+
+def test_formatted_chats_are_the_maximal_conversations(spark, sample_dir):
+    texts = {}
+    for (conv_id,), turns in sorted(grouped(pq.read_table(f"{sample_dir}/conversations.parquet"), "conv_id").items()):
+        written = (f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in tuples(turns, "turn", "role", "text"))
+        texts.setdefault("".join(written), conv_id)
+    maximal = [(texts[text], text) for text in texts if sum(other.startswith(text) for other in texts) == 1]
+    assert tuples(jobs.formatted_chats(spark, sample_dir), "conv_id", "text") == maximal

@@ -1,7 +1,9 @@
+import random
 import re
+from collections import defaultdict
 
 from tests.compare import rows, tuples
-from tests.llm.corpus import documents, physical_plan, with_clashes
+from tests.llm.corpus import documents, lower, physical_plan, with_clashes
 from vitalshift.llm.line_dedup import dedup_lines, drop_common_lines
 
 COLUMNS = ("doc_id", "n_lines", "n_dropped", "text")
@@ -45,6 +47,24 @@ def test_documents_are_counted_rather_than_rows_or_lines(spark):
     ]
 
 
+def test_random_texts_equal_a_plain_version(spark):
+    def key(line: str) -> str:
+        return lower(line.strip(" \t\n\x0b\x0c\r"))
+
+    draw, pieces = random.Random(0), ["word", "WORD", "Émile", "émile", " ", "\t", "\r", "\u00a0", "😀", "\n", "\n"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(400)]
+    holders = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for line in text.split("\n"):
+            holders[key(line)].add(doc_id)
+    expected = []
+    for doc_id, lines in enumerate(text.split("\n") for text in texts):
+        kept = [line for line in lines if len(key(line)) < 10 or min(holders[key(line)]) == doc_id]
+        expected.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
+    assert sum(row[2] for row in expected) > 100
+    assert tuples(dedup_lines(documents(spark, texts)), *COLUMNS) == expected
+
+
 def test_very_many_lines_and_other_columns(spark):
     lines = [f"line number {number}" for number in range(60_000)]
     docs = with_clashes(documents(spark, ["\n".join(lines[::2]), "\n".join(lines), f"{lines[0]}\n ", None]))

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import grouped, rows, tuples
-from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, edited, library_ids, near_duplicate_groups, unpack
+from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, documents, edited, library_ids, near_duplicate_groups, unpack
 from vitalshift.llm.line_dedup import dedup_lines
 
 
@@ -45,6 +45,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path,
     assert unique.keys() == set(near_duplicate_groups(cleaned, 5).values())
     packed = [tuples(own, "start", "ids") for _, own in sorted(grouped(pieces, "doc_id").items())]
     assert [unpack(b"".join(ids for _, ids in own)) for own in packed] == library_ids(word_encoder, unique.values())
+    sequences = tuples(pq.read_table(tmp_path / "stages" / "sequences"), "sequence_id", "ids")
+    assert b"".join(ids for _, ids in sequences).startswith(b"".join(ids for own in packed for _, ids in own))
+
+
+def test_a_corpus_without_any_language_label_is_kept_with_a_warning(spark, caplog):
+    docs = documents(spark, ["some words", "1 + 1", None]).selectExpr("*", "string(NULL) AS lang")
+    assert tuples(corpus_pipeline.filter_language(spark, docs, ""), "doc_id") == [(0,)]
+    assert "languages are not checked" in caplog.text
 
 
 def test_no_documents_give_no_pieces(spark, tiny_dir, write_corpus):

@@ -1,6 +1,9 @@
+import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows, tuples
@@ -46,6 +49,58 @@ def test_planted_rules_are_recovered_despite_wrong_labels(spark):
     assert sorted(sorted({c.feature for c in rule}) for rule in learned.rules[:2]) == [["a"], ["b", "c"]]
 
 
+def plain_rules(examples: list[dict]) -> list[tuple[Condition, ...]]:
+    """Sequential covering that tries every threshold on every example."""
+
+    def covered(rule, some):
+        return [example for example in some if all(condition.holds(example) for condition in rule)]
+
+    def n_bad(some):
+        return sum(example["bad"] for example in some)
+
+    def cuts(some):
+        for name, above in ((name, above) for name in "abc" for above in (True, False)):
+            values, options = [example[name] for example in some], []
+            for low, high in pairwise(sorted(set(values))):
+                inside = covered([condition := Condition(name, above, (low + high) / 2)], some)
+                gain = n_bad(inside) * math.log2(max(n_bad(inside), 1) / len(inside) / (n_bad(some) / len(some)))
+                options.append((gain, (high - low) / np.std(values), condition))
+            yield max(options, key=lambda option: option[0])
+
+    def learn(growing, pruning):
+        def worth(conditions):
+            return np.sum([example["bad"] - 0.8 for example in covered(conditions, pruning)])
+
+        rule = ()
+        while 0 < n_bad(growing) < len(growing) and (best := max(cuts(growing), key=lambda cut: cut[:2]))[0] > 0:
+            rule, growing = (*rule, best[2]), covered(best[2:], growing)
+        while len(rule) > 1:
+            shorter = max((rule[:i] + rule[i + 1 :] for i in reversed(range(len(rule)))), key=worth)
+            if worth(shorter) < worth(rule):
+                break
+            rule = shorter
+        return rule
+
+    rules, left = [], sorted(examples, key=lambda example: example["bad"])
+    while 0 < n_bad(left) < len(left):
+        tried = (learn([e for i, e in enumerate(left) if i % 3 != fold], left[fold::3]) for fold in range(3))
+        sound = [r for r in tried if r and n_bad(covered(r, left)) >= max(2, 0.8 * len(covered(r, left)))]
+        if not sound:
+            break
+        rules.append(sound[0])
+        left = [example for example in left if not covered(sound[0], [example])]
+    return rules
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_learner_equals_a_plain_version(seed):
+    draw = np.random.default_rng(seed)
+    features = dict(zip("abc", draw.random((3, 120))))
+    bad = ((features["a"] > 0.8) | ((features["b"] > 0.5) & (features["c"] < 0.4))) ^ (draw.random(120) < 0.05)
+    expected = plain_rules([dict(zip([*features, "bad"], row)) for row in zip(*features.values(), bad.tolist())])
+    assert list(DecisionList.fit(features, bad).rules) == expected and len(expected) >= 2
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     rules = DecisionList(((Condition("x", True, 1), Condition("x", False, 2)), (Condition("x", True, 0),)))
     named = spark.range(4).select("id", rules.first_match({"x": F.col("id")}).alias("rule"))

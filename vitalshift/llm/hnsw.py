@@ -4,6 +4,7 @@ Many queries walk the graph in step, and nodes are inserted in waves, so that th
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -66,12 +67,17 @@ class Hnsw:
             entries = self._walk(links, queries, entries[:, 0] | 1, beam if links is self.layers[-1] else 1)
         return entries
 
+    @cached_property
+    def _seen(self) -> np.ndarray:
+        """A mark for each query in step and node. A walk clears just its own, so it never costs the graph's size."""
+        return np.zeros(max(_WAVE, _QUERIES_IN_STEP) * len(self.vectors), bool)
+
     def _walk(self, links: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int) -> np.ndarray:
         """Expand each beam's nearest unexpanded node until there is none."""
         entries = np.full((len(queries), beam), _NOTHING)
         entries[:, 0] = starts
-        seen = np.zeros(len(queries) * len(links), bool)
-        seen[np.arange(len(queries)) * len(links) + _nodes(starts)] = True
+        seen, marked = self._seen, [np.arange(len(queries)) * len(links) + _nodes(starts)]
+        seen[marked[0]] = True
         while len(active := np.flatnonzero((waiting := (entries & 1).astype(bool)).any(axis=1))):
             nearest = waiting.argmax(axis=1)[active]
             entries[active, nearest] -= 1
@@ -80,7 +86,9 @@ class Hnsw:
             marks = neighbours + (active * len(links))[:, None]
             met = np.where(seen[marks], _NOTHING, _entries(cosines, neighbours))
             seen[marks] = True
+            marked.append(marks.ravel())
             entries[active] = np.sort(np.hstack([entries[active], met]))[:, :beam]
+        seen[np.concatenate(marked)] = False
         return entries
 
     def _insert(self, wave: np.ndarray, beam: int, twin_similarity: float) -> None:

@@ -5,7 +5,7 @@ arrays and stay arrays through joins and coverage checks; they become one row pe
 end, so that samples are never shuffled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
@@ -46,6 +46,7 @@ STREAM_TYPES = {
     "moving": (_flags, {"is_moving": "x"}),
     "latlng": (_pairs, {"latitude": finite("get(x, 0)"), "longitude": finite("get(x, 1)")}),
 }
+_MATCHED_TYPES = ("time", "heartrate")
 
 
 def count_known(samples: str) -> str:
@@ -67,7 +68,7 @@ def activity_tracks(raw_streams: DataFrame) -> DataFrame:
 
 def heart_rate_tracks(raw_streams: DataFrame) -> DataFrame:
     """Tracks of time and heart rate alone, which is all that matching with a watch needs."""
-    return _typed_streams(raw_streams, ("time", "heartrate")).drop("unknown")
+    return _typed_streams(raw_streams, _MATCHED_TYPES).drop("unknown")
 
 
 def track_samples(tracks: DataFrame) -> DataFrame:
@@ -86,13 +87,17 @@ def _sample_columns(tracks: DataFrame) -> list[str]:
     return [field.name for field in tracks.schema if isinstance(field.dataType, ArrayType)]
 
 
-def _typed_streams(raw_streams: DataFrame, stream_types: Iterable[str]) -> DataFrame:
+def _typed_streams(raw_streams: DataFrame, stream_types: Collection[str]) -> DataFrame:
     """Each activity's ``unknown`` streams, and the sample columns of the named ones."""
-    parsed, columns = [], []
+    # The streams that are only ever needed together share one parse expression, which keeps the plan small.
+    together = [name for name in stream_types if STREAM_TYPES[name][0] is _numbers and name not in _MATCHED_TYPES]
+    texts = ", ".join(f"{name}_json" for name in together)
+    parsed, columns = [f"transform(array({texts}), json -> {_numbers('json')}) AS together"] if together else [], []
     for name in stream_types:
         parse, outputs = STREAM_TYPES[name]
-        parsed.append(f"{parse(f'{name}_json')} AS {name}_elements")
-        columns += [f"transform({name}_elements, x -> {value}) AS {column}" for column, value in outputs.items()]
+        own = f"together[{together.index(name)}]" if name in together else f"{name}_elements"
+        parsed += [] if name in together else [f"{parse(f'{name}_json')} AS {own}"]
+        columns += [f"transform({own}, x -> {value}) AS {column}" for column, value in outputs.items()]
     elements = _newest_streams(raw_streams).selectExpr(*ACTIVITY_KEY, "unknown", *parsed)
     return elements.selectExpr(*ACTIVITY_KEY, "unknown", *columns)
 

@@ -1,17 +1,8 @@
-WITH readable AS (
-    SELECT *, if(endpoint = 'activities', json_extract(doc, '$[*]'), json_extract(doc, '$.data[*]')) AS records
-    FROM (SELECT *, try_cast(body AS json) AS doc FROM api_pages)
-    WHERE http_status = 200 AND endpoint IN ('sleep', 'daily_readiness', 'activities')
-), flat AS (
-    SELECT endpoint, subject_id, page_id, fetched_at, unnest(records) AS record, unnest(range(len(records))) AS position
-    FROM readable
-)
-SELECT endpoint, subject_id, record ->> '$.id' AS id, page_id, position,
+SELECT endpoint, subject_id, id, page_id, position,
        -- The stored JSON escapes characters beyond U+FFFF as surrogate pairs.
        list_reduce(regexp_extract_all(record, '[\x{10000}-\x{10FFFF}]'),
                    lambda text, c: replace(text, c, printf('\u%X\u%X', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024)),
                    record::varchar) AS raw_json,
        fetched_at AS loaded_at
-FROM flat
-WHERE id IS NOT NULL
+FROM page_deliveries
 QUALIFY row_number() OVER (PARTITION BY endpoint, subject_id, id ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1

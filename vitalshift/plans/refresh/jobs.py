@@ -13,7 +13,7 @@ from vitalshift.plans.detection.signals import SIGNALS
 from vitalshift.plans.ingest.loads import EXPORT_TYPES, Loader
 from vitalshift.plans.refresh.changelog import ChangeLog
 from vitalshift.plans.refresh.findings import compare_labels, gather_findings
-from vitalshift.plans.refresh.models import MARTS, MODELS, STORED_AS, StepFailed, build
+from vitalshift.plans.refresh.models import MARTS, MODELS, STORED_AS, StepFailed, build, mend_marts
 from vitalshift.plans.telemetry import Telemetry
 from vitalshift.plans.training.load import load_mart
 from vitalshift.plans.training.report import write_load_report
@@ -48,8 +48,7 @@ def build_models(
     return counts.selectExpr("model_name", "subject_id", f"map({kinds})[model_name] AS stored_as", "row_count")
 
 
-def _refresh(loader: Loader, skip_exports: bool) -> dict[str, DataFrame]:
-    """Run all loads and bring all models up to date; returns the marts."""
+def _load_all(loader: Loader, skip_exports: bool) -> None:
     with _step("gather_inputs"):
         loader.gather_inputs()
     with _step("ingest_sleep"):
@@ -66,8 +65,6 @@ def _refresh(loader: Loader, skip_exports: bool) -> dict[str, DataFrame]:
             loader.load_heart_rate(parsed)
         with _step("ingest_body_composition"):
             loader.load_body_composition(parsed)
-    built = build(loader.warehouse.path, loader.warehouse, keep_going=False, reuse=True)
-    return {name: rows for name, rows in built.items() if MODELS[name].layer == MARTS}
 
 
 def full_refresh(
@@ -80,7 +77,9 @@ def full_refresh(
     is to run again. Afterwards ``output_dir`` can serve as the data folder of any batch analysis.
     """
     loader = Loader(spark, data_dir, output_dir)
-    marts = _refresh(loader, skip_exports)
+    _load_all(loader, skip_exports)
+    built = build(loader.warehouse.path, loader.warehouse, keep_going=False, reuse=True)
+    marts = {name: rows for name, rows in built.items() if MODELS[name].layer == MARTS}
     return _subject_rows({name: loader.target(name).read() for name in RAW_SCHEMAS} | marts, "table_name")
 
 
@@ -98,9 +97,10 @@ def scheduled_refresh(
     if not changes.is_open():
         with _step("gather_inputs"):
             loader.gather_inputs()
-        build(loader.warehouse.path, loader.warehouse, [MARTS], keep_going=False, reuse=True)
+        mend_marts(loader.warehouse)
         changes.open()
-    _refresh(loader, skip_exports)
+    _load_all(loader, skip_exports)
+    mend_marts(loader.warehouse)
     with _step("mart_changes"):
         changes.record_run()
     return changes.table.read()

@@ -113,6 +113,16 @@ def build(
     skipped; only with ``keep_going`` are others still started before ``StepFailed`` is raised.
     """
     selected = select_models(selection)
+    builder = _publish(data_dir, warehouse, selected, keep_going, reuse)
+    return {name: builder.frame(name) for name in selected}
+
+
+def mend_marts(warehouse: Warehouse) -> None:
+    """Bring a warehouse's marts up to date with its own tables. Unlike ``build``, this opens no table whole."""
+    _publish(warehouse.path, warehouse, select_models([MARTS]), keep_going=False, reuse=True)
+
+
+def _publish(data_dir: str, warehouse: Warehouse, selected: list[str], keep_going: bool, reuse: bool) -> "_Builder":
     builder = _Builder(data_dir, warehouse, selected)
     errors: dict[str, Exception] = {}
     succeeded: dict[str, Future[bool]] = {}
@@ -135,7 +145,7 @@ def build(
     if failed := [name for name in MODELS if name in errors]:
         skipped = [name for name in selected if name not in errors and not succeeded[name].result()]
         raise StepFailed(failed, skipped) from errors[failed[0]]
-    return {name: builder.frame(name) for name in selected}
+    return builder
 
 
 class _Builder:

@@ -87,6 +87,11 @@ class Table:
         """A name for the present contents; empty if there are none."""
         return "".join(map(self._version_at, self._complete_folders()[-1:]))
 
+    def has_version(self, version: str) -> bool:
+        """Whether that is a version of this table, and has not expired."""
+        folders = self.current_folders(version) if re.search(r"commit=\d+-[^/]*/_SUCCESS", version) else []
+        return bool(folders) and self._version_at(folders[-1]) == version
+
     def read(self, subjects: IdSet | None = None, version: str | None = None) -> DataFrame:
         """All rows or those of some ``subjects``, as of now or of a ``version``. Later writes do not change them."""
         folders = self.current_folders(version)
@@ -104,11 +109,9 @@ class Table:
 
         None if that is not known: the table was overwritten, a version is not its own, or commits have expired.
         """
+        if not (self.has_version(earlier) and self.has_version(later)):
+            return None
         done = {_number(folder): folder for folder in self._complete_folders()}
-        for version in (earlier, later):
-            folder = re.search(r"commit=\d+-[^/]*/_SUCCESS", version) and done.get(_number(version))
-            if not folder or self._version_at(folder) != version:
-                return None
         numbers = range(_number(earlier) + 1, _number(later) + 1)
         changes = [done[n] for n in numbers if n in done and not _kind(done[n]).startswith(_FOLD)]
         overwritten = any(_kind(folder).startswith(_SNAPSHOT) for folder in changes)

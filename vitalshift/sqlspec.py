@@ -19,9 +19,9 @@ def has_sql(name: str) -> bool:
     return name in _statements()
 
 
-def sql_steps(name: str) -> dict[str, str]:
-    """The statement of ``name`` and all that it builds on, each after its inputs."""
-    statement = _statements()[name]
+def sql_steps(name: str, statement: str | None = None) -> dict[str, str]:
+    """A ``statement``, by default that of the file ``name``, and all that it builds on, each after its inputs."""
+    statement = statement or _statements()[name]
     steps = {}
     for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
         if has_sql(source):
@@ -29,7 +29,7 @@ def sql_steps(name: str) -> dict[str, str]:
     return steps | {name: statement}
 
 
-def standalone_sql(name: str) -> str:
+def standalone_sql(name: str, statement: str | None = None) -> str:
     """One query for ``name`` that needs only the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statement})" for step, statement in sql_steps(name).items())
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in sql_steps(name, statement).items())
     return f"WITH {steps}\nSELECT * FROM {name}"

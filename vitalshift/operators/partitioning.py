@@ -29,11 +29,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def split_size(rows: DataFrame) -> int:
+    """The most bytes of files that one task scans in the session of ``rows``."""
+    return _settings(rows).filesMaxPartitionBytes()
+
+
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all that ``rows`` are computed from would fit into one file split."""
     leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
     size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return size <= _settings(rows).filesMaxPartitionBytes()
+    return size <= split_size(rows)
 
 
 def file_bytes(rows: DataFrame) -> int:

@@ -1,7 +1,7 @@
 """Measurements from the XML documents in which a phone exports a subject's whole history."""
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from xml.parsers import expat
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,9 +9,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitalshift.functions.parsing import number, wall_clock
-from vitalshift.operators.partitioning import spread, spread_if_small
+from vitalshift.operators.partitioning import spread_if_small
 from vitalshift.operators.ranking import first_per_key
-from vitalshift.sources.filesystem import task_filesystem
+from vitalshift.session import materialize
+from vitalshift.sources.export_xml import CHUNK, guess_child, read_document, read_stretch
+from vitalshift.sources.stretches import FileFormat, read_in_stretches
 
 # The record types of the export format.
 HEART_RATE = "HKQuantityTypeIdentifierHeartRate"
@@ -25,77 +27,38 @@ EXPORT_KEY = ["subject_id", "export_id", "exported_at"]
 NEWEST_EXPORT = ["exported_at DESC", "export_id DESC"]
 
 _ATTRIBUTES = ("type", "sourceName", "unit", "creationDate", "startDate", "endDate", "value")
-PARSED = f"""subject_id bigint, export_id bigint, exported_at timestamp_ntz, well_formed boolean,
-    records array<struct<{", ".join(f"{name} string" for name in _ATTRIBUTES)}>>"""
+_PART = f"well_formed boolean, records array<struct<{', '.join(f'{name} string' for name in _ATTRIBUTES)}>>"
+PARSED = f"subject_id bigint, export_id bigint, exported_at timestamp_ntz, {_PART}"
 
-# The parser is fed this much of a document at a time, which bounds the records that a task holds.
-_CHUNK = 1 << 20
 
+def parse_exports(exports: DataFrame, record_types: Collection[str], split_bytes: int | None = None) -> DataFrame:
+    """Parse each export into rows of the root's ``records`` of the wanted types, and checkpoint them.
 
-def parse_exports(exports: DataFrame, record_types: Collection[str]) -> DataFrame:
-    """Parse each export into rows of the root's ``records`` of the wanted types.
-
-    An export is the file at ``xml_uri``, which the task streams a piece at a time, or else the string or bytes
-    in ``xml_text``. A file that cannot be read fails the task; it does not count as malformed.
+    An export is the string or bytes in ``xml_text``, or else the file of ``file_bytes`` at ``uri``, of which each
+    task streams about ``split_bytes``. A file that cannot be read fails the task; it does not count as malformed.
 
     A large export gives many rows. Only its last one says whether it is ``well_formed``, for that takes
-    a parser that reads to the very end. Spark's own stops at the end of the root.
+    reading to the very end. Spark's own parser stops at the end of the root.
     """
+    if "xml_text" not in exports.columns:
+        xml = FileFormat(StructType.fromDDL(_PART), guess_child, partial(read_stretch, record_types=record_types))
+        parts = read_in_stretches(exports.select(*EXPORT_KEY, "uri", "file_bytes"), xml, split_bytes)
+        return parts.drop("uri", "file_bytes")
+
     schema = StructType.fromDDL(PARSED)
     arrow_schema = to_arrow_schema(schema)
-    # An address is tiny whatever the size of its file, so addresses are always dealt out to all tasks.
-    in_files = "xml_uri" in exports.columns
-    column, pieces, deal = ("xml_uri", _file_pieces, spread) if in_files else ("xml_text", _pieces, spread_if_small)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, document in zip(batch.select(EXPORT_KEY).to_pylist(), batch[column]):
-                for records, well_formed in _read_document(pieces(document.as_py() or ""), record_types):
-                    row = {**key, "well_formed": well_formed, "records": records}
-                    yield pa.RecordBatch.from_pylist([row], arrow_schema)
+            for key, document in zip(batch.select(EXPORT_KEY).to_pylist(), batch["xml_text"]):
+                for parts in read_document(_pieces(document.as_py() or ""), record_types):
+                    yield pa.RecordBatch.from_pylist([key | part for part in parts], arrow_schema)
 
-    return deal(exports.select(*EXPORT_KEY, column), "export_id").mapInArrow(parse, schema)
+    return materialize(spread_if_small(exports.select(*EXPORT_KEY, "xml_text"), "export_id").mapInArrow(parse, schema))
 
 
 def _pieces(document: str | bytes) -> Iterator[str | bytes]:
-    return (document[start : start + _CHUNK] for start in range(0, len(document), _CHUNK))
-
-
-def _file_pieces(uri: str) -> Iterator[bytes]:
-    files, path = task_filesystem(uri)
-    with files.open_input_stream(path, compression=None) as file:
-        while piece := file.read(_CHUNK):
-            yield piece
-
-
-def _read_document(
-    pieces: Iterable[str | bytes], record_types: Collection[str]
-) -> Iterator[tuple[list[dict], bool | None]]:
-    records, depth = [], 0
-
-    def enter(name: str, attributes: dict[str, str]) -> None:
-        nonlocal depth
-        depth += 1
-        if depth == 2 and name == "Record" and attributes.get("type") in record_types:
-            records.append(attributes)
-
-    def leave(_name: str) -> None:
-        nonlocal depth
-        depth -= 1
-
-    parser = expat.ParserCreate(namespace_separator="}")
-    parser.StartElementHandler, parser.EndElementHandler = enter, leave
-    try:
-        for piece in pieces:
-            if records:
-                yield records, None
-                records = []
-            parser.Parse(piece)
-        parser.Parse(b"", True)
-    except (expat.ExpatError, LookupError, ValueError):
-        yield [], False
-    else:
-        yield records, True
+    return (document[start : start + CHUNK] for start in range(0, len(document), CHUNK))
 
 
 def whole_exports(parsed: DataFrame) -> DataFrame:

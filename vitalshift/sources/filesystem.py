@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Stands for a file as it is now: a file that is moved or written anew has another one.
 FILE_VERSION = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
+FILE_PLACE = ("_metadata.file_path AS uri", "_metadata.file_size AS file_bytes")
+
 # Hadoop's name for each file system that a Python task can open too, and PyArrow's name for it.
 _TASK_SCHEMES = {
     "file": "file",
@@ -96,12 +98,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The ``uri`` and ``file_version`` of each data file at or under ``path``. No file is opened.
+    """The ``uri``, ``file_bytes`` and ``file_version`` of each data file at or under ``path``. No file is opened.
 
     Spark lists many folders in parallel, and the rows stay in the cluster.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    listed = files.selectExpr("_metadata.file_path AS uri", f"{FILE_VERSION} AS file_version")
+    listed = files.selectExpr(*FILE_PLACE, f"{FILE_VERSION} AS file_version")
     # Spark would otherwise plan as many tasks as it takes to read the files.
     return listed.coalesce(spark.sparkContext.defaultParallelism)
 

@@ -2,11 +2,11 @@
 
 import math
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from vitalshift.operators.series import series_udf
 
@@ -25,13 +25,12 @@ class RunPrior(NamedTuple):
 
 def exponential_mean(values: Column | str, span: int) -> Column:
     """The exponential moving mean at each element of an array, starting from its first value."""
-    weight = 2 / (span + 1)
+    return series_udf(partial(_smoothed, weight=2 / (span + 1)), "array<double>")(values)
 
-    def extend(means: Column, value: Column) -> Column:
-        mean = F.coalesce(F.try_element_at(means, F.lit(-1)), value)
-        return F.concat(means, F.array(mean + weight * (value - mean)))
 
-    return F.aggregate(values, F.array().cast("array<double>"), extend)
+def _smoothed(values: np.ndarray, weight: float) -> list[float]:
+    """A fold in SQL would copy all earlier means for each value."""
+    return list(accumulate(values.tolist(), lambda mean, value: mean + weight * (value - mean)))
 
 
 def run_beliefs(values: Column | str, prior: RunPrior = RunPrior()) -> Column:

@@ -14,7 +14,7 @@ from vitalshift.functions.parsing import number
 from vitalshift.operators.joins import lookup_join
 from vitalshift.operators.reshape import summarize, union_all
 from vitalshift.plans.staging.records import activity_records, runs
-from vitalshift.sources.catalog import ACTIVITY_KEY
+from vitalshift.sources.catalog import ACTIVITY_KEY, RECORD_KEY
 from vitalshift.sources.exports import EXPORT_KEY
 from vitalshift.sources.responses import OUTCOMES
 
@@ -41,6 +41,26 @@ def outdated_streams(stored: DataFrame, raw_activities: DataFrame, last_response
     return stored.where("source_id IS NOT NULL").join(in_force, answered.columns, "left_anti").select(*ACTIVITY_KEY)
 
 
+def with_high_water_mark(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to activities the ``mark``, the latest start among their subject's ``stored`` ones."""
+    marks = summarize(stored, ["subject_id"], "max(start_date) AS mark")
+    return lookup_join(incoming, marks, ["subject_id"], "left", spread_by="id")
+
+
+def late_arrivals(late: DataFrame, stored: DataFrame) -> DataFrame:
+    """How many days each ``late`` activity lies behind its subject's mark, and whether it corrects a ``stored`` one."""
+    compared = late.join(stored.selectExpr(*RECORD_KEY, "'updated' AS action"), RECORD_KEY, "left")
+    return with_high_water_mark(compared.drop("raw_json"), stored).selectExpr(
+        *RECORD_KEY,
+        "start_date",
+        "mark AS high_water_mark",
+        "bigint(datediff(mark, start_date)) AS days_behind_mark",
+        "source_id AS page_id",
+        "loaded_at",
+        "coalesce(action, 'inserted') AS action",
+    )
+
+
 def page_outcomes(records: DataFrame, stored: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
     """Failed and unreadable pages, and the records with and without an id in the others.
 

@@ -16,6 +16,7 @@ import pytest
 from tests.compare import assert_same_rows, rows, tuples
 from vitalshift.llm import jobs
 from vitalshift.llm.warc import WarcArchive, byte_ranges
+from vitalshift.sources.stretches import DamagedFile
 from vitalshift.sqlspec import standalone_sql
 
 PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())])
@@ -102,6 +103,29 @@ def test_a_file_that_is_cut_off_is_not_indexed(spark, odd_archive, tmp_path):
         WarcArchive(spark, str(tmp_path)).build_index()
 
 
+def test_many_tasks_index_one_file_and_are_not_misled_by_an_archived_archive(spark, tmp_path):
+    def member(payload: bytes, level: int = 6) -> bytes:
+        block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+        header = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n" % len(block)
+        return gzip.compress(header + block + b"\r\n\r\n", level)
+
+    def indexed(name: str, contents: bytes) -> WarcArchive:
+        (tmp_path / name / "files" / "é 1+1%").mkdir(parents=True)
+        (tmp_path / name / "files" / "é 1+1%" / "all.warc.gz").write_bytes(contents)
+        return WarcArchive(spark, str(tmp_path / name)).build_index(split_bytes=3000)
+
+    random = np.random.default_rng(0)
+    payloads = [random.bytes(size) for size in (*random.integers(0, 900, 60), 150_000, 5)]
+    payloads[30] = b"".join(map(member, payloads[:25]))
+    # Without compression, the members of the inner archive stand in the file as they are.
+    members = [member(payload, level=0) for payload in payloads]
+    archive, lengths = indexed("sound", b"".join(members)), list(map(len, members))
+    assert tuples(archive.index(), "offset", "length") == list(zip(np.cumsum([0, *lengths]), lengths))
+    assert tuples(archive.records(archive.index()), "payload") == sorted(zip(payloads))
+    with pytest.raises(DamagedFile, match=f"no record at byte {sum(lengths[:40])}"):
+        indexed("spoilt", b"".join([*members[:40], b"junk", *members[40:]]))
+
+
 def test_near_records_share_a_read_and_far_ones_do_not(spark):
     places = [("a", 0, 10), ("a", 10, 10), ("a", 10, 10), ("a", 25, 5), ("a", 36, 60), ("a", 96, 9), ("a", 105, 5)]
     selected = spark.createDataFrame([*places, ("b", 20, 5)][::-1], "file string, offset bigint, length bigint")

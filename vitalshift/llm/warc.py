@@ -7,7 +7,8 @@ with the place of every record. The index is committed last, and only the files
 import gzip
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -21,11 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalshift.llm.skew import look_up, with_totals
-from vitalshift.llm.warc_format import RESPONSE, REVISIT, format_record, gzip_members, parse_record, target_uri
+from vitalshift.llm.warc_format import (
+    RESPONSE,
+    REVISIT,
+    format_record,
+    guess_record,
+    gzip_members,
+    parse_record,
+    target_uri,
+)
 from vitalshift.operators.partitioning import keys_fit_broadcast, spread
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.session import materialize
 from vitalshift.sources.filesystem import Location, list_files, task_filesystem
+from vitalshift.sources.stretches import DamagedFile, FileFormat, read_in_stretches
 
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
@@ -37,6 +47,7 @@ MAX_READ_BYTES = 4 << 20
 # A file's index entries wait in memory until it is whole.
 _FILE_RECORDS = 100_000
 _BATCH_BYTES = 4 << 20
+_BATCH_ENTRIES = 1000
 
 _DESCRIPTION = [
     ("record_id", pa.string()),
@@ -84,12 +95,17 @@ class WarcArchive:
         entries.write.parquet(f"{self.path}/index")
         return self
 
-    def build_index(self) -> "WarcArchive":
-        """Index the responses and revisits of files that came without an index, streaming each through one task."""
-        folder = self._files_uri()
-        files = spread(list_files(self.spark, f"{self.path}/files", "*.warc.gz"), "uri")
-        entries = files.mapInArrow(partial(_scan_files, folder=folder), from_arrow_schema(_INDEX))
-        entries.write.parquet(f"{self.path}/index")
+    def build_index(self, split_bytes: int | None = None) -> "WarcArchive":
+        """Index the responses and revisits of files that came without an index. A task scans about ``split_bytes``.
+
+        The records of an archive that is itself a payload do not count. A file that is damaged or cut off raises
+        ``DamagedFile``, and no index is written.
+        """
+        records = FileFormat(from_arrow_schema(_INDEX.remove(0)), guess_record, _scan_stretch)
+        entries = read_in_stretches(list_files(self.spark, f"{self.path}/files", "*.warc.gz"), records, split_bytes)
+        levels = sum(map(bool, self._files_uri().split("/")))
+        name = f"url_decode(replace(regexp_replace(uri, '^([^/]+/+){{{levels}}}', ''), '+', '%2B'))"
+        entries.withColumn("file", F.expr(name)).select(_INDEX.names).write.parquet(f"{self.path}/index")
         return self
 
     def index(self) -> DataFrame:
@@ -218,16 +234,22 @@ def _index_entry(page: dict, offset: int, length: int) -> dict:
     }
 
 
-def _scan_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    def entries(uri: str) -> Iterator[dict]:
-        files, path = task_filesystem(uri)
-        name = path.removeprefix(f"{task_filesystem(folder)[1]}/")
-        with files.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES) as file:
-            for offset, length, contents in gzip_members(file):
-                if (record := parse_record(contents))["record_type"] in (RESPONSE, REVISIT):
-                    yield {**record, "file": name, "offset": offset, "length": length, "payload": None}
-
-    return _batches((entry for row in _rows(batches) for entry in entries(row["uri"])), _INDEX)
+def _scan_stretch(file: pa.NativeFile, start: int, end: int) -> Generator[list[dict], None, int | None]:
+    stream = pa.BufferedInputStream(file.get_stream(start, file.size() - start), _BATCH_BYTES)
+    entries, stop = [], start
+    try:
+        for offset, length, contents in gzip_members(stream, start):
+            if (record := parse_record(contents))["record_type"] in (RESPONSE, REVISIT):
+                entries.append({**record, "offset": offset, "length": length, "payload": None})
+            if (stop := offset + length) >= end:
+                break
+            if len(entries) == _BATCH_ENTRIES:
+                yield entries
+                entries = []
+    except (EOFError, ValueError, zlib.error) as error:
+        raise DamagedFile(f"no record at byte {stop}: {error}") from error
+    yield entries
+    return stop if stop < file.size() else None
 
 
 def _read_ranges(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -19,6 +20,7 @@ NO_URL = "about:blank"
 
 _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f\s]")
+_GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
 _GZIP_LEVEL = 4
 _CHUNK_BYTES = 1 << 16
 
@@ -74,9 +76,22 @@ def parse_record(record: bytes) -> dict:
     }
 
 
-def gzip_members(file: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, the length and the contents of each member of a file, which is read a piece at a time."""
-    offset, unread = 0, b""
+def guess_record(file: BinaryIO, offset: int) -> int | None:
+    """The first place from ``offset`` on that inflates to a WARC header. It may lie in an archived archive."""
+    while True:
+        file.seek(offset)
+        if not (window := file.read(2 * _CHUNK_BYTES)):
+            return None
+        for magic in _GZIP_MAGIC.finditer(window, 0, _CHUNK_BYTES + 2):
+            with suppress(zlib.error):
+                if zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(window[magic.start() :], 5) == b"WARC/":
+                    return offset + magic.start()
+        offset += min(_CHUNK_BYTES, len(window))
+
+
+def gzip_members(file: BinaryIO, offset: int = 0) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, the length and the contents of each member of a file that stands at ``offset``, read in pieces."""
+    unread = b""
     while unread := unread or file.read(_CHUNK_BYTES):
         inflater, pieces, length = zlib.decompressobj(16 + zlib.MAX_WBITS), [], 0
         while not inflater.eof:

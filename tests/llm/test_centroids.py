@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, tuples
 from tests.llm.lloyd import lloyd, nearest, odd_vectors, sha256, usable, write_embeddings
 from vitalshift.llm import jobs
-from vitalshift.llm.centroids import Tournament, cluster_vectors
+from vitalshift.llm.centroids import Centroids, Tournament, cluster_vectors
 
 COLUMNS = "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, inertia bigint, centroid_sha256 string"
 
@@ -75,3 +75,18 @@ def test_sizes_that_exact_arithmetic_or_a_broadcast_cannot_hold_are_refused(spar
         cluster_vectors(huge, dimensions=1)
     with pytest.raises(ValueError, match="pairs"):
         cluster_vectors(huge, k=10_000)
+
+
+@pytest.mark.parametrize("count", [30, 0])
+def test_saved_centroids_place_later_vectors(spark, tmp_path, count):
+    fitted, path = cluster_vectors(spark.createDataFrame(odd_vectors(1 / 8, count)), rounds=1, scale=8), f"{tmp_path}/k"
+    fitted.model().save(spark, path)
+    later = odd_vectors(1 / 4)
+    placed = Centroids.load(spark, path).assign(spark.createDataFrame(later).selectExpr("*", "'other' AS cluster"))
+    expected = [
+        dict(zip(("distance", "cluster"), nearest(row["point"], fitted.centroids.tolist())), vec_id=row["vec_id"])
+        for row in (usable(later, 8) if count else [])
+    ]
+    assert_same_rows(placed, expected)
+    with pytest.raises(ValueError, match="found no centroids"):
+        Centroids.load(spark, f"{tmp_path}/absent")

@@ -10,7 +10,16 @@ from tests.compare import assert_same_rows, rows
 from tests.llm.lloyd import lloyd, nearest, odd_vectors, sha256, usable, write_embeddings
 from vitalshift.llm import jobs
 from vitalshift.llm.lattice import lattice_points
-from vitalshift.llm.vector_codes import Codebooks, compress_vectors, migrate, reassign, settle, update
+from vitalshift.llm.vector_codes import (
+    Codebooks,
+    compress_vectors,
+    decode_vectors,
+    encode_vectors,
+    migrate,
+    reassign,
+    settle,
+    update,
+)
 
 COLUMNS = "vec_id bigint, code string, error bigint, label_error bigint, codebooks_sha256 string"
 
@@ -84,3 +93,24 @@ def test_an_empty_table_gives_no_rows_and_impossible_settings_are_refused(spark)
     for settings in ({"entries": 257}, {"parts": 0}, {"keep": ["code"]}):
         with pytest.raises(ValueError):
             compress_vectors(nothing, **settings)
+
+
+@pytest.mark.parametrize("entries", [256, 5, 0])
+def test_saved_codebooks_encode_later_vectors_and_decode_their_codes(spark, tmp_path, tiny_batches, entries):
+    books = np.random.default_rng(0).integers(-2, 3, (8, entries, 8))
+    Codebooks(books, 4).save(spark, f"{tmp_path}/books")
+    codebooks, later = Codebooks.load(spark, f"{tmp_path}/books"), odd_vectors(1 / 4, 20)
+    expected = usable(later, 4) if entries else []
+    for row in expected:
+        errors, indexes = zip(*map(nearest, np.reshape(row.pop("point"), (8, 8)).tolist(), books.tolist()))
+        embedding = [(component + 0.5) / 4 for book, index in zip(books.tolist(), indexes) for component in book[index]]
+        row.update(code=bytes(indexes), error=sum(errors), embedding=embedding)
+    coded = encode_vectors(spark.createDataFrame(later).selectExpr("*", "'other' AS code"), codebooks, keep=["label"])
+    assert_same_rows(decode_vectors(coded, codebooks), expected)
+
+
+def test_codes_that_the_codebooks_cannot_have_made_decode_to_null(spark):
+    codes = [None, b"", b"\x01\x00", b"\x00", b"\x00\x02", b"\x00\x00\x00", b"\x00\x01"]
+    coded = spark.createDataFrame(enumerate(codes), "vec_id bigint, code binary").selectExpr("*", "1 AS embedding")
+    decoded = rows(decode_vectors(coded, Codebooks(np.array([[[1], [2]], [[3], [-4]]]), 1)).orderBy("vec_id"))
+    assert [row["embedding"] for row in decoded] == [None, None, [2.5, 3.5], None, None, None, [1.5, -3.5]]

@@ -9,10 +9,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalshift.llm.lattice import components_sha256, first_points, floored_means, lattice_points, point_matrix
+from vitalshift.llm.lattice import (
+    components_sha256,
+    first_points,
+    floored_means,
+    lattice_points,
+    load_model,
+    point_matrix,
+    save_model,
+)
 from vitalshift.llm.workers import WorkerCopy
 
 # The normals of all pairs are broadcast, eight bytes a component.
@@ -39,6 +47,32 @@ class Tournament:
         return winners, np.einsum("ij,ij->i", offsets, offsets)
 
 
+@dataclass
+class Centroids:
+    """Fitted ``points`` in units of ``1 / scale``, among which later vectors are placed without another fit."""
+
+    points: np.ndarray
+    scale: int
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Centroids":
+        """The centroids that were saved at ``path``."""
+        return cls(*load_model(spark, path, "centroids"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write them as a new JSON file."""
+        save_model(spark, path, "centroids", self.points, self.scale)
+
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """Each vector's ``vec_id``, ``cluster`` and ``distance``, with odd rows and ties as in ``cluster_vectors``.
+
+        Nothing is shuffled. Without centroids there are no rows.
+        """
+        named = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(F.lit(len(self.points) > 0))
+        points = lattice_points(named, self.points.shape[1], self.scale)
+        return _assignments(points, WorkerCopy(vectors.sparkSession, Tournament(self.points)))
+
+
 @dataclass
 class Clustering:
     """The final ``centroids``, each one's number of members and summed distance, and every vector's place.
@@ -50,6 +84,11 @@ class Clustering:
     sizes: np.ndarray
     inertias: np.ndarray
     assignments: DataFrame
+    scale: int
+
+    def model(self) -> Centroids:
+        """What it takes to place further vectors."""
+        return Centroids(self.centroids, self.scale)
 
     def digests(self) -> list[str]:
         """The SHA-256 of each centroid's components."""
@@ -81,7 +120,7 @@ def cluster_vectors(
         if finished == rounds or np.array_equal(moved, centroids):
             break
         centroids = moved
-    return Clustering(centroids, sizes, inertias, _assignments(points, shared))
+    return Clustering(centroids, sizes, inertias, _assignments(points, shared), scale)
 
 
 def _cluster_totals(points: DataFrame, shared: WorkerCopy, k: int, dimensions: int) -> tuple[np.ndarray, ...]:

@@ -1,17 +1,19 @@
 """Embeddings as vectors of whole numbers, whose sums and distances are exact however the rows are divided."""
 
 import hashlib
+import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from vitalshift.llm.arrays import binary_array
 from vitalshift.session import materialize
+from vitalshift.sources.filesystem import Location
 
 IS_FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
 
@@ -63,3 +65,17 @@ def floored_means(sums: np.ndarray, counts: np.ndarray, previous: np.ndarray) ->
 def components_sha256(components: np.ndarray) -> str:
     """The digest of all components in order, as decimal integers joined by commas."""
     return hashlib.sha256(",".join(map(str, components.ravel().tolist())).encode()).hexdigest()
+
+
+def save_model(spark: SparkSession, path: str, kind: str, components: np.ndarray, scale: int) -> None:
+    """Write fitted ``components`` with their ``scale`` as a JSON file, which must not exist yet."""
+    model = {"kind": kind, "scale": scale, "shape": components.shape, "components": components.ravel().tolist()}
+    Location(spark, path).write_text(json.dumps(model))
+
+
+def load_model(spark: SparkSession, path: str, kind: str) -> tuple[np.ndarray, int]:
+    """The components and the scale that ``save_model`` wrote for that ``kind`` of model."""
+    model = json.loads(Location(spark, path).read_text() or "{}")
+    if model.get("kind") != kind:
+        raise ValueError(f"found no {kind} at {path}")
+    return np.array(model["components"], np.int64).reshape(model["shape"]), model["scale"]

@@ -15,19 +15,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
-from vitalshift.llm.arrays import binary_array
+from vitalshift.llm.arrays import binary_array, list_array
 from vitalshift.llm.lattice import (
     IS_FINITE,
     components_sha256,
     first_points,
     floored_means,
     lattice_points,
+    load_model,
     point_matrix,
+    save_model,
 )
 
 # An index is one byte.
@@ -50,6 +53,15 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """The codebooks that were saved at ``path``."""
+        return cls(*load_model(spark, path, "codebooks"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write them as a new JSON file. Codes mean nothing without it."""
+        save_model(spark, path, "codebooks", self.entries, self.scale)
+
     def nearest(self, position: int, parts: np.ndarray) -> np.ndarray:
         """The index of each part's nearest entry at that position, the lower in a tie."""
         entries = self.entries[position]
@@ -95,8 +107,7 @@ def compress_vectors(
     """
     if parts < 1 or not 0 < entries <= MAX_ENTRIES:
         raise ValueError(f"a code needs at least one part, and from 1 to {MAX_ENTRIES} entries for each")
-    if clashing := {"vec_id", "embedding", "point", "code", "error"} & set(map(str.lower, keep)):
-        raise ValueError(f"rename {', '.join(sorted(clashing))} to keep it")
+    _refuse_clashes(keep)
     dimensions = _usual_length(vectors, parts)
     points = lattice_points(vectors, dimensions, scale, ["vec_id", *keep])
     starts = first_points(points, F.col("vec_id"), entries, dimensions)
@@ -106,6 +117,39 @@ def compress_vectors(
     return codebooks, _encoded(points, codebooks)
 
 
+def encode_vectors(vectors: DataFrame, codebooks: Codebooks, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``compress_vectors`` under ``codebooks`` that are already trained, without a shuffle.
+
+    Odd rows and ties are treated as there. Vectors of another length than the codebooks' are left out, and so
+    are all if the codebooks have no entries.
+    """
+    _refuse_clashes(keep)
+    parts, entries, width = codebooks.entries.shape
+    points = lattice_points(vectors.where(F.lit(entries > 0)), parts * width, codebooks.scale, ["vec_id", *keep])
+    return _encoded(points, codebooks)
+
+
+def decode_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """Add to every row the ``embedding`` for which its ``code`` stands, in place of any column of that name.
+
+    Components lie in the middle of their step of ``1 / scale``, as encoding rounded them down. The embedding is
+    null if the code is null, has the wrong length or names an entry that the codebooks lack.
+    """
+    parts, entries, width = codebooks.entries.shape
+
+    def decode(packed: pa.Array) -> pa.Array:
+        fits = pc.equal(pc.binary_length(packed), parts).fill_null(False).to_numpy(zero_copy_only=False)
+        indexes = np.frombuffer(b"".join(packed.filter(fits).to_pylist()), np.uint8).reshape(-1, parts)
+        known = (indexes < entries).all(axis=1)
+        components = (codebooks.entries[np.arange(parts), indexes[known]] + 0.5) / codebooks.scale
+        decoded = list_array(components.ravel(), np.arange(len(components) + 1) * parts * width)
+        places = np.full(len(packed), -1)
+        places[np.flatnonzero(fits)[known]] = np.arange(len(decoded))
+        return decoded.take(pa.array(places, mask=places < 0))
+
+    return codes.withColumn("embedding", F.arrow_udf(decode, "array<double>")("code"))
+
+
 def settle(points: DataFrame, codebooks: Codebooks) -> RDD:
     """Shuffle all parts to their owners, as pairs of an owner and a block of its parts.
 
@@ -169,6 +213,11 @@ def update(residents: RDD, codebooks: Codebooks) -> Codebooks:
     return Codebooks(floored_means(totals[..., 1:], totals[..., 0], codebooks.entries), codebooks.scale)
 
 
+def _refuse_clashes(keep: Sequence[str]) -> None:
+    if clashing := {"vec_id", "embedding", "point", "code", "error"} & set(map(str.lower, keep)):
+        raise ValueError(f"rename {', '.join(sorted(clashing))} to keep it")
+
+
 def _train(points: DataFrame, codebooks: Codebooks, rounds: int) -> Codebooks:
     residents, held = settle(points, codebooks), []
     codebooks = update(residents, codebooks)

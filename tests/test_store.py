@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import executed_steps, metric, tuples
+from vitalshift.operators.joins import FILTER_WORDS_SETTING
 from vitalshift.operators.partitioning import keys_fit_broadcast
 from vitalshift.session import shared_folder
 from vitalshift.sources.changes import changed_subjects
@@ -194,6 +195,22 @@ def test_a_large_change_to_few_keys_does_not_shuffle_the_table(spark, tmp_path,
     assert table.read().count() == 8000
 
 
+@pytest.mark.parametrize("words", [1 << 21, 1], ids=["roomy filter", "full filter"])
+def test_replacements_beyond_a_broadcast_shuffle_only_the_rows_in_question(spark, tmp_path, cluster_sized, words):
+    table = Table(spark, str(tmp_path), key=["subject_id", "id"], bucketed=True)
+    for step in (1, 50):
+        ids = spark.range(0, 20_000, step)
+        table.replace(ids.selectExpr("id % 7 AS subject_id", "string(id) AS id", f"{step} AS v"))
+    spark.conf.set(FILTER_WORDS_SETTING, words)
+    try:
+        current = table.read()
+    finally:
+        spark.conf.unset(FILTER_WORDS_SETTING)
+    assert tuples(current, "id", "v") == sorted((str(id), 1 if id % 50 else 50) for id in range(20_000))
+    shuffles = [step for step in executed_steps(current) if step.nodeName() == "Exchange"]
+    assert (sum(metric(step, "shuffleRecordsWritten") for step in shuffles) < 2000) == (words > 1)
+
+
 def test_replacing_needs_a_key(spark, pairs, tmp_path):
     with pytest.raises(ValueError, match="without a key"):
         Table(spark, str(tmp_path)).replace(pairs((1, 1)))

@@ -73,15 +73,21 @@ def runtime_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     bits of one word. So the broadcast has at most ``FILTER_WORDS_SETTING`` rows, however many keys there are.
     No matching row is lost. Of the others, under 1 in 1,000 pass at one key a word, and 1 in 30 at eight.
     """
+    return divide_by_filter(rows, keys, on)[0]
+
+
+def divide_by_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that a ``runtime_filter`` keeps, and those that it drops, which surely match no key."""
     words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
     types = dict(rows.dtypes)
-    hashed = f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in on)}) AS _hash"
-    word = f"shiftrightunsigned(_hash, 24) % {words}"
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_hash, {shift}) & 63))" for shift in range(0, 24, 6))
-    wanted = keys.selectExpr(hashed).selectExpr("_hash", f"{word} AS _word")
-    filled = summarize(wanted, ["_word"], f"bit_or({bits}) AS _bits")
-    may_match = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
-    return rows.selectExpr("*", hashed).join(F.broadcast(filled), may_match, "left_semi").drop("_hash")
+    hashed = f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in on)}) AS _probe"
+    word = f"shiftrightunsigned(_probe, 24) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_probe, {shift}) & 63))" for shift in range(0, 24, 6))
+    wanted = keys.selectExpr(hashed).selectExpr("_probe", f"{word} AS _word")
+    filled = F.broadcast(summarize(wanted, ["_word"], f"bit_or({bits}) AS _bits"))
+    probing, may_match = rows.selectExpr("*", hashed), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    kept, dropped = (probing.join(filled, may_match, how).drop("_probe") for how in ("left_semi", "left_anti"))
+    return kept, dropped
 
 
 def on_days_near(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalshift.operators.joins import lookup_join
+from vitalshift.operators.joins import divide_by_filter, lookup_join
 from vitalshift.operators.partitioning import file_bytes, keys_fit_broadcast
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
@@ -195,15 +195,19 @@ class Table:
         return min(size // self.bucket_bytes + 1, MAX_BUCKETS)
 
     def _without_replaced(self, rows: DataFrame, replacements: DataFrame, key: list[str]) -> DataFrame:
-        """Drop the rows that are older than the last replacement of their key."""
-        newest = summarize(replacements, key, "max(_commit) AS _newest")
+        """Drop the rows that are older than the last replacement of their key.
+
+        If the keys are too many to broadcast, the table is scanned twice, and only rows that may have one are shuffled.
+        """
+        newest, is_current = summarize(replacements, key, "max(_commit) AS _newest"), "_commit >= coalesce(_newest, 0)"
         if keys_fit_broadcast(newest):
-            dated = rows.join(F.broadcast(newest), key, "left")
-        elif self.spread_by:
-            dated = lookup_join(rows, newest, key, "left", self.spread_by)
+            return rows.join(F.broadcast(newest), key, "left").where(is_current)
+        suspects, untouched = divide_by_filter(rows, replacements, key)
+        if self.spread_by:
+            dated = lookup_join(suspects, newest, key, "left", self.spread_by)
         else:
-            dated = rows.join(newest, key, "left")
-        return dated.where("_commit >= coalesce(_newest, 0)")
+            dated = suspects.join(newest, key, "left")
+        return untouched.unionByName(dated.where(is_current).drop("_newest"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         self.schema = self.schema or ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)

@@ -76,13 +76,18 @@ def runtime_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     return divide_by_filter(rows, keys, on)[0]
 
 
+def filter_place(hashed: str, words: int) -> tuple[str, str]:
+    """SQL for the word, and for the four bits in it, that a 64-bit hash has in a Bloom filter of that many words."""
+    bits = (f"shiftleft(1L, int(shiftrightunsigned({hashed}, {shift}) & 63))" for shift in range(0, 24, 6))
+    return f"shiftrightunsigned({hashed}, 24) % {words}", " | ".join(bits)
+
+
 def divide_by_filter(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` that a ``runtime_filter`` keeps, and those that it drops, which surely match no key."""
     words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(DEFAULT_FILTER_WORDS)))
     types = dict(rows.dtypes)
     hashed = f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in on)}) AS _probe"
-    word = f"shiftrightunsigned(_probe, 24) % {words}"
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(_probe, {shift}) & 63))" for shift in range(0, 24, 6))
+    word, bits = filter_place("_probe", words)
     wanted = keys.selectExpr(hashed).selectExpr("_probe", f"{word} AS _word")
     filled = F.broadcast(summarize(wanted, ["_word"], f"bit_or({bits}) AS _bits"))
     probing, may_match = rows.selectExpr("*", hashed), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")

@@ -1,4 +1,4 @@
-"""Reading the rows of a few subjects, pages or exports without the rest of their table."""
+"""Reading the rows of some subjects, pages, exports or files without the rest of their table."""
 
 from collections.abc import Collection, Iterable
 from functools import cached_property
@@ -6,9 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalshift.operators.joins import lookup_join
+from vitalshift.operators.joins import filter_place, lookup_join
 from vitalshift.operators.partitioning import keys_fit_broadcast
+from vitalshift.operators.reshape import summarize
 from vitalshift.session import materialize
+from vitalshift.sources.filesystem import FILE_VERSION
 
 MAX_LISTED_IDS = 10_000
 
@@ -17,6 +19,9 @@ MAX_LISTED_IDS = 10_000
 _EXACT_LIST = 10
 _MAX_LISTS = 40
 
+# The 64-bit words of a filter of files, which becomes part of the plan.
+_MIN_FILE_WORDS, MAX_FILE_WORDS = 1 << 8, 1 << 18
+
 
 def hash_of(column: str) -> str:
     """SQL for the hash of an id. On 64-bit numbers it is one to one."""
@@ -28,6 +33,23 @@ def bucket_of(column: str, buckets: int) -> str:
     return f"int(shiftright(shiftrightunsigned({hash_of(column)}, 32) * {buckets}, 32))"
 
 
+def only_files(scan: DataFrame, files: DataFrame, max_words: int = MAX_FILE_WORDS) -> DataFrame:
+    """Make a ``scan`` of any file format open the ``files`` with these values of ``file_version``, and few more.
+
+    They may be any number, as only a Bloom filter of them, of at most ``max_words``, leaves the cluster. Spark
+    tests it on its listing before it plans tasks. Of the other files under 1 in 1,000 are opened as long as
+    there is a word per file, and 1 in 30 at eight files a word.
+    """
+    words = [0] * min(max(files.count(), _MIN_FILE_WORDS), max_words)
+    word, bits = filter_place("file_version", len(words))
+    for place, filled in summarize(files.selectExpr("*", f"{word} AS _word"), ["_word"], f"bit_or({bits})").collect():
+        words[place] = filled
+    # One text, which the optimizer turns into an array, is parsed far faster than a literal per word.
+    listed = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
+    word, bits = map(F.expr, filter_place(FILE_VERSION, len(words)))
+    return scan.where(bits.bitwiseAND(F.bitwise_not(F.get(listed, word.cast("int")))) == 0)
+
+
 class IdSet:
     """The distinct whole numbers in one column of ``rows``, found when first needed. Null is no id.
 
@@ -74,11 +96,19 @@ class IdSet:
         """
         if self._hashes is not None:
             return rows.where(_one_of(hashed, self._hashes.values()) if hashed else _one_of(self.column, self._hashes))
+        return self._join(rows, "left_semi", spread_by)
+
+    def exclude(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """The ``rows`` that ``restrict`` leaves out."""
+        if self._hashes is not None:
+            return rows.where(f"({_one_of(self.column, self._hashes)}) IS NOT TRUE")
+        return self._join(rows, "left_anti", spread_by)
+
+    def _join(self, rows: DataFrame, how: str, spread_by: str | None) -> DataFrame:
         if self._fits_broadcast:
-            return rows.join(F.broadcast(self.ids), self.column, "left_semi").select(*rows.columns)
+            return rows.join(F.broadcast(self.ids), self.column, how).select(*rows.columns)
         salts = None if spread_by else 1
-        joined = lookup_join(rows, self.ids, [self.column], "left_semi", spread_by or self.column, salts)
-        return joined.select(*rows.columns)
+        return lookup_join(rows, self.ids, [self.column], how, spread_by or self.column, salts).select(*rows.columns)
 
     @cached_property
     def _fits_broadcast(self) -> bool:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from vitalshift.llm.http_body import MAX_BODY_BYTES, decode_response
 from vitalshift.llm.skew import look_up, with_totals
 from vitalshift.llm.warc_format import (
     RESPONSE,
@@ -29,8 +30,10 @@ from vitalshift.llm.warc_format import (
     guess_record,
     gzip_members,
     parse_record,
+    record_block,
     target_uri,
 )
+from vitalshift.operators.joins import lookup_join
 from vitalshift.operators.partitioning import keys_fit_broadcast, spread
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.session import materialize
@@ -59,6 +62,19 @@ _DESCRIPTION = [
 ]
 _INDEX = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), *_DESCRIPTION])
 _RECORDS = pa.schema([*_DESCRIPTION, ("payload", pa.binary())])
+_DECODED = pa.schema(
+    [
+        ("record_id", pa.string()),
+        ("page_id", pa.int64()),
+        ("url", pa.string()),
+        ("http_status", pa.int32()),
+        ("content_type", pa.string()),
+        ("charset", pa.string()),
+        ("html", pa.string()),
+        ("problem", pa.string()),
+    ]
+)
+_FAULTS = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("problem", pa.string())])
 
 # A name-based UUID, which a retried task reproduces.
 _RECORD_ID = """regexp_replace(md5(to_json(struct(page_id, url, payload_digest))),
@@ -128,8 +144,7 @@ class WarcArchive:
         """
         selected = self.index() if selected is None else selected
         responses, revisits = (selected.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
-        wanted = self.index().join(revisits.selectExpr("original_id AS record_id").distinct(), "record_id", "left_semi")
-        originals = self.records(first_per_key(wanted, ["record_id"], ["file", "offset"]))
+        originals = self.records(self._originals(revisits))
         resolved = look_up(
             materialize(self.records(revisits).drop("payload")),
             originals.selectExpr("record_id AS original_id", "page_id AS refers_to", "payload").hint("merge"),
@@ -140,6 +155,39 @@ class WarcArchive:
         whole = self.records(responses).unionByName(resolved, allowMissingColumns=True)
         return whole.select("page_id", "url", "record_type", "refers_to", "payload")
 
+    def decoded_responses(self, selected: DataFrame | None = None, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
+        """Each selected response's ``http_status``, ``content_type`` and ``charset``, and its body as text in ``html``.
+
+        Chunks are joined, and gzip, deflate and zstd are undone. Bytes that the charset lacks become U+FFFD, and no
+        body gives an empty text. A body that cannot be had whole is null, and its ``problem`` is ``not_http``,
+        ``unknown_encoding``, ``damaged_body``, or ``too_large`` if it inflates beyond ``max_bytes``. Revisits have
+        no body of their own and give no row.
+        """
+        responses = (self.index() if selected is None else selected).where(F.col("record_type") == RESPONSE)
+        decode = partial(_decode_ranges, folder=self._files_uri(), max_bytes=max_bytes)
+        return byte_ranges(responses).mapInArrow(decode, from_arrow_schema(_DECODED))
+
+    def audit(self) -> DataFrame:
+        """The rows of the index whose page cannot be had whole, with their ``problem``. All others are safe to select.
+
+        That is ``missing_file``; ``cut_off`` if the file ends before the record does; ``damaged`` if the bytes are
+        no record or not the indexed one; or ``no_original`` for a sound revisit whose response is absent or one of
+        those. Every record is read once. A sound or empty archive gives no rows.
+        """
+        index, place = self.index(), ["file", "offset"]
+        find = partial(_find_faults, folder=self._files_uri())
+        faults = materialize(byte_ranges(index).mapInArrow(find, from_arrow_schema(_FAULTS)))
+        revisits = index.where(F.col("record_type") == REVISIT).join(faults, place, "left_anti")
+        sound = self._originals(revisits).join(faults, place, "left_anti").selectExpr("record_id AS original_id")
+        orphans = lookup_join(revisits, sound, ["original_id"], "left_anti", spread_by="file, offset")
+        found = index.join(faults, place).unionByName(orphans.withColumn("problem", F.lit("no_original")))
+        return found.select(*_INDEX.names, "problem")
+
+    def _originals(self, revisits: DataFrame) -> DataFrame:
+        """One row of the index for each response to which the ``revisits`` refer."""
+        wanted = self.index().join(revisits.selectExpr("original_id AS record_id").distinct(), "record_id", "left_semi")
+        return first_per_key(wanted, ["record_id"], ["file", "offset"])
+
     def _files_uri(self) -> str:
         return Location(self.spark, f"{self.path}/files").uri()
 
@@ -252,18 +300,59 @@ def _scan_stretch(file: pa.NativeFile, start: int, end: int) -> Generator[list[d
     return stop if stop < file.size() else None
 
 
+def _members(file: pa.NativeFile, reads: Iterable[dict]) -> Iterator[tuple[dict, bytes]]:
+    """The index entry and the bytes of each record in these ranges, with one request per range."""
+    for read in reads:
+        start, end = (min(read[bound], file.size()) for bound in ("start", "end"))
+        data = file.read_at(end - start, start)
+        for entry in read["records"]:
+            first = entry["offset"] - read["start"]
+            yield entry, data[first : first + entry["length"]]
+
+
+def _unpacked(name: str, entry: dict, member: bytes) -> tuple[dict, bytes]:
+    """A member's fields and contents, if it is the record that the index describes."""
+    contents = gzip.decompress(member)
+    if (record := parse_record(contents))["payload_digest"] != entry["payload_digest"]:
+        raise ValueError(f"{name} does not hold at byte {entry['offset']} what the index says")
+    return record, contents
+
+
+def _fetched(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[tuple[dict, bytes]]:
+    files, root = task_filesystem(folder)
+    for name, reads in groupby(_rows(batches), itemgetter("file")):
+        with files.open_input_file(f"{root}/{name}") as file:
+            for entry, member in _members(file, reads):
+                yield _unpacked(name, entry, member)
+
+
 def _read_ranges(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    def records() -> Iterator[dict]:
+    return _batches((record for record, _ in _fetched(batches, folder)), _RECORDS)
+
+
+def _decode_ranges(batches: Iterable[pa.RecordBatch], folder: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    fetched = _fetched(batches, folder)
+    return _batches((record | decode_response(record_block(whole), max_bytes) for record, whole in fetched), _DECODED)
+
+
+def _find_faults(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Other errors of the file system, such as a timeout, say nothing about a record and fail the task."""
+
+    def problem(name: str, entry: dict, member: bytes) -> str | None:
+        try:
+            _unpacked(name, entry, member)
+        except (gzip.BadGzipFile, EOFError, ValueError, zlib.error):
+            return "cut_off" if len(member) < entry["length"] else "damaged"
+        return None
+
+    def findings() -> Iterator[tuple[str, int, str | None]]:
         files, root = task_filesystem(folder)
         for name, reads in groupby(_rows(batches), itemgetter("file")):
+            if not files.get_file_info(f"{root}/{name}").is_file:
+                yield from ((name, entry["offset"], "missing_file") for read in reads for entry in read["records"])
+                continue
             with files.open_input_file(f"{root}/{name}") as file:
-                for read in reads:
-                    data = file.read_at(read["end"] - read["start"], read["start"])
-                    for entry in read["records"]:
-                        first = entry["offset"] - read["start"]
-                        record = parse_record(gzip.decompress(data[first : first + entry["length"]]))
-                        if record["payload_digest"] != entry["payload_digest"]:
-                            raise ValueError(f"{name} does not hold at byte {entry['offset']} what the index says")
-                        yield record
-
-    return _batches(records(), _RECORDS)
+                for entry, member in _members(file, reads):
+                    yield name, entry["offset"], problem(name, entry, member)
+
+    return _batches((dict(zip(_FAULTS.names, found)) for found in findings() if found[-1]), _FAULTS)

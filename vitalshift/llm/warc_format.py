@@ -76,6 +76,11 @@ def parse_record(record: bytes) -> dict:
     }
 
 
+def record_block(record: bytes) -> bytes:
+    """What follows the header of an uncompressed record: for a response, the HTTP message."""
+    return record.partition(_BLANK_LINE)[2].removesuffix(_BLANK_LINE)
+
+
 def guess_record(file: BinaryIO, offset: int) -> int | None:
     """The first place from ``offset`` on that inflates to a WARC header. It may lie in an archived archive."""
     while True:

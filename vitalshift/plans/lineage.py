@@ -1,17 +1,24 @@
 """What each stored mart is made from, so that a current one is reused and a stale one mended where it has to be."""
 
 from dataclasses import dataclass, field
+from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from vitalshift.operators.reshape import union_all
+from vitalshift.session import empty_frame, side_by_side
 from vitalshift.sources.catalog import stored_table, table_versions
-from vitalshift.sources.changes import changed_subjects
+from vitalshift.sources.filesystem import path_exists
+from vitalshift.sources.manifest import Manifest
 from vitalshift.sources.selection import IdSet
 from vitalshift.sources.store import Table
 
 BOUNDARY_SETTING = "spark.vitalshift.boundaries"
 HAND_KEPT, DETECTED = "hand_kept", "detected"
 
+# The purpose of a mart's second stamp, in which the version of a plain Parquet input is that of its manifest.
+_TRACKED = "tracked"
+
 # The input tables on which the contents of each mart depend. A subject's rows depend on no other subject's.
 MART_SOURCES = {
     "daily_health_summary": {"raw_sleep", "raw_heart_rate", "raw_body_composition", "raw_activities"},
@@ -41,6 +48,7 @@ class Lineage:
     data_dir: str
     detected: bool
     _versions: dict[str, str] = field(default_factory=dict, init=False)
+    _manifest_lock: Lock = field(default_factory=Lock, init=False)
 
     def versions(self, mart: str) -> dict[str, str]:
         """The stamp of that mart when built from these tables."""
@@ -48,13 +56,50 @@ class Lineage:
         self._versions |= table_versions(self.spark, self.data_dir, sources - self._versions.keys())
         return {name: self._versions[name] for name in sorted(sources)}
 
-    def is_current(self, mart: str, folder: str) -> bool:
-        """Whether ``folder`` holds that mart as built from these tables."""
-        table = Table(self.spark, f"{folder}/{mart}")
-        return table.exists() and table.has_stamp(self.versions(mart))
+    def track(self, mart: str, folder: str) -> None:
+        """Before that mart is built in ``folder``, update the manifests of its plain Parquet inputs there."""
+        with self._manifest_lock, side_by_side(self.spark) as start:
+            for manifest in self._manifests(mart, folder).values():
+                start(manifest.update)
+
+    def confirm(self, mart: str, folder: str) -> None:
+        """After ``track`` and the build, note which state of the manifests the mart reflects.
+
+        If an input has lost files in between, that is none of them, and the next build will be a whole one.
+        """
+        if manifests := self._manifests(mart, folder):
+            reached = self.versions(mart) | {name: manifest.changes.version() for name, manifest in manifests.items()}
+            is_torn = any(manifest.has_lost_files() for manifest in manifests.values())
+            Table(self.spark, f"{folder}/{mart}").stamp({} if is_torn else reached, _TRACKED)
+
+    def changes(self, mart: str, folder: str) -> DataFrame | None:
+        """The ``subject_id`` and ``input_name`` of all that has changed since the mart in ``folder`` was stamped.
+
+        None if anything may have: the stamp is of other inputs, or one was overwritten or has no manifest.
+        """
+        now, manifests = self.versions(mart), self._manifests(mart, folder)
+        earlier = Table(self.spark, f"{folder}/{mart}").last_stamp(_TRACKED if manifests else "built")
+        if earlier is None or earlier.keys() != now.keys():
+            return None
+        found = [empty_frame(self.spark, "subject_id bigint, input_name string")]
+        for name in (name for name in now if earlier[name] != now[name]):
+            if name in manifests:
+                touched = manifests[name].touched_since(earlier[name])
+            else:
+                touched = stored_table(self.spark, self.data_dir, name).touched_between(earlier[name], now[name])
+            if touched is None:
+                return None
+            found.append(touched.selectExpr("subject_id", f"'{name}' AS input_name"))
+        return union_all(found)
+
+    def stale_subjects(self, mart: str, folder: str) -> IdSet | None:
+        """The subjects of the ``changes``; None if all may be stale."""
+        changes = self.changes(mart, folder)
+        return None if changes is None else IdSet(changes)
 
-    def stale_subjects(self, mart: str, stored: Table) -> IdSet | None:
-        """The subjects whose inputs have changed since the ``stored`` mart was stamped; None if all may have."""
-        now = self.versions(mart)
-        sources = {name: stored_table(self.spark, self.data_dir, name) for name in now}
-        return changed_subjects(sources, stored.last_stamp(), now)
+    def _manifests(self, mart: str, folder: str) -> dict[str, Manifest]:
+        return {
+            name: Manifest(self.spark, self.data_dir, name, version, folder)
+            for name, version in self.versions(mart).items()
+            if path_exists(self.spark, f"{self.data_dir}/{name}.parquet")
+        }

@@ -13,13 +13,15 @@ from vitalshift.plans.detection.signals import SIGNALS
 from vitalshift.plans.ingest.loads import EXPORT_TYPES, Loader
 from vitalshift.plans.refresh.changelog import ChangeLog
 from vitalshift.plans.refresh.findings import compare_labels, gather_findings
-from vitalshift.plans.refresh.models import MARTS, MODELS, STORED_AS, StepFailed, build, mend_marts
+from vitalshift.plans.refresh.freshness import stale_rows
+from vitalshift.plans.refresh.models import MARTS, MODELS, STORED_AS, StepFailed, build, mart_tables, mend_marts
 from vitalshift.plans.telemetry import Telemetry
 from vitalshift.plans.training.load import load_mart
 from vitalshift.plans.training.report import write_load_report
 from vitalshift.plans.training.windows import label_stored_windows
 from vitalshift.sources import pages
 from vitalshift.sources.catalog import DAY_KEY, RAW_SCHEMAS
+from vitalshift.sources.changes import changed_subjects
 from vitalshift.sources.store import Warehouse
 
 _ANALYSED_MARTS = ("daily_health_summary", "mart_regime_labels", "mart_training_load_features")
@@ -106,6 +108,33 @@ def scheduled_refresh(
     return changes.table.read()
 
 
+def refresh_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend the marts from raw tables that another tool keeps as Parquet, and count the rows that this run wrote.
+
+    Files may be added, rewritten, compacted or removed. Only new ones are read whole, and only the subjects whose
+    rows then differ are rebuilt; the first run builds all. The marts end as ``build_models`` would make them.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    marts = mart_tables(warehouse)
+    before = {name: mart.version() for name, mart in marts.items()}
+    mend_marts(warehouse, data_dir)
+    written = {
+        name: mart.read(changed_subjects(marts, {name: before[name]}, {name: mart.version()}))
+        for name, mart in marts.items()
+    }
+    return _subject_rows(written, "table_name")
+
+
+def stale_marts(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """List the subjects that the next refresh would rebuild in each mart, and why. Nothing is written.
+
+    The marts lie in ``mart_dir``, by default with the data. The ``reason`` is ``changed`` if just the named
+    ``inputs`` differ for that subject. With ``not_built``, or ``untracked`` if it cannot be told what has changed,
+    the whole mart is due, and ``inputs`` names all that hold the subject. No rows mean that all marts are current.
+    """
+    return stale_rows(data_dir, Warehouse(spark, mart_dir or data_dir))
+
+
 def regime_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect the boundaries afresh, rebuild the regime and load marts from them, and show which days change label.
 

@@ -17,7 +17,7 @@ from vitalshift.plans.staging import records
 from vitalshift.plans.staging.tracks import activity_tracks, track_samples
 from vitalshift.plans.training.load import load_mart
 from vitalshift.session import side_by_side
-from vitalshift.sources.catalog import DAY_KEY, LONG_PAGE_ROWS, SAMPLE_KEY, read_table
+from vitalshift.sources.catalog import DAY_KEY, LONG_PAGE_ROWS, SAMPLE_KEY, has_table, read_table
 from vitalshift.sources.selection import IdSet
 from vitalshift.sources.store import Table, Warehouse, publish_view
 
@@ -88,6 +88,11 @@ def mart_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, key=["subject_id"], bucketed=True, **layout)
 
 
+def mart_tables(warehouse: Warehouse) -> dict[str, Table]:
+    """All marts of a warehouse by name, whether or not they exist yet."""
+    return {name: mart_table(warehouse, name) for name in MART_KEYS}
+
+
 def select_models(selection: Collection[str]) -> list[str]:
     """The models that ``selection`` names, one by one or by layer, in the order of building."""
     published = {name: model.layer for name, model in MODELS.items() if model.layer}
@@ -106,8 +111,8 @@ def build(
     """Publish the selected models from the tables in ``data_dir``, and return them by name.
 
     An input that is not selected is computed afresh, never taken from an earlier build. With ``reuse``
-    a stored mart is rebuilt only for the subjects in the commits of its inputs since its stamp, and whole
-    if those are not known, as for plain Parquet input.
+    a stored mart is rebuilt only for the subjects whose input has changed since its stamp, as told by the
+    commits of stored tables and the manifests of plain Parquet ones, and whole if those do not tell.
 
     Each model starts when its inputs are done. One that fails keeps its earlier table and its dependants are
     skipped; only with ``keep_going`` are others still started before ``StepFailed`` is raised.
@@ -117,13 +122,34 @@ def build(
     return {name: builder.frame(name) for name in selected}
 
 
-def mend_marts(warehouse: Warehouse) -> None:
-    """Bring a warehouse's marts up to date with its own tables. Unlike ``build``, this opens no table whole."""
-    _publish(warehouse.path, warehouse, select_models([MARTS]), keep_going=False, reuse=True)
+def mend_marts(warehouse: Warehouse, data_dir: str | None = None) -> None:
+    """Bring a warehouse's marts up to date with ``data_dir`` or its own tables. No stored table is opened whole."""
+    _publish(data_dir or warehouse.path, warehouse, select_models([MARTS]), keep_going=False, reuse=True)
+
+
+def read_mart(lineage: Lineage, warehouse: Warehouse, name: str) -> DataFrame | None:
+    """A stored mart as a refresh would leave it: the rows of its stale subjects are computed, and the others read.
+
+    Nothing is written, so this can run beside a refresh. None if there is no such mart, if it is not known
+    who is stale, or if a table that it is built from is missing.
+    """
+    table = mart_table(warehouse, name)
+    if not table.exists():
+        return None
+    if table.has_stamp(lineage.versions(name)):
+        return table.read()
+    builder = _Builder(lineage, warehouse, [])
+    if not builder.has_inputs(name) or (stale := lineage.stale_subjects(name, warehouse.path)) is None:
+        return None
+    stored = table.read()
+    if stale.is_empty():
+        return stored
+    return stale.exclude(stored, table.spread_by).unionByName(builder.frame(name, stale))
 
 
 def _publish(data_dir: str, warehouse: Warehouse, selected: list[str], keep_going: bool, reuse: bool) -> "_Builder":
-    builder = _Builder(data_dir, warehouse, selected)
+    lineage = Lineage(warehouse.spark, data_dir, uses_detected_boundaries(warehouse.spark))
+    builder = _Builder(lineage, warehouse, selected)
     errors: dict[str, Exception] = {}
     succeeded: dict[str, Future[bool]] = {}
 
@@ -151,9 +177,8 @@ def _publish(data_dir: str, warehouse: Warehouse, selected: list[str], keep_goin
 class _Builder:
     """The models of one build. ``stamps`` has those that are to be stored, and ``stored`` those that are done."""
 
-    def __init__(self, data_dir: str, warehouse: Warehouse, selected: list[str]):
-        self.data_dir, self.warehouse = data_dir, warehouse
-        self.lineage = Lineage(warehouse.spark, data_dir, uses_detected_boundaries(warehouse.spark))
+    def __init__(self, lineage: Lineage, warehouse: Warehouse, selected: list[str]):
+        self.lineage, self.data_dir, self.warehouse = lineage, lineage.data_dir, warehouse
         marts = [name for name in selected if MODELS[name].layer == MARTS]
         if self.lineage.detected and "mart_regime_labels" in marts:
             marts.append("detected_boundaries")
@@ -165,6 +190,11 @@ class _Builder:
         boundaries = "detected_boundaries" if self.lineage.detected else "regime_boundaries"
         return [boundaries if source == "regime_boundaries" else source for source in MODELS[name].inputs]
 
+    def has_inputs(self, name: str) -> bool:
+        if name in MODELS:
+            return all(map(self.has_inputs, self.inputs(name)))
+        return has_table(self.warehouse.spark, self.data_dir, name)
+
     def frame(self, name: str, subjects: IdSet | None = None) -> DataFrame:
         """A model or input table, of some ``subjects`` or of all."""
         if (name, subjects) not in self.frames:
@@ -185,14 +215,23 @@ class _Builder:
         if reuse and table.has_stamp(self.stamps[name]):
             log.info("%s is current", name)
         else:
-            stale = self.lineage.stale_subjects(name, table) if reuse else None
-            if stale is None:
+            if reuse:
+                self._mend(name, table)
+            else:
                 table.overwrite(self._compute(name))
-            elif not stale.is_empty():
-                table.replace(self._compute(name, stale), keys=stale.ids)
             table.stamp(self.stamps[name])
-            log.info("built %s%s", name, "" if stale is None else " for the changed subjects")
+            log.info("built %s", name)
         self.stored[name] = table
 
+    def _mend(self, name: str, table: Table) -> None:
+        self.lineage.track(name, self.warehouse.path)
+        stale = self.lineage.stale_subjects(name, self.warehouse.path)
+        if stale is None:
+            table.overwrite(self._compute(name))
+        elif not stale.is_empty():
+            log.info("building %s for the changed subjects", name)
+            table.replace(self._compute(name, stale), keys=stale.ids)
+        self.lineage.confirm(name, self.warehouse.path)
+
     def _compute(self, name: str, subjects: IdSet | None = None) -> DataFrame:
         return MODELS[name].build(*(self.frame(source, subjects) for source in self.inputs(name)))

@@ -1,7 +1,7 @@
 """The models that many jobs start from, composed over one data folder."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from vitalshift.plans.daily import summary
 from vitalshift.plans.dashboard import labels
 from vitalshift.plans.detection import regimes, signals
 from vitalshift.plans.lineage import Lineage, uses_detected_boundaries
+from vitalshift.plans.refresh.models import read_mart
 from vitalshift.plans.runs import watch
 from vitalshift.plans.runs.mart import run_samples
 from vitalshift.plans.staging import records
@@ -22,15 +23,16 @@ from vitalshift.sources.store import Warehouse
 class Telemetry:
     """Lazy DataFrames over the tables in ``data_dir``. A table is opened only if a model needs it.
 
-    A model starts from a stored mart, in ``data_dir`` or ``output_dir``, if that was built from the tables
-    as they are now, and from raw records otherwise. With ``detected``, or the session's setting for it,
-    detected boundaries take the place of the hand-kept ones.
+    A model starts from a stored mart, in ``data_dir`` or ``output_dir``, for the subjects whose tables are as
+    they were when it was built, and from raw records for the others. With ``detected``, or the session's setting
+    for it, detected boundaries take the place of the hand-kept ones.
     """
 
     spark: SparkSession
     data_dir: str
     output_dir: str | None = None
     detected: bool = False
+    _marts: dict[str, DataFrame | None] = field(default_factory=dict, init=False)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -42,17 +44,19 @@ class Telemetry:
         return Lineage(self.spark, self.data_dir, self.detected or uses_detected_boundaries(self.spark))
 
     def stored(self, mart: str) -> DataFrame | None:
-        """The mart, if a current one is stored."""
-        for folder in filter(None, (self.output_dir, self.data_dir)):
-            if self._lineage.is_current(mart, folder):
-                return Warehouse(self.spark, folder).table(mart).read()
-        return None
+        """The mart as of the present tables, if a stored one can supply any of it."""
+        if mart not in self._marts:
+            folders = dict.fromkeys(filter(None, (self.output_dir, self.data_dir)))
+            found = (read_mart(self._lineage, Warehouse(self.spark, folder), mart) for folder in folders)
+            self._marts[mart] = next((rows for rows in found if rows is not None), None)
+        return self._marts[mart]
 
     def store(self, mart: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and store a mart, stamped with the state of its inputs, and return it as read back."""
         inputs, table = self._lineage.versions(mart), self.warehouse.table(mart)
         rows = table.overwrite(build())
         table.stamp(inputs)
+        self._marts[mart] = rows
         return rows
 
     def table(self, name: str) -> DataFrame:

@@ -112,6 +112,30 @@ def test_a_hundred_subjects_among_120_000_cost_under_a_tenth_of_the_rows(spark,
     assert tuples(some, "subject_id") == sorted(zip(batch * rows_each))
 
 
+def test_thousands_of_subjects_still_cost_only_their_own_pages(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), key=["subject_id"], bucketed=True, bucket_bytes=1 << 20)
+    spark.range(2_000_000).toDF("subject_id").write.parquet(f"{tmp_path}/given")
+    table.overwrite(spark.read.parquet(f"{tmp_path}/given"))
+    batch = sorted(random.Random(0).sample(range(2_000_000), 2000))
+    some = table.read(IdSet(spark.createDataFrame(zip(batch), "subject_id bigint")))
+    scanned = sum(metric(step, "numOutputRows") for step in executed_steps(some) if "Scan" in step.nodeName())
+    assert len(batch) < scanned <= len(batch) * table.page_rows
+    assert tuples(some, "subject_id") == list(zip(batch))
+
+
+def test_a_change_does_not_measure_the_whole_table_again(spark, tmp_path, monkeypatch):
+    def size(location, measure=Location.size):
+        assert "snapshot" not in location.path
+        return measure(location)
+
+    table, row = Table(spark, str(tmp_path), bucketed=True), spark.range(1).toDF("subject_id")
+    table.overwrite(row)
+    table.append(row)
+    monkeypatch.setattr(Location, "size", size)
+    table.append(row)
+    assert Table(spark, str(tmp_path)).read().count() == 3
+
+
 @pytest.mark.parametrize("max_listed", [0, 1000], ids=["joined", "listed"])
 def test_any_number_of_subjects_gives_exactly_their_rows(spark, tmp_path, cluster_sized, max_listed):
     table = Table(spark, str(tmp_path), key=["subject_id"], spread_by="v", bucketed=True, bucket_bytes=4000)

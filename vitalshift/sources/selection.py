@@ -1,6 +1,6 @@
 """Reading the rows of some subjects, pages, exports or files without the rest of their table."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalshift.operators.joins import filter_place, lookup_join
 from vitalshift.operators.partitioning import keys_fit_broadcast
-from vitalshift.operators.reshape import summarize
+from vitalshift.operators.reshape import summarize, union_all
 from vitalshift.session import materialize
 from vitalshift.sources.filesystem import FILE_VERSION
 
@@ -60,7 +60,7 @@ class IdSet:
     def __init__(self, rows: DataFrame, column: str = "subject_id", max_listed: int = MAX_LISTED_IDS):
         self.column, self._max_listed = column, max_listed
         self._distinct = rows.selectExpr(f"bigint({column}) AS {column}").where(f"{column} IS NOT NULL").distinct()
-        self._buckets: dict[int, list[int]] = {}
+        self._buckets: dict[int, set[int]] = {}
 
     @cached_property
     def _hashes(self) -> dict[int, int] | None:
@@ -80,14 +80,21 @@ class IdSet:
         """Whether there is no id."""
         return self._hashes == {}
 
-    def buckets(self, count: int) -> list[int]:
-        """Those of ``count`` buckets that hold any of the ids."""
-        if self._hashes is not None:
-            return sorted({(value >> 32 & 0xFFFFFFFF) * count >> 32 for value in self._hashes.values()})
-        if count not in self._buckets:
-            found = self.ids.selectExpr(bucket_of(self.column, count)).distinct().collect()
-            self._buckets[count] = sorted(bucket for (bucket,) in found)
-        return self._buckets[count]
+    def from_buckets(self, scan: Callable[[set[int]], DataFrame], count: int, spread_by: str, hashed: str) -> DataFrame:
+        """``restrict`` for a table of ``count`` buckets, of which ``scan`` opens the given ones.
+
+        Listed ids are read in runs of neighbouring hashes, each by a scan of its own buckets. A run is short enough
+        for its scan to skip pages exactly, which one scan for thousands of ids would not.
+        """
+        if self._hashes is None:
+            if count not in self._buckets:
+                found = self.ids.selectExpr(bucket_of(self.column, count)).distinct().collect()
+                self._buckets[count] = {bucket for (bucket,) in found}
+            return self.restrict(scan(self._buckets[count]), spread_by)
+        ordered, step = sorted(self._hashes.values()), _EXACT_LIST * _MAX_LISTS
+        runs = [ordered[first : first + step] for first in range(0, max(len(ordered), 1), step)]
+        scans = (scan({(value >> 32 & 0xFFFFFFFF) * count >> 32 for value in run}) for run in runs)
+        return union_all(rows.where(_one_of(hashed, run)) for rows, run in zip(scans, runs))
 
     def restrict(self, rows: DataFrame, spread_by: str | None = None, hashed: str | None = None) -> DataFrame:
         """The ``rows`` with one of the ids. If an id can have very many, ``spread_by`` varies among them.

@@ -219,22 +219,41 @@ class Table:
     def _scan(self, folders: Sequence[str], subjects: IdSet | None = None, buckets: int = 0) -> DataFrame:
         """The rows with their ``_commit``. A ``_cleared`` row only says that its key was replaced."""
         schema = f"{self.schema}, _cleared boolean, _hash bigint, commit string, bucket int"
-        if subjects is not None and buckets > 1:
-            wanted = {f"bucket={bucket}" for bucket in subjects.buckets(buckets)}
-            parts = (part for folder in folders for part in Location(self.spark, f"{folder}/bucket=*").matches())
-            folders = [part for part in parts if part.rpartition("/")[2] in wanted]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*folders) if folders else empty_frame(self.spark, schema)
-        if subjects is not None:
-            spread_by = self.spread_by or ", ".join(self.key[1:]) or rows.columns[1]
-            rows = subjects.restrict(rows, spread_by, hashed="_hash" if buckets else None)
+
+        def open_paths(paths: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return reader.parquet(*paths) if paths else empty_frame(self.spark, schema)
+
+        def open_buckets(wanted: set[int]) -> DataFrame:
+            return open_paths([part for part in parts if int(part.rpartition("=")[2]) in wanted])
+
+        if subjects is None:
+            rows = open_paths(folders)
+        elif buckets > 1:
+            parts = [part for folder in folders for part in Location(self.spark, f"{folder}/bucket=*").matches()]
+            rows = subjects.from_buckets(open_buckets, buckets, self._varying(schema), "_hash")
+        else:
+            rows = subjects.restrict(open_paths(folders), self._varying(schema), "_hash" if buckets else None)
         return rows.selectExpr("*", "bigint(substring_index(commit, '-', 1)) AS _commit")
 
+    def _varying(self, schema: str) -> str:
+        """Columns that vary among the rows of a subject."""
+        return self.spread_by or ", ".join(self.key[1:]) or StructType.fromDDL(schema).names[1]
+
+    def _base_bytes(self, folder: str) -> int:
+        """The size of a snapshot or fold. It is noted there, as measuring it lists every file of the table."""
+        note = Location(self.spark, f"{folder}/_BYTES")
+        size = int(note.read_text() or Location(self.spark, folder).size())
+        if not note.matches():
+            note.write_text(str(size))
+        return size
+
     def _change(self, rows: DataFrame, kind: str) -> DataFrame:
         """Commit a change in the layout of its base, and fold the table if that is due."""
         buckets = _buckets(self.current_folders()[0])
         written = self._write(rows, kind, buckets)
-        base, *changes = (Location(self.spark, folder).size() for folder in self.current_folders())
+        first, *later = self.current_folders()
+        base, changes = self._base_bytes(first), [Location(self.spark, folder).size() for folder in later]
         needed = self._buckets_for(base + sum(changes)) if self.bucketed or buckets else 0
         if sum(changes) > max(base, self.min_fold_bytes) or len(changes) >= self.max_commits or needed > 3 * buckets:
             self._write(self.read(), _FOLD, needed)

@@ -92,6 +92,17 @@ def test_loners_still_meet_the_bare_template_that_links_them(spark, monkeypatch)
     assert tuples(found, "doc_id", "component_id") == sorted(near_duplicate_groups(dict(enumerate(texts)), 4).items())
 
 
+def test_a_page_in_a_crowd_links_with_its_excerpt_outside_the_crowd(spark, monkeypatch):
+    template = prose(1, 40).split()
+    texts = [" ".join([*template, prose(seed, 12, "bcfgjkmpqvwxyz")]) for seed in range(150)]
+    for seed in range(200, 300):
+        texts += [" ".join([*template[cut:], prose(seed, 110, "bcfgjkmpqvwxyz")]) for cut in (0, 28)]
+    hub_tiles = minhash._Linker._hub_tiles
+    monkeypatch.setattr(minhash._Linker, "_hub_tiles", lambda linker, members: hub_tiles(linker, members).limit(0))
+    found = near_duplicate_components(documents(spark, texts), shingle_words=4, block_documents=64)
+    assert tuples(found, "doc_id", "component_id") == sorted(near_duplicate_groups(dict(enumerate(texts)), 4).items())
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(1, 200)
     texts, ids = [text, text, edited(text, 1), text, None, None, prose(2, 9)], [3, 3, 4, None, 5, 6, 7]

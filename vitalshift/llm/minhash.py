@@ -197,6 +197,8 @@ class _Linker:
         That is the size of the largest set, of another family in a crowd, with which it can link.
         Sets of sizes a and b that share m shingles link only if m >= (a + b) t / (1 + t), and m is at most
         the number of a document's shingles that any other family has.
+
+        The other members have an infinite room. Their shingles are not counted, so no room rules them out.
         """
 
         def holdings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +237,8 @@ class _Linker:
                 left, right = rows[asks[rows]], rows[answers[rows]]
                 close = self.index.close_pairs(symbols[left], symbols[right], keys[rows[0]])
                 close &= (components[left, None] != components[right]) & (~asks[right] | (left[:, None] < right))
-                close &= (sizes[right] <= rooms[left, None]) & (sizes[left, None] <= rooms[right])
+                fits = (sizes[right] <= rooms[left, None]) & (sizes[left, None] <= rooms[right])
+                close &= fits | np.isinf(rooms[left, None]) | np.isinf(rooms[right])
                 for row in np.flatnonzero(close.any(axis=1)):
                     partners[left[row]] = ids[right[close[row]]]
                     involved[left[row]] = involved[right[close[row]]] = True

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.compare import rows, tuples
+from tests.compare import executed_steps, metric, rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, near_duplicate_groups, prose, shingle_set, with_clashes
 from vitalshift.llm import minhash
 from vitalshift.llm.hamming import MISS_RATE, MultiIndex
@@ -103,6 +103,18 @@ def test_a_page_in_a_crowd_links_with_its_excerpt_outside_the_crowd(spark, monke
     assert tuples(found, "doc_id", "component_id") == sorted(near_duplicate_groups(dict(enumerate(texts)), 4).items())
 
 
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_private_shingles_are_counted_without_a_shuffled_row_for_each(spark, partitions):
+    texts = [f"{prose(1, 50)} {prose(seed // 4, 60)} {prose(seed // 2 + 100, 400)}" for seed in range(80)]
+    docs = documents(spark, texts).selectExpr("doc_id", "doc_id DIV 2 AS component", "text").repartition(partitions)
+    sets = [shingle_set(text, 4) for text in texts]
+    counts = minhash._Linker(4, 0.8, 8)._private_shingles(docs, sum(map(len, sets)))
+    sent = [metric(step, "shuffleRecordsWritten") for step in executed_steps(counts) if step.nodeName() == "Exchange"]
+    private = [own.difference(*sets[: i - i % 2], *sets[i - i % 2 + 2 :]) for i, own in enumerate(sets)]
+    assert tuples(counts, "doc_id", "count") == list(enumerate(map(len, private)))
+    assert max(sent) <= 2 * len(texts)
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(1, 200)
     texts, ids = [text, text, edited(text, 1), text, None, None, prose(2, 9)], [3, 3, 4, None, 5, 6, 7]

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalshift.llm.arrays import bounds_of, flatten, list_array, whole_groups
+from vitalshift.llm.arrays import bounds_of, flatten, list_array, mix, whole_groups
 from vitalshift.llm.components import connected_components
 from vitalshift.llm.hamming import MultiIndex
 from vitalshift.llm.shingles import jaccard, shingle_sets, signatures
 from vitalshift.llm.skew import look_up, with_totals
 from vitalshift.llm.text import small_batches, whole_text
+from vitalshift.operators.partitioning import shuffle_partitions
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
 from vitalshift.session import materialize, new_work_folder
@@ -38,6 +39,9 @@ _SHINGLES_PER_PLACE = 4096
 # A shingle that this many texts of a batch have counts as shared, which only loosens the bound on their similarity.
 _COMMON_IN_BATCH = 8
 
+# A task compares about this many shingles at a time, or fewer, to find those that only one family has.
+_LOT_SHINGLES = 1 << 19
+
 # A document's sort in a bucket has one bit for being in the largest family and one for being a loner.
 # Sorts with a common bit never link. A block's number, modulo this, is its sort.
 _SORTS = 4
@@ -200,31 +204,53 @@ class _Linker:
 
         The other members have an infinite room. Their shingles are not counted, so no room rules them out.
         """
-
-        def holdings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                sets = shingle_sets(batch["text"], self.shingle_words)
-                shingles = np.concatenate(sets).view(np.int64)
-                distinct, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-                rare = np.flatnonzero(counts[numbers] < _COMMON_IN_BATCH)
-                holders = np.searchsorted(bounds_of(list(map(len, sets))), rare, "right") - 1
-                common = distinct[counts >= _COMMON_IN_BATCH]
-                rows = pa.concat_arrays([pa.array(holders), pa.nulls(len(common), pa.int64())])
-                owners = {name: batch[name].take(rows) for name in ("doc_id", "component")}
-                yield pa.record_batch({**owners, "shingle": np.concatenate([shingles[rare], common])})
-
         joined = members.join(families.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         known = joined.withColumn("component", F.coalesce("component", "doc_id"))
         is_crowded = f"crowd - size(keys) > {self.block_documents}"
-        crowded = known.where(is_crowded).select("doc_id", "component", "text")
-        held = crowded.mapInArrow(holdings, "doc_id bigint, component bigint, shingle bigint")
-        alike = "OVER (PARTITION BY shingle)"
-        is_private = f"every(doc_id IS NOT NULL) {alike} AND min(component) {alike} = max(component) {alike}"
-        private = held.selectExpr("doc_id", f"{is_private} AS is_private").where("is_private").groupBy("doc_id").count()
+        n_shingles = members.where(is_crowded).agg(F.sum("n_shingles")).first()[0] or 0
+        private = self._private_shingles(known.where(is_crowded).select("doc_id", "component", "text"), n_shingles)
         room = f"(n_shingles - coalesce(count, 0)) * {1 + 1 / self.threshold + 1e-9}D - n_shingles"
         measured = known.drop("text").join(private, "doc_id", "left")
         return materialize(measured.selectExpr("* EXCEPT (count)", f"if({is_crowded}, {room}, double('inf')) AS room"))
 
+    def _private_shingles(self, docs: DataFrame, n_shingles: int) -> DataFrame:
+        """The ``count`` of each document's shingles that no other ``component`` has, unless it is 0.
+
+        Shingles, and then their counts, are dealt by hash into lots of bounded size, of which ``n_shingles``
+        sets the number. They travel as arrays, which spares Spark a row and a window for each.
+        """
+        lots = max(shuffle_partitions(docs), n_shingles // _LOT_SHINGLES + 1)
+
+        def holdings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                sets = shingle_sets(batch["text"], self.shingle_words)
+                shingles = np.concatenate(sets).view(np.int64)
+                _, first, numbers = np.unique(shingles, return_index=True, return_inverse=True)
+                common = np.bincount(numbers)[numbers] >= _COMMON_IN_BATCH
+                sent = ~common
+                sent[first] = True
+                holders = np.repeat(np.arange(len(sets)), list(map(len, sets)))[sent]
+                owners = {name: batch[name].to_numpy()[holders] for name in ("doc_id", "component")}
+                yield _in_lots({"shingle": shingles[sent], **owners, "common": common[sent].view(np.int8)}, lots)
+
+        def count_private(lot: pa.Table) -> pa.Table:
+            shingles, ids, components, common = (flatten(column)[0] for column in lot.columns[1:])
+            _, first, numbers = np.unique(shingles, return_index=True, return_inverse=True)
+            shared = np.zeros(len(first), bool)
+            shared[numbers[(common > 0) | (components != components[first][numbers])]] = True
+            owners, counts = np.unique(ids[~shared[numbers]], return_counts=True)
+            return pa.table(_in_lots({"doc_id": owners, "count": counts}, lots))
+
+        def add_up(lot: pa.Table) -> pa.Table:
+            owners, numbers = np.unique(flatten(lot["doc_id"])[0], return_inverse=True)
+            totals = np.bincount(numbers, flatten(lot["count"])[0])
+            return pa.table({"doc_id": owners, "count": totals.astype(np.int64)})
+
+        schema = "shingle array<bigint>, doc_id array<bigint>, component array<bigint>, common array<tinyint>"
+        held = docs.mapInArrow(holdings, f"lot bigint, {schema}").groupBy("lot")
+        counted = held.applyInArrow(count_private, "lot bigint, doc_id array<bigint>, count array<bigint>")
+        return counted.groupBy("lot").applyInArrow(add_up, "doc_id bigint, count bigint")
+
     def _close_partners(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, groups in whole_groups(batches, "tile"):
             keys, ids, components, sizes, rooms, asks, answers = (
@@ -267,6 +293,14 @@ class _Linker:
         return _by_tile(rows).mapInArrow(confirm, "node bigint, other bigint")
 
 
+def _in_lots(columns: dict[str, np.ndarray], lots: int) -> pa.RecordBatch:
+    """Deal rows into ``lots`` by the hash of the first column, and give each ``lot`` one row of arrays."""
+    dealt = (mix(next(iter(columns.values())).view(np.uint64)) % np.uint64(lots)).view(np.int64)
+    order, (numbers, sizes) = np.argsort(dealt, kind="stable"), np.unique(dealt, return_counts=True)
+    arrays = {name: list_array(values[order], bounds_of(sizes)) for name, values in columns.items()}
+    return pa.record_batch({"lot": numbers, **arrays})
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     """The order is total, so a retried task picks the same links as its first attempt."""
     return rows.repartition("tile").sortWithinPartitions("tile", "doc_id")

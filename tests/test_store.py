@@ -123,6 +123,18 @@ def test_thousands_of_subjects_still_cost_only_their_own_pages(spark, tmp_path):
     assert tuples(some, "subject_id") == list(zip(batch))
 
 
+@pytest.mark.parametrize("bucket_bytes", [1 << 15, 1 << 20], ids=["few buckets", "one bucket"])
+def test_subjects_that_fill_their_buckets_are_read_in_one_scan_with_a_short_plan(spark, tmp_path, bucket_bytes):
+    table = Table(spark, str(tmp_path / "table"), key=["subject_id"], bucketed=True, bucket_bytes=bucket_bytes)
+    spark.range(20_000).toDF("subject_id").write.parquet(f"{tmp_path}/given")
+    table.overwrite(spark.read.parquet(f"{tmp_path}/given"))
+    some = table.read(IdSet(spark.range(0, 20_000, 4).toDF("subject_id")))
+    steps = executed_steps(some)
+    assert sum(step.nodeName().startswith("Scan parquet") for step in steps) == 1
+    assert sum(len(step.expressions().toString()) for step in steps) < 5000
+    assert tuples(some, "subject_id") == list(zip(range(0, 20_000, 4)))
+
+
 def test_a_change_does_not_measure_the_whole_table_again(spark, tmp_path, monkeypatch):
     def size(location, measure=Location.size):
         assert "snapshot" not in location.path

@@ -182,6 +182,17 @@ def test_step_densities_multiply_to_the_sum_over_all_paths(spark):
             assert total == pytest.approx(np.log(expected))
 
 
+def test_sequences_of_unequal_length_are_smoothed_without_padding_and_alike_in_any_portions(monkeypatch):
+    lengths = [300, *range(1, 20)]
+    columns = pa.RecordBatch.from_pylist(simulate(np.random.default_rng(4), lengths)).columns[:3]
+    (whole,) = markov._portions(columns)
+    assert sorted(whole.places) == list(range(sum(lengths))) and len(whole.spans) == max(lengths)
+    monkeypatch.setattr(markov, "_PORTION_STEPS", 50)
+    parts = [markov._smooth([TRUE_MODEL], steps).moves for steps in markov._portions(columns)]
+    assert len(parts) > 3 and np.sum(parts) == pytest.approx(sum(lengths) - len(lengths))
+    np.testing.assert_allclose(sum(parts), markov._smooth([TRUE_MODEL], whole).moves)
+
+
 def test_each_subset_is_fitted_on_its_own_and_the_better_guess_wins(spark):
     training = spark.createDataFrame(pa.Table.from_pylist(simulate(np.random.default_rng(3), [60] * 20))).coalesce(1)
     mirrored = training.selectExpr("context", "transform(x, v -> v + 3) AS x", "y", "1 AS part")
@@ -211,6 +222,19 @@ def test_nothing_is_held_out_without_subjects_of_the_other_parity(spark, tmp_pat
     assert days[0][1] < days[-1][1] and {day[2] for day in days} == {None}
 
 
+def test_a_first_night_of_equally_likely_states_gets_the_lowest(spark):
+    def sequence(subject: int, values: list) -> tuple:
+        return subject, list(map(make.day, range(len(values)))), [0] * len(values), values, values, values
+
+    unobserved = [sequence(length, [None] * length) for length in range(2, 12)]
+    observed = [sequence(subject, [-1.0] * 7 + [0.0] * 5 + [1.5] * 9) for subject in (0, 1)]
+    features = ", ".join(f"{name} array<double>" for name in hidden.DAILY_FEATURES)
+    schema = f"subject_id bigint, activity_date array<date>, context array<int>, {features}"
+    days = rows(hidden.daily_states(spark.createDataFrame(unobserved + observed, schema).coalesce(1)))
+    firsts = [day for day in days if day["subject_id"] > 1 and day["activity_date"] == make.day(0)]
+    assert tuples(firsts, "state", "held_out_loglik") == [(0, 0)] * len(unobserved)
+
+
 def simulated_athletes(folder, chance_under_load: float) -> str:
     """Subjects who become strained with a chance of 0.03 a night, or ``chance_under_load`` after a heavy week."""
     rng, nights, workouts = np.random.default_rng(5), [], []

@@ -10,10 +10,12 @@ Roland, 2008) saves most of the passes.
 
 from collections.abc import Generator, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ PRIOR_WEIGHT = 0.01
 TOLERANCE = 1e-5
 # Rival guesses are followed until their passes are this small, and then only the best goes on.
 _RACE_TOLERANCE = 1e-2
-# Sequences are smoothed side by side, this many at a time.
-_LANES = 512
+# Sequences are smoothed side by side, in portions of about this many steps.
+_PORTION_STEPS = 1 << 16
 
 
 class MarkovModel(NamedTuple):
@@ -113,16 +115,18 @@ def step_log_densities(features: Sequence[str], model: MarkovModel) -> Column:
 
 
 def _by_step(features: Sequence[str], model: MarkovModel, field: str, data_type: str) -> Column:
-    @F.pandas_udf(data_type)
-    def smooth(batch: pd.DataFrame) -> pd.Series:
-        steps = [None] * len(batch)
-        for rows, lengths, contexts, observed in _lanes(batch, _LANES):
-            values = getattr(_smooth([model], np.zeros(len(rows), int), lengths, contexts, observed), field)
-            for lane, (row, length) in enumerate(zip(rows, lengths)):
-                steps[row] = list(values[:length, lane])
-        return pd.Series(steps, dtype=object)
+    def smooth(*columns: pa.Array) -> pa.Array:
+        bounds = np.append(0, np.cumsum(columns[0].value_lengths().to_numpy()))
+        width = len(model.start) if field == "occupancy" else 1
+        values = np.empty((bounds[-1], width))
+        for steps in _portions(columns):
+            values[steps.places] = getattr(_smooth([model], steps), field)[0].T
+        cells = pa.array(values.ravel(), from_pandas=True)
+        if field == "occupancy":
+            cells = pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, width, np.int32), cells)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), cells)
 
-    return smooth(F.struct("context", *features))
+    return F.arrow_udf(smooth, data_type)("context", *features)
 
 
 def _climb(model: MarkovModel, prior: MarkovModel, tolerance: float, fixed_start: bool) -> _Climb:
@@ -178,71 +182,96 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=-1, keepdims=True)
 
 
-def _lanes(batch: pd.DataFrame, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows of similar length and their lengths, padded into ``contexts[step, lane]`` and ``observed[..., feature]``."""
-    all_lengths = batch["context"].map(len).to_numpy()
-    for first in range(0, len(batch), width):
-        rows = np.argsort(all_lengths, kind="stable")[first : first + width]
-        contexts = np.zeros((all_lengths[rows].max(), len(rows)), dtype=int)
-        observed = np.full((*contexts.shape, batch.shape[1] - 1), np.nan)
-        for lane, (context, *features) in enumerate(batch.iloc[rows].itertuples(index=False)):
-            contexts[: len(context), lane] = context
-            observed[: len(context), lane] = np.column_stack(features)
-        yield rows, all_lengths[rows], contexts, observed
+class _Steps(NamedTuple):
+    """Sequences interleaved without padding: all first steps, then all second ones, the longer sequence first.
+
+    ``spans`` has a slice for each step number, and ``places`` tells where a step lies among the sequences laid end
+    to end. ``powers`` holds the features to the power of 0, 1 and 2, with 0 for what is not observed.
+    """
+
+    spans: list[slice]
+    places: np.ndarray
+    contexts: np.ndarray
+    powers: np.ndarray
+
+
+def _portions(columns: Sequence[pa.Array]) -> Iterator[_Steps]:
+    """From the arrays of contexts and of each feature, the steps of sequences of similar length."""
+    lengths = columns[0].value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    contexts, *features = (column.flatten().to_numpy(zero_copy_only=False) for column in columns)
+    order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths[order]) // _PORTION_STEPS)) + 1
+    for rows in filter(len, np.split(order, cuts)):
+        widths = len(rows) - np.cumsum(np.bincount(lengths[rows]))[:-1]
+        bounds, numbers = np.append(0, np.cumsum(widths)), np.repeat(np.arange(len(widths)), widths)
+        places = starts[rows][np.arange(bounds[-1]) - bounds[numbers]] + numbers
+        observed = np.array([feature[places] for feature in features], float)
+        values = np.where(np.isnan(observed), 0, observed)
+        powers = np.concatenate([~np.isnan(observed), values, values**2])
+        yield _Steps(list(map(slice, bounds[:-1].tolist(), bounds[1:].tolist())), places, contexts[places], powers)
 
 
 class _Smoothed(NamedTuple):
-    """By step and lane, and 0 on padding: the posterior of each state and each move, and the predictive density."""
+    """For each model: ``occupancy[state, step]``, all ``moves[context, from, to]`` and ``log_densities[1, step]``."""
 
     occupancy: np.ndarray
     moves: np.ndarray
     log_densities: np.ndarray
 
 
-def _smooth(
-    models: Sequence[MarkovModel], chosen: np.ndarray, lengths: np.ndarray, contexts: np.ndarray, observed: np.ndarray
-) -> _Smoothed:
-    """The forward and backward recursions, each lane under its ``chosen`` model."""
+def _smooth(models: Sequence[MarkovModel], steps: _Steps) -> _Smoothed:
+    """The scaled forward and backward recursions (Rabiner, 1989) under all ``models`` at once."""
     start, transitions, means, variances = (np.stack(part) for part in list(zip(*models))[:4])
-    real = np.arange(len(contexts))[:, None] < lengths
-    surprise = (observed[:, :, None] - means[chosen]) ** 2 / variances[chosen] + np.log(2 * np.pi * variances[chosen])
-    log_emission = np.nansum(surprise, axis=3) / -2
-    peak = log_emission.max(axis=2, keepdims=True)
+    surprise = [means**2 / variances + np.log(2 * np.pi * variances), -2 * means / variances, 1 / variances]
+    log_emission = np.concatenate(surprise, axis=2) / -2 @ steps.powers
+    peak = log_emission.max(axis=1, keepdims=True)
     emission = np.exp(log_emission - peak)
-    links = transitions[chosen, contexts[:-1]] * emission[1:, :, None]
 
-    forward, backward = start[chosen] * emission, np.ones_like(emission)
-    for step, link in enumerate(links):
-        forward[step + 1] = np.einsum("li,lij->lj", _shares(forward[step]), link)
-    for step in reversed(range(len(links))):
-        backward[step] = np.einsum("lij,lj->li", links[step], _shares(backward[step + 1]))
+    # One matrix, with a row for each context and state, serves all contexts.
+    links = transitions.reshape(len(models), -1, start.shape[1])
+    in_context = np.eye(transitions.shape[1]).take(steps.contexts, axis=1)[:, None]
+    hops = [(slice(old.start, old.start + new.stop - new.start), new) for old, new in pairwise(steps.spans)]
+    forward, backward, scales = np.empty_like(emission), np.ones_like(emission), np.empty_like(peak)
+
+    def leaving(span: slice) -> np.ndarray:
+        return (forward[:, None, :, span] * in_context[..., span]).reshape(*links.shape[:2], -1)
+
+    def observe(span: slice, expected: np.ndarray) -> None:
+        joint = expected * emission[..., span]
+        scales[..., span] = joint.sum(axis=1, keepdims=True)
+        forward[..., span] = joint / scales[..., span]
+
+    observe(steps.spans[0], start[:, :, None])
+    for source, target in hops:
+        observe(target, links.swapaxes(1, 2) @ leaving(source))
 
-    moves = forward[:-1, :, :, None] * links * backward[1:, :, None]
-    moves *= real[1:, :, None, None] / moves.sum(axis=(2, 3), keepdims=True)
-    densities = (np.log(forward.sum(axis=2)) + peak[:, :, 0]) * real
-    return _Smoothed(_shares(forward * backward) * real[:, :, None], moves, densities)
+    moves, evidence = np.zeros_like(links), emission / scales
+    for source, target in reversed(hops):
+        ahead = evidence[..., target] * backward[..., target]
+        moves += leaving(source) @ ahead.swapaxes(1, 2)
+        by_context = (links @ ahead).reshape(*transitions.shape[:3], -1)
+        backward[..., source] = (by_context * in_context[..., source]).sum(axis=1)
+    occupancy = forward * backward
+    occupancy /= occupancy.sum(axis=1, keepdims=True)
+    log_densities = np.where(steps.powers.any(axis=0), np.log(scales) + peak, 0)
+    return _Smoothed(occupancy, (moves * links).reshape(transitions.shape), log_densities)
 
 
 def _expected_counts(
-    batches: Iterator[pd.DataFrame], models: Sequence[MarkovModel], subsets: Sequence[int], cells: int
-) -> Iterator[pd.DataFrame]:
+    batches: Iterator[pa.RecordBatch], models: Sequence[MarkovModel], subsets: Sequence[int], cells: int
+) -> Iterator[pa.RecordBatch]:
     """A task's ``_Counts`` for each model over its subset, flattened into numbered cells."""
-    totals, one_hot = np.zeros((len(models), cells)), np.eye(len(models[0].transitions))
+    totals = np.zeros((len(models), cells))
     for batch in batches:
-        for rows, lengths, contexts, observed in _lanes(batch.drop(columns="subsets"), _LANES // len(models) + 1):
-            lanes, chosen = np.nonzero(np.stack(batch["subsets"].iloc[rows])[:, subsets])
-            contexts, observed = contexts[:, lanes], observed[:, lanes]
-            occupancy, moves, densities = _smooth(models, chosen, lengths[lanes], contexts, observed)
-            values = np.nan_to_num(observed)
-            by_lane = (
-                densities.sum(axis=0),
-                occupancy[0],
-                np.einsum("tlc,tlij->lcij", one_hot[contexts[:-1]], moves),
-                np.einsum("tls,ptlf->lpsf", occupancy, np.stack([~np.isnan(observed), values, values**2])),
-            )
-            if len(lanes):
-                np.add.at(totals, chosen, np.column_stack([part.reshape(len(lanes), -1) for part in by_lane]))
-    yield pd.DataFrame({"cell": np.arange(totals.size), "value": totals.ravel()})
+        for subset in set(subsets):
+            chosen = np.flatnonzero(np.equal(subsets, subset))
+            for steps in _portions(batch.filter(pc.list_element(batch["subsets"], subset)).columns[1:]):
+                occupancy, moves, densities = _smooth([models[number] for number in chosen], steps)
+                moments = occupancy[:, None] @ steps.powers.reshape(3, -1, len(steps.places)).swapaxes(1, 2)
+                counts = densities.sum(axis=2), occupancy[..., steps.spans[0]].sum(axis=2), moves, moments
+                totals[chosen] += np.column_stack([part.reshape(len(chosen), -1) for part in counts])
+    yield pa.record_batch({"cell": np.arange(totals.size), "value": pa.array(totals.ravel(), from_pandas=True)})
 
 
 def _total_counts(inputs: DataFrame, models: Sequence[MarkovModel], subsets: Sequence[int]) -> list[_Counts]:
@@ -250,7 +279,7 @@ def _total_counts(inputs: DataFrame, models: Sequence[MarkovModel], subsets: Seq
     shapes = [(), models[0].start.shape, models[0].transitions.shape, (3, *models[0].means.shape)]
     totals = np.zeros((len(models), sum(np.prod(shape, dtype=int) for shape in shapes)))
     count = partial(_expected_counts, models=models, subsets=subsets, cells=totals.shape[1])
-    cells = inputs.mapInPandas(count, "cell bigint, value double").groupBy("cell")
+    cells = inputs.mapInArrow(count, "cell bigint, value double").groupBy("cell")
     for cell, total in cells.agg(F.expr("double(sum(CAST(value AS decimal(38, 18))))")).collect():
         totals.flat[cell] = total
     return [_Counts(*_shaped(own, shapes)) for own in totals]

@@ -27,6 +27,9 @@ BANDS = ("unknown", "normal", "high")
 # What the daily model observes, and the prefix of each feature's parameters in its result.
 DAILY_FEATURES = {"average_hrv": "hrv", "sleep_efficiency": "efficiency", "acwr_elapsed": "acwr"}
 
+# Chances this close differ only by rounding, and the lowest of their states is chosen.
+_TIE = 1e-12
+
 _BODY_GUESS = MarkovModel.sticky([(-0.8, -0.4), (0.0, 0.0), (0.8, 0.4)], len(BANDS))
 
 # Three states can divide the days by HRV, by efficiency, by load or by two of these, and each is a local optimum.
@@ -79,7 +82,7 @@ def daily_states(sequences: DataFrame) -> DataFrame:
         "subject_id",
         "activity_date",
         f"array{BANDS}[context] AS acwr_band",
-        "array_position(posterior, array_max(posterior)) - 1 AS state",
+        f"array_position(transform(posterior, p -> p >= array_max(posterior) - {_TIE}D), true) - 1 AS state",
         "array_max(posterior) AS p_state",
         *(
             f"{by_state(values[:, feature])} AS {prefix}_{name}"

@@ -247,6 +247,35 @@ def test_replacements_beyond_a_broadcast_shuffle_only_the_rows_in_question(spark
     assert (sum(metric(step, "shuffleRecordsWritten") for step in shuffles) < 2000) == (words > 1)
 
 
+@pytest.mark.parametrize(
+    "limit, words, scans",
+    [(1000, 1, 1), (-1, 1 << 21, 1), (-1, 8, 2)],
+    ids=["within the broadcast limit", "as small as their filter", "larger than their filter"],
+)
+def test_replaced_subjects_are_found_once_for_all_uses(spark, tmp_path, cluster_sized, limit, words, scans):
+    def readings(value: int, *subjects: int | None) -> list[tuple]:
+        return [(subject, value) for subject in subjects for _ in range(200)]
+
+    def frame(rows: list[tuple]):
+        return spark.createDataFrame(rows, "subject_id bigint, v bigint")
+
+    table = Table(spark, str(tmp_path), key=["subject_id"], spread_by="v")
+    table.overwrite(frame(readings(0, None, 1, 2, 3, 4)))
+    table.replace(frame(readings(1, None, 1, 2)).repartition(8), keys=frame(readings(1, 3)))
+    table.replace(frame(readings(2, 2, 5)))
+    table.replace(frame([]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    spark.conf.set(FILTER_WORDS_SETTING, words)
+    try:
+        current = table.read()
+    finally:
+        spark.conf.unset(FILTER_WORDS_SETTING)
+    assert sum(step.nodeName().startswith("Scan parquet") for step in executed_steps(current)) == scans
+    unkeyed = readings(0, None) + readings(1, None)
+    keyed = readings(1, 1) + readings(2, 2) + readings(0, 4) + readings(2, 5)
+    assert tuples(current, "subject_id", "v") == unkeyed + keyed
+
+
 def test_replacing_needs_a_key(spark, pairs, tmp_path):
     with pytest.raises(ValueError, match="without a key"):
         Table(spark, str(tmp_path)).replace(pairs((1, 1)))

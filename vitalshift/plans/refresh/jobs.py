@@ -14,7 +14,7 @@ from vitalshift.plans.ingest.loads import EXPORT_TYPES, Loader
 from vitalshift.plans.refresh.changelog import ChangeLog
 from vitalshift.plans.refresh.findings import compare_labels, gather_findings
 from vitalshift.plans.refresh.freshness import stale_rows
-from vitalshift.plans.refresh.models import MARTS, MODELS, STORED_AS, StepFailed, build, mart_tables, mend_marts
+from vitalshift.plans.refresh.models import MART_KEYS, MODELS, STORED_AS, StepFailed, build, mart_tables, mend_marts
 from vitalshift.plans.telemetry import Telemetry
 from vitalshift.plans.training.load import load_mart
 from vitalshift.plans.training.report import write_load_report
@@ -23,6 +23,7 @@ from vitalshift.session import side_by_side
 from vitalshift.sources import pages
 from vitalshift.sources.catalog import DAY_KEY, RAW_SCHEMAS
 from vitalshift.sources.changes import changed_subjects
+from vitalshift.sources.filesystem import path_exists
 from vitalshift.sources.store import Warehouse
 
 _ANALYSED_MARTS = ("daily_health_summary", "mart_regime_labels", "mart_training_load_features")
@@ -83,9 +84,12 @@ def full_refresh(
     """
     loader = Loader(spark, data_dir, output_dir)
     _load_all(loader, skip_exports)
-    built = build(loader.warehouse.path, loader.warehouse, keep_going=False, reuse=True)
-    marts = {name: rows for name, rows in built.items() if MODELS[name].layer == MARTS}
-    return _subject_rows({name: loader.target(name).read() for name in RAW_SCHEMAS} | marts, "table_name")
+    folder = loader.warehouse.path
+    # Where plain Parquet lies beside a stored table, the models read that, but it is the stored one that counts.
+    shared = [name for name in RAW_SCHEMAS if not path_exists(spark, f"{folder}/{name}.parquet")]
+    built = build(folder, loader.warehouse, keep_going=False, reuse=True, tables=shared)
+    raw = {name: built[name] if name in shared else loader.target(name).read() for name in RAW_SCHEMAS}
+    return _subject_rows(raw | {name: built[name] for name in MART_KEYS}, "table_name")
 
 
 def scheduled_refresh(

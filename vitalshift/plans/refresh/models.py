@@ -108,9 +108,12 @@ def build(
     selection: Collection[str] = tuple(STORED_AS),
     keep_going: bool = True,
     reuse: bool = False,
+    tables: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Publish the selected models from the tables in ``data_dir``, and return them by name.
 
+    The input ``tables`` are returned too, as the models have opened them, since opening a stored one can take a scan.
+
     An input that is not selected is computed afresh, never taken from an earlier build. With ``reuse``
     a stored mart is rebuilt only for the subjects whose input has changed since its stamp, as told by the
     commits of stored tables and the manifests of plain Parquet ones, and whole if those do not tell.
@@ -120,7 +123,7 @@ def build(
     """
     selected = select_models(selection)
     builder = _publish(data_dir, warehouse, selected, keep_going, reuse)
-    return {name: builder.frame(name) for name in selected}
+    return {name: builder.frame(name) for name in (*selected, *tables)}
 
 
 def mend_marts(warehouse: Warehouse, data_dir: str | None = None) -> None:

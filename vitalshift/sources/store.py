@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalshift.operators.joins import divide_by_filter, lookup_join
-from vitalshift.operators.partitioning import file_bytes, keys_fit_broadcast
+from vitalshift.operators.joins import divide_by_filter, is_filter_sized, lookup_join
+from vitalshift.operators.partitioning import file_bytes, fits_broadcast, keys_fit_broadcast
 from vitalshift.operators.ranking import first_per_key
 from vitalshift.operators.reshape import summarize
-from vitalshift.session import empty_frame, new_work_folder
+from vitalshift.session import empty_frame, materialize, new_work_folder
 from vitalshift.sources.filesystem import Location, path_exists
 from vitalshift.sources.publishing import Export
 from vitalshift.sources.selection import IdSet, bucket_of, hash_of
@@ -206,9 +206,13 @@ class Table:
         If the keys are too many to broadcast, the table is scanned twice, and only rows that may have one are shuffled.
         """
         newest, is_current = summarize(replacements, key, "max(_commit) AS _newest"), "_commit >= coalesce(_newest, 0)"
-        if keys_fit_broadcast(newest):
+        replaced = replacements
+        if self.spread_by and not fits_broadcast(newest):
+            # Many rows share each key. The size check and every use of the table would scan them all again.
+            replaced = newest = materialize(newest)
+        if keys_fit_broadcast(newest) or is_filter_sized(newest):
             return rows.join(F.broadcast(newest), key, "left").where(is_current)
-        suspects, untouched = divide_by_filter(rows, replacements, key)
+        suspects, untouched = divide_by_filter(rows, replaced, key)
         if self.spread_by:
             dated = lookup_join(suspects, newest, key, "left", self.spread_by)
         else:

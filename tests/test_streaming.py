@@ -67,6 +67,19 @@ def results(request, spark, awkward_dir, tmp_path_factory):
         }
 
 
+@pytest.fixture
+def table_reads(monkeypatch) -> list[tuple[str, bool]]:
+    """The name of each stored table that is read, and whether the read is limited to some subjects."""
+    reads = []
+
+    def read(table, subjects=None, original=Table.read):
+        reads.append((Path(table.path).name, subjects is not None))
+        return original(table, subjects)
+
+    monkeypatch.setattr(Table, "read", read)
+    return reads
+
+
 @pytest.mark.parametrize("flow", FEEDS)
 def test_flow_ends_at_the_batch_result(results, awkward_dir, flow):
     assert_same_rows(results[flow].result(), stated(flow, awkward_dir))
@@ -109,6 +122,41 @@ def test_the_summary_rewrites_only_touched_subjects(spark, tmp_path):
     assert set(tuples(spark.read.parquet(change), "subject_id")) == {(1,), (2,)}
 
 
+@pytest.mark.parametrize("stopped", [False, True], ids=["undisturbed", "stopped halfway"])
+def test_the_first_summary_is_built_without_looking_up_its_subjects(spark, tmp_path, monkeypatch, table_reads, stopped):
+    def run(**arrived) -> list[tuple]:
+        days = JOBS["stream_daily_summary"](spark, make.write_tables(tmp_path, **arrived), str(tmp_path / "out"))
+        return tuples(days, "subject_id", "average_hrv", "hr_reading_count", "weight_kg", "workout_count")
+
+    def die_on_body(table, rows, keys=None, original=Table.replace):
+        assert not table.path.endswith("_body"), "stopped"
+        return original(table, rows, keys)
+
+    nights = [make.night(0, average_hrv=hrv, loaded=hrv) for hrv in (40, 50, 50)]
+    make.write_tables(
+        tmp_path,
+        raw_sleep=[*nights, make.night(None), make.night(0, subject=None), make.record("blank", 1, None)],
+        raw_heart_rate=[*[make.reading(at(0), 60)] * 2, make.reading(None, 70), make.reading(at(0), 80, subject=None)],
+        raw_body_composition=[make.measurement(at(0), BODY_MASS, value) for value in (70.0, 71.0, None)],
+        raw_activities=[*[make.activity("a", at(0))] * 2, make.activity(None, at(0)), make.activity("b", None)],
+    )
+    if stopped:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            patch.setattr(Table, "replace", die_on_body)
+            run()
+    assert run() == [(1, None, None, None, None), (1, 50, 2, 71, 2)]
+    assert any(limited or name == "live_daily_summary_heart" for name, limited in table_reads) == stopped
+    assert run(raw_heart_rate=[make.reading(at(0), 90)]) == [(1, None, None, None, None), (1, 50, 3, 71, 2)]
+
+
+def test_a_summary_of_empty_feeds_is_empty_and_fills_later(spark, tmp_path):
+    for feed in FEEDS["stream_daily_summary"][0]:
+        (tmp_path / f"{feed}.parquet").mkdir()
+    assert JOBS["stream_daily_summary"](spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    make.write_tables(tmp_path, raw_sleep=[make.night(0)])
+    assert JOBS["stream_daily_summary"](spark, str(tmp_path), str(tmp_path / "out")).count() == 1
+
+
 def test_a_flow_starts_empty_runs_continuously_and_takes_very_old_files(spark, tmp_path):
     (tmp_path / "raw_sleep.parquet").mkdir()
     flow = current_sleep(read_stream(spark, str(tmp_path), "raw_sleep"), Warehouse(spark, str(tmp_path / "out")))

@@ -1,6 +1,7 @@
 """Flows that recompute a batch model, but only for the subjects or activities that a batch touches."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from vitalshift.plans.detection.signals import SIGNALS, online_alerts, packed_se
 from vitalshift.plans.staging import records
 from vitalshift.plans.staging.tracks import activity_tracks, track_samples
 from vitalshift.plans.training.load import high_load_days
+from vitalshift.session import cached
 from vitalshift.sources.catalog import ACTIVITY_KEY, DAY_KEY, RECORD_KEY
 from vitalshift.sources.selection import IdSet
 from vitalshift.sources.store import Warehouse
@@ -80,6 +82,15 @@ def regime_alerts(raw_sleep: DataFrame, warehouse: Warehouse) -> Flow:
     )
 
 
+def _summary_of(sleep: DataFrame, totals: DataFrame, measured: DataFrame, workouts: DataFrame) -> DataFrame:
+    return summary.health_summary(
+        summary.main_sleep(sleep, summary.SUMMARY_NIGHT_COLUMNS),
+        heart_rate_days(totals),
+        summary.body_by_day(measured.drop("activity_date")),
+        summary.workouts_by_day(workouts),
+    )
+
+
 def daily_summary(
     raw_sleep: DataFrame,
     raw_heart_rate: DataFrame,
@@ -110,22 +121,25 @@ def daily_summary(
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         arrived, subjects = split_feeds(batch, feeds), IdSet(batch)
-        if is_due(sleep, arrived["sleep"]):
-            sleep.upsert_best(records.sleep_records(arrived["sleep"], sleep_fields), NEWEST, subjects)
-        if is_due(heart, arrived["heart"]):
-            add_totals(heart, heart_rate_totals(arrived["heart"]), HEART_RATE_TOTALS, batch_no, subjects)
-        if is_due(body, arrived["body"]):
-            measured = summary.with_local_day(arrived["body"]).dropna()
-            body.upsert_best(measured, ["start_time DESC", "value DESC"], subjects)
-        if is_due(workouts, arrived["workouts"]):
-            workouts.upsert_best(records.activity_records(arrived["workouts"]), NEWEST, subjects)
-
-        rebuilt = summary.health_summary(
-            summary.main_sleep(sleep.read(subjects), summary.SUMMARY_NIGHT_COLUMNS),
-            heart_rate_days(heart.read(subjects)),
-            summary.body_by_day(body.read(subjects).drop("activity_date")),
-            summary.workouts_by_day(workouts.read(subjects)),
-        )
-        mart.replace(rebuilt, keys=subjects.ids)
+        is_first = not any(table.exists() for table in (sleep, heart, body, workouts, mart))
+        totals = heart_rate_totals(arrived["heart"])
+        with cached(totals) if is_first else nullcontext():
+            if is_due(sleep, arrived["sleep"]):
+                sleep.upsert_best(records.sleep_records(arrived["sleep"], sleep_fields), NEWEST, subjects)
+            if is_due(heart, arrived["heart"]):
+                add_totals(heart, totals, HEART_RATE_TOTALS, batch_no, subjects)
+            if is_due(body, arrived["body"]):
+                measured = summary.with_local_day(arrived["body"]).dropna()
+                body.upsert_best(measured, ["start_time DESC", "value DESC"], subjects)
+            if is_due(workouts, arrived["workouts"]):
+                workouts.upsert_best(records.activity_records(arrived["workouts"]), NEWEST, subjects)
+
+            if is_first:
+                # The tables hold no other subjects, and these totals are already partitioned for the join by day.
+                keyed = sleep.read().where("subject_id IS NOT NULL")
+                mart.replace(_summary_of(keyed, totals, body.read(), workouts.read()))
+            else:
+                stored = (table.read(subjects) for table in (sleep, heart, body, workouts))
+                mart.replace(_summary_of(*stored), keys=subjects.ids)
 
     return Flow(name, warehouse, merge_feeds(feeds), apply, mart.read)

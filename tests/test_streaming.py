@@ -157,6 +157,62 @@ def test_a_summary_of_empty_feeds_is_empty_and_fills_later(spark, tmp_path):
     assert JOBS["stream_daily_summary"](spark, str(tmp_path), str(tmp_path / "out")).count() == 1
 
 
+@pytest.mark.parametrize("stopped", [False, True], ids=["undisturbed", "stopped halfway"])
+def test_the_first_samples_leave_out_null_keys_and_copies_and_can_be_corrected(spark, tmp_path, monkeypatch, stopped):
+    def run(**arrived) -> list[tuple]:
+        samples = JOBS["stream_activity_samples"](spark, make.write_tables(tmp_path, **arrived), str(tmp_path / "out"))
+        return tuples(samples, "activity_id", "sample_index", "heartrate")
+
+    def die_on_samples(table, rows, keys=None, original=Table.replace):
+        assert table.path.endswith("_inputs"), "stopped"
+        return original(table, rows, keys)
+
+    streams = [
+        *make.streams("a", heartrate=[1, 2, 3]),
+        *make.streams("a", loaded=1, heartrate=[60, 61]) * 2,
+        *make.streams("a", subject=None, heartrate=[4]),
+        *make.streams(None, heartrate=[5]),
+        *make.streams("blanked", heartrate=[6]),
+        *make.streams("blanked", loaded=1, heartrate=None, time=[]),
+        make.streams("undated", heartrate=[70])[0] | {"loaded_at": None},
+        make.streams("untyped", heartrate=[7])[0] | {"stream_type": None},
+    ]
+    make.write_tables(tmp_path, raw_streams=streams)
+    if stopped:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            patch.setattr(Table, "replace", die_on_samples)
+            run()
+    assert run() == [("a", 0, 60), ("a", 1, 61)]
+    assert run(raw_streams=make.streams("a", loaded=2, heartrate=[62])) == [("a", 0, 62)]
+
+
+def test_the_first_samples_need_no_join_and_no_cache(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def overwrite(table, rows, original=Table.overwrite):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return original(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", overwrite)
+    data_dir = make.write_tables(tmp_path, raw_streams=make.streams("a", time=[0, 1]))
+    assert JOBS["stream_activity_samples"](spark, data_dir, str(tmp_path / "out")).count() == 2
+    assert len(plans) == 2
+    assert not any("Join" in plan or "InMemoryRelation" in plan for plan in plans)
+
+
+def test_samples_of_an_empty_feed_are_empty_and_fill_later(spark, tmp_path):
+    (tmp_path / "raw_streams.parquet").mkdir()
+    assert JOBS["stream_activity_samples"](spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    make.write_tables(tmp_path, raw_streams=make.streams("a", time=[0]))
+    assert JOBS["stream_activity_samples"](spark, str(tmp_path), str(tmp_path / "out")).count() == 1
+
+
+def test_the_first_alerts_leave_out_activities_without_a_subject(spark, tmp_path):
+    activities = [make.activity(str(on), at(on), subject) for subject in (1, None) for on in (0, 30)]
+    data_dir = make.write_tables(tmp_path, raw_activities=activities)
+    assert tuples(JOBS["stream_acwr_alerts"](spark, data_dir, str(tmp_path / "out")), "subject_id") == [(1,)]
+
+
 def test_a_flow_starts_empty_runs_continuously_and_takes_very_old_files(spark, tmp_path):
     (tmp_path / "raw_sleep.parquet").mkdir()
     flow = current_sleep(read_stream(spark, str(tmp_path), "raw_sleep"), Warehouse(spark, str(tmp_path / "out")))

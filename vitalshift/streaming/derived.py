Read the first batch of stream_activity_samples only once

Symptom: The first batch of stream_activity_samples was cached and scanned three times, and the streams just stored were joined with their own subjects and activities.
Evidence: On 0.03 GB the batch took 149 MB of cache, and the two joins removed no row; the run had 11 stages and its plan 5 exchanges.
Fix: While neither table of the flow exists, store the batch uncached and build the result from the rows just stored. stream_acwr_alerts and stream_regime_alerts share this code. Later batches, and a first one that is resumed, work as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 552 -> 429 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 1.27 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 1906 -> 1476 s, shuffle 10.70 -> 10.67 GB, spill 0.78 -> 0.00 GB, read 43.02 -> 7.70 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 438 -> 608 MB; with hot keys, at 1 GB of input CPU 450 -> 463 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 1.27 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -39,6 +39,12 @@ def _recomputed(
     result = warehouse.table(name, key=scope)
 
     def apply(batch: DataFrame, _batch_no: int) -> None:
+        if not (inputs.exists() or result.exists()):
+            # A first batch touches all that is stored. Nothing is looked up, so it is read once and needs no cache.
+            batch.unpersist()
+            stored = inputs.upsert_best(stage(batch), NEWEST)
+            result.replace(derive(stored.dropna(subset=list(scope))))
+            return
         subjects = IdSet(batch)
         inputs.upsert_best(stage(batch), NEWEST, subjects)
         touched, rows = subjects.ids, inputs.read(subjects)
